@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from shoptrail.operators.categories import LIST_LENGTH
 from shoptrail.operators.estimates import daily_user_sketches
 from shoptrail.operators.trends import daily_top_categories
+from shoptrail.plans.lineage import checkpoint
+from shoptrail.sources.folders import marked_writer
+from shoptrail.sources.sinks import write_table
 
 
 def store_daily_top_categories(
@@ -26,9 +29,13 @@ def store_daily_user_sketches(actions: DataFrame, folder: str, dates: Sequence[d
 def _store_dates(
     actions: DataFrame, compute: Callable[[DataFrame], DataFrame], folder: str, dates: Sequence[date] | None
 ) -> DataFrame:
-    """Replace the folders of the dates that get rows, and leave all other dates as they are."""
-    if dates is not None:
-        actions = actions.where(F.col("action_date").isin([day.isoformat() for day in dates]))
-    rows = compute(actions).hint("rebalance", "report_date")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(folder)
+    """Replace the whole table, or just the given dates, even those that no longer have any rows."""
+    if dates is None:
+        rows = compute(actions)
+        marked_writer(rows.hint("rebalance", "report_date")).partitionBy("report_date").parquet(folder)
+    else:
+        rows = checkpoint(compute(actions.where(F.col("action_date").isin([day.isoformat() for day in dates]))))
+        for day in dates:
+            of_day = rows.where(F.col("report_date").cast("string") == day.isoformat()).drop("report_date")
+            write_table(of_day, f"{folder}/report_date={day.isoformat()}")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

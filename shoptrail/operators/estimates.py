@@ -81,6 +81,8 @@ def heavy_products(actions: DataFrame, min_share: float = 0.001) -> DataFrame:
         .withColumn("merge_task", merge_task)
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("clicks"))
+        # A constant key keeps tasks without rows from handing on a sketch, which cannot be merged while empty.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("clicks").alias("total_clicks"))
     )
     estimates = sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total_clicks")

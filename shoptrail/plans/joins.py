@@ -104,6 +104,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_row
     Both sides have the column ``right_rows``, the number of right rows with that key. Those rows
     are dealt into tiles of about ``TILE_ROWS``, and different tasks join different tiles.
     """
-    salting = Salting([*keys, right_rows], F.ceil(F.col(right_rows) / TILE_ROWS))
-    tiles = salting.deal(right).repartition(shuffle_partitions(right.sparkSession), *salting.join_keys)
-    return salting.join(tiles.hint("merge"), left)
+    tiles = F.ceil(F.col(right_rows) / TILE_ROWS)
+    tile = F.struct(*keys, _SALT)
+    dealt = right.withColumn(_SALT, F.pmod(F.hash(*right.columns), tiles)).withColumn("_tile", tile)
+    copied = left.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tiles - 1))).withColumn("_tile", tile)
+    # Partitions are fixed by hand, as Spark would merge or broadcast them by the size of their input.
+    dealt = dealt.drop(*keys, right_rows, _SALT).repartition(shuffle_partitions(right.sparkSession), "_tile")
+    return copied.join(dealt.hint("merge"), "_tile").drop("_tile", _SALT)

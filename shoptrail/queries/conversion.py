@@ -154,4 +154,5 @@ PATH_DROPOFF_DESTINATIONS_SQL = f"""{TERMS},
         count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS dropoff_share,
         count(*) FILTER (last_place > place) AS recovered
     FROM steps LEFT JOIN last_visits USING (session_id, from_page)
-    WHERE from_page BETWEEN 1 AND 7 AND to_page IS DISTINCT FROM from_page + 1 GROUP BY from_page, to_page"""
+    WHERE from_page BETWEEN 1 AND 7 AND to_page IS DISTINCT FROM from_page::HUGEINT + 1
+    GROUP BY from_page, to_page"""
