@@ -4,6 +4,8 @@ Arithmetic is done on whole seconds and days, never on timestamps, so that resul
 on the session's time zone and every day has 86,400 seconds.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,26 +17,31 @@ _DATE_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_SHAPE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
+@cache
 def parse_date(name: str = "action_date") -> Column:
     """A real day written exactly ``yyyy-MM-dd`` as a date; null for any other text."""
     return F.when(F.col(name).rlike(rf"\A{_DATE_SHAPE}\z"), F.col(name).try_cast("date"))
 
 
+@cache
 def is_valid_time(name: str = "action_time") -> Column:
     """True for a real time written exactly ``yyyy-MM-dd HH:mm:ss``."""
     return F.col(name).rlike(rf"\A{_DATE_SHAPE} {_TIME_SHAPE}\z") & day_of(name).isNotNull()
 
 
+@cache
 def day_of(name: str = "action_time") -> Column:
     """The date on which a valid time falls."""
     return F.substring(name, 1, 10).try_cast("date")
 
 
+@cache
 def minute_of(name: str = "action_time") -> Column:
     """The first second of a valid time's clock minute, written like the time."""
     return F.concat(F.substring(name, 1, 17), F.lit("00"))
 
 
+@cache
 def to_seconds(name: str = "action_time") -> Column:
     """A valid time as seconds since the start of 1970."""
     hours, minutes, seconds = (F.substring(name, start, 2).try_cast("int") for start in (12, 15, 18))

@@ -3,8 +3,12 @@
 The log has no nulls of its own: it writes -1 for a missing number and the text ``null`` for missing
 text. Stored tables may hold SQL nulls as well, and both forms mean "absent". The predicates here
 are never null themselves, so they can be negated, and they push down into Parquet scans.
+
+Expressions are cached, since building them anew takes thousands of calls into the JVM per query.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,46 +23,55 @@ CLICK, ORDER, PAY, OTHER = "click", "order", "pay", "other"
 CATEGORY_FIELDS = ("click_category_id", "order_category_ids", "pay_category_ids")
 
 
+@cache
 def has_id(name: str) -> Column:
     """True where the numeric column holds a real id."""
     return F.col(name).isNotNull() & (F.col(name) != ABSENT_ID)
 
 
+@cache
 def has_text(name: str) -> Column:
     """True where the text column holds a value. Empty text and ``NULL`` in capitals are values."""
     return F.col(name).isNotNull() & (F.col(name) != ABSENT_TEXT)
 
 
+@cache
 def is_click() -> Column:
     """True for a click. A click hides any list on the same row."""
     return has_id("click_category_id")
 
 
+@cache
 def is_order() -> Column:
     """True for an order. An order hides a payment list on the same row."""
     return ~is_click() & has_text("order_category_ids")
 
 
+@cache
 def is_payment() -> Column:
     """True for a row that lists paid categories and is neither a click nor an order."""
     return ~is_click() & ~has_text("order_category_ids") & has_text("pay_category_ids")
 
 
+@cache
 def is_search() -> Column:
     """True for a row of any kind that carries a search term."""
     return has_text("search_keyword")
 
 
+@cache
 def is_product_click() -> Column:
     """True for a click that names its product."""
     return is_click() & has_id("click_product_id")
 
 
+@cache
 def is_placeholder_session() -> Column:
     """True where the site failed to label the session."""
     return F.col("session_id").isin("", ABSENT_TEXT)
 
 
+@cache
 def action_type() -> Column:
     """``click``, ``order``, ``pay`` or ``other``; the first that applies wins."""
     return (
@@ -69,6 +82,7 @@ def action_type() -> Column:
     )
 
 
+@cache
 def list_items(name: str) -> Column:
     """The items of a comma list as an array of text, untrimmed and with repeats.
 
@@ -80,16 +94,19 @@ def list_items(name: str) -> Column:
     return F.when(has_items, F.split(trimmed, LIST_SEPARATOR)).otherwise(_no_items())
 
 
+@cache
 def basket_items(name: str) -> Column:
     """The distinct, non-empty items of a comma list, ascending as text."""
     return F.sort_array(F.array_distinct(F.array_remove(list_items(name), "")))
 
 
+@cache
 def category_items() -> Column:
     """The categories that the row counts for, as text, according to its kind."""
     return _items_by_kind("click_category_id", "order_category_ids", "pay_category_ids")
 
 
+@cache
 def product_items() -> Column:
     """The products that the row counts for, as text, in step with :func:`category_items`."""
     return _items_by_kind("click_product_id", "order_product_ids", "pay_product_ids")
@@ -98,9 +115,11 @@ def product_items() -> Column:
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a bigint; null for anything else.
 
-    The pattern is needed because a cast alone would accept surrounding white space.
+    The cast checks everything but padding, so only the two ends are looked at, which is faster than a pattern.
     """
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+    starts_well = F.ascii(text).between(ord("+"), ord("9"))
+    ends_well = F.ascii(F.substring(text, -1, 1)).between(ord("0"), ord("9"))
+    return F.when(starts_well & ends_well, text.try_cast("bigint"))
 
 
 def parse_plain_id(text: Column) -> Column:
@@ -118,5 +137,6 @@ def _items_by_kind(click_id: str, order_list: str, pay_list: str) -> Column:
     )
 
 
+@cache
 def _no_items() -> Column:
     return F.array().cast("array<string>")

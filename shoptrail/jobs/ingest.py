@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from shoptrail.jobs.progress import Progress, log_progress
 from shoptrail.plans.joins import lookup_join
 from shoptrail.sources.folders import is_complete, list_names, scratch_folder
-from shoptrail.sources.logs import ParsedLog, scan_lines, stream_lines
-from shoptrail.sources.schema import FIELD_NAMES, LOADED_SCHEMA, QUARANTINE_SCHEMA
+from shoptrail.sources.logs import ParsedLog, in_line_order, scan_lines, stream_lines
+from shoptrail.sources.schema import LOADED_SCHEMA, QUARANTINE_SCHEMA
 from shoptrail.sources.sinks import read_table, write_table
 
 ACTIONS, QUARANTINE, FILES = "actions", "quarantine", "files"
@@ -33,8 +33,8 @@ class IngestedLog:
 
     @property
     def actions(self) -> DataFrame:
-        """The loaded lines as an action table, in which equal times follow file name and line number."""
-        return self.loaded.select(F.struct("file_name", "line_no").alias("seq"), *FIELD_NAMES)
+        """The loaded lines as an action table."""
+        return in_line_order(self.loaded)
 
 
 def ingest_log(spark: SparkSession, log_folder: str, output_folder: str, strict: bool = False) -> IngestedLog:
@@ -106,7 +106,7 @@ class GrowingLog:
             return
         with scratch_folder(self.spark, "ingest") as scratch:
             log = ParsedLog.of(lines, scratch)
-            files = log.pinned.select("file_name").distinct()
+            files = log.numbered.select("file_name").distinct()
             for table, rows in ((ACTIONS, log.loaded), (QUARANTINE, log.quarantined), (FILES, files)):
                 write_table(rows, f"{self.folder}/{table}/load_no={load_no}")
                 progress(table)

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
+from shoptrail.operators.actions import in_session_order
 from shoptrail.operators.conversion import page_visits
+from shoptrail.operators.sessions import IDLE_SECONDS
 from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.lineage import checkpoint
 
-SIGNALS = ["pace", "endurance", "page_rarity", "click_share", "category_spread"]
+SIGNALS = ["pace", "rhythm", "endurance", "page_rarity", "click_share", "category_spread"]
 # A session of this many actions counts half, since a few actions say little about who made them.
 _HALF_EVIDENCE_ACTIONS = 10
 # The least spread of a signal, for shops in which nearly all sessions agree on it.
@@ -16,9 +18,10 @@ _MIN_SPREAD = 0.1
 
 
 def session_anomaly_scores(actions: DataFrame) -> DataFrame:
-    """Every session with five signals, an ``anomaly_score`` and the signal that is its ``main_reason``.
+    """Every session with six signals, an ``anomaly_score`` and the signal that is its ``main_reason``.
 
     * ``pace``: the logarithm of the actions per active minute.
+    * ``rhythm``: the standard deviation of the logarithm of its pauses; a timer gives 0.
     * ``endurance``: the logarithm of the number of active minutes.
     * ``page_rarity``: the mean surprise, in nats, of its pages given the site's traffic.
     * ``click_share``: the share of its actions that are clicks.
@@ -33,7 +36,7 @@ def session_anomaly_scores(actions: DataFrame) -> DataFrame:
 
     def deviation(name: str, quantiles: list[float] | None) -> Column:
         low, median, high = quantiles or (0.0, 0.0, 0.0)
-        return F.abs(F.col(name) - median) / max((high - low) / 2, _MIN_SPREAD)
+        return F.abs(F.coalesce(name, F.lit(median)) - median) / max((high - low) / 2, _MIN_SPREAD)
 
     deviations = dict(zip(SIGNALS, map(deviation, SIGNALS, deciles)))
     evidence = F.col("actions") / (F.col("actions") + _HALF_EVIDENCE_ACTIONS)
@@ -48,11 +51,15 @@ def session_anomaly_scores(actions: DataFrame) -> DataFrame:
 
 def _signals(actions: DataFrame) -> DataFrame:
     surprise = page_visits(actions).select("page_id", F.log(actions.count() / F.col("visits")).alias("surprise"))
-    rows = actions.select(
+    timed = actions.withColumn("second", F.when(clock.is_valid_time(), clock.to_seconds()))
+    pause = F.col("next_second") - F.col("second")
+    steps = in_session_order(timed).with_next(next_second="second")
+    rows = steps.rows.select(
         "seq",
         "session_id",
         "page_id",
-        F.when(clock.is_valid_time(), clock.period_no(clock.to_seconds(), clock.MINUTE)).alias("minute"),
+        clock.period_no(F.col("second"), clock.MINUTE).alias("minute"),
+        F.when(pause <= IDLE_SECONDS, pause).alias("pause"),
         F.when(fields.is_click(), F.col("click_category_id")).alias("category_id"),
     )
     minutes = F.greatest(F.count_distinct("minute"), F.lit(1))
@@ -62,6 +69,7 @@ def _signals(actions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("actions"),
             F.log(F.greatest(F.count("minute"), F.lit(1)) / minutes).alias("pace"),
+            F.stddev(F.log1p("pause")).alias("rhythm"),
             F.log(minutes).alias("endurance"),
             F.avg("surprise").alias("page_rarity"),
             (F.count("category_id") / F.count("*")).alias("click_share"),

@@ -11,7 +11,7 @@ from shoptrail.plans.joins import lookup_join
 
 def page_pairs(actions: DataFrame) -> DataFrame:
     """Each action that has a valid time, with its page and the ``actual_page`` that came next."""
-    steps = in_session_order(with_valid_time(actions)).with_next(actual_page="page_id").rows
+    steps = in_session_order(actions, with_valid_time).with_next(actual_page="page_id").rows
     return steps.select("seq", F.col("page_id").alias("from_page"), "actual_page").dropna(subset="actual_page")
 
 

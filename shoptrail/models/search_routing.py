@@ -16,7 +16,7 @@ _ANY_TERM = "any"
 
 def search_examples(actions: DataFrame) -> DataFrame:
     """Each search that a click follows directly, with the ``actual_category`` of that click."""
-    steps = in_session_order(with_valid_time(actions)).with_next(actual_category="click_category_id").rows
+    steps = in_session_order(actions, with_valid_time).with_next(actual_category="click_category_id").rows
     examples = steps.where(fields.is_search() & fields.has_id("actual_category"))
     return examples.select("seq", "search_keyword", "actual_category")
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
 from shoptrail.plans.sequences import Sequences
+from shoptrail.plans.skew import View, whole
 
 SESSION_ORDER = ("action_time", "seq")
 
 
-def in_session_order(actions: DataFrame) -> Sequences:
-    """The actions of each session by ``action_time`` as it is stored, then by arrival."""
-    return Sequences.of(actions, ["session_id"], SESSION_ORDER)
+def in_session_order(actions: DataFrame, view: View = whole) -> Sequences:
+    """Each session's actions, or those in a view, by ``action_time`` as it is stored and then by arrival."""
+    return Sequences.of(actions, ["session_id"], SESSION_ORDER, view)
 
 
 def with_valid_date(actions: DataFrame) -> DataFrame:

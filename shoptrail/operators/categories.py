@@ -47,7 +47,7 @@ def pivot_action_counts(action_counts: DataFrame) -> DataFrame:
 
 
 def category_counts(actions: DataFrame, by: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
-    """The three counts of every category, per value of the ``by`` columns, from one scan."""
+    """The three counts per category and value of the ``by`` columns, where a row stands for ``weight`` actions."""
     return unfold_categories(actions).groupBy(*by, "category_id").agg(*event_counts(weight))
 
 

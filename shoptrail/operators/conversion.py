@@ -20,6 +20,7 @@ from shoptrail.plans.sequences import Sequences
 
 HOP = ["from_page", "to_page"]
 HOP_COUNTS_SCHEMA = "from_page bigint, to_page bigint, transitions bigint, visits bigint"
+CONVERSION_SCHEMA = f"flow string, {HOP_COUNTS_SCHEMA}, rate double, rate_pct string"
 STEP_COLUMNS = ["session_id", *SESSION_ORDER, "page_id"]
 
 

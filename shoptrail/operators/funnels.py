@@ -11,7 +11,8 @@ from shoptrail.operators.conversion import HOP, require_single_successors
 from shoptrail.operators.paths import MAIN_PATH, next_on_path, page_array
 from shoptrail.operators.sessions import SEGMENT_ROWS
 from shoptrail.plans.joins import salted_join
-from shoptrail.plans.sequences import SLICE, Sequences, collect_in_order, running_sum
+from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.sequences import SLICE, Sequences, collect_in_order
 
 
 def path_funnel(actions: DataFrame, path: Sequence[int] = MAIN_PATH, block_rows: int = SEGMENT_ROWS) -> DataFrame:
@@ -67,24 +68,32 @@ def path_dropoff_destinations(actions: DataFrame, path: Sequence[int] = MAIN_PAT
 
 
 def category_funnel(actions: DataFrame) -> DataFrame:
-    """Per clicked category, the sessions that click it, later order it, and later still pay for it."""
-    kind = F.col("action_type")
-    is_click = kind == fields.CLICK
-    order_after_click = (kind == fields.ORDER) & (F.col("clicks_before") > 0)
-    payment_after_order = (kind == fields.PAY) & (F.col("orders_before") > 0)
-    events = (
-        Sequences.of(unfold_categories(actions), ["session_id", "category_id"], SESSION_ORDER)
-        .with_earlier(clicks_before=running_sum(is_click.cast("int")))
-        .with_earlier(orders_before=running_sum(order_after_click.cast("int")))
+    """Per clicked category, the sessions that click it, later order it, and later still pay for it.
+
+    Of a session's clicks on a category only the first matters, and of its payments only the last,
+    so both shrink to one row before the orders are compared with them.
+    """
+    keys, place, kind = ["session_id", "category_id"], F.struct(*SESSION_ORDER), F.col("action_type")
+    spans = unfold_categories(actions.where(fields.is_click() | fields.is_payment())).groupBy(*keys)
+    spans = spans.agg(
+        F.min(F.when(kind == fields.CLICK, place)).alias("first_click"),
+        F.max(F.when(kind == fields.PAY, place)).alias("last_payment"),
+    )
+    spans = checkpoint(spans.where(F.col("first_click").isNotNull()))
+    orders = unfold_categories(actions.where(fields.is_order())).select(*keys, place.alias("place"))
+    buyers = (
+        salted_join(orders, spans, keys)
+        .where(F.col("place") > F.col("first_click"))
+        .groupBy(*keys)
+        .agg(F.bool_or(F.col("place") < F.col("last_payment")).alias("paid"))
+        .groupBy("category_id")
+        .agg(F.count("*").alias("order_sessions"), F.count_if("paid").alias("pay_sessions"))
     )
     return (
-        events.rows.groupBy("category_id")
-        .agg(
-            F.count_if(is_click & (F.col("clicks_before") == 0)).alias("click_sessions"),
-            F.count_if(order_after_click & (F.col("orders_before") == 0)).alias("order_sessions"),
-            F.count_distinct(F.when(payment_after_order, F.col("session_id"))).alias("pay_sessions"),
-        )
-        .where(F.col("click_sessions") > 0)
+        spans.groupBy("category_id")
+        .agg(F.count("*").alias("click_sessions"))
+        .join(buyers, "category_id", "left")
+        .fillna(0)
         .withColumn("order_rate", F.try_divide("order_sessions", "click_sessions"))
         .withColumn("pay_rate", F.try_divide("pay_sessions", "order_sessions"))
     )

@@ -18,9 +18,12 @@ def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_product
     Sessions with equal sets are compared as one and always found. Among different sets, MinHash
     proposes candidates and may miss a few pairs. Every figure in the result is exact.
     """
-    members = checkpoint(product_clicks(actions).select("session_id", "product_id").distinct())
-    signatures = members.groupBy("session_id").agg(F.count("*").alias("size"), _fingerprint(), _bands())
-    signatures = checkpoint(signatures.where(F.col("size") >= min_products))
+    clicked = product_clicks(actions).select("session_id", "product_id")
+    members = checkpoint(clicked.distinct())
+    sizes = members.groupBy("session_id").agg(F.count("*").alias("size"), _fingerprint())
+    # Repeats do not change a minimum, and in the log a session's rows lie close together, so few signatures travel.
+    bands = clicked.groupBy("session_id").agg(_bands())
+    signatures = checkpoint(sizes.where(F.col("size") >= min_products).join(bands, "session_id"))
     sets = signatures.groupBy("fingerprint", "size", "bands")
     sets = checkpoint(sets.agg(F.min("session_id").alias("set_id"), F.count("*").alias("copies")))
 
@@ -43,18 +46,15 @@ def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_product
     )
 
 
-def _product_hash(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "product_id")
-
-
 def _fingerprint() -> Column:
     """128 bits that identify a set whatever the order of its rows."""
-    return F.array(F.bit_xor(_product_hash(-1)), F.bit_xor(_product_hash(-2))).alias("fingerprint")
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in range(2))).alias("fingerprint")
 
 
 def _bands() -> Column:
     seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(BANDS)]
-    return F.array(*(F.xxhash64(*(F.min(_product_hash(seed)) for seed in band)) for band in seeds)).alias("bands")
+    minima = [[F.expr(f"min(hash({seed}, product_id))") for seed in band] for band in seeds]
+    return F.array(*(F.xxhash64(*band) for band in minima)).alias("bands")
 
 
 def _side(name: str) -> Column:

@@ -14,7 +14,7 @@ from shoptrail.plans.sequences import Sequences, running_last
 
 def order_click_attribution(actions: DataFrame, max_lag_seconds: int = 7 * clock.DAY) -> DataFrame:
     """Each ordered product with the user's latest click on it up to the time of the order, if recent."""
-    relevant = with_valid_time(actions.where(fields.is_product_click() | fields.is_order()))
+    relevant = actions.where(fields.is_product_click() | fields.is_order())
     products = F.array_distinct(F.array_remove(fields.product_items(), ""))
     orders = _orders_with_nearest(relevant, products, F.struct("seq", "second", "session_id"), F.col("second"))
     click = F.when(F.col("second") - F.col("nearest.second") <= max_lag_seconds, F.col("nearest"))
@@ -29,8 +29,9 @@ def order_click_attribution(actions: DataFrame, max_lag_seconds: int = 7 * clock
 
 def order_payment_delays(actions: DataFrame, max_delay_seconds: int = clock.DAY) -> DataFrame:
     """Per category, how many orders the same user pays for in time, and how long that takes."""
-    relevant = with_valid_time(actions.where(fields.is_order() | fields.is_payment()))
-    orders = _orders_with_nearest(relevant, F.array_distinct(fields.category_items()), F.col("second"), -F.col("second"))
+    relevant = actions.where(fields.is_order() | fields.is_payment())
+    categories = F.array_distinct(fields.category_items())
+    orders = _orders_with_nearest(relevant, categories, F.col("second"), -F.col("second"))
     wait = F.col("nearest") - F.col("second")
     delay = F.when(wait <= max_delay_seconds, wait)
     return orders.groupBy(F.col("item").alias("category_id")).agg(
@@ -45,9 +46,12 @@ def _orders_with_nearest(actions: DataFrame, items: Column, counterpart: Column,
     """One row per order and ``item``, with the ``nearest`` other action of that user and item.
 
     That is the last one whose ``direction`` is not above the order's: pass the time to look back,
-    and the negated time to look ahead.
+    and the negated time to look ahead. Only actions with a valid time take part.
     """
-    marked = actions.withColumns({"is_order": fields.is_order(), "direction": direction})
-    events = marked.withColumn("item", F.explode(items))
-    sequences = Sequences.of(events, ["user_id", "item"], ["direction", "is_order", "seq"])
+
+    def events(rows: DataFrame) -> DataFrame:
+        marked = with_valid_time(rows).withColumns({"is_order": fields.is_order(), "direction": direction})
+        return marked.withColumn("item", F.explode(items))
+
+    sequences = Sequences.of(actions, ["user_id", "item"], ["direction", "is_order", "seq"], events)
     return sequences.with_earlier(nearest=running_last(F.when(~F.col("is_order"), counterpart))).rows.where("is_order")

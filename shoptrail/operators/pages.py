@@ -50,7 +50,7 @@ def page_dwell_times(actions: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Da
     Stays above ``idle_seconds`` are pauses and do not count. The percentiles are therefore read
     from a histogram with a fixed number of rows per page, and no page's stays are ever sorted.
     """
-    steps = in_session_order(with_valid_time(actions)).with_next(next_second="second").rows
+    steps = in_session_order(actions, with_valid_time).with_next(next_second="second").rows
     stay = (F.col("next_second") - F.col("second")).alias("stay")
     histogram = steps.select("page_id", stay).where(F.col("stay") <= idle_seconds).groupBy("page_id", "stay").count()
     page = Window.partitionBy("page_id")

@@ -12,7 +12,7 @@ from shoptrail.plans.skew import find_heavy_groups
 
 def product_steps(actions: DataFrame) -> DataFrame:
     """One row per move of a session from product ``src`` to a different product ``dst``."""
-    steps = in_session_order(product_clicks(actions)).with_next(dst="product_id").rows
+    steps = in_session_order(actions, product_clicks).with_next(dst="product_id").rows
     return steps.select("session_id", F.col("product_id").alias("src"), "dst").where(F.col("src") != F.col("dst"))
 
 

@@ -45,7 +45,7 @@ def action_quality_audit(actions: DataFrame) -> DataFrame:
 
 def late_arrival_profile(actions: DataFrame) -> DataFrame:
     """How far actions lie behind the latest time that arrived before them, in bands."""
-    arrivals = Sequences.of(with_valid_time(actions), [], ["seq"]).with_earlier(latest=running_max(F.col("second")))
+    arrivals = Sequences.of(actions, [], ["seq"], with_valid_time).with_earlier(latest=running_max(F.col("second")))
     lateness = F.greatest(F.col("latest") - F.col("second"), F.lit(0))
     band = F.coalesce(*(F.when(lateness <= limit, name) for name, limit in LATENESS_BANDS.items()), F.lit("longer"))
     bands = arrivals.rows.groupBy(band.alias("band")).agg(

@@ -69,7 +69,7 @@ def split_idle_sessions(actions: DataFrame, idle_seconds: int = IDLE_SECONDS) ->
     starts_visit = F.coalesce(F.col("second") - F.col("previous_second") > idle_seconds, F.lit(True))
     opening = F.when(starts_visit, F.struct("rows_before", "action_time"))
     steps = (
-        in_session_order(with_valid_time(actions))
+        in_session_order(actions, with_valid_time)
         .with_previous(previous_second="second")
         .with_earlier(rows_before=running_sum(F.lit(1)), visits_before=running_sum(starts_visit.cast("int")))
         .with_earlier(last_opening=running_last(opening))

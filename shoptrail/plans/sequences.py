@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shoptrail.plans.skew import HeavyGroup, find_heavy_groups, is_heavy
+from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, is_heavy, whole
 
 SLICE = "_slice"
 _HOME, _IS_CUT = "_home_slice", "_is_cut"
@@ -64,9 +64,9 @@ class Sequences:
     heavy: Sequence[HeavyGroup]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Sample ``rows`` and cut their heavy groups. The rows must be the same on every evaluation."""
-        return cls(rows, keys, order, find_heavy_groups(rows, keys, order))._resliced()
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], view: View = whole) -> "Sequences":
+        """Sample ``view(rows)`` and cut its heavy groups. The rows must be the same on every evaluation."""
+        return cls(view(rows), keys, order, find_heavy_groups(rows, keys, order, view))._resliced()
 
     @property
     def rows(self) -> DataFrame:

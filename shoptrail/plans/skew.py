@@ -5,7 +5,7 @@ are spread over tasks: results are exact whatever it happens to contain.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.shoptrail.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
-# These two bound the sample, and all that is derived from it, however large the table is.
+# These bound the sample, and all that is derived from it, however large the table is.
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
+_MAX_SAMPLE_ROWS = 2 * MAX_SLICES * _SAMPLES_PER_SLICE
 
 _SLICES_PER_PARTITION = 8
 _SAMPLE_SEED = 7
 
+View = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HeavyGroup:
@@ -42,24 +45,34 @@ def is_heavy(keys: Sequence[str], groups: Sequence[HeavyGroup]) -> Column:
     return key_hash(keys).isin([group.key_hash for group in groups])
 
 
-def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[HeavyGroup]:
-    """The groups that should be split, in key order.
+def whole(rows: DataFrame) -> DataFrame:
+    """The view that changes nothing."""
+    return rows
+
 
-    This counts ``rows`` and then samples them, so checkpoint them first if they are costly to compute.
+def find_heavy_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), view: View = whole
+) -> list[HeavyGroup]:
+    """The groups of ``view(rows)`` that should be split, in key order.
+
+    This counts ``rows`` and then samples them, so checkpoint them first if they are costly to
+    compute. A ``view`` filters or unfolds rows one by one, and is applied to the sample only.
     """
-    total = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, total)
+    spark, total = rows.sparkSession, rows.count()
+    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
+    least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(1, least_rows, math.ceil(total / slices))
     if total < 2 * slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = (
-        rows.select(*keys, *order)
-        .sample(stride / slice_rows, _SAMPLE_SEED)
+        view(rows.sample(stride / slice_rows, _SAMPLE_SEED))
         .orderBy(*keys, *order)
-        .limit(2 * stride * math.ceil(total / slice_rows))
+        .limit(_MAX_SAMPLE_ROWS)
         .select(key_hash(keys).alias("key_hash"), F.struct(*keys, *order).alias("place"))
         .toArrow()
     )
+    stride = max(stride, len(sample) // slices)
     places = sample["place"].combine_chunks()
     groups, start = [], 0
     for group_hash, members in groupby(sample["key_hash"].to_pylist()):
@@ -73,10 +86,3 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _slice_rows(spark: SparkSession, total: int) -> int:
-    """Rows per slice: a fraction of what one shuffle partition gets when rows are spread evenly."""
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-    return max(1, least, math.ceil(total / slices))

@@ -53,7 +53,7 @@ class TopCategoriesStream(StreamJob):
         with scratch_folder(self.spark, "stream") as scratch:
             log = ParsedLog.of(batch, scratch, fields.CATEGORY_FIELDS)
             self._quarantine.upsert(batch_id, log.quarantined)
-            counts = self._totals.read(batch_id - 1).unionByName(category_counts(log.actions))
+            counts = self._totals.read(batch_id - 1).unionByName(category_counts(log.loaded))
             self._totals.replace(batch_id, counts.groupBy("category_id").agg(*summed_counts()))
         self._published.replace(batch_id, rank_categories(self._totals.read(batch_id), self._n))
 

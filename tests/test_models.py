@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import embeddings, forecast, next_page, propensity, recommendations, search_routing, segments
 from shoptrail.models.anomalies import session_anomaly_scores
+from shoptrail.operators.crawlers import session_bursts
 from shoptrail.queries import models
 from shoptrail.sources.tables import read_actions
 from tests import brute_force, samples
@@ -200,14 +201,17 @@ def test_embeddings_bring_products_close_that_are_clicked_together_in_later_week
     assert np.mean(closer) > 0.65
 
 
-def test_a_slow_robot_scores_above_nearly_all_people(spark, medium_dir):
+def test_a_slow_robot_stands_out_among_the_sessions_without_a_burst(spark, medium_dir):
     robot = [
         samples.action(-seq, "robot", 900 + seq, 90 * seq, click_category_id=seq, click_product_id=seq)
         for seq in range(1, 120)
     ]
     actions = read_actions(spark, medium_dir).unionByName(samples.frame(spark, robot))
     scores = dict(rows_of(session_anomaly_scores(actions), "session_id", "anomaly_score"))
-    assert "robot" in sorted(scores, key=scores.get)[-5:]
+    too_fast = {row[0] for row in rows_of(session_bursts(actions))}
+    assert "robot" not in too_fast
+    assert scores["robot"] > 2 * max(scores[session] for session in scores.keys() - too_fast - {"robot"})
+    assert min(scores[session] for session in too_fast) > 4
     assert np.quantile(list(scores.values()), 0.9) < 2
 
 
