@@ -34,6 +34,9 @@ STREAMS = {
     "deliveries": DeliveryUpsertStream,
 }
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -91,6 +94,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current while files arrive; start it again to resume."""
+    # Running totals outgrow the heap, so they are kept on disk unless the cluster has made its own choice.
+    spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE))
     job = STREAMS[args.name](spark, args.output)
     job.watch(args.input, args.interval, args.max_files).awaitTermination()
     if args.print:

@@ -10,7 +10,7 @@ from shoptrail.operators.categories import LIST_LENGTH
 from shoptrail.operators.estimates import daily_user_sketches
 from shoptrail.operators.trends import daily_top_categories
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.sources.folders import marked_writer
+from shoptrail.sources.folders import table_writer
 from shoptrail.sources.sinks import write_table
 
 
@@ -32,7 +32,7 @@ def _store_dates(
     """Replace the whole table, or just the given dates, even those that no longer have any rows."""
     if dates is None:
         rows = compute(actions)
-        marked_writer(rows.hint("rebalance", "report_date")).partitionBy("report_date").parquet(folder)
+        table_writer(rows.hint("rebalance", "report_date"), folder).partitionBy("report_date").save()
     else:
         rows = checkpoint(compute(actions.where(F.col("action_date").isin([day.isoformat() for day in dates]))))
         for day in dates:

@@ -19,7 +19,7 @@ from shoptrail.operators.conversion import (
     with_next_page,
 )
 from shoptrail.operators.paths import MAIN_PATH
-from shoptrail.plans.joins import narrow_to
+from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.sources.schema import ACTION_SCHEMA, DELIVERY_SCHEMA, FIELD_NAMES, LOG_FIELDS
 from shoptrail.sources.versioned import VersionedTable
@@ -62,7 +62,7 @@ class ActionStore:
         version = self.version or 0
         delivery = F.struct("delivered_at", F.struct(*FIELD_NAMES).alias("fields"))
         winners = deliveries.groupBy("seq").agg(F.max(delivery).alias("new"))
-        stored = narrow_to(self._table.read(version), deliveries.select("seq")).select("seq", delivery.alias("old"))
+        stored = self._table.read(version, narrowing(deliveries.select("seq"))).select("seq", delivery.alias("old"))
         is_new = F.col("old").isNull()
         outcome = F.when(is_new, INSERTED).when(F.col("new.fields") == F.col("old.fields"), KEPT).otherwise(UPDATED)
         accepted = winners.join(stored, "seq", "left").where(is_new | (F.col("new") > F.col("old")))

@@ -1,12 +1,13 @@
 """A vector for every product, learnt from which products are clicked one after another."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.products import product_catalog, product_links
-from shoptrail.plans.graphs import iterate, messenger
+from shoptrail.plans.graphs import iterate, messenger, volumes, with_ends
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.plans.ranking import top_overall
+from shoptrail.plans.skew import find_heavy_groups
 
 # How much of its own vector a product keeps in a step; the links of a typical product weigh about 1 in all.
 _OWN_WEIGHT = 0.5
@@ -26,7 +27,7 @@ def product_embeddings(actions: DataFrame, dimensions: int = 32, iterations: int
 
     loops = catalog.select("product_id", "product_id", F.lit(_OWN_WEIGHT))
     sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in axes]
-    with messenger(product_links(actions).union(loops)) as send:
+    with messenger(_closeness(actions).union(loops)) as send:
         vectors = iterate(vectors, lambda known: _normalised(send(known).groupBy("node").agg(*sums), axes), iterations)
     embeddings = vectors.select("node", F.array(*axes).cast("array<float>")).toDF("product_id", "embedding")
     return catalog.join(embeddings, "product_id")
@@ -38,14 +39,19 @@ def similar_products(embeddings: DataFrame, product_id: int, n: int = 10) -> Dat
     if wanted is None:
         raise KeyError(f"product {product_id} has no embedding")
     products = F.zip_with("embedding", F.lit(wanted["embedding"]), lambda own, other: own * other)
-    others = embeddings.where(F.col("product_id") != product_id).select("product_id", _sum(products).alias("similarity"))
+    similarity = F.aggregate(products, F.lit(0.0), lambda total, value: total + value).alias("similarity")
+    others = embeddings.where(F.col("product_id") != product_id).select("product_id", similarity)
     return top_overall(others, [-F.col("similarity"), F.col("product_id")], n, "similarity_rank")
 
 
+def _closeness(actions: DataFrame) -> DataFrame:
+    """Links divided by the geometric mean of both products' volumes, so that bestsellers are not close to all."""
+    links = checkpoint(product_links(actions))
+    weighed = with_ends(links, volumes(links), "volume", find_heavy_groups(links, ["src"]))
+    closeness = F.col("weight") / F.sqrt(F.col("src_volume") * F.col("dst_volume"))
+    return weighed.select("src", "dst", closeness.alias("weight"))
+
+
 def _normalised(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in axes)))
     return vectors.withColumn("length", length).selectExpr("node", *(f"{name} / length AS {name}" for name in axes))
-
-
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

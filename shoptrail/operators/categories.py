@@ -75,7 +75,8 @@ def clickable(leaders: DataFrame) -> DataFrame:
 
     An id that occurs in order lists only, such as ``01``, becomes null and so joins no click.
     """
-    return F.broadcast(leaders.select(fields.parse_plain_id(F.col("category_id")).alias("category_id"), "category_rank"))
+    number = fields.parse_plain_id(F.col("category_id"))
+    return F.broadcast(leaders.select(number.alias("category_id"), "category_rank"))
 
 
 def category_metrics(actions: DataFrame) -> DataFrame:

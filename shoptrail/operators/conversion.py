@@ -15,7 +15,7 @@ from shoptrail.functions import labels
 from shoptrail.operators.actions import SESSION_ORDER, clicks, in_session_order, with_valid_date
 from shoptrail.operators.categories import LIST_LENGTH, top_category_ids
 from shoptrail.operators.paths import MAIN_PATH, listed_hops, next_on_path
-from shoptrail.plans.joins import lookup_join, narrow_to
+from shoptrail.plans.joins import lookup_join, narrowing
 from shoptrail.plans.sequences import Sequences
 
 HOP = ["from_page", "to_page"]
@@ -92,7 +92,7 @@ def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     """
     hour = F.substring("action_time", 1, len("yyyy-MM-dd HH")).alias("hour")
     changed_hours = changed.select("session_id", hour, F.lit(True).alias("is_changed")).distinct()
-    sessions = narrow_to(actions, changed.select("session_id")).select(*STEP_COLUMNS, hour)
+    sessions = actions.transform(narrowing(changed.select("session_id"))).select(*STEP_COLUMNS, hour)
     step = F.struct(*SESSION_ORDER, "page_id")
     return (
         lookup_join(sessions, changed_hours, ["session_id", "hour"], "left")

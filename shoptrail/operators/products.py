@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import in_session_order, product_clicks
-from shoptrail.plans.graphs import iterate, messenger, page_rank, undirected
+from shoptrail.plans.clusters import modular_communities
+from shoptrail.plans.graphs import page_rank, undirected
 from shoptrail.plans.joins import salted_join
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.plans.skew import find_heavy_groups
 
 
 def product_steps(actions: DataFrame) -> DataFrame:
@@ -26,19 +26,8 @@ def product_catalog(actions: DataFrame) -> DataFrame:
 
 
 def product_links(actions: DataFrame) -> DataFrame:
-    """How closely two products are browsed together, as edges in both directions.
-
-    The ``weight`` counts sessions, so a crawler adds at most one. It is divided by the geometric
-    mean of both products' totals, so that bestsellers do not look close to everything.
-    """
-    steps = undirected(product_steps(actions))
-    links = checkpoint(steps.groupBy("src", "dst").agg(F.count_distinct("session_id").alias("sessions")))
-    totals = links.groupBy("src").agg(F.sum("sessions").cast("double"))
-    heavy = find_heavy_groups(links, ["src"])
-    for end in ("src", "dst"):
-        links = salted_join(links, totals.toDF(end, f"{end}_total"), [end], heavy=heavy)
-    weight = F.col("sessions") / F.sqrt(F.col("src_total") * F.col("dst_total"))
-    return links.select("src", "dst", weight.alias("weight"))
+    """Edges in both directions between products. The ``weight`` counts sessions, so a crawler adds at most 1."""
+    return undirected(product_steps(actions)).groupBy("src", "dst").agg(F.count_distinct("session_id").alias("weight"))
 
 
 def product_click_rank(actions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -48,31 +37,16 @@ def product_click_rank(actions: DataFrame, iterations: int = 20, damping: float
     return page_rank(products, edges, iterations, damping).withColumnRenamed("node", "product_id")
 
 
-def product_communities(actions: DataFrame, iterations: int = 10) -> DataFrame:
+def product_communities(actions: DataFrame, resolution: float = 1.0, max_steps: int = 6) -> DataFrame:
     """Every clicked product with its community of products browsed together, next to its category.
 
-    Communities come from label propagation: each product repeatedly takes the label with the most
-    weight among its neighbours. ``community_id`` is the community's least product,
-    ``main_category_id`` its most common category, and ``purity`` that category's share of it.
+    Communities grow by greedy merges that raise modularity; a higher ``resolution`` keeps them
+    smaller. ``community_id`` is the community's least product, ``main_category_id`` its most common
+    category, and ``purity`` that category's share of it.
     """
-    catalog = checkpoint(product_catalog(actions))
-    links = checkpoint(product_links(actions))
-    # A product votes for itself as strongly as its best neighbour does, or two products would swap labels forever.
-    own_votes = links.groupBy("src", F.col("src").alias("dst")).agg(F.max("weight"))
-    # Whole numbers add up the same in any order, so ties fall the same way on every run.
-    edges = links.union(own_votes).withColumn("weight", F.ceil(F.col("weight") * 1e9))
-
-    labels = catalog.select(F.col("product_id").alias("node"), F.col("product_id").alias("label"))
-    strongest = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
-    with messenger(edges) as send:
-
-        def vote(current: DataFrame) -> DataFrame:
-            votes = send(current).groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-            return votes.groupBy("node").agg(strongest)
-
-        labels = iterate(labels, vote, iterations).withColumnRenamed("node", "product_id")
-    members = catalog.join(labels, "product_id", "left").withColumn("label", F.coalesce("label", "product_id"))
-    return _describe_communities(checkpoint(members))
+    labels = modular_communities(product_links(actions), resolution, max_steps).toDF("product_id", "label")
+    members = product_catalog(actions).join(labels, "product_id", "left")
+    return _describe_communities(checkpoint(members.withColumn("label", F.coalesce("label", "product_id"))))
 
 
 def _describe_communities(members: DataFrame) -> DataFrame:

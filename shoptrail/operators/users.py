@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_date
-from shoptrail.plans.graphs import connected_components
+from shoptrail.plans.clusters import connected_components
 from shoptrail.plans.joins import salted_join
 from shoptrail.plans.lineage import checkpoint
 
@@ -41,6 +41,6 @@ def linked_user_groups(actions: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "user_id")
 
     users = members.select("user_id").distinct().join(components, "user_id", "left")
-    users = checkpoint(users.withColumn("component", F.coalesce("component", "user_id")))
-    groups = users.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    return salted_join(users, groups, ["component"]).drop("component")
+    users = checkpoint(users.withColumn("label", F.coalesce("label", "user_id")))
+    groups = users.groupBy("label").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
+    return salted_join(users, groups, ["label"]).drop("label")

@@ -4,7 +4,7 @@ State is checkpointed as the iteration goes, so a lost executor repeats a few st
 with many incoming edges are tamed by partial aggregation, those with many outgoing ones by salting.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import Salting, salted_join
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.plans.skew import find_heavy_groups, shuffle_partitions
+from shoptrail.plans.skew import HeavyGroup, shuffle_partitions
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -55,6 +55,18 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(directions), *(name for name in edges.columns if name not in ("src", "dst")))
 
 
+def with_ends(edges: DataFrame, nodes: DataFrame, column: str, heavy: Sequence[HeavyGroup]) -> DataFrame:
+    """Add a column of a ``node`` table for both ends of undirected edges, as ``src_...`` and ``dst_...``."""
+    for end in ("src", "dst"):
+        edges = salted_join(edges, nodes.select("node", column).toDF(end, f"{end}_{column}"), [end], heavy=heavy)
+    return edges
+
+
+def volumes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``volume``, the total weight of its outgoing edges."""
+    return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("volume"))
+
+
 def breadth_first(edges: DataFrame, start: DataFrame) -> DataFrame:
     """``node``, ``depth`` and ``via`` (the least predecessor) of all that the start nodes reach."""
     no_node = F.lit(None).cast(start.schema["node"].dataType)
@@ -78,9 +90,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     0, 1, 2, ... steps from a uniform start. The walks are computed first and weighted afterwards,
     so that no step has to wait for a sum over the whole graph.
     """
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = salted_join(edges, totals, ["src"])
-    shares = shares.select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("weight"))
+    shares = salted_join(edges, volumes(edges).withColumnRenamed("node", "src"), ["src"])
+    shares = shares.select("src", "dst", (damping * F.col("weight") / F.col("volume")).alias("weight"))
     walks = [checkpoint(nodes.select("node", F.lit(1.0).alias("mass")))]
     with messenger(shares) as send:
         for _ in range(iterations):
@@ -94,33 +105,3 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         on_the_way = sum(weight * masses.get(steps, 0.0) for steps, weight in enumerate(weights, start=1))
         weights.insert(0, (1.0 - on_the_way) / masses.get(0, 1.0))
     return walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(weights), "steps")).alias("score"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and an arbitrary ``component`` label for every node that has an edge to another.
-
-    Every node merges into the neighbour with the least hash, and the edges are renamed to match.
-    A fresh hash per step shrinks any graph, long chains included, by a constant factor on average
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    """
-    steps = []
-    while not (edges := _simple(edges)).isEmpty():
-        heavy = find_heavy_groups(edges, ["src"])
-        choices = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
-        priority = F.xxhash64(F.lit(len(steps)), "choice")
-        merged = checkpoint(choices.groupBy("node").agg(F.min_by("choice", priority).alias("component")))
-        steps.append(merged)
-        edges = edges.where(F.col("src") < F.col("dst"))
-        for end in ("src", "dst"):
-            edges = salted_join(edges, merged.withColumnRenamed("node", end), [end], heavy=heavy)
-            edges = edges.drop(end).withColumnRenamed("component", end)
-
-    labels = edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).limit(0)
-    for merged in reversed(steps):
-        later = salted_join(merged, labels.toDF("component", "final"), ["component"], "left")
-        labels = later.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    return checkpoint(undirected(edges.select("src", "dst").where(F.col("src") != F.col("dst"))).distinct())

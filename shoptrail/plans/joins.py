@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.plans.skew import HeavyGroup, find_heavy_groups, key_hash, shuffle_partitions
+from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, key_hash, shuffle_partitions, whole
 
 MAX_BROADCAST_BYTES_SETTING = "spark.shoptrail.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -82,13 +82,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose key is not among the ``wanted`` ones, provided that takes no shuffle.
+def narrowing(wanted: DataFrame) -> View:
+    """A view that drops the rows whose key is not among the ``wanted`` ones, provided that takes no shuffle.
 
-    This only saves work: if there are too many keys to broadcast, all rows are kept.
+    It only saves work: if there are too many keys to broadcast, all rows are kept.
     """
     wanted = checkpoint(wanted.distinct())
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
+    if not fits_broadcast(wanted):
+        return whole
+    return lambda rows: rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.skew import shuffle_partitions
 
 
 def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int | None = None) -> DataFrame:
@@ -15,19 +16,26 @@ def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int
     An array contains a pattern if it has the pattern's items in order, with any items between. For
     sorted arrays without repeats, the patterns are the frequent item sets.
 
-    Only frequent patterns are extended, and only by the items that follow their earliest match
-    (PrefixSpan; Pei et al., 2001). Equal arrays are mined once.
+    Only frequent patterns are extended, and only by items that follow their earliest match and that
+    made a frequent pattern one step before (PrefixSpan; Pei et al., 2001). Equal arrays are mined once.
     """
-    weighted = checkpoint(sequences.groupBy("items").count())
-    matches = weighted.select(F.slice("items", 1, 0).alias("pattern"), F.col("items").alias("rest"), "count")
-    levels = []
+    # The arrays are small for the work that they cause, so their partitions must not be merged by size.
+    weighted = checkpoint(sequences.groupBy("items").count().repartition(shuffle_partitions(sequences.sparkSession)))
+    matches = weighted.withColumns({"prefix": F.slice("items", 1, 0), "candidates": F.array_distinct("items")})
+    pattern, levels = F.concat("prefix", F.array("item")), []
     while True:
-        longer = matches.withColumn("item", F.explode(F.array_distinct("rest")))
-        longer = longer.withColumn("pattern", F.concat("pattern", F.array("item")))
-        counts = longer.groupBy("pattern").agg(F.sum("count").alias("count"))
-        levels.append(checkpoint(counts.where(F.col("count") >= min_count)))
+        counts = matches.withColumn("item", F.explode("candidates")).groupBy("prefix", "item")
+        levels.append(checkpoint(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)))
         if len(levels) == max_length or levels[-1].isEmpty():
-            return reduce(DataFrame.union, levels)
-        matches = lookup_join(longer, levels[-1].select("pattern"), ["pattern"], "left_semi")
-        after_item = F.array_position("rest", F.col("item")).cast("int") + 1
-        matches = matches.select("pattern", F.slice("rest", after_item, F.size("rest")).alias("rest"), "count")
+            return reduce(DataFrame.union, levels).select(pattern.alias("pattern"), "count")
+
+        extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+        after_item = F.array_position("items", F.col("item")).cast("int") + 1
+        matches = (
+            lookup_join(matches, extensions, ["prefix"])
+            .withColumn("candidates", F.array_intersect("frequent", "candidates"))
+            .withColumn("item", F.explode("candidates"))
+            .withColumns({"prefix": pattern, "items": F.slice("items", after_item, F.size("items"))})
+            .withColumn("candidates", F.array_intersect("items", "candidates"))
+            .drop("frequent", "item")
+        )

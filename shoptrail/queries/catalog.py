@@ -18,9 +18,11 @@ from shoptrail.queries import (
     sessions,
 )
 
+_MODULES = (actions, categories, leaderboards, conversion, pages, sessions, orders, deliveries, estimates, models)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (actions, categories, leaderboards, conversion, pages, sessions, orders, deliveries, estimates, models)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -34,7 +34,8 @@ def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_action_counts(read_actions(spark, data_dir))
 
 
-CATEGORY_ACTION_COUNTS_SQL = f"{TERMS} SELECT category_id, action_type, count(*) AS event_count FROM events GROUP BY ALL"
+CATEGORY_ACTION_COUNTS_SQL = f"""{TERMS}
+    SELECT category_id, action_type, count(*) AS event_count FROM events GROUP BY ALL"""
 
 
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_FUNNEL_SQL = f"""{TERMS},
     placed AS (SELECT session_id, action_type, place, unnest(categories) AS category_id FROM steps),
-    clicked AS (SELECT category_id, session_id, min(place) AS since FROM placed WHERE action_type = 'click' GROUP BY ALL),
+    clicked AS (
+        SELECT category_id, session_id, min(place) AS since FROM placed WHERE action_type = 'click' GROUP BY ALL),
     ordered AS (
         SELECT category_id, session_id, min(place) AS since FROM placed JOIN clicked USING (category_id, session_id)
         WHERE action_type = 'order' AND place > clicked.since GROUP BY ALL),

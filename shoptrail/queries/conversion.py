@@ -91,7 +91,8 @@ def page_conversion_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_CONVERSION_BY_PATH_SQL = f"""{TERMS}, {_LISTED_HOPS}
-    SELECT path_id, hop_no, hops.* FROM listed JOIN hops ON from_page::VARCHAR = from_text AND to_page::VARCHAR = to_text"""
+    SELECT path_id, hop_no, hops.*
+    FROM listed JOIN hops ON from_page::VARCHAR = from_text AND to_page::VARCHAR = to_text"""
 
 
 def daily_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

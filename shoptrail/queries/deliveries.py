@@ -42,7 +42,8 @@ def refresh_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFra
     return counts.read()
 
 
-REFRESH_DAILY_CATEGORY_COUNTS_SQL = f"{terms(_MERGED)} SELECT action_date, category_id, {COUNTS} FROM events GROUP BY ALL"
+REFRESH_DAILY_CATEGORY_COUNTS_SQL = f"""{terms(_MERGED)}
+    SELECT action_date, category_id, {COUNTS} FROM events GROUP BY ALL"""
 
 
 def refresh_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

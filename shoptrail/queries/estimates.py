@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.daily import store_daily_user_sketches
 from shoptrail.operators import estimates, lookalikes
+from shoptrail.queries.sql_terms import TERMS
 from shoptrail.sources.folders import new_work_folder
 from shoptrail.sources.tables import read_actions
 
@@ -13,12 +14,29 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.category_reach(read_actions(spark, data_dir))
 
 
+EXACT_CATEGORY_REACH_SQL = f"""{TERMS}
+    SELECT category_id, action_type, count(*) AS event_count, count(DISTINCT user_id) AS users,
+        count(DISTINCT session_id) AS sessions
+    FROM events GROUP BY ALL"""
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and four-weekly active users per city, from stored daily sketches alone."""
     sketches = store_daily_user_sketches(read_actions(spark, data_dir), new_work_folder(spark, "user-sketches"))
     return estimates.active_users(sketches)
 
 
+EXACT_ACTIVE_USERS_SQL = f"""{TERMS}
+    SELECT dates.report_date, dates.city_id,
+        count(DISTINCT user_id) FILTER (seen.report_date = dates.report_date) AS users_1d,
+        count(DISTINCT user_id) FILTER (seen.report_date > dates.report_date - 7) AS users_7d,
+        count(DISTINCT user_id) AS users_28d
+    FROM (SELECT DISTINCT report_date, city_id FROM actions) AS dates
+    JOIN actions AS seen ON seen.city_id IS NOT DISTINCT FROM dates.city_id
+        AND seen.report_date BETWEEN dates.report_date - 27 AND dates.report_date
+    GROUP BY dates.report_date, dates.city_id"""
+
+
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of session length and duration for every day."""
     return estimates.session_quantiles(read_actions(spark, data_dir))

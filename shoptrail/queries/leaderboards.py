@@ -42,7 +42,8 @@ def top_sessions_for_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_SESSIONS_FOR_CATEGORY_SQL = f"""{TERMS}
-    SELECT * FROM top_sessions WHERE category_id::VARCHAR IN (SELECT category_id FROM ranking WHERE category_rank = 1)"""
+    SELECT * FROM top_sessions
+    WHERE category_id::VARCHAR IN (SELECT category_id FROM ranking WHERE category_rank = 1)"""
 
 
 def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,14 @@ def order_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_CLICK_ATTRIBUTION_SQL = f"""{TERMS},
     listed AS (SELECT DISTINCT seq, user_id, session_id, moment, action_type, unnest(products) AS product_id FROM timed)
-    SELECT bought.seq AS order_seq, bought.product_id, seen.seq AS click_seq, bought.moment - seen.moment AS lag_seconds,
-        bought.session_id = seen.session_id AS same_session
+    SELECT bought.seq AS order_seq, bought.product_id, seen.seq AS click_seq,
+        bought.moment - seen.moment AS lag_seconds, bought.session_id = seen.session_id AS same_session
     FROM (SELECT * FROM listed WHERE action_type = 'order' AND product_id <> '') AS bought
     LEFT JOIN (SELECT * FROM listed WHERE action_type = 'click') AS seen
         ON seen.user_id = bought.user_id AND seen.product_id = bought.product_id
         AND seen.moment BETWEEN bought.moment - 604800 AND bought.moment
-    QUALIFY row_number() OVER (PARTITION BY bought.seq, bought.product_id ORDER BY seen.moment DESC, seen.seq DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY bought.seq, bought.product_id ORDER BY seen.moment DESC, seen.seq DESC) = 1"""
 
 
 def order_payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ TOP_PAGE_SEQUENCES_SQL = f"""{TERMS},
         SELECT run_length, array_to_string(pages[:run_length], '->') AS page_path, count(*) AS occurrences,
             count(DISTINCT session_id) AS sessions
         FROM (SELECT *, unnest([3, 4, 5]) AS run_length FROM ahead) WHERE len(pages) >= run_length GROUP BY ALL)
-    SELECT run_length, row_number() OVER (PARTITION BY run_length ORDER BY occurrences DESC, page_path)::INT AS path_rank,
+    SELECT run_length,
+        row_number() OVER (PARTITION BY run_length ORDER BY occurrences DESC, page_path)::INT AS path_rank,
         page_path, occurrences, sessions
     FROM runs QUALIFY path_rank <= 100"""
 

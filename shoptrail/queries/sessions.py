@@ -91,4 +91,5 @@ SEARCH_CATEGORY_ATTRIBUTION_SQL = f"""{TERMS},
         SELECT *, last_value({KEYWORD} IGNORE NULLS)
             OVER ({IN_SESSION} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS keyword
         FROM actions)
-    SELECT keyword, category_id, {COUNTS} FROM (SELECT *, unnest(categories) AS category_id FROM credited) GROUP BY ALL"""
+    SELECT keyword, category_id, {COUNTS}
+    FROM (SELECT *, unnest(categories) AS category_id FROM credited) GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster uses, and the shared space for intermediate data."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUCCESS_MARKER = "_SUCCESS"
+_TABLE_ENTRY = re.compile(r"\.?part-|\._SUCCESS|_temporary|__magic|\.spark-staging|\w+=")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,17 +46,26 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a table and marks it as complete once every file is in place."""
+def table_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer, by default of Parquet, that replaces a folder's table and marks it as complete at the end.
+
+    It refuses a folder that holds anything but a table or the remains of an unfinished write, so a
+    mistyped path destroys no other files.
+    """
+    spark = rows.sparkSession
+    if not is_complete(spark, folder) and not all(map(_TABLE_ENTRY.match, list_names(spark, folder))):
+        raise FileExistsError(f"{folder} holds files that are not part of a table")
     return (
-        rows.write.mode("overwrite")
+        rows.write.format("parquet")
+        .mode("overwrite")
+        .option("path", folder)
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a :func:`marked_writer` finished writing the folder."""
+    """Whether a :func:`table_writer` finished writing the folder."""
     file_system, marker = hadoop_path(spark, f"{folder}/{_SUCCESS_MARKER}")
     return file_system.exists(marker)
 
@@ -75,5 +86,5 @@ def touch(spark: SparkSession, file: str) -> None:
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` of a location, for which PySpark has no API of its own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

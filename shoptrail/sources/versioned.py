@@ -3,16 +3,27 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.folders import is_complete, list_names, marked_writer
+from shoptrail.plans.skew import View, whole
+from shoptrail.sources.folders import is_complete, list_names, table_writer
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_PART_NAME = re.compile(rf"([0-9]+)-({_SNAPSHOT}|{_CHANGES})")
-_CHANGE_COLUMNS = "_version bigint, _removed boolean"
+_PART_NAME = re.compile(r"([0-9]+)-(snapshot|changes)")
+
+
+class _Part(NamedTuple):
+    """A version's folder. Its snapshot includes its changes, and so sorts after them."""
+
+    version: int
+    is_snapshot: bool
+
+    def __str__(self) -> str:
+        return f"{self.version:08d}-{'snapshot' if self.is_snapshot else 'changes'}"
 
 
 @dataclass(frozen=True)
@@ -22,7 +33,7 @@ class VersionedTable:
     A folder counts once it is complete and is never touched again. So a writer can stop at any
     point without harming stored rows, and writing a version a second time changes nothing. A write
     costs as much as its changes; after ``compact_after`` of them a new snapshot keeps reads short.
-    Nothing is deleted here. There must be one writer at a time.
+    Old folders are left for the operator to expire. There must be one writer at a time.
 
     Without ``keys``, changed rows are simply added.
     """
@@ -35,71 +46,69 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The number of the newest complete version; None while nothing is written."""
-        return next((version for version, _ in self._live_parts(None)), None)
+        return next((part.version for part in self._live_parts(None)), None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest."""
+    def read(self, version: int | None = None, row_filter: View = whole) -> DataFrame:
+        """The rows as of a version, by default the newest. A filter given here runs before any shuffle."""
         parts = self._live_parts(version)
-        snapshot = self._scan([part for part in parts if part[1] == _SNAPSHOT], self.schema)
-        changes = self._scan([part for part in parts if part[1] == _CHANGES], f"{self.schema}, {_CHANGE_COLUMNS}")
-        if not self.keys:
-            return snapshot.union(changes.select(*self._columns))
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
-        unchanged = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti").select(*self._columns)
-        return unchanged.union(newest.where(~F.col("row._removed")).select("row.*").select(*self._columns))
+        snapshot = row_filter(self._scan([part for part in parts if part.is_snapshot], self.schema))
+        change_schema = f"{self.schema}, _version bigint, _removed boolean"
+        changes = self._scan([part for part in parts if not part.is_snapshot], change_schema)
+        if self.keys:
+            snapshot = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
+            newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
+            changes = newest.select("row.*").where(~F.col("_removed"))
+        return snapshot.select(*self._fields.names).union(row_filter(changes.select(*self._fields.names)))
 
     def read_changes(self, after: int, up_to: int) -> DataFrame:
-        """Every row that was upserted in a range of versions."""
-        parts = [part for part in self._parts() if part[1] == _CHANGES and after < part[0] <= up_to]
-        return self._scan([part for part in parts if self._is_complete(part)], self.schema)
+        """Every row that was upserted in a range of versions, all of which must have their changes stored."""
+        parts = [_Part(version, is_snapshot=False) for version in range(after + 1, up_to + 1)]
+        for part in parts:
+            if not self._is_complete(part):
+                raise FileNotFoundError(f"{self._path(part)} is missing or incomplete")
+        return self._scan(parts, self.schema)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write((version, _SNAPSHOT), self._conform(rows))
+        self._write(_Part(version, is_snapshot=True), self._conform(rows))
 
     def upsert(self, version: int, rows: DataFrame, remove_when: Column | bool = False) -> None:
         """Insert or replace rows with distinct, non-null keys; those matching ``remove_when`` are removed instead."""
         flags = [F.lit(version).cast("bigint").alias("_version"), F.lit(remove_when).alias("_removed")]
-        self._write((version, _CHANGES), self._conform(rows, *flags))
-        if sum(kind == _CHANGES for _, kind in self._live_parts(version)) >= self.compact_after:
+        self._write(_Part(version, is_snapshot=False), self._conform(rows, *flags))
+        if sum(not part.is_snapshot for part in self._live_parts(version)) >= self.compact_after:
             self.replace(version, self.read(version))
 
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        declared = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared), *extra)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields), *extra)
 
-    def _parts(self) -> list[tuple[int, str]]:
-        """All version folders, newest first. A snapshot includes the changes of its own version."""
+    def _live_parts(self, version: int | None) -> list[_Part]:
+        """The complete folders that make up a version, newest first: the changes back to the latest snapshot."""
         matches = filter(None, map(_PART_NAME.fullmatch, list_names(self.spark, self.folder)))
-        parts = [(int(match[1]), match[2]) for match in matches]
-        return sorted(parts, key=lambda part: (part[0], part[1] == _SNAPSHOT), reverse=True)
-
-    def _live_parts(self, version: int | None) -> list[tuple[int, str]]:
-        """The complete folders that make up a version: its latest snapshot and the changes since."""
         live = []
-        for part in self._parts():
-            if (version is None or part[0] <= version) and self._is_complete(part):
+        for part in sorted((_Part(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
+            if (version is None or part.version <= version) and self._is_complete(part):
                 live.append(part)
-                if part[1] == _SNAPSHOT:
+                if part.is_snapshot:
                     break
         return live
 
-    def _path(self, part: tuple[int, str]) -> str:
-        return f"{self.folder}/{part[0]:08d}-{part[1]}"
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part}"
 
-    def _is_complete(self, part: tuple[int, str]) -> bool:
+    def _is_complete(self, part: _Part) -> bool:
         return is_complete(self.spark, self._path(part))
 
-    def _scan(self, parts: Sequence[tuple[int, str]], schema: str) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], schema: str) -> DataFrame:
         if not parts:
             # The limit tells the optimizer that there are no rows, so it drops the joins around them.
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
-    def _write(self, part: tuple[int, str], rows: DataFrame) -> None:
+    def _write(self, part: _Part, rows: DataFrame) -> None:
         if not self._is_complete(part):
-            marked_writer(rows).parquet(self._path(part))
+            table_writer(rows, self._path(part)).save()

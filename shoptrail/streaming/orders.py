@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
-from shoptrail.plans.joins import lookup_join, narrow_to
+from shoptrail.plans.joins import lookup_join, narrowing
 from shoptrail.streaming.job import StreamJob
 
 
@@ -30,7 +30,8 @@ class UnpaidOrdersStream(StreamJob):
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         relevant = with_valid_time(source.where(fields.is_order() | fields.is_payment()))
-        return relevant.select("seq", "user_id", "action_time", "order_category_ids", fields.is_order().alias("is_order"))
+        is_order = fields.is_order().alias("is_order")
+        return relevant.select("seq", "user_id", "action_time", "order_category_ids", is_order)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         second = clock.to_seconds()
@@ -38,10 +39,10 @@ class UnpaidOrdersStream(StreamJob):
         payments = batch.where(~F.col("is_order")).groupBy("user_id", period)
         self._payments.upsert(batch_id, payments.agg(F.min(second).alias("first_pay"), F.max(second).alias("last_pay")))
 
-        users = batch.select("user_id")
-        listed = narrow_to(self._unpaid.read(batch_id - 1), users).withColumn("is_listed", F.lit(True))
+        active_users = narrowing(batch.select("user_id"))
+        listed = self._unpaid.read(batch_id - 1, active_users).withColumn("is_listed", F.lit(True))
         orders = batch.where("is_order").drop("is_order").withColumn("is_listed", F.lit(False)).unionByName(listed)
-        cover = self._cover(narrow_to(self._payments.read(batch_id), users))
+        cover = self._cover(self._payments.read(batch_id, active_users))
         is_settled = F.coalesce((second <= F.col("paid_until")) | (second >= F.col("paid_from")), F.lit(False))
         checked = lookup_join(orders.select("*", period), cover, ["user_id", "period"], "left")
         self._unpaid.upsert(batch_id, checked.where(is_settled == F.col("is_listed")), remove_when=is_settled)

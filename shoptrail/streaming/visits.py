@@ -61,9 +61,9 @@ class UserVisitsStream(StreamJob):
         end_so_far = F.max("last_second").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(end_so_far.isNull() | (first - end_so_far > self._idle_seconds), first)
         placed = pieces.withColumn("opening", opening).withColumn("visit_start", F.max("opening").over(in_time_order))
-        starts = F.when(F.col("is_stored"), F.array_distinct(F.array(visit_start, first))).otherwise(F.array(visit_start))
+        stored_start = F.when(F.col("is_stored"), first).otherwise(visit_start)
         return (
-            placed.withColumn("first_second", F.explode(starts))
+            placed.withColumn("first_second", F.explode(F.array_distinct(F.array(visit_start, stored_start))))
             .groupBy("user_id", "first_second", (first != visit_start).alias("is_absorbed"))
             .agg(*_totals())
         )

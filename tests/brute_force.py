@@ -68,7 +68,8 @@ def subsequence_counts(sequences: Sequence[Sequence], least: float, max_length:
         rest = iter(sequence)
         return all(item in rest for item in pattern)
 
-    items = [item for item, count in Counter(item for each in sequences for item in set(each)).items() if count >= least]
+    counts = Counter(item for sequence in sequences for item in set(sequence))
+    items = [item for item, count in counts.items() if count >= least]
     found, level = {}, {(): sequences}
     for _ in range(max_length):
         longer = {

@@ -52,15 +52,22 @@ def test_daily_writes_the_chosen_dates(odd_dir, output):
 
 
 def test_merge_starts_a_store_and_refreshes_its_figures(spark, odd_dir, output):
-    main(["merge", f"{odd_dir}/action_deliveries.parquet", str(output), "--initial", f"{odd_dir}/visit_actions.parquet"])
+    deliveries, actions = f"{odd_dir}/action_deliveries.parquet", f"{odd_dir}/visit_actions.parquet"
+    main(["merge", deliveries, str(output), "--initial", actions])
     outcomes = ActionStore(spark, str(output / "actions")).read().select("outcome").distinct()
     assert rows_of(outcomes) == [("inserted",), ("kept",), ("updated",)]
     assert {folder.name for folder in output.iterdir()} == {"actions", "conversion", "daily_category_counts"}
 
 
-def test_stream_catches_up_and_stops(log, output, capsys):
-    main(["stream", "top-categories", log, str(output), "--max-files", "1", "--print"])
-    assert "|1            |2          |3 " in capsys.readouterr().out
+def test_stream_catches_up_file_by_file_with_its_state_on_disk(spark, tmp_path, output, capsys):
+    for seq in range(2):
+        samples.write_file(tmp_path / "in" / f"{seq}.parquet", [samples.action(seq, click_category_id=5)])
+    try:
+        main(["stream", "hourly-clicks", str(tmp_path / "in"), str(output), "--max-files", "1", "--print"])
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert "|2024-03-10 01:00:00|5          |2 " in capsys.readouterr().out
+    assert "RocksDB" in (output / "progress" / "offsets" / "1").read_text()
 
 
 def test_query_writes_its_result(spark, small_dir, output):

@@ -1,6 +1,5 @@
 """Estimates stay within their stated error of the exact figures."""
 
-import random
 from collections import Counter
 from itertools import combinations
 
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import estimates
 from shoptrail.operators.conversion import page_conversion
 from shoptrail.operators.lookalikes import lookalike_sessions
-from shoptrail.queries.estimates import approx_active_users, approx_category_reach, approx_session_quantiles
-from shoptrail.queries.sql_terms import TERMS
+from shoptrail.queries import estimates as queries
 from shoptrail.sources.tables import read_actions
 from tests import brute_force, samples
 from tests.compare import connect, rows_of
@@ -31,22 +29,18 @@ def assert_close_counts(frame, exact_rows, key_length):
 
 
 def test_category_reach(spark, data_dir):
-    exact = f"""{TERMS} SELECT category_id, action_type, count(*), count(DISTINCT user_id), count(DISTINCT session_id)
-        FROM events GROUP BY ALL"""
-    assert_close_counts(approx_category_reach(spark, data_dir), connect(data_dir).sql(exact).fetchall(), 3)
+    exact = connect(data_dir).sql(queries.EXACT_CATEGORY_REACH_SQL).fetchall()
+    assert_close_counts(queries.approx_category_reach(spark, data_dir), exact, 3)
 
 
 def test_active_users_over_three_spans(spark, data_dir):
-    spans = ", ".join(f"count(DISTINCT user_id) FILTER (day.report_date - seen.report_date < {n})" for n in (1, 7, 28))
-    exact = f"""{TERMS} SELECT day.report_date, day.city_id, {spans}
-        FROM (SELECT DISTINCT report_date, city_id FROM actions) AS day JOIN actions AS seen
-            ON seen.city_id IS NOT DISTINCT FROM day.city_id AND seen.report_date <= day.report_date GROUP BY 1, 2"""
-    assert_close_counts(approx_active_users(spark, data_dir), connect(data_dir).sql(exact).fetchall(), 2)
+    exact = connect(data_dir).sql(queries.EXACT_ACTIVE_USERS_SQL).fetchall()
+    assert_close_counts(queries.approx_active_users(spark, data_dir), exact, 2)
 
 
 def test_a_daily_sketch_stays_small_and_close_with_many_users(spark):
     day = F.concat(F.lit("2024-03-0"), (F.col("id") % 2 + 1).cast("string"))
-    actions = spark.range(600_000).select(day.alias("action_date"), F.lit(1).alias("city_id"), F.col("id").alias("user_id"))
+    actions = spark.range(600_000).select(day, F.lit(1), "id").toDF("action_date", "city_id", "user_id")
     sketches = estimates.daily_user_sketches(actions)
     assert sketches.agg(F.max(F.length("users"))).first()[0] < 17_000
     assert rows_of(estimates.active_users(sketches))[-1][2:] == pytest.approx((300_000, 600_000, 600_000), rel=0.03)
@@ -55,7 +49,7 @@ def test_a_daily_sketch_stays_small_and_close_with_many_users(spark):
 def test_session_quantiles_are_values_near_the_right_position(spark, data_dir):
     sessions = brute_force.sessions(brute_force.timed(brute_force.load_actions(data_dir))).values()
     days = brute_force.group(sessions, lambda steps: steps[0]["time"].date())
-    result = rows_of(approx_session_quantiles(spark, data_dir))
+    result = rows_of(queries.approx_session_quantiles(spark, data_dir))
     assert [row[:3] for row in result] == [(day, p, len(days[day])) for day in sorted(days) for p in (50, 90, 99)]
     for day, percentile, count, *estimated in result:
         lengths = sorted(len(steps) for steps in days[day])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.plans.joins import Salting, fits_broadcast, lookup_join, narrow_to, salted_join, tiled_join
+from shoptrail.plans.joins import Salting, fits_broadcast, lookup_join, narrowing, salted_join, tiled_join
 from shoptrail.plans.ranking import rank_all, top_overall, top_per_group
 from tests.compare import assert_rows, rows_of
 
@@ -36,13 +36,13 @@ def test_salting_spreads_the_heavy_key_only(facts, as_if_huge):
 def test_a_small_lookup_is_broadcast(facts, lookup):
     assert fits_broadcast(lookup)
     assert_rows(lookup_join(facts, lookup, ["key"]), rows_of(facts.join(lookup, "key")))
-    assert narrow_to(facts, lookup.select("key")).count() == facts.where("key < 300").count()
+    assert facts.transform(narrowing(lookup.select("key"))).count() == facts.where("key < 300").count()
 
 
 def test_a_lookup_beyond_the_limit_is_not_broadcast(facts, lookup, as_if_huge):
     assert not fits_broadcast(lookup)
     assert_rows(lookup_join(facts, lookup, ["key"]), rows_of(facts.join(lookup, "key")))
-    assert narrow_to(facts, lookup.select("key")).count() == facts.count()
+    assert facts.transform(narrowing(lookup.select("key"))).count() == facts.count()
 
 
 def test_a_tiled_join_spreads_the_output_of_one_key(spark):

@@ -77,7 +77,8 @@ def test_order_propensity_separates_buyers_and_is_calibrated(spark, medium_dir):
     orders = {session: [kind(row) == "order" for row in steps] for session, steps in sessions.items()}
     held_out = [session for session, steps in sessions.items() if len(steps) >= 3 and steps[0]["action_time"] >= CUTOFF]
     result = rows_of(models.session_order_propensity(spark, medium_dir))
-    assert [row[:2] for row in result] == sorted((key, any(orders[key])) for key in held_out if not any(orders[key][:3]))
+    outcomes = [(session, any(orders[session])) for session in held_out if not any(orders[session][:3])]
+    assert [row[:2] for row in result] == sorted(outcomes)
 
     buyers, others = (np.array([score for _, ordered, score in result if ordered == side]) for side in (True, False))
     assert (np.sign(np.subtract.outer(buyers, others)).mean() + 1) / 2 > 0.68
@@ -89,17 +90,14 @@ def test_order_propensity_separates_buyers_and_is_calibrated(spark, medium_dir):
     assert [row[2] for row in scores] == pytest.approx([row[2] for row in result], abs=1e-6)
 
 
-def clicks_before_and_after(data_dir):
-    clicks = [row for row in brute_force.timed(brute_force.load_actions(data_dir)) if brute_force.is_product_click(row)]
-    halves = group(clicks, lambda row: row["action_time"] >= CUTOFF)
-    return [
-        {user: {row["click_product_id"] for row in rows} for user, rows in group(half, lambda row: row["user_id"]).items()}
-        for half in (halves[False], halves[True])
-    ]
+def products_by_user(rows):
+    clicks = group(filter(brute_force.is_product_click, rows), lambda row: row["user_id"])
+    return {user: {row["click_product_id"] for row in own} for user, own in clicks.items()}
 
 
 def test_recommendations_are_new_and_hit_more_often_than_bestsellers(spark, medium_dir):
-    seen, later = clicks_before_and_after(medium_dir)
+    is_past = group(brute_force.timed(brute_force.load_actions(medium_dir)), lambda row: row["action_time"] < CUTOFF)
+    seen, later = products_by_user(is_past[True]), products_by_user(is_past[False])
     audience = Counter(product for products in seen.values() for product in products)
     bestsellers = sorted(audience, key=lambda product: (-audience[product], product))
     lists = group(rows_of(models.product_recommendations(spark, medium_dir)), lambda row: row[0])
@@ -111,15 +109,17 @@ def test_recommendations_are_new_and_hit_more_often_than_bestsellers(spark, medi
         assert ranks == tuple(range(1, 11))
         assert list(scores) == sorted(scores, reverse=True)
         assert len(set(products) & audience.keys() - seen[user]) == 10
-        hits += not later.get(user, set()).isdisjoint(products)
-        baseline_hits += not later.get(user, set()).isdisjoint([item for item in bestsellers if item not in seen[user]][:10])
+        clicked = later.get(user, set())
+        hits += not clicked.isdisjoint(products)
+        baseline_hits += not clicked.isdisjoint([item for item in bestsellers if item not in seen[user]][:10])
     assert hits > 1.3 * baseline_hits
 
 
 def test_recommendations_equal_scoring_every_product(spark, as_if_huge):
     rows = [row | {"user_id": row["seq"] // 5 % 70} for row in samples.aisle_clicks()]
-    rows += [samples.action(0, user_id=99, click_category_id=p // 100, click_product_id=p) for p in samples.AISLE_PRODUCTS[2:]]
-    seen = {user: {row["click_product_id"] for row in own} for user, own in group(rows, lambda row: row["user_id"]).items()}
+    for product in samples.AISLE_PRODUCTS[2:]:
+        rows.append(samples.action(0, user_id=99, click_category_id=product // 100, click_product_id=product))
+    seen = products_by_user(rows)
     audience = Counter(product for products in seen.values() for product in products)
     aisles = Counter(product // 100 for product in audience.elements())
 
@@ -129,11 +129,8 @@ def test_recommendations_equal_scoring_every_product(spark, as_if_huge):
         taste = (liked + prior * aisles[product // 100] / audience.total()) / (len(seen[user]) + prior)
         return taste * audience[product] / aisles[product // 100]
 
-    expected = [
-        (user, rank, value)
-        for user in seen
-        for rank, value in enumerate(sorted((score(user, new) for new in audience.keys() - seen[user]), reverse=True)[:3], 1)
-    ]
+    best = {user: sorted((score(user, new) for new in audience.keys() - seen[user]), reverse=True) for user in seen}
+    expected = [(user, rank, value) for user, scores in best.items() for rank, value in enumerate(scores[:3], 1)]
     assert_rows(recommendations.product_recommendations(samples.frame(spark, rows), 3).drop("product_id"), expected)
 
 

@@ -20,7 +20,8 @@ from tests.conftest import settings
 def expected_journeys(rows, least):
     walks = [[row["page_id"] for row in steps] for steps in brute_force.sessions(rows).values()]
     counts = brute_force.subsequence_counts(walks, max(least, len(walks) / 100), 4)
-    return [("->".join(map(str, pages)), len(pages), n, n / len(walks)) for pages, n in counts.items() if len(pages) > 1]
+    found = [("->".join(map(str, pages)), len(pages), count, count / len(walks)) for pages, count in counts.items()]
+    return [row for row in found if row[1] > 1]
 
 
 def test_journeys_of_the_shop(spark, small_dir):
@@ -73,7 +74,10 @@ def test_shared_groups_add_up_over_tiles_and_batches(spark, tile_items):
 def test_funnel_progress_carries_across_blocks_and_slices(spark, tmp_path, as_if_huge):
     rng = random.Random(7)
     slow = [page for step in range(1, 9) for page in [step, *rng.choices([1, 9, 8], k=25)]]
-    runs = [[page for _ in range(rng.randint(1, 6)) for page in range(rng.randint(1, 3), rng.randint(3, 9))] for _ in range(30)]
+    runs = [
+        [page for _ in range(rng.randint(1, 6)) for page in range(rng.randint(1, 3), rng.randint(3, 9))]
+        for _ in range(30)
+    ]
     rows = samples.walks(slow, slow[::-1], [9] * 150 + list(range(1, 9)) + [9] * 150, [1, 1, 2, 2, 3], *runs)
     data_dir = samples.write_tables(tmp_path, {"visit_actions": rows})
     assert_matches_sql(funnels.path_funnel(read_actions(spark, data_dir), block_rows=3), PATH_FUNNEL_SQL, data_dir)

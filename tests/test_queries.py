@@ -9,7 +9,9 @@ from shoptrail.queries.catalog import QUERIES
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
 } | dict.fromkeys(["rank_categories", "report_output"], categories.TOP_CATEGORIES_SQL)
 
 

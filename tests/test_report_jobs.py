@@ -8,7 +8,14 @@ from unittest import mock
 import pytest
 
 from shoptrail.jobs.daily import store_daily_top_categories
-from shoptrail.jobs.reports import REPORTS, ReportSettings, export_top_categories, report_figures, run_report, run_reports
+from shoptrail.jobs.reports import (
+    REPORTS,
+    ReportSettings,
+    export_top_categories,
+    report_figures,
+    run_report,
+    run_reports,
+)
 from shoptrail.sources import sinks
 from shoptrail.sources.folders import scratch_folder, shared_folder
 from tests import samples
@@ -21,7 +28,8 @@ EXPECTED = {"categories": SHOP_CATEGORIES, "sessions": SHOP_SESSIONS, "conversio
 
 @pytest.fixture
 def log(tmp_path):
-    return samples.write_log(tmp_path / "log", {"a.txt": samples.SHOP_LOG[:3], "b.txt": ["", *samples.SHOP_LOG[3:], "x"]})
+    files = {"a.txt": samples.SHOP_LOG[:3], "b.txt": ["", *samples.SHOP_LOG[3:], "x"]}
+    return samples.write_log(tmp_path / "log", files)
 
 
 @pytest.fixture
@@ -60,14 +68,19 @@ def test_a_restarted_run_keeps_finished_reports_and_its_input(spark, log, output
 
     figures = rows_of(report_figures(**written))
     assert len(figures) == 3 * 4 + 5 + 2 * 4
-    assert {("categories", "6", "click", 0), ("sessions", "2", "s2", 2), ("conversion", "1->2", "visits", 6)} < {*figures}
+    examples = {("categories", "6", "click", 0), ("sessions", "2", "s2", 2), ("conversion", "1->2", "visits", 6)}
+    assert examples < set(figures)
     with pytest.raises(FileExistsError):
         run_reports(spark, log, output, settings=ReportSettings(categories=3))
 
 
-def test_a_run_refuses_a_folder_that_holds_other_files(spark, log):
+def test_a_folder_that_holds_other_files_is_not_written_to(spark, log):
+    before = files_in(Path(log))
     with pytest.raises(FileExistsError):
         run_reports(spark, log, log)
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(1), log)
+    assert files_in(Path(log)) == before
 
 
 def test_an_export_replaces_the_rows_of_the_table(spark, log):

@@ -63,7 +63,8 @@ def test_top_categories_are_published_after_each_batch_of_files(spark, tmp_path)
     with stop_while_writing("top_categories"), pytest.raises(StreamingQueryException, match="Stopped"):
         feed.resume()
     assert_rows(feed.resume(), SHOP_CATEGORIES[:1])
-    assert rows_of(feed.job.quarantined(), "file_name", "line_no", "raw_line") == [("a.txt", 7, "junk"), ("b.txt", 1, "")]
+    quarantined = rows_of(feed.job.quarantined(), "file_name", "line_no", "raw_line")
+    assert quarantined == [("a.txt", 7, "junk"), ("b.txt", 1, "")]
 
 
 def test_top_sessions_equal_the_batch_report(spark, tmp_path, odd_dir):
@@ -107,14 +108,14 @@ def test_an_hour_takes_clicks_until_the_stream_is_two_hours_past_it(spark, tmp_p
 
 
 def test_trending_lists_take_in_late_clicks(spark, tmp_path):
+    clicks = [(row["time"], row["click_category_id"]) for row in timed(ODD_ROWS) if kind(row) == "click"]
     counts = Counter(
-        (str(row["time"].replace(second=0) - timedelta(minutes=row["time"].minute % 15 + back)), row["click_category_id"])
-        for row in timed(ODD_ROWS)
+        (str(time.replace(second=0) - timedelta(minutes=time.minute % 15 + back)), category)
+        for time, category in clicks
         for back in (0, 15, 30, 45)
-        if kind(row) == "click"
     )
-    windows = group(sorted(counts, key=lambda key: (-counts[key], key[1])), lambda key: key[0])
-    expected = [(key[0], rank, key[1], counts[key]) for keys in windows.values() for rank, key in enumerate(keys[:3], 1)]
+    lists = group(sorted(counts, key=lambda key: (-counts[key], key[1])), lambda key: key[0]).values()
+    expected = [(key[0], rank, key[1], counts[key]) for keys in lists for rank, key in enumerate(keys[:3], 1)]
     assert_rows(Feed(spark, tmp_path, TrendingCategoriesStream).send_with_a_stop(ODD_ROWS, "trending"), expected)
 
 
