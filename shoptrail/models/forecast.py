@@ -25,17 +25,10 @@ def category_click_forecast(actions: DataFrame, start: date, days: int = 7) -> D
     counts = clicks(actions).groupBy("category_id", "action_date").agg(F.count("*").alias("clicks"))
     daily = checkpoint(with_valid_date(counts).withColumn("age", F.datediff(F.lit(start), "report_date")))
     past = daily.where(F.col("age") > 0)
-    weight = F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_DAYS)
-
     shop_days = checkpoint(past.groupBy("age").agg(F.sum("clicks").alias("shop_clicks")))
-    weighted_days, weighted_clicks = shop_days.agg(F.sum(weight), F.sum(weight * F.col("shop_clicks"))).first()
-    share = F.try_divide(F.sum(weight * F.col("clicks")), F.lit(weighted_clicks))
-    # The weighted mean of (clicks - expected)**2 / expected, in a form that needs no rows for days without clicks.
-    second_moment = F.try_divide(F.sum(weight * F.col("clicks") * F.col("clicks") / F.col("shop_clicks")), share)
-    scatter = F.try_divide(second_moment - F.sum(weight * F.col("clicks")), F.lit(weighted_days))
-    categories = past.join(shop_days, "age").groupBy("category_id").agg(share.alias("share"), scatter.alias("scatter"))
-
     usual = _usual_clicks(dict(shop_days.where(F.col("age") <= 7 * RHYTHM_WEEKS).collect()), days)
+    categories = _category_profiles(past, shop_days, busiest_usual_day=max(usual))
+
     mean = F.col("share") * F.col("usual_clicks")
     shrink = F.greatest(1 - F.try_divide(F.greatest("scatter", F.lit(0.0)), 9 * mean), F.lit(0.0))
     forecast = categories.select("*", F.posexplode(F.lit(usual)).alias("days_ahead", "usual_clicks")).select(
@@ -50,6 +43,24 @@ def category_click_forecast(actions: DataFrame, start: date, days: int = 7) -> D
     )
 
 
+def _category_profiles(past: DataFrame, shop_days: DataFrame, busiest_usual_day: float) -> DataFrame:
+    """Each category's ``share`` of the shop's clicks and its ``scatter``, the variance per expected click.
+
+    Old days count less, and so do days that a sale or a crawl made far busier than usual.
+    """
+    clicks_seen, shop_clicks = F.col("clicks"), F.col("shop_clicks")
+    normality = F.pow(F.least(F.lit(1.0), 1.5 * busiest_usual_day / shop_clicks), 2)
+    weight = F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_DAYS) * normality
+    all_days, all_clicks = shop_days.agg(F.sum(weight), F.sum(weight * shop_clicks)).first()
+
+    own_clicks = F.sum(weight * clicks_seen)
+    share = F.try_divide(own_clicks, F.lit(all_clicks))
+    # The mean of (seen - expected)**2 / expected, in a form that needs no rows for days without clicks.
+    second_moment = F.try_divide(F.sum(weight * clicks_seen * clicks_seen / shop_clicks), share)
+    scatter = F.try_divide(second_moment - own_clicks, F.lit(all_days))
+    return past.join(shop_days, "age").groupBy("category_id").agg(share.alias("share"), scatter.alias("scatter"))
+
+
 def _usual_clicks(clicks_by_age: dict[int, int], days: int) -> list[float]:
     """For each coming day, the shop's median clicks on that weekday, or on any day if it has not occurred."""
     usual = []

@@ -8,13 +8,14 @@ from shoptrail.operators.actions import product_clicks
 from shoptrail.plans.joins import salted_join
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.plans.ranking import rank_all, top_per_group
+from shoptrail.plans.skew import find_heavy_groups, shuffle_partitions
 
 # A user's own taste is blended with this many products chosen as the whole shop chooses them.
 PRIOR_PRODUCTS = 10
 
 # The shelf that holds all products; every other shelf is a category. No click has this category.
 _WHOLE_SHOP = ABSENT_ID
-_PLACES_PER_ROW = 1024
+_PLACES_PER_RUN = 1024
 
 
 def product_recommendations(actions: DataFrame, n: int = 10) -> DataFrame:
@@ -35,7 +36,7 @@ def product_recommendations(actions: DataFrame, n: int = 10) -> DataFrame:
     is_whole_shop = F.col("shelf") == _WHOLE_SHOP
     own_taste = F.when(is_whole_shop, 0).otherwise(F.col("seen")) * F.col("shelf_share")
     candidates = (
-        salted_join(_first_places(tastes, n), shelves, ["shelf", "place"])
+        _first_places(tastes, shelves, n)
         .groupBy("user_id", "product_id")
         .agg(F.max(own_taste + PRIOR_PRODUCTS * F.col("shop_share")).alias("weight"))
         .join(seen, ["user_id", "product_id"], "left_anti")
@@ -63,9 +64,18 @@ def _shelves(seen: DataFrame) -> DataFrame:
     )
 
 
-def _first_places(tastes: DataFrame, n: int) -> DataFrame:
-    """One row per user, shelf and ``place`` from 1 to ``seen`` + ``n``, made without one long array."""
-    last = (F.col("seen") + n).cast("int")
-    runs = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-    places = F.sequence(F.col("first"), F.least(last, F.col("first") + (_PLACES_PER_ROW - 1)))
-    return runs.select(*tastes.columns, F.explode(places).alias("place"))
+def _first_places(tastes: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Each user and shelf with the shelf's first ``seen`` + ``n`` products.
+
+    A crawler has seen most of the catalog, so the places are dealt to tasks in runs before they are listed.
+    """
+    first, last = F.col("first"), (F.col("seen") + n).cast("int")
+    runs = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_RUN))))
+
+    def listed(rows: DataFrame) -> DataFrame:
+        places = F.explode(F.sequence(first, F.least(last, first + (_PLACES_PER_RUN - 1))))
+        return rows.select(*tastes.columns, places.alias("place"))
+
+    keys = ["shelf", "place"]
+    dealt = runs.repartition(shuffle_partitions(runs.sparkSession), "user_id", "shelf", "first")
+    return salted_join(listed(dealt), shelves, keys, heavy=find_heavy_groups(runs, keys, view=listed))

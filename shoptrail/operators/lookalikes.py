@@ -7,24 +7,24 @@ from shoptrail.operators.actions import product_clicks
 from shoptrail.plans.joins import salted_join, tiled_join
 from shoptrail.plans.lineage import checkpoint
 
-# Two sets with Jaccard index j become candidates with chance 1 - (1 - j**4)**20: 99.6% at j = 0.7.
-BANDS = 20
+# With these, two sets with a Jaccard index of 0.7 become candidates with a chance above 99%.
+BANDS = 24
 HASHES_PER_BAND = 4
+MIN_PRODUCTS_PER_BAND = 3
 
 
 def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_products: int = 5) -> DataFrame:
     """Pairs of sessions whose sets of clicked products have a Jaccard index of at least ``min_jaccard``.
 
     Sessions with equal sets are compared as one and always found. Among different sets, MinHash
-    proposes candidates and may miss a few pairs. Every figure in the result is exact.
+    proposes candidates and may miss a few pairs, more of them if either limit is lowered. Every
+    figure in the result is exact.
     """
     clicked = product_clicks(actions).select("session_id", "product_id")
     members = checkpoint(clicked.distinct())
     sizes = members.groupBy("session_id").agg(F.count("*").alias("size"), _fingerprint())
-    # Repeats do not change a minimum, and in the log a session's rows lie close together, so few signatures travel.
-    bands = clicked.groupBy("session_id").agg(_bands())
-    signatures = checkpoint(sizes.where(F.col("size") >= min_products).join(bands, "session_id"))
-    sets = signatures.groupBy("fingerprint", "size", "bands")
+    signatures = checkpoint(sizes.where(F.col("size") >= min_products).join(_buckets(clicked), "session_id"))
+    sets = signatures.groupBy("fingerprint", "size", "buckets")
     sets = checkpoint(sets.agg(F.min("session_id").alias("set_id"), F.count("*").alias("copies")))
 
     similar = _with_shared_products(_candidates(sets, min_jaccard), members)
@@ -33,7 +33,7 @@ def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_product
     pairs = similar.union(equal).withColumn("jaccard", F.col("shared_products") / union_size)
     pairs = pairs.where(F.col("jaccard") >= min_jaccard)
 
-    sessions = salted_join(signatures.select("session_id", "fingerprint"), sets.drop("bands"), ["fingerprint"])
+    sessions = salted_join(signatures.select("session_id", "fingerprint"), sets, ["fingerprint"])
     for side in ("a", "b"):
         owners = sessions.select("set_id", "copies", F.col("session_id").alias(f"session_{side}"))
         keyed = pairs.withColumns({name: F.col(side)[name] for name in ("set_id", "copies")})
@@ -51,10 +51,25 @@ def _fingerprint() -> Column:
     return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in range(2))).alias("fingerprint")
 
 
-def _bands() -> Column:
-    seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(BANDS)]
-    minima = [[F.expr(f"min(hash({seed}, product_id))") for seed in band] for band in seeds]
-    return F.array(*(F.xxhash64(*band) for band in minima)).alias("bands")
+def _buckets(clicked: DataFrame) -> DataFrame:
+    """Each session's MinHash ``buckets``, one per band.
+
+    A band counts only if its minima come from several products. Otherwise a bestseller would put a
+    fixed share of all sessions into one bucket, whose pairs grow with the square of the traffic.
+    The low bits of each hash are a tag of the product, which is how they are told apart.
+    """
+    hashes = [f"min(shiftleft(bigint(hash({seed}, product_id)), 16) | tag)" for seed in range(BANDS * HASHES_PER_BAND)]
+    bands = F.array(*(F.array(*map(F.expr, hashes[band::BANDS])) for band in range(BANDS)))
+
+    def is_telling(band: Column) -> Column:
+        tags = F.transform(band, lambda value: value.bitwiseAND(0xFFFF))
+        return F.size(F.array_distinct(tags)) >= MIN_PRODUCTS_PER_BAND
+
+    # Repeats do not change a minimum, and a session's rows lie close together in the log, so few signatures travel.
+    tagged = clicked.withColumn("tag", F.hash("product_id").bitwiseAND(0xFFFF))
+    signatures = tagged.groupBy("session_id").agg(bands.alias("bands"))
+    buckets = F.transform(F.filter("bands", is_telling), lambda band: F.xxhash64(band))
+    return signatures.select("session_id", buckets.alias("buckets"))
 
 
 def _side(name: str) -> Column:
@@ -63,7 +78,7 @@ def _side(name: str) -> Column:
 
 def _candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
     """The sets ``a`` and ``b`` that agree in a band and are close enough in size."""
-    entries = sets.select(_side("a"), F.explode("bands").alias("bucket"))
+    entries = sets.select(_side("a"), F.explode("buckets").alias("bucket"))
     shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
     entries = checkpoint(salted_join(entries, shared_buckets, ["bucket"]))
     pairs = tiled_join(entries, entries.withColumnRenamed("a", "b"), ["bucket"], "count")

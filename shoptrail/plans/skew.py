@@ -29,10 +29,14 @@ View = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HeavyGroup:
-    """A group worth several slices, with the rows (key and order columns) that start a new one."""
+    """A group worth several slices.
+
+    ``cuts`` has the key and order columns of each row that starts a new slice. Without an order,
+    only their number means anything.
+    """
 
     key_hash: int
-    cuts: pa.StructArray
+    cuts: pa.Array
 
 
 def key_hash(keys: Sequence[str | Column]) -> Column:
@@ -65,11 +69,12 @@ def find_heavy_groups(
     if total < 2 * slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    place = F.struct(*keys, *order) if order else key_hash(keys)
     sample = (
         view(rows.sample(stride / slice_rows, _SAMPLE_SEED))
-        .orderBy(*keys, *order)
+        .select(key_hash(keys).alias("key_hash"), place.alias("place"))
+        .orderBy("place")
         .limit(_MAX_SAMPLE_ROWS)
-        .select(key_hash(keys).alias("key_hash"), F.struct(*keys, *order).alias("place"))
         .toArrow()
     )
     stride = max(stride, len(sample) // slices)

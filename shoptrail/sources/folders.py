@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUCCESS_MARKER = "_SUCCESS"
@@ -46,6 +47,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def arriving_files(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of the files that arrive anywhere below a folder, with at most ``max_files`` in a batch.
+
+    Spark would skip a file that is a week older than the newest, as one restored from a backup is.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
 def table_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer, by default of Parquet, that replaces a folder's table and marks it as complete at the end.
 

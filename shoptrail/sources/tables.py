@@ -1,7 +1,6 @@
 """The shop's Parquet tables, read from one data folder with their fixed schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from shoptrail.sources import schema
 
@@ -24,9 +23,3 @@ def read_target_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_watched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that analysts put on their lists, with ids as typed."""
     return spark.read.schema(schema.WATCHED_CATEGORY_SCHEMA).parquet(f"{data_dir}/watched_categories.parquet")
-
-
-def stream_table(spark: SparkSession, folder: str, columns: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, with at most ``max_files`` in a batch."""
-    reader = spark.readStream.schema(columns).option("recursiveFileLookup", True)
-    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)

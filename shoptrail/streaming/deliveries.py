@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.deliveries import ActionStore
+from shoptrail.sources.folders import arriving_files
 from shoptrail.sources.schema import DELIVERY_SCHEMA
-from shoptrail.sources.tables import stream_table
 from shoptrail.streaming.job import StreamJob
 
 
@@ -22,7 +22,7 @@ class DeliveryUpsertStream(StreamJob):
         return self.store.read().drop("outcome")
 
     def _open(self, input_folder: str, max_files: int | None) -> DataFrame:
-        return stream_table(self.spark, input_folder, DELIVERY_SCHEMA, max_files)
+        return arriving_files(self.spark, max_files).schema(DELIVERY_SCHEMA).parquet(input_folder)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.store.merge(batch)

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.sources.folders import arriving_files
 from shoptrail.sources.schema import ACTION_SCHEMA
-from shoptrail.sources.tables import stream_table
 from shoptrail.sources.versioned import VersionedTable
 
 
@@ -41,7 +41,7 @@ class StreamJob(ABC):
         """Bring the tables up to date with a batch of the prepared stream."""
 
     def _open(self, input_folder: str, max_files: int | None) -> DataFrame:
-        return stream_table(self.spark, input_folder, ACTION_SCHEMA, max_files)
+        return arriving_files(self.spark, max_files).schema(ACTION_SCHEMA).parquet(input_folder)
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job. After an aggregate, a batch holds the groups that changed."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
 from shoptrail.plans.joins import lookup_join, narrowing
+from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
 
 
@@ -34,7 +35,7 @@ class UnpaidOrdersStream(StreamJob):
         return relevant.select("seq", "user_id", "action_time", "order_category_ids", is_order)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        second = clock.to_seconds()
+        batch, second = checkpoint(batch), clock.to_seconds()
         period = clock.period_no(second, self._wait_seconds).alias("period")
         payments = batch.where(~F.col("is_order")).groupBy("user_id", period)
         self._payments.upsert(batch_id, payments.agg(F.min(second).alias("first_pay"), F.max(second).alias("last_pay")))

@@ -7,6 +7,7 @@ from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
 from shoptrail.operators.sessions import IDLE_SECONDS
 from shoptrail.plans.joins import lookup_join
+from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
 
 
@@ -45,8 +46,8 @@ class UserVisitsStream(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         first, last = F.col("first_second"), F.col("last_second")
         periods = batch.groupBy("user_id", clock.period_no(first, self._idle_seconds).alias("period"))
-        pieces = periods.agg(F.min(first).alias("first_second"), *_totals()).drop("period")
-        reach = batch.groupBy("user_id").agg(
+        pieces = checkpoint(periods.agg(F.min(first).alias("first_second"), *_totals()).drop("period"))
+        reach = pieces.groupBy("user_id").agg(
             (F.min(first) - self._idle_seconds).alias("since"), (F.max(last) + self._idle_seconds).alias("until")
         )
         nearby = lookup_join(self._visits.read(batch_id - 1), reach, ["user_id"])

@@ -94,13 +94,21 @@ def test_lookalike_sessions_of_the_shop(spark, data_dir):
     assert_lookalikes(read_actions(spark, data_dir), brute_force.load_actions(data_dir))
 
 
-def test_lookalikes_among_many_copies_and_huge_sessions(spark, as_if_huge):
-    sets = [range(8)] * 300 + [range(9)] * 3 + [range(100, 1100), range(150, 1150), range(4)] + [range(4)]
+def clicking(sets):
     clicks = [(f"s{number}", product) for number, products in enumerate(sets) for product in products]
-    rows = [
+    return [
         samples.action(seq, session, click_category_id=1, click_product_id=product)
         for seq, (session, product) in enumerate(clicks)
     ]
+
+
+def test_lookalikes_among_many_copies_and_huge_sessions(spark, as_if_huge):
+    rows = clicking([range(8)] * 300 + [range(9)] * 3 + [range(100, 1100), range(150, 1150)] + [range(4)] * 2)
+    assert_lookalikes(samples.frame(spark, rows), rows)
+
+
+def test_lookalikes_among_the_smallest_sets_just_above_the_limit(spark):
+    rows = clicking([0, *range(start, start + size)] for start in range(10, 4000, 10) for size in (4, 6))
     assert_lookalikes(samples.frame(spark, rows), rows)
 
 

@@ -1,5 +1,7 @@
 """Loading log files into stored tables. The malformed lines are made up for these tests."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -44,6 +46,8 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, tmp_path,
     assert table.read().loaded.count() == (10 if last_step == FILES else 8)
 
     samples.write_log(tmp_path / "log", {"c.txt": ["junk"]})
+    # As if the file came from a backup that is years old.
+    os.utime(tmp_path / "log" / "c.txt", (1e9, 1e9))
     table.load_new_files(log)
     assert_rows(table.file_summary(), [("a.txt", 1, 8, 0, 2), ("b.txt", 2, 2, 2, 1), ("c.txt", 3, 0, 1, 0)])
 

@@ -147,6 +147,16 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, me
     assert_rows(blind.drop("actual_clicks"), [(category, day, predicted) for category, day, _, predicted in result])
 
 
+def test_one_crawled_day_barely_moves_the_forecast(spark, small_dir):
+    actions = read_actions(spark, small_dir)
+    crawl = samples.frame(spark, [samples.action(0, action_date="2024-03-20", click_category_id=9999)] * 2000)
+    calm, crawled = (
+        rows_of(forecast.category_click_forecast(rows, models.FORECAST_FROM))
+        for rows in (actions, actions.union(crawl))
+    )
+    assert sum(row[3] for row in crawled if row[0] != 9999) == pytest.approx(sum(row[3] for row in calm), rel=0.2)
+
+
 @pytest.mark.parametrize("start", [date(2024, 3, 25), date(2000, 1, 1)])
 def test_the_forecast_is_finite_after_gaps_and_ancient_dates(odd_actions, start):
     predictions = [row[3] for row in rows_of(forecast.category_click_forecast(odd_actions, start))]
