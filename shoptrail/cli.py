@@ -44,7 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    args.command(SparkSession.builder.appName("shoptrail").getOrCreate(), args)
+    try:
+        args.command(SparkSession.builder.appName("shoptrail").getOrCreate(), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"shoptrail: {error}") from error
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,13 +118,26 @@ def _settings(args: argparse.Namespace) -> reports.ReportSettings:
     return reports.ReportSettings(args.categories, args.sessions, args.path, args.strict, args.format)
 
 
+def _length(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number from 1 up")
+    return int(text)
+
+
+def _path(text: str) -> tuple[int, ...]:
+    try:
+        return parse_path(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # The arguments that several commands share.
 _ARGUMENTS = {
     "log": {"help": "folder of raw log files"},
     "output": {"help": "folder to write to"},
-    "--categories": {"type": int, "default": LIST_LENGTH, "help": "length of the category list"},
-    "--sessions": {"type": int, "default": LIST_LENGTH, "help": "length of each session list"},
-    "--path": {"type": parse_path, "default": MAIN_PATH, "help": "page ids joined by commas"},
+    "--categories": {"type": _length, "default": LIST_LENGTH, "help": "length of the category list"},
+    "--sessions": {"type": _length, "default": LIST_LENGTH, "help": "length of each session list"},
+    "--path": {"type": _path, "default": MAIN_PATH, "help": "page ids joined by commas"},
     "--strict": {"action": "store_true", "help": "stop at a malformed line instead of skipping it"},
     "--format": {"choices": sinks.FORMAT_OPTIONS, "default": "parquet"},
     "--print": {"action": "store_true", "help": "also print the result"},

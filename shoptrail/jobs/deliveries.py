@@ -21,6 +21,7 @@ from shoptrail.operators.conversion import (
 from shoptrail.operators.paths import MAIN_PATH
 from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.skew import View, whole
 from shoptrail.sources.schema import ACTION_SCHEMA, DELIVERY_SCHEMA, FIELD_NAMES, LOG_FIELDS
 from shoptrail.sources.versioned import VersionedTable
 
@@ -50,9 +51,9 @@ class ActionStore:
             history = {"delivered_at": F.lit(None), "outcome": F.lit(KEPT), "replaced": F.lit(None)}
             self._table.replace(0, actions.withColumns(history))
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, row_filter: View = whole) -> DataFrame:
         """The actions as of a version, with the ``outcome`` of the last delivery that each accepted."""
-        return self._table.read(version).select(*ACTION_SCHEMA.names, "outcome")
+        return self._table.read(version, row_filter).select(*ACTION_SCHEMA.names, "outcome")
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert deliveries. Per ``seq`` the latest ``delivered_at`` wins, and among those the greatest row.
@@ -102,7 +103,7 @@ class DailyCategoryCounts:
 
 
 class PathConversion:
-    """Stored hop counts of a path that follow an :class:`ActionStore`."""
+    """Stored hop counts of a path that follow an :class:`ActionStore`. Each path needs its own folder."""
 
     def __init__(self, store: ActionStore, folder: str, path: Sequence[int] = MAIN_PATH):
         self._store, self._path = store, path
@@ -123,7 +124,7 @@ class PathConversion:
         # Corrections that leave session, time and page alone cancel out here.
         changes = self._store.changes(done, target).groupBy(*STEP_COLUMNS).agg(F.sum("sign").alias("sign"))
         changes = checkpoint(changes.where(F.col("sign") != 0))
-        before = checkpoint(surroundings(self._store.read(done), changes))
+        before = checkpoint(surroundings(self._store.read(done, narrowing(changes.select("session_id"))), changes))
         after = before.join(changes, "seq", "left_anti").unionByName(changes.where(F.col("sign") > 0).drop("sign"))
         differences = hop_count_changes(before, checkpoint(after), self._path)
         self._table.replace(target, sum_hop_counts(self._table.read(done).unionByName(differences)))

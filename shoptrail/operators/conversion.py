@@ -15,7 +15,7 @@ from shoptrail.functions import labels
 from shoptrail.operators.actions import SESSION_ORDER, clicks, in_session_order, with_valid_date
 from shoptrail.operators.categories import LIST_LENGTH, top_category_ids
 from shoptrail.operators.paths import MAIN_PATH, listed_hops, next_on_path
-from shoptrail.plans.joins import lookup_join, narrowing
+from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.sequences import Sequences
 
 HOP = ["from_page", "to_page"]
@@ -84,7 +84,7 @@ def sum_hop_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
-    """The few ``actions`` that can be the neighbour of a ``changed`` row, or are such a row.
+    """Of the ``actions`` of changed sessions, the few that can be a ``changed`` row or its neighbour.
 
     They are all rows of a changed hour of a session, and the first and last row of its other hours.
     A crawler, which is part of every change, thus brings two rows per hour instead of its history.
@@ -92,10 +92,9 @@ def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     """
     hour = F.substring("action_time", 1, len("yyyy-MM-dd HH")).alias("hour")
     changed_hours = changed.select("session_id", hour, F.lit(True).alias("is_changed")).distinct()
-    sessions = actions.transform(narrowing(changed.select("session_id"))).select(*STEP_COLUMNS, hour)
     step = F.struct(*SESSION_ORDER, "page_id")
     return (
-        lookup_join(sessions, changed_hours, ["session_id", "hour"], "left")
+        lookup_join(actions.select(*STEP_COLUMNS, hour), changed_hours, ["session_id", "hour"], "left")
         .groupBy("session_id", "hour", F.when(F.col("is_changed"), F.col("seq")))
         .agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
         .select("session_id", F.inline("ends"))

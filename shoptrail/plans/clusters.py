@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.graphs import undirected, volumes, with_ends
 from shoptrail.plans.joins import salted_join
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.skew import HeavyGroup, find_heavy_groups
+from shoptrail.sources.folders import scratch_folder
 
 # Given the edges, their heavy nodes and the step's number, the new ``label`` of every ``node``.
 MergeRule = Callable[[DataFrame, Sequence[HeavyGroup], int], DataFrame]
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         choices = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
         return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("label"))
 
-    return _contract(checkpoint(undirected(links.select("src", "dst", F.lit(1).alias("weight")))), least_hash)
+    return _contract(undirected(links.select("src", "dst", F.lit(1).alias("weight"))), least_hash)
 
 
 def modular_communities(edges: DataFrame, resolution: float, max_steps: int) -> DataFrame:
@@ -39,14 +40,12 @@ def modular_communities(edges: DataFrame, resolution: float, max_steps: int) ->
     shares most weight beyond what their volumes lead one to expect, provided that neighbour is the
     larger of the two. A higher ``resolution`` expects more, and so gives smaller communities.
     """
-    edges = checkpoint(edges)
-    total = edges.agg(F.sum("weight")).first()[0] or 1
-    gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total
     is_larger = F.struct("dst_volume", "dst") > F.struct("src_volume", "src")
-    best = F.min_by(F.when(is_larger, F.col("dst")), F.struct(-gain, "dst")).alias("label")
 
     def greatest_gain(graph: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
-        nodes = volumes(graph)
+        nodes, total = volumes(graph), graph.agg(F.sum("weight")).first()[0] or 1
+        gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total
+        best = F.min_by(F.when(is_larger, F.col("dst")), F.struct(-gain, "dst")).alias("label")
         offers = with_ends(graph.where(F.col("src") != F.col("dst")), nodes, "volume", heavy).where(gain > 0)
         moves = checkpoint(offers.groupBy(F.col("src").alias("node")).agg(best).dropna())
         merged = nodes.join(_settled(moves, heavy), "node", "left")
@@ -61,14 +60,16 @@ def _contract(edges: DataFrame, rule: MergeRule, max_steps: int | None = None) -
     No more nodes take a label than its node has edges, so a step's heavy nodes also cover its joins on labels.
     """
     steps = []
-    while True:
-        heavy = find_heavy_groups(edges, ["src"])
-        labels = checkpoint(rule(edges, heavy, len(steps)))
-        if len(steps) + 1 == max_steps or labels.where(F.col("node") != F.col("label")).isEmpty():
-            break
-        steps.append((labels, heavy))
-        renamed = with_ends(edges, labels, "label", heavy).groupBy("src_label", "dst_label")
-        edges = checkpoint(renamed.agg(F.sum("weight")).toDF("src", "dst", "weight"))
+    with scratch_folder(edges.sparkSession, "graph") as scratch:
+        while True:
+            edges = stage(edges, f"{scratch}/{len(steps)}")
+            heavy = find_heavy_groups(edges, ["src"])
+            labels = checkpoint(rule(edges, heavy, len(steps)))
+            if len(steps) + 1 == max_steps or labels.where(F.col("node") != F.col("label")).isEmpty():
+                break
+            steps.append((labels, heavy))
+            renamed = with_ends(edges, labels, "label", heavy).groupBy("src_label", "dst_label")
+            edges = renamed.agg(F.sum("weight")).toDF("src", "dst", "weight")
 
     for earlier, heavy in reversed(steps):
         labels = _followed(earlier, labels, heavy)

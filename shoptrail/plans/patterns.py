@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import lookup_join
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.skew import shuffle_partitions
 
 
@@ -25,7 +25,7 @@ def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int
     pattern, levels = F.concat("prefix", F.array("item")), []
     while True:
         counts = matches.withColumn("item", F.explode("candidates")).groupBy("prefix", "item")
-        levels.append(checkpoint(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)))
+        levels.append(stage(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)))
         if len(levels) == max_length or levels[-1].isEmpty():
             return reduce(DataFrame.union, levels).select(pattern.alias("pattern"), "count")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.shoptrail.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
+DEFAULT_MIN_SLICE_ROWS = 1_000
 
 # These bound the sample, and all that is derived from it, however large the table is.
 MAX_SLICES = 32_768

@@ -13,6 +13,7 @@ from shoptrail.operators.conversion import (
     with_rates,
 )
 from shoptrail.operators.paths import MAIN_PATH
+from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import stage
 from shoptrail.sources.folders import scratch_folder
 from shoptrail.streaming.job import StreamJob
@@ -41,8 +42,9 @@ class PageConversionStream(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._steps.upsert(batch_id, batch)
         arrived = self._steps.read_changes(batch_id - 1, batch_id)
+        history = self._steps.read(batch_id - 1, narrowing(arrived.select("session_id")))
         with scratch_folder(self.spark, "stream") as scratch:
-            nearby = stage(surroundings(self._steps.read(batch_id - 1), arrived), scratch)
+            nearby = stage(surroundings(history, arrived), scratch)
             differences = hop_count_changes(nearby, nearby.unionByName(arrived), self._path)
             counts = sum_hop_counts(self._published.read(batch_id - 1).unionByName(differences))
             self._published.replace(batch_id, counts)

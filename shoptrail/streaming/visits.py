@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
 from shoptrail.operators.sessions import IDLE_SECONDS
-from shoptrail.plans.joins import lookup_join
+from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
 
@@ -50,7 +50,7 @@ class UserVisitsStream(StreamJob):
         reach = pieces.groupBy("user_id").agg(
             (F.min(first) - self._idle_seconds).alias("since"), (F.max(last) + self._idle_seconds).alias("until")
         )
-        nearby = lookup_join(self._visits.read(batch_id - 1), reach, ["user_id"])
+        nearby = self._visits.read(batch_id - 1, narrowing(pieces.select("user_id"))).join(reach, "user_id")
         nearby = nearby.where((last >= F.col("since")) & (first <= F.col("until"))).select(*pieces.columns)
         pieces = pieces.withColumn("is_stored", F.lit(False)).union(nearby.withColumn("is_stored", F.lit(True)))
         self._visits.upsert(batch_id, self._merge(pieces), remove_when=F.col("is_absorbed"))

@@ -34,6 +34,19 @@ def test_report_prints_on_request(log, output, capsys):
     assert "|2->1|2        |1      |1          |5     |0.2 |20.00%  |" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("option", "text", "reason"), [("--path", "1, 2", "page id"), ("--sessions", "0", "from 1")])
+def test_a_mistyped_option_is_explained_before_any_work(log, output, capsys, option, text, reason):
+    with pytest.raises(SystemExit):
+        main(["run", log, str(output), option, text])
+    assert reason in capsys.readouterr().err.splitlines()[-1]
+    assert not output.exists()
+
+
+def test_an_occupied_output_folder_ends_in_a_plain_message(log):
+    with pytest.raises(SystemExit, match="holds something other than a run"):
+        main(["run", log, log])
+
+
 def test_export_passes_its_options_on(spark, log):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     main(["export", log, url, "leaders", "--option", "createTableColumnTypes", "category_id VARCHAR(20)"])

@@ -47,6 +47,11 @@ def test_category_sets_of_any_size(spark, request, folder, least):
     assert_rows(affinity.frequent_category_sets(read_actions(spark, data_dir), min_baskets=least), expected)
 
 
+def test_every_subset_of_a_repeated_large_basket_is_found(spark):
+    rows = [samples.action(seq, order_category_ids=",".join("abcdefghij")) for seq in range(5)]
+    assert affinity.frequent_category_sets(samples.frame(spark, rows)).count() == 2**10 - 1
+
+
 @pytest.mark.parametrize("short_basket", [0, 3, 100])
 def test_product_pairs_are_exact_wherever_long_baskets_begin(spark, tmp_path, as_if_huge, short_basket):
     rng = random.Random(5)
