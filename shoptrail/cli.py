@@ -34,6 +34,7 @@ STREAMS = {
     "deliveries": DeliveryUpsertStream,
 }
 
+_CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,8 +45,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("shoptrail").config(_CLEAN_CHECKPOINTS_SETTING, "true").getOrCreate()
     try:
-        args.command(SparkSession.builder.appName("shoptrail").getOrCreate(), args)
+        args.command(spark, args)
     except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"shoptrail: {error}") from error
 

@@ -20,8 +20,9 @@ from shoptrail.operators.conversion import (
 )
 from shoptrail.operators.paths import MAIN_PATH
 from shoptrail.plans.joins import narrowing
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.skew import View, whole
+from shoptrail.sources.folders import scratch_folder
 from shoptrail.sources.schema import ACTION_SCHEMA, DELIVERY_SCHEMA, FIELD_NAMES, LOG_FIELDS
 from shoptrail.sources.versioned import VersionedTable
 
@@ -124,10 +125,13 @@ class PathConversion:
         # Corrections that leave session, time and page alone cancel out here.
         changes = self._store.changes(done, target).groupBy(*STEP_COLUMNS).agg(F.sum("sign").alias("sign"))
         changes = checkpoint(changes.where(F.col("sign") != 0))
-        before = checkpoint(surroundings(self._store.read(done, narrowing(changes.select("session_id"))), changes))
-        after = before.join(changes, "seq", "left_anti").unionByName(changes.where(F.col("sign") > 0).drop("sign"))
-        differences = hop_count_changes(before, checkpoint(after), self._path)
-        self._table.replace(target, sum_hop_counts(self._table.read(done).unionByName(differences)))
+        touched = self._store.read(done, narrowing(changes.select("session_id")))
+        added = changes.where(F.col("sign") > 0).drop("sign")
+        with scratch_folder(self._store.spark, "refresh") as scratch:
+            before = stage(surroundings(touched, changes), f"{scratch}/before")
+            after = stage(before.join(changes, "seq", "left_anti").unionByName(added), f"{scratch}/after")
+            differences = hop_count_changes(before, after, self._path)
+            self._table.replace(target, sum_hop_counts(self._table.read(done).unionByName(differences)))
 
     def restatement(self, since: int) -> DataFrame:
         """The counts as of version ``since`` next to the current ones, for hops that occur in either."""

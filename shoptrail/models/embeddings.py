@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.products import product_catalog, product_links
 from shoptrail.plans.graphs import iterate, messenger, volumes, with_ends
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.ranking import top_overall
 from shoptrail.plans.skew import find_heavy_groups
 
@@ -46,7 +46,7 @@ def similar_products(embeddings: DataFrame, product_id: int, n: int = 10) -> Dat
 
 def _closeness(actions: DataFrame) -> DataFrame:
     """Links divided by the geometric mean of both products' volumes, so that bestsellers are not close to all."""
-    links = checkpoint(product_links(actions))
+    links = stage(product_links(actions))
     weighed = with_ends(links, volumes(links), "volume", find_heavy_groups(links, ["src"]))
     closeness = F.col("weight") / F.sqrt(F.col("src_volume") * F.col("dst_volume"))
     return weighed.select("src", "dst", closeness.alias("weight"))

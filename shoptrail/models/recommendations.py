@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.fields import ABSENT_ID
 from shoptrail.operators.actions import product_clicks
 from shoptrail.plans.joins import salted_join
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.ranking import rank_all, top_per_group
 from shoptrail.plans.skew import find_heavy_groups, shuffle_partitions
 
@@ -27,12 +27,12 @@ def product_recommendations(actions: DataFrame, n: int = 10) -> DataFrame:
     those gives the exact top ``n`` with work in proportion to the clicks.
     """
     seen = product_clicks(actions).groupBy("user_id", "product_id").agg(F.min("category_id").alias("category_id"))
-    seen = checkpoint(seen)
+    seen = stage(seen)
     shelves = checkpoint(_shelves(seen))
     seen = seen.drop("category_id")
 
     tastes = salted_join(seen, shelves.select("product_id", "shelf"), ["product_id"])
-    tastes = checkpoint(tastes.groupBy("user_id", "shelf").agg(F.count("*").alias("seen")))
+    tastes = stage(tastes.groupBy("user_id", "shelf").agg(F.count("*").alias("seen")))
     is_whole_shop = F.col("shelf") == _WHOLE_SHOP
     own_taste = F.when(is_whole_shop, 0).otherwise(F.col("seen")) * F.col("shelf_share")
     candidates = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import product_clicks
 from shoptrail.plans.joins import salted_join, tiled_join
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 
 # With these, two sets with a Jaccard index of 0.7 become candidates with a chance above 99%.
 BANDS = 24
@@ -21,7 +21,7 @@ def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_product
     figure in the result is exact.
     """
     clicked = product_clicks(actions).select("session_id", "product_id")
-    members = checkpoint(clicked.distinct())
+    members = stage(clicked.distinct())
     sizes = members.groupBy("session_id").agg(F.count("*").alias("size"), _fingerprint())
     signatures = checkpoint(sizes.where(F.col("size") >= min_products).join(_buckets(clicked), "session_id"))
     sets = signatures.groupBy("fingerprint", "size", "buckets")

@@ -7,7 +7,7 @@ from shoptrail.operators.actions import in_session_order, product_clicks
 from shoptrail.plans.clusters import modular_communities
 from shoptrail.plans.graphs import page_rank, undirected
 from shoptrail.plans.joins import salted_join
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 
 
 def product_steps(actions: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def product_links(actions: DataFrame) -> DataFrame:
 
 def product_click_rank(actions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every clicked product in the flow of clicks. Scores sum to 1."""
-    edges = checkpoint(product_steps(actions).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    edges = stage(product_steps(actions).groupBy("src", "dst").agg(F.count("*").alias("weight")))
     products = product_clicks(actions).select(F.col("product_id").alias("node")).distinct()
     return page_rank(products, edges, iterations, damping).withColumnRenamed("node", "product_id")
 

@@ -7,7 +7,7 @@ from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_date
 from shoptrail.plans.clusters import connected_components
 from shoptrail.plans.joins import salted_join
-from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.lineage import checkpoint, stage
 
 
 def weekly_user_retention(actions: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def linked_user_groups(actions: DataFrame) -> DataFrame:
 
     ``group_id`` is the group's least user. Placeholder session ids link nobody.
     """
-    members = checkpoint(actions.select("session_id", "user_id").distinct())
+    members = stage(actions.select("session_id", "user_id").distinct())
     # Linking every user of a session to its least user connects them with one edge each.
     hubs = (
         members.where(~fields.is_placeholder_session())

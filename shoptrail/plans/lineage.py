@@ -14,9 +14,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back.
 
-    This costs more than a checkpoint, but later steps read only the columns they need, and Spark
-    knows the table's true size. A loop that joins its state with itself needs that: a checkpoint
-    keeps the estimated size, whose digits then multiply with every step until planning stalls.
+    This takes longer to write than a checkpoint but is much faster to count and read, so it suits
+    many rows that are used several times. Spark also learns the table's true size. A loop that joins
+    its state with itself needs that: a checkpoint keeps the estimated size, whose digits then
+    multiply with every step until planning stalls.
     """
     spark = rows.sparkSession
     folder = folder or new_work_folder(spark, "stage")
