@@ -83,6 +83,16 @@ def sum_hop_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, *HOP).agg(F.sum("transitions").alias("transitions"), F.sum("visits").alias("visits"))
 
 
+def hour_ends(actions: DataFrame, keep_when: Column | bool = False) -> DataFrame:
+    """The first and last step of each session in each hour, and all steps that match ``keep_when``."""
+    step = F.struct(*SESSION_ORDER, "page_id")
+    return (
+        actions.groupBy("session_id", _hour(), F.when(F.lit(keep_when), F.col("seq")))
+        .agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
+        .select("session_id", F.inline("ends"))
+    )
+
+
 def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     """Of the ``actions`` of changed sessions, the few that can be a ``changed`` row or its neighbour.
 
@@ -90,15 +100,9 @@ def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     A crawler, which is part of every change, thus brings two rows per hour instead of its history.
     Pairs across the gaps are not real, but they cancel out in :func:`hop_count_changes`.
     """
-    hour = F.substring("action_time", 1, len("yyyy-MM-dd HH")).alias("hour")
-    changed_hours = changed.select("session_id", hour, F.lit(True).alias("is_changed")).distinct()
-    step = F.struct(*SESSION_ORDER, "page_id")
-    return (
-        lookup_join(actions.select(*STEP_COLUMNS, hour), changed_hours, ["session_id", "hour"], "left")
-        .groupBy("session_id", "hour", F.when(F.col("is_changed"), F.col("seq")))
-        .agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
-        .select("session_id", F.inline("ends"))
-    )
+    changed_hours = changed.select("session_id", _hour(), F.lit(True).alias("is_changed")).distinct()
+    marked = lookup_join(actions.select(*STEP_COLUMNS, _hour()), changed_hours, ["session_id", "hour"], "left")
+    return hour_ends(marked, keep_when=F.col("is_changed"))
 
 
 def hop_count_changes(before: DataFrame, after: DataFrame, path: Sequence[int]) -> DataFrame:
@@ -175,6 +179,11 @@ def require_single_successors(path: Sequence[int]) -> None:
         raise ValueError(f"each page of the path must have one next page: {list(path)}")
 
 
+def _hour() -> Column:
+    """The start of the time's text. It keeps rows that sort together in one group, even if they are no real times."""
+    return F.substring("action_time", 1, len("yyyy-MM-dd HH")).alias("hour")
+
+
 def _destination_counts(actions: DataFrame) -> DataFrame:
     """Rows per page and next page, where a null ``to_page`` counts the sessions that end there."""
     hops = with_next_page(actions).groupBy(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))

@@ -35,13 +35,15 @@ class VersionedTable:
     costs as much as its changes; after ``compact_after`` of them a new snapshot keeps reads short.
     Old folders are left for the operator to expire. There must be one writer at a time.
 
-    Without ``keys``, changed rows are simply added.
+    Without ``keys``, changed rows are simply added. Files are sorted by ``sort_by``, so that a
+    filter on those columns skips most of their pages.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     compact_after: int = 16
 
     def latest_version(self) -> int | None:
@@ -111,4 +113,4 @@ class VersionedTable:
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
         if not self._is_complete(part):
-            table_writer(rows, self._path(part)).save()
+            table_writer(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows, self._path(part)).save()

@@ -3,48 +3,60 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions import clock
 from shoptrail.operators.conversion import (
     HOP_COUNTS_SCHEMA,
     STEP_COLUMNS,
     hop_count_changes,
+    hour_ends,
     sum_hop_counts,
     surroundings,
     with_rates,
 )
 from shoptrail.operators.paths import MAIN_PATH
-from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import stage
 from shoptrail.sources.folders import scratch_folder
 from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.reach import Reach
 
 
 class PageConversionStream(StreamJob):
     """The conversion rates of a path over all actions so far.
 
-    Sessions never expire and can be of any size, so their steps are kept in a table rather than in
-    per-key state. A batch is paired only with the stored steps around it. The difference that it
-    makes there is added to the counts, which takes back every pair that a late row falls between.
+    Sessions never expire and can be of any size, so their steps are kept in tables rather than in
+    per-key state: all steps by day, and apart from them the first and last of each hour. A batch
+    reads the days that it touches and those ends, and is paired only with the steps around it. The
+    difference that it makes is added to the counts, which takes back the pairs that late rows break.
     """
 
     def __init__(self, spark: SparkSession, folder: str, path: Sequence[int] = MAIN_PATH):
         super().__init__(spark, folder)
         self._path = path
-        self._steps = self._table("steps", "session_id string, action_time string, seq bigint, page_id bigint")
+        columns = "session_id string, action_time string, seq bigint, page_id bigint"
+        self._steps = self._table("steps", f"{columns}, midnight bigint", sort_by=["midnight"])
+        self._hour_ends = self._table("hour_ends", columns)
         self._published = self._table("hops", HOP_COUNTS_SCHEMA)
 
     def result(self) -> DataFrame:
         return with_rates(self._published.read())
 
     def _prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(*STEP_COLUMNS)
+        # Times without a real date are filed under the first day of 1970.
+        day = F.coalesce(F.unix_date(clock.day_of()), F.lit(0)).cast("bigint")
+        return source.select(*STEP_COLUMNS, (day * clock.DAY).alias("midnight"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._steps.upsert(batch_id, batch)
         arrived = self._steps.read_changes(batch_id - 1, batch_id)
-        history = self._steps.read(batch_id - 1, narrowing(arrived.select("session_id")))
+        self._hour_ends.upsert(batch_id, hour_ends(arrived))
+
+        reach = Reach.of(arrived, "session_id", "midnight", margin=0)
+        same_days = self._steps.read(batch_id - 1, reach.row_filter("midnight", "midnight")).drop("midnight")
+        history = same_days.unionByName(self._hour_ends.read(batch_id - 1, reach.owners))
         with scratch_folder(self.spark, "stream") as scratch:
             nearby = stage(surroundings(history, arrived), scratch)
-            differences = hop_count_changes(nearby, nearby.unionByName(arrived), self._path)
+            differences = hop_count_changes(nearby, nearby.unionByName(arrived.drop("midnight")), self._path)
             counts = sum_hop_counts(self._published.read(batch_id - 1).unionByName(differences))
             self._published.replace(batch_id, counts)

@@ -50,8 +50,8 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._apply(batch, batch_id)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), sort_by: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, sort_by)
 
 
 class AggregatingStreamJob(StreamJob, ABC):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
-from shoptrail.plans.joins import lookup_join, narrowing
+from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.reach import Reach
 
 
 class UnpaidOrdersStream(StreamJob):
@@ -22,28 +23,30 @@ class UnpaidOrdersStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait_seconds: int = 30 * clock.MINUTE):
         super().__init__(spark, folder)
         self._wait_seconds = wait_seconds
-        self._payments = self._table("payments", "user_id bigint, period bigint, first_pay bigint, last_pay bigint")
-        columns = "seq bigint, user_id bigint, action_time string, order_category_ids string"
-        self._unpaid = self._table("unpaid_orders", columns, ["seq"])
+        columns = "user_id bigint, period bigint, first_pay bigint, last_pay bigint"
+        self._payments = self._table("payments", columns, sort_by=["period"])
+        columns = "seq bigint, user_id bigint, action_time string, order_category_ids string, second bigint"
+        self._unpaid = self._table("unpaid_orders", columns, ["seq"], sort_by=["second"])
 
     def result(self) -> DataFrame:
-        return self._unpaid.read()
+        return self._unpaid.read().drop("second")
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         relevant = with_valid_time(source.where(fields.is_order() | fields.is_payment()))
         is_order = fields.is_order().alias("is_order")
-        return relevant.select("seq", "user_id", "action_time", "order_category_ids", is_order)
+        return relevant.select("seq", "user_id", "action_time", "order_category_ids", "second", is_order)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch, second = checkpoint(batch), clock.to_seconds()
+        batch, second = checkpoint(batch), F.col("second")
         period = clock.period_no(second, self._wait_seconds).alias("period")
         payments = batch.where(~F.col("is_order")).groupBy("user_id", period)
         self._payments.upsert(batch_id, payments.agg(F.min(second).alias("first_pay"), F.max(second).alias("last_pay")))
 
-        active_users = narrowing(batch.select("user_id"))
-        listed = self._unpaid.read(batch_id - 1, active_users).withColumn("is_listed", F.lit(True))
-        orders = batch.where("is_order").drop("is_order").withColumn("is_listed", F.lit(False)).unionByName(listed)
-        cover = self._cover(self._payments.read(batch_id, active_users))
+        reach = Reach.of(batch, "user_id", "second", self._wait_seconds)
+        listed = self._unpaid.read(batch_id - 1, reach.row_filter("second", "second"))
+        orders = batch.where("is_order").drop("is_order").withColumn("is_listed", F.lit(False))
+        orders = orders.unionByName(listed.withColumn("is_listed", F.lit(True)))
+        cover = self._cover(self._payments.read(batch_id, reach.row_filter("first_pay", "last_pay")))
         is_settled = F.coalesce((second <= F.col("paid_until")) | (second >= F.col("paid_from")), F.lit(False))
         checked = lookup_join(orders.select("*", period), cover, ["user_id", "period"], "left")
         self._unpaid.upsert(batch_id, checked.where(is_settled == F.col("is_listed")), remove_when=is_settled)

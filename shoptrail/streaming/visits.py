@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
 from shoptrail.operators.sessions import IDLE_SECONDS
-from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.reach import Reach
 
 
 class UserVisitsStream(StreamJob):
@@ -23,7 +23,7 @@ class UserVisitsStream(StreamJob):
         super().__init__(spark, folder)
         self._idle_seconds = idle_seconds
         columns = "user_id bigint, first_second bigint, last_second bigint, actions bigint, click_rows bigint"
-        self._visits = self._table("visits", columns, ["user_id", "first_second"])
+        self._visits = self._table("visits", columns, ["user_id", "first_second"], sort_by=["last_second"])
 
     def result(self) -> DataFrame:
         return self._visits.read().select(
@@ -47,12 +47,14 @@ class UserVisitsStream(StreamJob):
         first, last = F.col("first_second"), F.col("last_second")
         periods = batch.groupBy("user_id", clock.period_no(first, self._idle_seconds).alias("period"))
         pieces = checkpoint(periods.agg(F.min(first).alias("first_second"), *_totals()).drop("period"))
-        reach = pieces.groupBy("user_id").agg(
+        own_spans = pieces.groupBy("user_id").agg(
             (F.min(first) - self._idle_seconds).alias("since"), (F.max(last) + self._idle_seconds).alias("until")
         )
-        nearby = self._visits.read(batch_id - 1, narrowing(pieces.select("user_id"))).join(reach, "user_id")
-        nearby = nearby.where((last >= F.col("since")) & (first <= F.col("until"))).select(*pieces.columns)
-        pieces = pieces.withColumn("is_stored", F.lit(False)).union(nearby.withColumn("is_stored", F.lit(True)))
+        # A piece is shorter than one pause, and reaches one more pause beyond its end.
+        reach = Reach.of(pieces, "user_id", "first_second", 2 * self._idle_seconds)
+        nearby = self._visits.read(batch_id - 1, reach.row_filter("first_second", "last_second"))
+        nearby = nearby.join(own_spans, "user_id").where((last >= F.col("since")) & (first <= F.col("until")))
+        pieces = pieces.withColumn("is_stored", F.lit(False)).union(nearby.select(*pieces.columns, F.lit(True)))
         self._visits.upsert(batch_id, self._merge(pieces), remove_when=F.col("is_absorbed"))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:

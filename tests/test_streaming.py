@@ -14,6 +14,7 @@ from shoptrail.streaming.counters import BurstAlertsStream, HourlyClicksStream
 from shoptrail.streaming.deliveries import DeliveryUpsertStream
 from shoptrail.streaming.orders import UnpaidOrdersStream
 from shoptrail.streaming.rankings import TopCategoriesStream, TopSessionsStream, TrendingCategoriesStream
+from shoptrail.streaming.reach import Reach
 from shoptrail.streaming.visits import UserVisitsStream
 from tests import samples
 from tests.brute_force import group, kind, timed
@@ -166,6 +167,21 @@ def test_an_unpaid_order_is_withdrawn_when_its_payment_arrives_late(spark, tmp_p
     assert rows_of(feed.send([action(5000, second=1900, pay_category_ids="2")]), "seq") == [(99,), (1901,)]
 
 
+def test_a_reset_clock_does_not_put_all_history_in_reach(spark):
+    day = 86_400
+    history = spark.range(20_000).selectExpr("1L AS user_id", f"id * {day} + 100 AS second")
+    batch = history.where(f"second < {day} OR second > 19980 * {day}")
+    kept = history.transform(Reach.of(batch, "user_id", "second", 1800).row_filter("second", "second"))
+    assert [second // day for _, second in rows_of(kept)] == [0, 1, *range(19_980, 20_000)]
+
+
+@pytest.mark.parametrize("job_type", [PageConversionStream, UserVisitsStream, UnpaidOrdersStream, TopSessionsStream])
+def test_a_batch_without_rows_changes_nothing(spark, tmp_path, job_type):
+    feed = Feed(spark, tmp_path, job_type)
+    before = rows_of(feed.send([action(1, click_category_id=1), action(2, page_id=2, order_category_ids="1")]))
+    assert rows_of(feed.send([])) == before != []
+
+
 def test_the_delivery_table_holds_the_winner_of_each_action(spark, tmp_path, odd_dir):
     rows = samples.odd_tables()["action_deliveries"]
     feed = Feed(spark, tmp_path, DeliveryUpsertStream, "action_deliveries")
