@@ -17,6 +17,7 @@ LOW_OVERHEAD = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
+AS_IF_HUGE = {MIN_SLICE_ROWS_SETTING: 1, MAX_BROADCAST_BYTES_SETTING: 0}
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +57,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the routes of large ones: groups are sliced and no lookup fits a broadcast."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 1, MAX_BROADCAST_BYTES_SETTING: 0}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

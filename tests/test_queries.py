@@ -1,12 +1,14 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shoptrail.queries import categories
 from shoptrail.queries.catalog import QUERIES
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_HUGE, settings
 
 STATEMENTS = {
     name: sql
@@ -15,16 +17,45 @@ STATEMENTS = {
 } | dict.fromkeys(["rank_categories", "report_output"], categories.TOP_CATEGORIES_SQL)
 
 
+def side_by_side(check, names):
+    """Run a check for all names at once, since a tiny query leaves most cores idle. Each test takes its own outcome."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def compare_all(spark, data_dir):
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    return side_by_side(compare, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def shop_comparisons(spark, small_dir):
+    return compare_all(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(spark, odd_dir):
+    with settings(spark, AS_IF_HUGE):
+        return compare_all(spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return side_by_side(lambda name: QUERIES[name](spark, empty_dir).collect(), QUERIES)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_shop_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+def test_query_matches_sql_on_shop_data(shop_comparisons, name):
+    shop_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_odd_rows_when_groups_are_sliced(spark, odd_dir, as_if_huge, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_query_matches_sql_on_odd_rows_when_groups_are_sliced(odd_comparisons, name):
+    odd_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == (8 if name == "path_funnel" else 0)
+def test_query_runs_on_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == (8 if name == "path_funnel" else 0)

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.jobs.daily import store_daily_top_categories
 from shoptrail.jobs.reports import (
@@ -90,6 +91,20 @@ def test_an_export_replaces_the_rows_of_the_table(spark, log):
     assert_rows(shorter.rows, SHOP_CATEGORIES[:1])
 
 
+def test_an_export_whose_insert_ran_twice_is_repaired(spark):
+    write, calls = DataFrameWriter.jdbc, []
+
+    def insert_twice_at_first(writer, url, table, mode, options):
+        write(writer, url, table, mode, options)
+        if not calls:
+            write(writer, url, table, "append", options)
+        calls.append(table)
+
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    with mock.patch.object(DataFrameWriter, "jdbc", insert_twice_at_first):
+        assert_rows(sinks.export_report(spark.range(2), url, "numbers"), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("file_format", sinks.FORMAT_OPTIONS)
 def test_every_format_returns_odd_text_unchanged(spark, output, file_format):
     texts = ["", None, " 1 ", "null", 'a"b', "a,b", "a\nb", "a\\", "手机"]
