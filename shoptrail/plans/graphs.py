@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import Salting, salted_join
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.plans.skew import HeavyGroup, shuffle_partitions
+from shoptrail.plans.skew import HeavyGroup, fitting_partitions, shuffle_partitions
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -26,13 +26,16 @@ def messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     edges are partitioned, sorted and cached once for the block, so a step shuffles only node rows.
     """
     edges = checkpoint(edges)
-    salting = Salting.of(edges, ["src"])
-    placed = salting.deal(edges).repartition(shuffle_partitions(edges.sparkSession), *salting.join_keys)
+    salting, partitions = Salting.of(edges, ["src"]), fitting_partitions(edges)
+    placed = salting.deal(edges).repartition(partitions, *salting.join_keys)
     placed = placed.sortWithinPartitions(*salting.join_keys).persist()
 
     def send(nodes: DataFrame) -> DataFrame:
-        senders = nodes.withColumnRenamed("node", "src").hint("merge")
-        return salting.join(placed, senders).withColumnRenamed("dst", "node")
+        senders = nodes.withColumnRenamed("node", "src")
+        if partitions < shuffle_partitions(edges.sparkSession):
+            # Spark would otherwise shuffle the edges to match the side with more partitions.
+            senders = senders.repartition(partitions, "src")
+        return salting.join(placed, senders.hint("merge")).withColumnRenamed("dst", "node")
 
     try:
         yield send

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.lineage import checkpoint, stage
-from shoptrail.plans.skew import shuffle_partitions
+from shoptrail.plans.skew import fitting_partitions
 
 
 def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int | None = None) -> DataFrame:
@@ -19,8 +19,9 @@ def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int
     Only frequent patterns are extended, and only by items that follow their earliest match and that
     made a frequent pattern one step before (PrefixSpan; Pei et al., 2001). Equal arrays are mined once.
     """
-    # The arrays are small for the work that they cause, so their partitions must not be merged by size.
-    weighted = checkpoint(sequences.groupBy("items").count().repartition(shuffle_partitions(sequences.sparkSession)))
+    weighted = checkpoint(sequences.groupBy("items").count())
+    # The arrays are small for the work that they cause, so their partitions must not be chosen by bytes.
+    weighted = checkpoint(weighted.repartition(fitting_partitions(weighted), "items"))
     matches = weighted.withColumns({"prefix": F.slice("items", 1, 0), "candidates": F.array_distinct("items")})
     pattern, levels = F.concat("prefix", F.array("item")), []
     while True:

@@ -22,6 +22,7 @@ _SAMPLES_PER_SLICE = 16
 _MAX_SAMPLE_ROWS = 2 * MAX_SLICES * _SAMPLES_PER_SLICE
 
 _SLICES_PER_PARTITION = 8
+_ROWS_PER_PARTITION = 100_000
 _SAMPLE_SEED = 7
 
 View = Callable[[DataFrame], DataFrame]
@@ -91,3 +92,10 @@ def find_heavy_groups(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fitting_partitions(rows: DataFrame) -> int:
+    """Partitions for a checkpointed table that is read many times: one per core, and more only if it is large."""
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_PARTITION))
+    return min(shuffle_partitions(spark), needed)
