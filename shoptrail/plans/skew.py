@@ -25,6 +25,7 @@ _SLICES_PER_PARTITION = 8
 _ROWS_PER_PARTITION = 100_000
 _SAMPLE_SEED = 7
 
+# A step that filters, extends or unfolds rows one by one, and so can be applied to any part of a table.
 View = Callable[[DataFrame], DataFrame]
 
 
@@ -58,10 +59,10 @@ def whole(rows: DataFrame) -> DataFrame:
 def find_heavy_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), view: View = whole
 ) -> list[HeavyGroup]:
-    """The groups of ``view(rows)`` that should be split, in key order.
+    """The groups of ``view(rows)`` that should be split; in key order if there is an ``order``.
 
     This counts ``rows`` and then samples them, so checkpoint them first if they are costly to
-    compute. A ``view`` filters or unfolds rows one by one, and is applied to the sample only.
+    compute. The ``view`` is applied to the sample only.
     """
     spark, total = rows.sparkSession, rows.count()
     slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
