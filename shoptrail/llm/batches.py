@@ -1,12 +1,12 @@
 """Running array code on Spark rows in batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,15 +22,18 @@ BatchFunction = Callable[[pa.RecordBatch], Columns]
 PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 
 
-def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields named columns, which are cast to the ``schema``.
+def limit_transfers(spark: SparkSession) -> None:
+    """Hand Python 4 MiB at a time, unless the session chose a size itself.
 
-    Spark hands Python up to 64 MiB at a time and holds several copies of it outside the heap. Unless
-    the session chose a size itself, this lowers it to 4 MiB.
+    Spark's own limit is 64 MiB, and several copies of a transfer are held outside the heap.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_TRANSFER_SETTING, None) is None:
-        settings.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+
+
+def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that yields named columns, which are cast to the ``schema``."""
+    limit_transfers(rows.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +65,7 @@ def map_groups(
     return map_partitions(placed, lambda batches: map(function, _whole_groups(batches, key, batch_bytes)), schema)
 
 
-def bounded(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, cut after every ``batch_bytes`` of text."""
     for batch in batches:
         starts = np.flatnonzero(changes(_text_bounds(batch)[:-1] // batch_bytes))

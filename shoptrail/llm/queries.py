@@ -1,10 +1,12 @@
 """Each operator with production settings over a whole data folder, summed up in columns that are easy to audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import byte_bpe, packing, search, sharding, token_files
+from shoptrail.llm import byte_bpe, packing, search, sharding, substring_dedup, suffix_dedup, token_files, toxicity
 from shoptrail.llm.corpus import read_table, settle, texts_of
+from shoptrail.llm.jaccard_join import JaccardJoin
+from shoptrail.llm.repeats import covered
 from shoptrail.llm.tokenizing import token_count, tokenize, vocabulary_path
 from shoptrail.sources.folders import new_work_folder
 
@@ -35,6 +37,26 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", token_count().alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    found = suffix_dedup.repeated_bytes(read_table(spark, sf_dir, "documents"))
+    removed = covered().alias("n_removed"), F.size("spans").cast("long").alias("n_spans")
+    return found.select("doc_id", "n_bytes", *removed, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was withheld from the model."""
+    docs = read_table(spark, sf_dir, "documents")
+    scores = toxicity_model(docs, sf_dir).score(docs)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """A model of the folder's labels, of which a quarter are withheld so that it can be judged."""
+    return toxicity.train(docs, read_table(docs.sparkSession, sf_dir, "labels").where(~_is_held_out()))
+
+
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size (text and 8 bytes of id) and checksum.
 
@@ -66,9 +88,24 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their 5-word shingles are at least 80 % the same."""
+    return JaccardJoin().components(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_word_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in 20-word windows that occurred before, and a digest of the rest."""
+    found = substring_dedup.repeated_words(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", covered().alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
     ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
     decoded = byte_bpe.round_trip(read_table(spark, sf_dir, "documents"), ranks)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", token_count().alias("n_tokens"), *digests)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
