@@ -8,11 +8,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, key_hash, shuffle_partitions, whole
+from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, key_hash, shuffle_partitions
 
 MAX_BROADCAST_BYTES_SETTING = "spark.shoptrail.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,7 +40,7 @@ class Salting:
         # Powers of two keep the expression to a few set lookups, however many keys are heavy.
         tiers = defaultdict(list)
         for group in heavy:
-            tiers[2 ** len(group.cuts).bit_length()].append(group.key_hash)
+            tiers[2 ** (group.slices - 1).bit_length()].append(group.key_hash)
         choices = [F.when(hashed.isin(hashes), ways) for ways, hashes in tiers.items()]
         return cls(keys, F.coalesce(*choices, F.lit(1)) if choices else None)
 
@@ -83,21 +83,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def narrowing(wanted: DataFrame) -> View:
-    """A view that drops the rows whose key is not among the ``wanted`` ones, provided that takes no shuffle.
-
-    It only saves work: if there are too many keys to broadcast, all rows are kept.
-    """
-    wanted = checkpoint(wanted.distinct())
-    if not fits_broadcast(wanted):
-        return whole
-    return lambda rows: rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+    """A view that keeps the rows whose key is among the ``wanted`` ones: by a broadcast if they fit, else salted."""
+    keys, wanted = wanted.columns, checkpoint(wanted.distinct())
+    if fits_broadcast(wanted):
+        return lambda rows: rows.join(F.broadcast(wanted), keys, "left_semi").select(*rows.columns)
+    return lambda rows: salted_join(rows, wanted, keys, "left_semi").select(*rows.columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured as JSON text, are within the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+    """Whether the rows are within the broadcast limit."""
+    return rows.agg(measured_bytes("*")).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
+def measured_bytes(*columns: str) -> Column:
+    """An aggregate for the size of some columns, measured as JSON text."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most :func:`measured_bytes` that may be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_rows: str) -> DataFrame:

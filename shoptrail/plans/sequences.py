@@ -6,7 +6,7 @@ mends the seams, so the result is that of the plain window:
 
 * For a row's neighbour, the row at each cut is lent to the slice on its other side.
 * For running values, each slice is reduced to one row, and what the slices before it add up to is
-  broadcast back. There are at most a few times ``MAX_SLICES`` such rows.
+  broadcast back. There are about eight such rows per shuffle partition at most.
 
 Cuts come from a sample of the rows themselves, so they also work when a group sits within one
 second. Ordinary groups are not cut, and the table is shuffled once.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, is_heavy, whole
+from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, is_heavy, place, whole
 
 SLICE = "_slice"
 _HOME, _IS_CUT = "_home_slice", "_is_cut"
@@ -66,7 +66,15 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], view: View = whole) -> "Sequences":
         """Sample ``view(rows)`` and cut its heavy groups. The rows must be the same on every evaluation."""
-        return cls(view(rows), keys, order, find_heavy_groups(rows, keys, order, view))._resliced()
+        rows = view(rows)
+        return cls.cut(rows, keys, order, find_heavy_groups(rows, keys, order))
+
+    @classmethod
+    def cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: Sequence[HeavyGroup]
+    ) -> "Sequences":
+        """Cut groups that are known to be heavy. The rows at their cuts must be among the ``rows``."""
+        return cls(rows, keys, order, heavy)._resliced()
 
     @property
     def rows(self) -> DataFrame:
@@ -126,9 +134,9 @@ class Sequences:
         """Number each row of a heavy group by the cuts at or before it, using a binary search."""
         if not self.heavy:
             return self.with_columns(**{SLICE: F.lit(0), _IS_CUT: F.lit(False)})
-        place = F.struct(*self.keys, *self.order)
+        own = place(self.keys, self.order)
         places = pa.concat_arrays([group.cuts for group in self.heavy])
-        schema = StructType().add("cuts", ArrayType(self.sliced.select(*self.keys, *self.order).schema))
+        schema = StructType().add("cuts", ArrayType(self.sliced.select(own).schema[0].dataType))
         one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(places)], places)})
         cuts = self.sliced.sparkSession.createDataFrame(one_row, schema).scalar()
 
@@ -136,8 +144,8 @@ class Sequences:
         rows = self.sliced.withColumn(SLICE, F.when(is_heavy(self.keys, self.heavy), 0))
         for bit in reversed(range(len(places).bit_length())):
             step = 2**bit
-            rows = rows.withColumn(SLICE, found + F.when(F.get(cuts, found + (step - 1)) <= place, step).otherwise(0))
-        is_cut = F.coalesce(F.get(cuts, found - 1) == place, F.lit(False))
+            rows = rows.withColumn(SLICE, found + F.when(F.get(cuts, found + (step - 1)) <= own, step).otherwise(0))
+        is_cut = F.coalesce(F.get(cuts, found - 1) == own, F.lit(False))
         return replace(self, sliced=rows.withColumns({_IS_CUT: is_cut, SLICE: F.coalesce(found, F.lit(0))}))
 
     def _with_neighbour(self, offset: Callable[[str], Column], columns: dict[str, str], keep_in: Column) -> "Sequences":

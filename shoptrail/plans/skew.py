@@ -1,26 +1,22 @@
 """Finding the keys that hold too many rows for one task.
 
-A small sample tells which groups are heavy and where to cut them. The sample only steers how rows
-are spread over tasks: results are exact whatever it happens to contain.
+A sample tells which groups are heavy and where to cut them. It is evaluated by Spark, and the caller
+gets one row per slice at most, a number that depends on the partitions and not on the table. The
+sample only steers how rows are spread over tasks: results are exact whatever it happens to contain.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.shoptrail.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
 
-# These bound the sample, and all that is derived from it, however large the table is.
-MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
-_MAX_SAMPLE_ROWS = 2 * MAX_SLICES * _SAMPLES_PER_SLICE
-
 _SLICES_PER_PARTITION = 8
 _ROWS_PER_PARTITION = 100_000
 _SAMPLE_SEED = 7
@@ -31,14 +27,11 @@ View = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HeavyGroup:
-    """A group worth several slices.
-
-    ``cuts`` has the key and order columns of each row that starts a new slice. Without an order,
-    only their number means anything.
-    """
+    """A group worth several ``slices``. With an order, ``cuts`` has the :func:`place` of each later one's start."""
 
     key_hash: int
-    cuts: pa.Array
+    slices: int
+    cuts: pa.Array | None = None
 
 
 def key_hash(keys: Sequence[str | Column]) -> Column:
@@ -46,6 +39,11 @@ def key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
+def place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """What sorts the rows of all groups into one line, group by group."""
+    return F.struct(key_hash(keys).alias("_key_hash"), *keys, *order)
+
+
 def is_heavy(keys: Sequence[str], groups: Sequence[HeavyGroup]) -> Column:
     """True for the rows of the given groups."""
     return key_hash(keys).isin([group.key_hash for group in groups])
@@ -59,35 +57,27 @@ def whole(rows: DataFrame) -> DataFrame:
 def find_heavy_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), view: View = whole
 ) -> list[HeavyGroup]:
-    """The groups of ``view(rows)`` that should be split; in key order if there is an ``order``.
+    """The groups of ``view(rows)`` that should be split, by ascending hash.
 
-    This counts ``rows`` and then samples them, so checkpoint them first if they are costly to
-    compute. The ``view`` is applied to the sample only.
+    This counts the view and then samples it, so checkpoint ``rows`` first if they are costly to compute.
     """
-    spark, total = rows.sparkSession, rows.count()
-    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-    least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(1, least_rows, math.ceil(total / slices))
+    spark, rows = rows.sparkSession, view(rows)
+    total, least_rows = rows.count(), int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(1, least_rows, math.ceil(total / (_SLICES_PER_PARTITION * shuffle_partitions(spark))))
     if total < 2 * slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    place = F.struct(*keys, *order) if order else key_hash(keys)
-    sample = (
-        view(rows.sample(stride / slice_rows, _SAMPLE_SEED))
-        .select(key_hash(keys).alias("key_hash"), place.alias("place"))
-        .orderBy("place")
-        .limit(_MAX_SAMPLE_ROWS)
-        .toArrow()
-    )
-    stride = max(stride, len(sample) // slices)
-    places = sample["place"].combine_chunks()
-    groups, start = [], 0
-    for group_hash, members in groupby(sample["key_hash"].to_pylist()):
-        end = start + len(list(members))
-        if end - start >= 2 * stride:
-            groups.append(HeavyGroup(group_hash, places[start + stride : end - stride + 1 : stride]))
-        start = end
-    return groups
+    return _heavy_in_sample(rows.sample(stride / slice_rows, _SAMPLE_SEED), keys, order, stride)
+
+
+def find_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float) -> list[HeavyGroup]:
+    """The groups with about ``share`` of all rows or more, cut into slices of half that.
+
+    The sample is drawn by a hash of the rows, so the answer depends on no setting or partitioning.
+    """
+    fraction = 2 * _SAMPLES_PER_SLICE / (share * max(1, rows.count()))
+    is_drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(2**53)) < fraction * 2**53
+    return _heavy_in_sample(rows.where(is_drawn), keys, order, _SAMPLES_PER_SLICE)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -100,3 +90,18 @@ def fitting_partitions(rows: DataFrame) -> int:
     spark = rows.sparkSession
     needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_PARTITION))
     return min(shuffle_partitions(spark), needed)
+
+
+def _heavy_in_sample(sample: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int) -> list[HeavyGroup]:
+    """Every ``stride`` sampled rows of a group stand for one slice."""
+    group = key_hash(keys).alias("group")
+    if not order:
+        sizes = sample.groupBy(group).count().where(F.col("count") >= 2 * stride)
+        return [HeavyGroup(group_hash, count // stride) for group_hash, count in sorted(sizes.collect())]
+
+    in_order = Window.partitionBy("group").orderBy("place")
+    before = F.row_number().over(in_order) - 1
+    is_cut = (before > 0) & (before % stride == 0) & F.lead("place", stride - 1).over(in_order).isNotNull()
+    cuts = sample.select(group, place(keys, order).alias("place")).withColumn("is_cut", is_cut).where("is_cut")
+    found = cuts.groupBy("group").agg(F.sort_array(F.collect_list("place"))).toArrow().sort_by("group")
+    return [HeavyGroup(group_hash.as_py(), len(cuts) + 1, cuts.values) for group_hash, cuts in zip(*found.columns)]

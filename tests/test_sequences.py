@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shoptrail.plans.sequences import SLICE, Sequences, running_last, running_max, running_sum
 from shoptrail.plans.skew import find_heavy_groups
 from tests.compare import assert_rows, rows_of
+from tests.conftest import settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -61,6 +62,17 @@ def test_ordinary_groups_are_not_cut(spark):
     assert find_heavy_groups(spark.range(50_000).withColumn("key", F.col("id") % 5000), ["key"], ["id"]) == []
 
 
+@pytest.mark.parametrize("order", [[], ["id"]])
+def test_all_heavy_keys_of_an_unfolding_view_are_found_at_the_size_of_a_cluster(spark, order):
+    def elevenfold(rows):
+        return rows.withColumn("key", F.explode(F.sequence(F.col("id") % 20 * 11, F.col("id") % 20 * 11 + 10)))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        heavy = find_heavy_groups(spark.range(250_000), ["key"], order, elevenfold)
+    assert len(heavy) == 220
+    assert 7 * 20_000 < sum(group.slices for group in heavy) <= 8 * 20_000
+
+
 def test_keys_that_are_not_valid_text_lose_no_neighbour(spark):
     broken = F.concat(F.lit(b"\xff\xfe").cast("string"), (F.col("id") % 2).cast("string"))
     pairs = Sequences.of(spark.range(2000).withColumn("key", broken), ["key"], ["id"]).with_next(next_id="id")
