@@ -5,9 +5,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import daily, ingest, reports
+from shoptrail.jobs.appending import LogAppender
 from shoptrail.jobs.deliveries import ActionStore, DailyCategoryCounts, PathConversion
 from shoptrail.jobs.progress import logger
 from shoptrail.operators.categories import LIST_LENGTH
@@ -35,8 +36,6 @@ STREAMS = {
 }
 
 _CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -83,15 +82,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the top categories of all days, or recompute some days."""
-    actions = spark.read.schema(ACTION_SCHEMA).parquet(args.actions)
-    daily.store_daily_top_categories(actions, args.output, args.date, args.categories)
+    daily.store_daily_top_categories(_action_table(spark, args.actions), args.output, args.date, args.categories)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the new files of a log to a stored action table, under arrival numbers that never change."""
+    store = ActionStore(spark, f"{args.output}/actions")
+    LogAppender(store, f"{args.output}/quarantine").append(args.log, args.reserved)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge deliveries into a stored action table, and refresh its daily counts and conversion report."""
     store = ActionStore(spark, f"{args.output}/actions")
     if args.initial:
-        store.create(spark.read.schema(ACTION_SCHEMA).parquet(args.initial))
+        store.create(_action_table(spark, args.initial))
     store.merge(spark.read.schema(DELIVERY_SCHEMA).parquet(args.deliveries))
     DailyCategoryCounts(store, f"{args.output}/daily_category_counts").refresh()
     PathConversion(store, f"{args.output}/conversion").refresh()
@@ -99,8 +103,6 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current while files arrive; start it again to resume."""
-    # Running totals outgrow the heap, so they are kept on disk unless the cluster has made its own choice.
-    spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE))
     job = STREAMS[args.name](spark, args.output)
     job.watch(args.input, args.interval, args.max_files).awaitTermination()
     if args.print:
@@ -116,6 +118,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _action_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A store, or a plain Parquet table. A fixed schema would fill missing columns with nulls, so they are checked."""
+    if (store := ActionStore(spark, folder)).version is not None:
+        return store.read()
+    if missing := set(ACTION_SCHEMA.names) - set(spark.read.parquet(folder).columns):
+        raise SystemExit(f"shoptrail: {folder} lacks {', '.join(sorted(missing))}; load a log with 'append'")
+    return spark.read.schema(ACTION_SCHEMA).parquet(folder)
+
+
 def _settings(args: argparse.Namespace) -> reports.ReportSettings:
     return reports.ReportSettings(args.categories, args.sessions, args.path, args.strict, args.format)
 
@@ -177,10 +188,13 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     days = add("daily", _daily, ["--categories"])
-    days.add_argument("actions", help="Parquet action table")
+    days.add_argument("actions", help="Parquet action table, or the actions folder of a store")
     days.add_argument("output", **_ARGUMENTS["output"])
     days.add_argument("--date", type=date.fromisoformat, action="append", help="a day to recompute")
 
+    append = add("append", _append, ["log", "output"])
+    append.add_argument("--reserved", type=int, help="greatest seq of the deliveries that are not merged yet")
+
     merge = add("merge", _merge, [])
     merge.add_argument("deliveries", help="Parquet table of deliveries")
     merge.add_argument("output", **_ARGUMENTS["output"])

@@ -1,10 +1,10 @@
 """Merging late and corrected actions into the stored log, and restating the figures that they change."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from shoptrail.functions import labels
 from shoptrail.operators.categories import CATEGORY_COUNTS_SCHEMA, COUNTS, category_counts, summed_counts
@@ -23,38 +23,60 @@ from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.skew import View, whole
 from shoptrail.sources.folders import scratch_folder
-from shoptrail.sources.schema import ACTION_SCHEMA, DELIVERY_SCHEMA, FIELD_NAMES, LOG_FIELDS
+from shoptrail.sources.schema import ACTION_SCHEMA, DELIVERY_SCHEMA, FIELD_NAMES, LINE_PLACE, LOG_FIELDS
 from shoptrail.sources.versioned import VersionedTable
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+RANGE_SEQS = 2**22
+
+_ORIGIN = [field.name for field in LINE_PLACE]
+_SESSION_RANGES = 256
 
 
 class ActionStore:
     """The stored action table, into which deliveries are merged by ``seq``.
 
-    A merge writes only the rows that it changes. Each carries the fields that it ``replaced``, so
-    figures derived from the table can be corrected from the changes alone.
+    The table is filed in ranges of ``range_seqs`` numbers. A merge reads only the ranges that it touches
+    and writes only the rows that it changes. Each carries the fields that it ``replaced``, so figures
+    derived from the table can be corrected from the changes alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        columns = StructType([*DELIVERY_SCHEMA]).add("outcome", "string").add("replaced", StructType(LOG_FIELDS))
+    def __init__(self, spark: SparkSession, folder: str, range_seqs: int = RANGE_SEQS):
+        columns = StructType([*DELIVERY_SCHEMA, *LINE_PLACE]).add("outcome", "string")
+        columns.add("replaced", StructType(LOG_FIELDS))
         self.spark = spark
-        self._table = VersionedTable(spark, folder, columns.toDDL(), ["seq"])
+        self._table = VersionedTable(spark, folder, columns.toDDL(), ["seq"], f"seq div {range_seqs}")
 
     @property
     def version(self) -> int | None:
         """The number of the last finished merge: 0 for the first rows, None for an empty store."""
         return self._table.latest_version()
 
+    @property
+    def range_number(self) -> Column:
+        """The range in which an action is filed."""
+        return self._table.range_number
+
     def create(self, actions: DataFrame) -> None:
-        """Store the first rows. Nothing happens if the store holds rows already."""
+        """Store the first rows, each of which needs a ``seq``. Nothing happens if the store holds rows already."""
         if self.version is None:
-            history = {"delivered_at": F.lit(None), "outcome": F.lit(KEPT), "replaced": F.lit(None)}
-            self._table.replace(0, actions.withColumns(history))
+            unknown = dict.fromkeys(["delivered_at", "replaced", *_ORIGIN], F.lit(None))
+            self._table.replace(0, _keyed(actions).withColumns({**unknown, "outcome": F.lit(KEPT)}))
 
-    def read(self, version: int | None = None, row_filter: View = whole) -> DataFrame:
+    def read(
+        self, version: int | None = None, row_filter: View = whole, ranges: Collection[int] | None = None
+    ) -> DataFrame:
         """The actions as of a version, with the ``outcome`` of the last delivery that each accepted."""
-        return self._table.read(version, row_filter).select(*ACTION_SCHEMA.names, "outcome")
+        return self._table.read(version, row_filter, ranges).select(*ACTION_SCHEMA.names, "outcome")
+
+    def read_with_origin(self) -> DataFrame:
+        """The actions with their ``file_name`` and ``line_no``, which are null unless they came from a log."""
+        return self._table.read().select(*ACTION_SCHEMA.names, *_ORIGIN)
+
+    def append(self, lines: DataFrame) -> None:
+        """Add log lines under numbers that are not in use, all of them or none."""
+        history = {"delivered_at": F.lit(None), "outcome": F.lit(INSERTED), "replaced": F.lit(None)}
+        self._table.upsert((self.version or 0) + 1, _keyed(lines).withColumns(history))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert deliveries. Per ``seq`` the latest ``delivered_at`` wins, and among those the greatest row.
@@ -63,13 +85,14 @@ class ActionStore:
         """
         version = self.version or 0
         delivery = F.struct("delivered_at", F.struct(*FIELD_NAMES).alias("fields"))
-        winners = deliveries.groupBy("seq").agg(F.max(delivery).alias("new"))
-        stored = self._table.read(version, narrowing(deliveries.select("seq"))).select("seq", delivery.alias("old"))
+        winners = _keyed(deliveries).groupBy("seq").agg(F.max(delivery).alias("new"))
+        stored = self._table.read(version, narrowing(deliveries.select("seq")), self._table.ranges_of(deliveries))
+        stored = stored.select("seq", delivery.alias("old"), *_ORIGIN)
         is_new = F.col("old").isNull()
         outcome = F.when(is_new, INSERTED).when(F.col("new.fields") == F.col("old.fields"), KEPT).otherwise(UPDATED)
         accepted = winners.join(stored, "seq", "left").where(is_new | (F.col("new") > F.col("old")))
         history = [F.col("new.delivered_at"), outcome.alias("outcome"), F.col("old.fields").alias("replaced")]
-        self._table.upsert(version + 1, accepted.select("seq", "new.fields.*", *history))
+        self._table.upsert(version + 1, accepted.select("seq", "new.fields.*", *history, *_ORIGIN))
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The actions that a range of merges added, with ``sign`` 1, and those they replaced, with -1."""
@@ -84,7 +107,9 @@ class DailyCategoryCounts:
     def __init__(self, store: ActionStore, folder: str):
         self._store = store
         self._keys = ["action_date", "category_id"]
-        self._table = VersionedTable(store.spark, folder, f"action_date string, {CATEGORY_COUNTS_SCHEMA}", self._keys)
+        columns = f"action_date string, {CATEGORY_COUNTS_SCHEMA}"
+        by_month = "unix_date(try_cast(action_date AS date)) div 30"
+        self._table = VersionedTable(store.spark, folder, columns, self._keys, by_month)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -104,11 +129,17 @@ class DailyCategoryCounts:
 
 
 class PathConversion:
-    """Stored hop counts of a path that follow an :class:`ActionStore`. Each path needs its own folder."""
+    """Stored hop counts of a path that follow an :class:`ActionStore`. Each path needs its own folder.
+
+    A second table, filed by a hash of the session, tells in which ranges of the store each session has
+    rows. A refresh thus reads only the ranges of the sessions that changed.
+    """
 
     def __init__(self, store: ActionStore, folder: str, path: Sequence[int] = MAIN_PATH):
         self._store, self._path = store, path
-        self._table = VersionedTable(store.spark, folder, HOP_COUNTS_SCHEMA)
+        self._table = VersionedTable(store.spark, f"{folder}/hops", HOP_COUNTS_SCHEMA)
+        columns, by_session = "session_id string, store_range bigint", f"pmod(hash(session_id), {_SESSION_RANGES})"
+        self._places = VersionedTable(store.spark, f"{folder}/sessions", columns, range_by=by_session)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Transitions and visits per hop as of a version of the store."""
@@ -120,13 +151,16 @@ class PathConversion:
         if done == target:
             return
         if done is None:
+            self._note_places(target, self._store.read(target))
             self._table.replace(target, count_path_hops(with_next_page(self._store.read(target)), self._path))
             return
         # Corrections that leave session, time and page alone cancel out here.
         changes = self._store.changes(done, target).groupBy(*STEP_COLUMNS).agg(F.sum("sign").alias("sign"))
         changes = checkpoint(changes.where(F.col("sign") != 0))
-        touched = self._store.read(done, narrowing(changes.select("session_id")))
-        added = changes.where(F.col("sign") > 0).drop("sign")
+        added, changed_sessions = changes.where(F.col("sign") > 0).drop("sign"), narrowing(changes.select("session_id"))
+        self._note_places(target, added)
+        places = self._places.read(done, changed_sessions, self._places.ranges_of(changes)).select("store_range")
+        touched = self._store.read(done, changed_sessions, {number for (number,) in places.distinct().collect()})
         with scratch_folder(self._store.spark, "refresh") as scratch:
             before = stage(surroundings(touched, changes), f"{scratch}/before")
             after = stage(before.join(changes, "seq", "left_anti").unionByName(added), f"{scratch}/after")
@@ -143,3 +177,14 @@ class PathConversion:
             .select(labels.flow_label().alias("flow"), *both.drop(*HOP).columns)
             .withColumn("rate_after", F.try_divide("transitions_after", "visits_after"))
         )
+
+    def _note_places(self, version: int, actions: DataFrame) -> None:
+        places = actions.select("session_id", self._store.range_number.alias("store_range"))
+        self._places.upsert(version, places.distinct())
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """The rows, or an error if one has no ``seq``, under which it could never be found again."""
+    if not isinstance(rows.schema["seq"].dataType, IntegralType):
+        raise TypeError("a stored action needs an integer seq; a LogAppender numbers the lines of a log")
+    return rows.withColumn("seq", F.coalesce("seq", F.raise_error(F.lit("an action has no seq"))))

@@ -16,6 +16,7 @@ from shoptrail.operators.actions import SESSION_ORDER, clicks, in_session_order,
 from shoptrail.operators.categories import LIST_LENGTH, top_category_ids
 from shoptrail.operators.paths import MAIN_PATH, listed_hops, next_on_path
 from shoptrail.plans.joins import lookup_join
+from shoptrail.plans.lineage import checkpoint
 from shoptrail.plans.sequences import Sequences
 
 HOP = ["from_page", "to_page"]
@@ -83,26 +84,25 @@ def sum_hop_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, *HOP).agg(F.sum("transitions").alias("transitions"), F.sum("visits").alias("visits"))
 
 
-def hour_ends(actions: DataFrame, keep_when: Column | bool = False) -> DataFrame:
-    """The first and last step of each session in each hour, and all steps that match ``keep_when``."""
-    step = F.struct(*SESSION_ORDER, "page_id")
-    return (
-        actions.groupBy("session_id", _hour(), F.when(F.lit(keep_when), F.col("seq")))
-        .agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
-        .select("session_id", F.inline("ends"))
-    )
-
-
 def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     """Of the ``actions`` of changed sessions, the few that can be a ``changed`` row or its neighbour.
 
-    They are all rows of a changed hour of a session, and the first and last row of its other hours.
-    A crawler, which is part of every change, thus brings two rows per hour instead of its history.
-    Pairs across the gaps are not real, but they cancel out in :func:`hop_count_changes`.
+    They are all rows of a changed hour of a session, and the nearest row on each side of it. A crawler,
+    which is part of every change, thus brings two more rows instead of its history. Pairs across the
+    gaps are not real, but they cancel out in :func:`hop_count_changes`.
     """
+    step, is_changed = F.struct(*SESSION_ORDER, "page_id"), F.col("is_changed")
     changed_hours = changed.select("session_id", _hour(), F.lit(True).alias("is_changed")).distinct()
     marked = lookup_join(actions.select(*STEP_COLUMNS, _hour()), changed_hours, ["session_id", "hour"], "left")
-    return hour_ends(marked, keep_when=F.col("is_changed"))
+    # The rows of a changed hour stay apart, and any other hour is reduced to its two ends.
+    ends = marked.groupBy("session_id", "hour", is_changed, F.when(is_changed, F.col("seq")).alias("row"))
+    ends = checkpoint(ends.agg(F.min(step).alias("first"), F.max(step).alias("last")))
+
+    hours = ends.where(is_changed.isNull()).unionByName(changed_hours, allowMissingColumns=True)
+    by_hour = Window.partitionBy("session_id").orderBy("hour")
+    facing = [F.when(side(is_changed).over(by_hour), F.col(end)) for side, end in ((F.lag, "first"), (F.lead, "last"))]
+    nearest = hours.withColumn("steps", F.array_distinct(F.array_compact(F.array(*facing))))
+    return ends.where(is_changed).select("session_id", "first.*").union(nearest.select("session_id", F.inline("steps")))
 
 
 def hop_count_changes(before: DataFrame, after: DataFrame, path: Sequence[int]) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -80,6 +80,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Let a folder that took several writes count as complete."""
+    touch(spark, f"{folder}/{_SUCCESS_MARKER}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, path = hadoop_path(spark, folder)
@@ -94,6 +99,20 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small file."""
+    file_system, path = hadoop_path(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """Read a small file."""
+    file_system, path = hadoop_path(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` of a location, for which PySpark has no API of its own."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -24,10 +24,10 @@ FIELD_NAMES = [field.name for field in LOG_FIELDS]
 ACTION_SCHEMA = StructType([StructField("seq", LongType()), *LOG_FIELDS])
 DELIVERY_SCHEMA = StructType([*ACTION_SCHEMA, StructField("delivered_at", TimestampType())])
 
-_LINE_PLACE = [StructField("file_name", StringType()), StructField("line_no", LongType())]
-LOADED_SCHEMA = StructType([*_LINE_PLACE, *LOG_FIELDS])
+LINE_PLACE = [StructField("file_name", StringType()), StructField("line_no", LongType())]
+LOADED_SCHEMA = StructType([*LINE_PLACE, *LOG_FIELDS])
 QUARANTINE_SCHEMA = StructType(
-    [*_LINE_PLACE, *(StructField(name, StringType()) for name in ("reason", "bad_field", "bad_value", "raw_line"))]
+    [*LINE_PLACE, *(StructField(name, StringType()) for name in ("reason", "bad_field", "bad_value", "raw_line"))]
 )
 
 TARGET_PATH_SCHEMA = "path_id bigint, page_list string"

@@ -1,85 +1,150 @@
 """Upserts on plain Parquet, for tables that jobs and streams keep up to date."""
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from typing import NamedTuple
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.plans.joins import broadcast_limit, measured_bytes
 from shoptrail.plans.skew import View, whole
-from shoptrail.sources.folders import is_complete, list_names, table_writer
+from shoptrail.sources.folders import is_complete, list_names, mark_complete, read_text, table_writer, write_text
 
-_PART_NAME = re.compile(r"([0-9]+)-(snapshot|changes)")
+_RANGE = "_range"
 
 
-class _Part(NamedTuple):
-    """A version's folder. Its snapshot includes its changes, and so sorts after them."""
+@dataclass
+class _Layout:
+    """The folders of one version: those of each range, and the changes that are not folded into these yet."""
 
-    version: int
-    is_snapshot: bool
-
-    def __str__(self) -> str:
-        return f"{self.version:08d}-{'snapshot' if self.is_snapshot else 'changes'}"
+    range_by: str
+    ranges: dict[str, list[str]] = field(default_factory=dict)
+    pending: list[str] = field(default_factory=list)
+    pending_key_bytes: int = 0
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that changes only by gaining numbered folders, each a snapshot or a set of changed rows.
+    """A table that changes only by gaining numbered folders, and whose writes cost what they change.
+
+    A version counts once its folder is complete, and is never touched again. So a writer can stop at
+    any point without harming stored rows, and writing a version a second time changes nothing. There
+    must be one writer at a time.
 
-    A folder counts once it is complete and is never touched again. So a writer can stop at any
-    point without harming stored rows, and writing a version a second time changes nothing. A write
-    costs as much as its changes; after ``compact_after`` of them a new snapshot keeps reads short.
-    Old folders are left for the operator to expire. There must be one writer at a time.
+    Rows are filed in *ranges* by ``range_by``, an integer SQL expression that never changes for a key,
+    such as a day. Changes are first kept aside. When their keys outgrow a broadcast, the ranges with the
+    most of them are rewritten, and only those. Reading therefore never shuffles the ranges.
 
-    Without ``keys``, changed rows are simply added. Files are sorted by ``sort_by``, so that a
-    filter on those columns skips most of their pages.
+    Without ``keys``, changed rows are simply added, and no range is ever rewritten.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
+    range_by: str = "0"
     compact_after: int = 16
 
-    def latest_version(self) -> int | None:
+    def latest_version(self, up_to: int | None = None) -> int | None:
         """The number of the newest complete version; None while nothing is written."""
-        return next((part.version for part in self._live_parts(None)), None)
-
-    def read(self, version: int | None = None, row_filter: View = whole) -> DataFrame:
-        """The rows as of a version, by default the newest. A filter given here runs before any shuffle."""
-        parts = self._live_parts(version)
-        snapshot = row_filter(self._scan([part for part in parts if part.is_snapshot], self.schema))
-        change_schema = f"{self.schema}, _version bigint, _removed boolean"
-        changes = self._scan([part for part in parts if not part.is_snapshot], change_schema)
+        numbers = sorted((int(name) for name in list_names(self.spark, self.folder) if name.isdecimal()), reverse=True)
+        return next((number for number in numbers if (up_to is None or number <= up_to) and self._has(number)), None)
+
+    def read(
+        self, version: int | None = None, row_filter: View = whole, ranges: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows as of a version, by default the newest. The files of other ``ranges`` are not even listed."""
+        layout = self._layout(version)
+        changes = self._pending(layout, ranges)
+        names = layout.ranges if ranges is None else set(map(str, ranges))
+        filed = row_filter(self._scan([folder for name in names for folder in layout.ranges.get(name, [])]))
         if self.keys:
-            snapshot = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
-            newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
-            changes = newest.select("row.*").where(~F.col("_removed"))
-        return snapshot.select(*self._fields.names).union(row_filter(changes.select(*self._fields.names)))
+            filed = filed.join(F.broadcast(changes.select(*self.keys)), list(self.keys), "left_anti")
+        current = self._newest(changes).where(~F.col("_removed"))
+        return self._conform(filed).union(row_filter(self._conform(current)))
 
     def read_changes(self, after: int, up_to: int) -> DataFrame:
         """Every row that was upserted in a range of versions, all of which must have their changes stored."""
-        parts = [_Part(version, is_snapshot=False) for version in range(after + 1, up_to + 1)]
-        for part in parts:
-            if not self._is_complete(part):
-                raise FileNotFoundError(f"{self._path(part)} is missing or incomplete")
-        return self._scan(parts, self.schema)
+        for version in range(after + 1, up_to + 1):
+            if not self._has(version):
+                raise FileNotFoundError(f"version {version} of {self.folder} is missing or incomplete")
+        return self._scan([f"{version:08d}/changes" for version in range(after + 1, up_to + 1)])
+
+    def ranges_of(self, rows: DataFrame) -> set[int]:
+        """The ranges in which rows like these are filed."""
+        return {number for (number,) in rows.select(self.range_number).distinct().collect()}
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(_Part(version, is_snapshot=True), self._conform(rows))
+        if not self._has(version):
+            self._commit(version, _Layout(self.range_by, self._file(version, self._conform(rows))))
 
     def upsert(self, version: int, rows: DataFrame, remove_when: Column | bool = False) -> None:
         """Insert or replace rows with distinct, non-null keys; those matching ``remove_when`` are removed instead."""
+        if self._has(version):
+            return
         flags = [F.lit(version).cast("bigint").alias("_version"), F.lit(remove_when).alias("_removed")]
-        self._write(_Part(version, is_snapshot=False), self._conform(rows, *flags))
-        if sum(not part.is_snapshot for part in self._live_parts(version)) >= self.compact_after:
-            self.replace(version, self.read(version))
+        layout = self._layout(version - 1)
+        layout.pending.append(self._write(f"{version:08d}/changes", self._conform(rows, *flags)))
+        if self.keys:
+            layout.pending_key_bytes += self._scan(layout.pending[-1:]).agg(measured_bytes(*self.keys)).first()[0]
+        if len(layout.pending) >= self.compact_after or layout.pending_key_bytes > broadcast_limit(self.spark):
+            self._compact(version, layout)
+        self._commit(version, layout)
+
+    def folders_in_use(self, version: int | None = None) -> list[str]:
+        """The data that a version reads. What else older versions hold can be expired once nobody needs them."""
+        layout = self._layout(version)
+        return [f"{self.folder}/{name}" for names in (*layout.ranges.values(), layout.pending) for name in names]
+
+    @property
+    def range_number(self) -> Column:
+        """The range of a row."""
+        return F.coalesce(F.expr(self.range_by).cast("bigint"), F.lit(0))
+
+    def _compact(self, version: int, layout: _Layout) -> None:
+        """Fold the pending changes into their ranges, except where they are too few to be worth a rewrite."""
+        changes = self._newest(self._pending(layout))
+        layout.pending, layout.pending_key_bytes = [], 0
+        if not self.keys:
+            for name, folders in self._file(version, self._conform(changes)).items():
+                layout.ranges.setdefault(name, []).extend(folders)
+            return
+        sizes = changes.groupBy(self.range_number.alias(_RANGE)).agg(measured_bytes(*self.keys).alias("size"))
+        sizes = sorted(sizes.select("size", _RANGE).collect())
+        waiting = [total for total in accumulate(size for size, _ in sizes) if 2 * total <= broadcast_limit(self.spark)]
+        due = [number for _, number in sizes[len(waiting) :]]
+        is_due = self.range_number.isin(due)
+        if waiting:
+            layout.pending.append(self._write(f"{version:08d}/waiting", changes.where(~is_due)))
+            layout.pending_key_bytes = waiting[-1]
+        if due:
+            filed = self._scan([folder for number in due for folder in layout.ranges.pop(str(number), [])])
+            kept = self._conform(filed.join(changes.where(is_due), list(self.keys), "left_anti"))
+            layout.ranges |= self._file(version, kept.union(self._conform(changes.where(is_due & ~F.col("_removed")))))
+
+    def _file(self, version: int, rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows into a new folder per range."""
+        folder = f"{version:08d}/ranges"
+        if self.range_by.isdecimal():
+            return {self.range_by: [self._write(folder, rows)]}
+        rows = rows.withColumn(_RANGE, self.range_number).hint("rebalance", _RANGE)
+        table_writer(rows, self._path(folder)).partitionBy(_RANGE).save()
+        names = [name for name in list_names(self.spark, self._path(folder)) if name.startswith(f"{_RANGE}=")]
+        return {name.removeprefix(f"{_RANGE}="): [f"{folder}/{name}"] for name in names}
+
+    def _pending(self, layout: _Layout, ranges: Collection[int] | None = None) -> DataFrame:
+        changes = self._scan(layout.pending, ", _version bigint, _removed boolean")
+        return changes if ranges is None else changes.where(self.range_number.isin(list(ranges)))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self.keys:
+            return changes
+        return changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
 
     @cached_property
     def _fields(self) -> StructType:
@@ -88,29 +153,32 @@ class VersionedTable:
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields), *extra)
 
-    def _live_parts(self, version: int | None) -> list[_Part]:
-        """The complete folders that make up a version, newest first: the changes back to the latest snapshot."""
-        matches = filter(None, map(_PART_NAME.fullmatch, list_names(self.spark, self.folder)))
-        live = []
-        for part in sorted((_Part(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
-            if (version is None or part.version <= version) and self._is_complete(part):
-                live.append(part)
-                if part.is_snapshot:
-                    break
-        return live
-
-    def _path(self, part: _Part) -> str:
-        return f"{self.folder}/{part}"
-
-    def _is_complete(self, part: _Part) -> bool:
-        return is_complete(self.spark, self._path(part))
-
-    def _scan(self, parts: Sequence[_Part], schema: str) -> DataFrame:
-        if not parts:
+    def _scan(self, folders: Sequence[str], more_columns: str = "") -> DataFrame:
+        if not folders:
             # The limit tells the optimizer that there are no rows, so it drops the joins around them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
-
-    def _write(self, part: _Part, rows: DataFrame) -> None:
-        if not self._is_complete(part):
-            table_writer(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows, self._path(part)).save()
+            return self.spark.createDataFrame([], self.schema + more_columns).limit(0)
+        reader = self.spark.read.schema(self.schema + more_columns)
+        return reader.parquet(*map(self._path, folders), recursiveFileLookup=True)
+
+    def _write(self, folder: str, rows: DataFrame) -> str:
+        table_writer(rows, self._path(folder)).save()
+        return folder
+
+    def _layout(self, up_to: int | None) -> _Layout:
+        version = self.latest_version(up_to)
+        if version is None:
+            return _Layout(self.range_by)
+        layout = _Layout(**json.loads(read_text(self.spark, self._path(f"{version:08d}/layout.json"))))
+        if layout.range_by != self.range_by:
+            raise ValueError(f"{self.folder} is filed by {layout.range_by}, not by {self.range_by}")
+        return layout
+
+    def _commit(self, version: int, layout: _Layout) -> None:
+        write_text(self.spark, self._path(f"{version:08d}/layout.json"), json.dumps(asdict(layout)))
+        mark_complete(self.spark, self._path(f"{version:08d}"))
+
+    def _has(self, version: int) -> bool:
+        return is_complete(self.spark, self._path(f"{version:08d}"))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}"

@@ -2,61 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions import clock
 from shoptrail.operators.conversion import (
     HOP_COUNTS_SCHEMA,
     STEP_COLUMNS,
     hop_count_changes,
-    hour_ends,
     sum_hop_counts,
     surroundings,
     with_rates,
 )
 from shoptrail.operators.paths import MAIN_PATH
+from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import stage
 from shoptrail.sources.folders import scratch_folder
-from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.reach import Reach
+from shoptrail.streaming.job import AggregatingStreamJob
+from shoptrail.streaming.reach import by_day_of_text
 
+# A time's date, or its text up to the first character that no date has there. Such starts sort as their times do.
+_DAY_PATTERN = r"(?s)^(?:\d{4}-\d\d-\d?|\d{4}-\d{0,2}|\d{0,4}).?"
 
-class PageConversionStream(StreamJob):
+
+class PageConversionStream(AggregatingStreamJob):
     """The conversion rates of a path over all actions so far.
 
-    Sessions never expire and can be of any size, so their steps are kept in tables rather than in
-    per-key state: all steps by day, and apart from them the first and last of each hour. A batch
-    reads the days that it touches and those ends, and is paired only with the steps around it. The
-    difference that it makes is added to the counts, which takes back the pairs that late rows break.
+    Sessions never expire and can be of any size, so their steps are kept in a table that is filed by
+    day. The state store only knows on which days each session was active. A batch reads the days that
+    it touches and, for each of its sessions, the nearest active days around these. It is paired with
+    just the steps next to it. The difference that it makes is added to the counts, which takes back
+    the pairs that late rows break.
     """
 
     def __init__(self, spark: SparkSession, folder: str, path: Sequence[int] = MAIN_PATH):
         super().__init__(spark, folder)
         self._path = path
         columns = "session_id string, action_time string, seq bigint, page_id bigint"
-        self._steps = self._table("steps", f"{columns}, midnight bigint", sort_by=["midnight"])
-        self._hour_ends = self._table("hour_ends", columns)
+        self._steps = self._table("steps", columns, range_by=by_day_of_text("action_time"))
         self._published = self._table("hops", HOP_COUNTS_SCHEMA)
 
     def result(self) -> DataFrame:
         return with_rates(self._published.read())
 
     def _prepare(self, source: DataFrame) -> DataFrame:
-        # Times without a real date are filed under the first day of 1970.
-        day = F.coalesce(F.unix_date(clock.day_of()), F.lit(0)).cast("bigint")
-        return source.select(*STEP_COLUMNS, (day * clock.DAY).alias("midnight"))
+        """The steps that arrived, and a row with all ``days`` so far of each session among them."""
+        calendars = source.groupBy("session_id").agg(F.collect_set(_day()).alias("days"))
+        return source.select(*STEP_COLUMNS).unionByName(calendars, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._steps.upsert(batch_id, batch)
+        is_step = F.col("days").isNull()
+        self._steps.upsert(batch_id, batch.where(is_step))
         arrived = self._steps.read_changes(batch_id - 1, batch_id)
-        self._hour_ends.upsert(batch_id, hour_ends(arrived))
 
-        reach = Reach.of(arrived, "session_id", "midnight", margin=0)
-        same_days = self._steps.read(batch_id - 1, reach.row_filter("midnight", "midnight")).drop("midnight")
-        history = same_days.unionByName(self._hour_ends.read(batch_id - 1, reach.owners))
+        calendars = batch.where(~is_step).select("session_id", F.sort_array("days").alias("days"))
+        touched = calendars.join(arrived.select("session_id", _day().alias("day")).distinct(), "session_id")
+        index = F.array_position("days", F.col("day")).cast("int") - 1
+        around = F.array_compact(F.array(*(F.get("days", index + step) for step in (-1, 0, 1))))
+        days = self._steps.ranges_of(touched.select(F.explode(around).alias("action_time")))
+        history = self._steps.read(batch_id - 1, narrowing(arrived.select("session_id")), days)
         with scratch_folder(self.spark, "stream") as scratch:
             nearby = stage(surroundings(history, arrived), scratch)
-            differences = hop_count_changes(nearby, nearby.unionByName(arrived.drop("midnight")), self._path)
+            differences = hop_count_changes(nearby, nearby.unionByName(arrived), self._path)
             counts = sum_hop_counts(self._published.read(batch_id - 1).unionByName(differences))
             self._published.replace(batch_id, counts)
+
+
+def _day() -> Column:
+    return F.regexp_extract("action_time", _DAY_PATTERN, 0)

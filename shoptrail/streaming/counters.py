@@ -7,6 +7,7 @@ from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
 from shoptrail.operators.crawlers import BURST_ACTIONS, session_bursts
 from shoptrail.streaming.job import AggregatingStreamJob
+from shoptrail.streaming.reach import by_day_of_text
 
 # A watermark starts at 1970 and would call any earlier time late, so event time runs exactly 2,000 years ahead.
 _EVENT_TIME_SHIFT = 730_485 * clock.DAY
@@ -23,7 +24,8 @@ class HourlyClicksStream(AggregatingStreamJob):
         super().__init__(spark, folder)
         self._wait = wait
         columns = "hour_start string, category_id bigint, click_count bigint"
-        self._published = self._table("hourly_clicks", columns, ["hour_start", "category_id"])
+        by_day = by_day_of_text("hour_start")
+        self._published = self._table("hourly_clicks", columns, ["hour_start", "category_id"], by_day)
 
     def result(self) -> DataFrame:
         return self._published.read()
@@ -52,7 +54,7 @@ class BurstAlertsStream(AggregatingStreamJob):
         super().__init__(spark, folder)
         self._min_actions = min_actions
         columns = "session_id string, minute_start string, actions bigint, click_rows bigint"
-        self._published = self._table("alerts", columns, ["session_id", "minute_start"])
+        self._published = self._table("alerts", columns, ["session_id", "minute_start"], by_day_of_text("minute_start"))
 
     def result(self) -> DataFrame:
         return self._published.read()

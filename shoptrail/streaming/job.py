@@ -10,6 +10,9 @@ from shoptrail.sources.folders import arriving_files
 from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.versioned import VersionedTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in its ``folder`` current, where it also records its progress.
@@ -50,13 +53,25 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._apply(batch, batch_id)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = (), sort_by: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, sort_by)
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), range_by: str = "0") -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, range_by)
 
 
 class AggregatingStreamJob(StreamJob, ABC):
     """A job whose running totals live in Spark's state store."""
 
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Totals outgrow the heap, so they are kept in RocksDB unless the session has chosen a store."""
+        settings = source.sparkSession.conf
+        if settings.get(_STATE_STORE_SETTING, None) is not None:
+            return super().start(source, interval)
+        # A stream copies the session's settings as it starts, so other streams are not affected.
+        settings.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
+        try:
+            return super().start(source, interval)
+        finally:
+            settings.unset(_STATE_STORE_SETTING)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed as the batch is read, so all of it is read once, even if every write is skipped.
         batch.persist()

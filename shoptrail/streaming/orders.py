@@ -8,7 +8,7 @@ from shoptrail.operators.actions import with_valid_time
 from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.reach import Reach
+from shoptrail.streaming.reach import Reach, by_day_of_second
 
 
 class UnpaidOrdersStream(StreamJob):
@@ -24,9 +24,9 @@ class UnpaidOrdersStream(StreamJob):
         super().__init__(spark, folder)
         self._wait_seconds = wait_seconds
         columns = "user_id bigint, period bigint, first_pay bigint, last_pay bigint"
-        self._payments = self._table("payments", columns, sort_by=["period"])
+        self._payments = self._table("payments", columns, range_by=by_day_of_second("first_pay"))
         columns = "seq bigint, user_id bigint, action_time string, order_category_ids string, second bigint"
-        self._unpaid = self._table("unpaid_orders", columns, ["seq"], sort_by=["second"])
+        self._unpaid = self._table("unpaid_orders", columns, ["seq"], by_day_of_second("second"))
 
     def result(self) -> DataFrame:
         return self._unpaid.read().drop("second")
@@ -42,11 +42,11 @@ class UnpaidOrdersStream(StreamJob):
         payments = batch.where(~F.col("is_order")).groupBy("user_id", period)
         self._payments.upsert(batch_id, payments.agg(F.min(second).alias("first_pay"), F.max(second).alias("last_pay")))
 
-        reach = Reach.of(batch, "user_id", "second", self._wait_seconds)
-        listed = self._unpaid.read(batch_id - 1, reach.row_filter("second", "second"))
+        reach = Reach.of(batch, "user_id", "second", self._wait_seconds, self._wait_seconds)
+        listed = self._unpaid.read(batch_id - 1, reach.owners, reach.days)
         orders = batch.where("is_order").drop("is_order").withColumn("is_listed", F.lit(False))
         orders = orders.unionByName(listed.withColumn("is_listed", F.lit(True)))
-        cover = self._cover(self._payments.read(batch_id, reach.row_filter("first_pay", "last_pay")))
+        cover = self._cover(self._payments.read(batch_id, reach.owners, reach.days))
         is_settled = F.coalesce((second <= F.col("paid_until")) | (second >= F.col("paid_from")), F.lit(False))
         checked = lookup_join(orders.select("*", period), cover, ["user_id", "period"], "left")
         self._unpaid.upsert(batch_id, checked.where(is_settled == F.col("is_listed")), remove_when=is_settled)

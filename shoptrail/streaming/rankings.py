@@ -27,6 +27,7 @@ from shoptrail.sources.folders import scratch_folder
 from shoptrail.sources.logs import ParsedLog, stream_lines
 from shoptrail.sources.schema import QUARANTINE_SCHEMA
 from shoptrail.streaming.job import AggregatingStreamJob, StreamJob
+from shoptrail.streaming.reach import by_day_of_text
 
 
 class TopCategoriesStream(StreamJob):
@@ -110,7 +111,8 @@ class TrendingCategoriesStream(AggregatingStreamJob):
         self._n, self._slide_seconds, self._slides = n, slide_seconds, slides_per_window
         columns = "window_start string, category_rank int, category_id bigint, click_count bigint"
         # A list never gets shorter, so replacing its ranks one by one replaces it as a whole.
-        self._published = self._table("trending", columns, ["window_start", "category_rank"])
+        keys = ["window_start", "category_rank"]
+        self._published = self._table("trending", columns, keys, by_day_of_text("window_start"))
 
     def result(self) -> DataFrame:
         return self._published.read()
@@ -123,7 +125,8 @@ class TrendingCategoriesStream(AggregatingStreamJob):
         return counts.select(window_start, "category_id", F.col("count").alias("click_count"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        lists = self._published.read(batch_id - 1).join(batch.select("window_start").distinct(), "window_start")
+        lists = self._published.read(batch_id - 1, ranges=self._published.ranges_of(batch))
+        lists = lists.join(batch.select("window_start").distinct(), "window_start")
         contenders = _updated(lists, batch, ["window_start", "category_id"])
         order = [-F.col("click_count"), F.col("category_id")]
         self._published.upsert(batch_id, top_per_group(contenders, ["window_start"], order, self._n, "category_rank"))

@@ -1,11 +1,6 @@
 """Reading only the part of a stream's history that a batch can affect."""
 
-import heapq
-import operator
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +9,27 @@ from shoptrail.functions import clock
 from shoptrail.plans.joins import narrowing
 from shoptrail.plans.skew import View
 
-# More than one span is needed because a single clock that was reset to 1970 would stretch it over all history.
-MAX_SPANS = 8
+
+def by_day_of_second(column: str) -> str:
+    """The ``range_by`` of a table that is filed by the day of a column of seconds."""
+    return f"floor({column} / {clock.DAY})"
+
+
+def by_day_of_text(column: str) -> str:
+    """The same for a column of written times. Those without a real date are filed under the first day of 1970."""
+    return f"unix_date(try_cast(regexp_substr({column}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS date))"
 
 
 @dataclass(frozen=True)
 class Reach:
-    """The users or sessions of a batch, and a few spans of seconds that cover its times."""
+    """The users or sessions of a batch, and the days around its times, counted from the start of 1970."""
 
     owners: View
-    spans: Sequence[tuple[int, int]]
+    days: set[int]
 
     @classmethod
-    def of(cls, batch: DataFrame, owner: str, second: str, margin: int) -> "Reach":
-        """Everything within ``margin`` seconds of the batch. One row per calendar day is collected."""
-        days = sorted(row[0] for row in batch.select(clock.period_no(F.col(second), clock.DAY)).distinct().collect())
-        widest_gaps = heapq.nlargest(MAX_SPANS - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
-        ends = sorted(day * clock.DAY for day in chain(days[:1], days[-1:], *widest_gaps))
-        spans = [(low - margin, high + clock.DAY + margin) for low, high in zip(ends[::2], ends[1::2])]
-        return cls(narrowing(batch.select(owner)), spans)
-
-    def row_filter(self, first: str, last: str) -> View:
-        """Keeps at least the rows in reach, given the columns of their first and last second.
-
-        The spans are pushed into the scan, which skips the rest of a table that is sorted by time.
-        """
-        overlaps = [(F.col(last) >= low) & (F.col(first) <= high) for low, high in self.spans]
-        return lambda rows: self.owners(rows.where(reduce(operator.or_, overlaps, F.lit(False))))
+    def of(cls, batch: DataFrame, owner: str, second: str, before: int, after: int) -> "Reach":
+        """Everything from some seconds ``before`` a row to some ``after``. One row per calendar day is collected."""
+        first, last = (clock.period_no(F.col(second) + margin, clock.DAY) for margin in (-before, after))
+        days = batch.select(F.explode(F.sequence(first, last))).distinct().collect()
+        return cls(narrowing(batch.select(owner)), {day for (day,) in days})

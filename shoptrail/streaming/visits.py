@@ -8,7 +8,10 @@ from shoptrail.operators.actions import with_valid_time
 from shoptrail.operators.sessions import IDLE_SECONDS
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.reach import Reach
+from shoptrail.streaming.reach import Reach, by_day_of_second
+
+# Visits are filed by the day on which they start, except that those longer than a day have a range of their own.
+_LONG_VISITS = 10**9
 
 
 class UserVisitsStream(StreamJob):
@@ -23,7 +26,8 @@ class UserVisitsStream(StreamJob):
         super().__init__(spark, folder)
         self._idle_seconds = idle_seconds
         columns = "user_id bigint, first_second bigint, last_second bigint, actions bigint, click_rows bigint"
-        self._visits = self._table("visits", columns, ["user_id", "first_second"], sort_by=["last_second"])
+        range_by = f"if(last_second - first_second > {clock.DAY}, {_LONG_VISITS}, {by_day_of_second('first_second')})"
+        self._visits = self._table("visits", columns, ["user_id", "first_second", "last_second"], range_by)
 
     def result(self) -> DataFrame:
         return self._visits.read().select(
@@ -51,25 +55,23 @@ class UserVisitsStream(StreamJob):
             (F.min(first) - self._idle_seconds).alias("since"), (F.max(last) + self._idle_seconds).alias("until")
         )
         # A piece is shorter than one pause, and reaches one more pause beyond its end.
-        reach = Reach.of(pieces, "user_id", "first_second", 2 * self._idle_seconds)
-        nearby = self._visits.read(batch_id - 1, reach.row_filter("first_second", "last_second"))
+        reach = Reach.of(pieces, "user_id", "first_second", clock.DAY + self._idle_seconds, 2 * self._idle_seconds)
+        nearby = self._visits.read(batch_id - 1, reach.owners, {*reach.days, _LONG_VISITS})
         nearby = nearby.join(own_spans, "user_id").where((last >= F.col("since")) & (first <= F.col("until")))
         pieces = pieces.withColumn("is_stored", F.lit(False)).union(nearby.select(*pieces.columns, F.lit(True)))
-        self._visits.upsert(batch_id, self._merge(pieces), remove_when=F.col("is_absorbed"))
+        self._visits.upsert(batch_id, self._merge(checkpoint(pieces)), remove_when=F.col("is_absorbed"))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """The visits that the pieces form, and the stored ones that now belong to an earlier start."""
+        """The visits that the pieces form, and the stored ones that now are part of a longer one."""
         first, visit_start = F.col("first_second"), F.col("visit_start")
         in_time_order = Window.partitionBy("user_id").orderBy(first)
         end_so_far = F.max("last_second").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(end_so_far.isNull() | (first - end_so_far > self._idle_seconds), first)
         placed = pieces.withColumn("opening", opening).withColumn("visit_start", F.max("opening").over(in_time_order))
-        stored_start = F.when(F.col("is_stored"), first).otherwise(visit_start)
-        return (
-            placed.withColumn("first_second", F.explode(F.array_distinct(F.array(visit_start, stored_start))))
-            .groupBy("user_id", "first_second", (first != visit_start).alias("is_absorbed"))
-            .agg(*_totals())
-        )
+        visits = placed.groupBy("user_id", visit_start).agg(*_totals()).withColumnRenamed("visit_start", "first_second")
+        stored = pieces.where("is_stored").drop("is_stored")
+        absorbed = stored.join(visits, list(self._visits.keys), "left_anti").withColumn("is_absorbed", F.lit(True))
+        return visits.withColumn("is_absorbed", F.lit(False)).unionByName(absorbed)
 
 
 def _totals() -> list[Column]:

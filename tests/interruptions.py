@@ -24,15 +24,15 @@ def stop_after(last_step: str) -> Progress:
 @contextmanager
 def stop_while_writing(table_name: str) -> Iterator[None]:
     """Let the next write to the named table put its files in place, and stop before it is marked complete."""
-    write = VersionedTable._write
+    commit = VersionedTable._commit
 
-    def write_and_stop(table, part, rows):
-        write(table, part, rows)
+    def commit_or_stop(table, version, layout):
+        commit(table, version, layout)
         if Path(table.folder).name == table_name:
-            Path(table._path(part), "_SUCCESS").unlink()
+            Path(table.folder, f"{version:08d}", "_SUCCESS").unlink()
             raise Stopped(table_name)
 
-    with mock.patch.object(VersionedTable, "_write", write_and_stop):
+    with mock.patch.object(VersionedTable, "_commit", commit_or_stop):
         yield
 
 

@@ -64,6 +64,15 @@ def test_daily_writes_the_chosen_dates(odd_dir, output):
     assert [folder.name for folder in output.glob("report_date=*")] == ["report_date=2024-03-11"]
 
 
+def test_an_appended_log_feeds_the_table_jobs_and_a_merely_ingested_one_is_refused(log, output):
+    main(["append", log, str(output / "store")])
+    main(["daily", str(output / "store" / "actions"), str(output / "daily")])
+    assert len(list((output / "daily").glob("report_date=*"))) == 1
+    main(["ingest", log, str(output / "lines")])
+    with pytest.raises(SystemExit, match="lacks seq"):
+        main(["daily", str(output / "lines" / "actions"), str(output / "daily")])
+
+
 def test_merge_starts_a_store_and_refreshes_its_figures(spark, odd_dir, output):
     deliveries, actions = f"{odd_dir}/action_deliveries.parquet", f"{odd_dir}/visit_actions.parquet"
     main(["merge", deliveries, str(output), "--initial", actions])
@@ -75,10 +84,7 @@ def test_merge_starts_a_store_and_refreshes_its_figures(spark, odd_dir, output):
 def test_stream_catches_up_file_by_file_with_its_state_on_disk(spark, tmp_path, output, capsys):
     for seq in range(2):
         samples.write_file(tmp_path / "in" / f"{seq}.parquet", [samples.action(seq, click_category_id=5)])
-    try:
-        main(["stream", "hourly-clicks", str(tmp_path / "in"), str(output), "--max-files", "1", "--print"])
-    finally:
-        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    main(["stream", "hourly-clicks", str(tmp_path / "in"), str(output), "--max-files", "1", "--print"])
     assert "|2024-03-10 01:00:00|5          |2 " in capsys.readouterr().out
     assert "RocksDB" in (output / "progress" / "offsets" / "1").read_text()
 

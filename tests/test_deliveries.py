@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.deliveries import ActionStore, DailyCategoryCounts, PathConversion
 from shoptrail.operators.categories import category_counts
 from shoptrail.operators.conversion import page_conversion, with_rates
+from shoptrail.plans.joins import MAX_BROADCAST_BYTES_SETTING
 from shoptrail.sources.versioned import VersionedTable
 from tests import samples
 from tests.compare import assert_rows, rows_of
+from tests.conftest import settings
 from tests.interruptions import Stopped, stop_while_writing
 
 
@@ -21,7 +23,7 @@ def deliveries(spark, *rows):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return ActionStore(spark, str(tmp_path / "actions"))
+    return ActionStore(spark, str(tmp_path / "actions"), range_seqs=1000)
 
 
 def test_a_table_keeps_its_versions_through_removals_and_compaction(spark, tmp_path):
@@ -37,13 +39,39 @@ def test_a_table_keeps_its_versions_through_removals_and_compaction(spark, tmp_p
     table.upsert(3, rows(2, 4, 3), remove_when=F.col("id") == 3)
     table.upsert(4, rows(0, 1, 4))
 
-    assert (tmp_path / "00000003-snapshot").exists()
+    assert not any("00000001" in folder for folder in table.folders_in_use())
     assert table.latest_version() == 4
     assert_rows(table.read(-1), [])
     assert_rows(table.read(2), [(0, 0), (1, 1), (1, 3)])
     assert_rows(table.read(), [(4, 0), (1, 1), (3, 2)])
 
 
+def test_small_upserts_rewrite_only_the_ranges_that_they_fill_and_reads_shuffle_none(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, value int", ["id"], range_by="id div 100")
+    table.replace(0, spark.range(500).withColumn("value", F.lit(0)))
+    expected = dict.fromkeys(range(500), 0)
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: 120, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        for version, key in enumerate([7, *range(400, 418)], 1):
+            table.upsert(version, spark.range(key, key + 1, numPartitions=1).withColumn("value", F.lit(version)))
+            expected[key] = version
+        plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert_rows(table.read(), expected.items())
+    assert [folder.name for folder in tmp_path.glob("*[1-9]*/ranges/_range=*")] == ["_range=4"]
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert not any("_range=1" in file for file in table.read(ranges=[0]).inputFiles())
+    assert table.read(ranges=[0]).count() == 100
+
+
+def test_a_table_without_keys_files_each_row_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", range_by="id % 2", compact_after=2)
+    for version in range(5):
+        table.upsert(version, spark.range(10 * version, 10 * version + 10, numPartitions=1))
+    assert_rows(table.read(ranges=[1]), [(number,) for number in range(1, 50, 2)])
+    assert spark.read.parquet(f"{tmp_path}/*/ranges", recursiveFileLookup=True).count() == 40
+    with pytest.raises(ValueError, match="is filed by"):
+        VersionedTable(spark, str(tmp_path), "id bigint", range_by="id % 3").read()
+
+
 def test_the_latest_delivery_wins_then_the_greatest_row_also_across_merges(spark, store):
     store.create(samples.frame(spark, [samples.action(1), samples.action(2), samples.action(3)]))
     tied = [(5, samples.action(1, city_id=None)), (5, samples.action(1, city_id=-3))]
@@ -72,7 +100,7 @@ def test_counts_that_fall_to_zero_are_removed(spark, store, tmp_path):
     assert_rows(counts.read(), [("2024-03-10", "6", 0, 2, 0)])
 
 
-def test_figures_catch_up_over_several_merges_and_ignore_repeats(spark, store, tmp_path, odd_actions):
+def test_figures_catch_up_over_several_merges_and_ignore_repeats(spark, store, tmp_path, odd_actions, as_if_huge):
     counts, report = DailyCategoryCounts(store, str(tmp_path / "counts")), PathConversion(store, str(tmp_path / "hops"))
     pending = samples.odd_tables()["action_deliveries"]
     store.create(odd_actions)

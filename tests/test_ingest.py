@@ -1,14 +1,18 @@
 """Loading log files into stored tables. The malformed lines are made up for these tests."""
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.jobs.appending import LogAppender
+from shoptrail.jobs.deliveries import ActionStore
 from shoptrail.jobs.ingest import ACTIONS, FILES, GrowingLog, IngestedLog, ingest_clean_files, ingest_log
+from shoptrail.operators.conversion import page_transitions
 from tests import samples
 from tests.compare import assert_rows, rows_of
-from tests.interruptions import files_in, stop_after
+from tests.interruptions import Stopped, files_in, stop_after, stop_while_writing
 
 CLEAN = samples.SHOP_LOG[:8]
 DIRTY = [samples.SHOP_LOG[8], "cut_short", samples.SHOP_LOG[8], ""]
@@ -54,3 +58,49 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, tmp_path,
     before = files_in(tmp_path / "out")
     table.load_new_files(log)
     assert files_in(tmp_path / "out") == before
+
+
+def test_a_refused_file_does_not_hold_back_its_namesake(spark, tmp_path):
+    for server, lines in {"web1": CLEAN, "web2": DIRTY}.items():
+        samples.write_log(tmp_path / "log" / server, {"a.txt": lines})
+    verdicts = ingest_clean_files(spark, str(tmp_path / "log"), str(tmp_path / "out"))
+    assert_rows(verdicts, [("web1/a.txt", "loaded", 8, 0, None, 8), ("web2/a.txt", "refused", 4, 2, 2, 0)])
+
+
+def test_an_appended_log_can_be_merged_into_and_analysed(spark, tmp_path):
+    store = ActionStore(spark, str(tmp_path / "actions"))
+    appender = LogAppender(store, str(tmp_path / "quarantine"))
+    appender.append(samples.write_log(tmp_path / "log", {"b.txt": samples.SHOP_LOG[8:], "a.txt": CLEAN}), reserved=100)
+    assert rows_of(store.read(), "seq") == [(seq,) for seq in range(101, 117)]
+    assert page_transitions(store.read()).count() == 10
+
+    corrected = samples.action(102, "s1", 77, action_time="2020-07-01 10:00:02", delivered_at=datetime.now(UTC))
+    store.merge(samples.frame(spark, [corrected], "action_deliveries"))
+    assert rows_of(page_transitions(store.read()), "seq", "flow")[:3] == [(101, "1->77"), (102, "77->3"), (103, "3->4")]
+    assert rows_of(store.read_with_origin(), "seq", "file_name", "line_no")[1] == (102, "a.txt", 2)
+
+
+def test_each_file_is_appended_once_also_after_a_stop(spark, tmp_path):
+    store = ActionStore(spark, str(tmp_path / "actions"))
+    appender = LogAppender(store, str(tmp_path / "quarantine"))
+    appender.append(samples.write_log(tmp_path / "log", {"z.txt": CLEAN[:1]}))
+    log = samples.write_log(tmp_path / "log", {"b.txt": DIRTY, "c.txt": ["junk"]})
+    with stop_while_writing("actions"), pytest.raises(Stopped):
+        appender.append(log)
+    appender.append(log)
+    before = files_in(tmp_path)
+    appender.append(log)
+    assert files_in(tmp_path) == before
+    expected = [(1, "z.txt", 1), (2, "b.txt", 1), (3, "b.txt", 3)]
+    assert rows_of(store.read_with_origin(), "seq", "file_name", "line_no") == expected
+    assert rows_of(appender.quarantined(), "file_name", "line_no") == [("b.txt", 2), ("b.txt", 4), ("c.txt", 1)]
+
+
+def test_a_store_refuses_rows_that_it_could_not_find_again(spark, tmp_path):
+    store = ActionStore(spark, str(tmp_path / "actions"))
+    with pytest.raises(Exception, match="has no seq"):
+        store.create(samples.frame(spark, [samples.action(1) | {"seq": None}]))
+    ingested = ingest_log(spark, samples.write_log(tmp_path / "log", {"a.txt": CLEAN}), str(tmp_path / "out"))
+    with pytest.raises(TypeError, match="integer seq"):
+        store.create(ingested.actions)
+    assert store.version is None

@@ -2,11 +2,12 @@
 
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.operators.conversion import page_conversion
+from shoptrail.operators.conversion import page_conversion, surroundings
 from shoptrail.queries.deliveries import WINNING_DELIVERIES_SQL
 from shoptrail.queries.leaderboards import TOP_SESSIONS_IN_TOP_CATEGORIES_SQL
 from shoptrail.streaming.conversion import PageConversionStream
@@ -171,8 +172,36 @@ def test_a_reset_clock_does_not_put_all_history_in_reach(spark):
     day = 86_400
     history = spark.range(20_000).selectExpr("1L AS user_id", f"id * {day} + 100 AS second")
     batch = history.where(f"second < {day} OR second > 19980 * {day}")
-    kept = history.transform(Reach.of(batch, "user_id", "second", 1800).row_filter("second", "second"))
-    assert [second // day for _, second in rows_of(kept)] == [0, 1, *range(19_980, 20_000)]
+    assert Reach.of(batch, "user_id", "second", 1800, 1800).days == {-1, 0, *range(19_979, 20_000)}
+
+
+@pytest.mark.parametrize("days", [3, 60])
+def test_the_rows_paired_for_a_batch_do_not_grow_with_the_history(spark, tmp_path, days):
+    feed, seen = Feed(spark, tmp_path, PageConversionStream), []
+
+    def counted(history, arrived):
+        nearby = surroundings(history, arrived)
+        seen.append((history.count(), nearby.count()))
+        return nearby
+
+    hours = [(session, hour) for session in ("crawler", "other") for hour in range(0, 24 * days, 2)]
+    feed.send([action(seq, session, second=3600 * hour) for seq, (session, hour) in enumerate(hours)])
+    with mock.patch("shoptrail.streaming.conversion.surroundings", counted):
+        result = feed.send([action(-1, "crawler", page_id=2, second=3600 * 31)])
+    assert seen == [(3 * 12, 2)]
+    assert rows_of(result, "flow", "transitions", "visits") == [("1->2", 1, 24 * days)]
+
+
+def test_a_visit_of_many_days_is_found_by_a_row_at_its_end(spark, tmp_path, as_if_huge):
+    feed = Feed(spark, tmp_path, UserVisitsStream)
+    feed.send([action(seq, second=1800 * seq) for seq in range(200)])
+    assert rows_of(feed.send([action(200, second=1800 * 200)]), "actions") == [(201,)]
+
+
+def test_running_totals_are_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    Feed(spark, tmp_path, BurstAlertsStream).send([action(1)])
+    assert "RocksDB" in (tmp_path / "job" / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize("job_type", [PageConversionStream, UserVisitsStream, UnpaidOrdersStream, TopSessionsStream])
