@@ -1,44 +1,44 @@
 """Pairs of sessions that clicked nearly the same products, a sign of scripted traffic."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import product_clicks
 from shoptrail.plans.joins import salted_join, tiled_join
-from shoptrail.plans.lineage import checkpoint, stage
+from shoptrail.plans.lineage import stage
+from shoptrail.plans.sequences import Sequences
+from shoptrail.plans.similarity import RARITY, meeting_sets, prefixes, with_frequencies
 
-# With these, two sets with a Jaccard index of 0.7 become candidates with a chance above 99%.
-BANDS = 24
-HASHES_PER_BAND = 4
-MIN_PRODUCTS_PER_BAND = 3
+_PRODUCTS_PER_CHUNK = 256
 
 
 def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_products: int = 5) -> DataFrame:
-    """Pairs of sessions whose sets of clicked products have a Jaccard index of at least ``min_jaccard``.
+    """All pairs of sessions whose sets of clicked products have a Jaccard index of at least ``min_jaccard``.
 
-    Sessions with equal sets are compared as one and always found. Among different sets, MinHash
-    proposes candidates and may miss a few pairs, more of them if either limit is lowered. Every
-    figure in the result is exact.
+    Sessions with equal sets are compared as one. Different sets meet through their rarest products,
+    which loses no pair and keeps bestsellers from pairing everyone.
     """
-    clicked = product_clicks(actions).select("session_id", "product_id")
-    members = stage(clicked.distinct())
-    sizes = members.groupBy("session_id").agg(F.count("*").alias("size"), _fingerprint())
-    signatures = checkpoint(sizes.where(F.col("size") >= min_products).join(_buckets(clicked), "session_id"))
-    sets = signatures.groupBy("fingerprint", "size", "buckets")
-    sets = checkpoint(sets.agg(F.min("session_id").alias("set_id"), F.count("*").alias("copies")))
-
-    similar = _with_shared_products(_candidates(sets, min_jaccard), members)
-    equal = sets.where(F.col("copies") > 1).select(_side("a"), _side("b"), F.col("size").alias("shared_products"))
-    union_size = F.col("a.size") + F.col("b.size") - F.col("shared_products")
+    clicked = stage(product_clicks(actions).select("session_id", F.col("product_id").alias("item")).distinct())
+    sessions = clicked.groupBy("session_id").agg(F.count("*").alias("size"), _fingerprint())
+    sessions = stage(sessions.where(F.col("size") >= min_products))
+    sets = sessions.groupBy("fingerprint").agg(F.min("session_id").alias("set_id"), F.count("*").alias("copies"))
+    sessions = stage(salted_join(sessions, sets, ["fingerprint"]).drop("fingerprint"))
+    leaders = sessions.where(F.col("session_id") == F.col("set_id")).drop("session_id")
+    items = stage(salted_join(clicked.withColumnRenamed("session_id", "set_id"), leaders.drop("copies"), ["set_id"]))
+
+    similar = _with_shared_products(candidate_sets(items, min_jaccard), items)
+    equal = leaders.where(F.col("copies") > 1).select("set_id", "set_id", "size", "size", "size")
+    union_size = F.col("size") + F.col("other_size") - F.col("shared_products")
     pairs = similar.union(equal).withColumn("jaccard", F.col("shared_products") / union_size)
-    pairs = pairs.where(F.col("jaccard") >= min_jaccard)
-
-    sessions = salted_join(signatures.select("session_id", "fingerprint"), sets, ["fingerprint"])
-    for side in ("a", "b"):
-        owners = sessions.select("set_id", "copies", F.col("session_id").alias(f"session_{side}"))
-        keyed = pairs.withColumns({name: F.col(side)[name] for name in ("set_id", "copies")})
-        pairs = tiled_join(keyed, owners, ["set_id"], "copies")
-    return pairs.where((F.col("a") != F.col("b")) | (F.col("session_a") < F.col("session_b"))).select(
+    pairs = pairs.where(F.col("jaccard") >= min_jaccard).withColumn("is_equal", F.col("set_id") == F.col("other_id"))
+
+    for side, key in (("a", "set_id"), ("b", "other_id")):
+        owners = sessions.select(F.col("set_id").alias(key), "copies", F.col("session_id").alias(f"session_{side}"))
+        counted = pairs.join(leaders.select(F.col("set_id").alias(key), "copies"), key)
+        pairs = tiled_join(counted, owners, [key], "copies").drop("copies")
+    return pairs.where(~F.col("is_equal") | (F.col("session_a") < F.col("session_b"))).select(
         F.least("session_a", "session_b").alias("session_a"),
         F.greatest("session_a", "session_b").alias("session_b"),
         "shared_products",
@@ -46,52 +46,33 @@ def lookalike_sessions(actions: DataFrame, min_jaccard: float = 0.7, min_product
     )
 
 
+def candidate_sets(items: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs of sets (``set_id``, ``size``, ``item``) that may be similar. A crawler's set is ranked in slices."""
+    percent = math.floor(100 * min_jaccard)
+    ranked = Sequences.of(stage(with_frequencies(items)), ["set_id"], RARITY).with_position("position").rows
+    rare = prefixes(ranked, percent)
+    return meeting_sets(rare, rare, ["item"], percent)
+
+
 def _fingerprint() -> Column:
     """128 bits that identify a set whatever the order of its rows."""
-    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in range(2))).alias("fingerprint")
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2))).alias("fingerprint")
 
 
-def _buckets(clicked: DataFrame) -> DataFrame:
-    """Each session's MinHash ``buckets``, one per band.
+def _with_shared_products(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Count each candidate's intersection chunk by chunk, so that no set has to fit into one row.
 
-    A band counts only if its minima come from several products. Otherwise a bestseller would put a
-    fixed share of all sessions into one bucket, whose pairs grow with the square of the traffic.
-    The low bits of each hash are a tag of the product, which is how they are told apart.
+    Sets are hashed into a power of two of chunks. Each chunk of the larger set thus meets one of the smaller.
     """
-    hashes = [f"min(shiftleft(bigint(hash({seed}, product_id)), 16) | tag)" for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = F.array(*(F.array(*map(F.expr, hashes[band::BANDS])) for band in range(BANDS)))
-
-    def is_telling(band: Column) -> Column:
-        tags = F.transform(band, lambda value: value.bitwiseAND(0xFFFF))
-        return F.size(F.array_distinct(tags)) >= MIN_PRODUCTS_PER_BAND
-
-    # Repeats do not change a minimum, and a session's rows lie close together in the log, so few signatures travel.
-    tagged = clicked.withColumn("tag", F.hash("product_id").bitwiseAND(0xFFFF))
-    signatures = tagged.groupBy("session_id").agg(bands.alias("bands"))
-    buckets = F.transform(F.filter("bands", is_telling), lambda band: F.xxhash64(band))
-    return signatures.select("session_id", buckets.alias("buckets"))
-
-
-def _side(name: str) -> Column:
-    return F.struct("set_id", "size", "copies").alias(name)
-
-
-def _candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """The sets ``a`` and ``b`` that agree in a band and are close enough in size."""
-    entries = sets.select(_side("a"), F.explode("buckets").alias("bucket"))
-    shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = checkpoint(salted_join(entries, shared_buckets, ["bucket"]))
-    pairs = tiled_join(entries, entries.withColumnRenamed("a", "b"), ["bucket"], "count")
-    size_ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
-    return pairs.where((F.col("a") < F.col("b")) & (size_ratio >= min_jaccard)).select("a", "b").distinct()
-
-
-def _with_shared_products(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Count each candidate's intersection by joins, so that no set has to fit into one row."""
-    products_of_a = salted_join(members, candidates.withColumn("session_id", F.col("a.set_id")), ["session_id"])
-    return (
-        products_of_a.withColumn("session_id", F.col("b.set_id"))
-        .join(members, ["session_id", "product_id"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared_products"))
-    )
+
+    def chunks_for(size: str) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / _PRODUCTS_PER_CHUNK)))).cast("int")
+
+    chunks = items.groupBy("set_id", F.pmod(F.hash("item"), chunks_for("size")).alias("chunk"))
+    chunks = chunks.agg(F.collect_list("item").alias("items"))
+    parts = candidates.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks_for("size") - 1)))
+    parts = stage(parts.withColumn("other_chunk", F.col("chunk") % chunks_for("other_size")))
+    parts = stage(salted_join(parts, chunks, ["set_id", "chunk"]))
+    parts = salted_join(parts, chunks.toDF("other_id", "other_chunk", "others"), ["other_id", "other_chunk"])
+    shared = F.sum(F.size(F.array_intersect("items", "others"))).alias("shared_products")
+    return parts.groupBy("set_id", "other_id", "size", "other_size").agg(shared)

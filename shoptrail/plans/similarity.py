@@ -2,43 +2,48 @@
 
 With the items of all sets in one order, two sets that share ``n`` items share one among the first
 ``size - n + 1`` of each. Rare items go first, so the common ones seldom bring two sets together.
+Sets are given as rows of ``set_id``, ``size`` and ``item``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import salted_join, tiled_join
 from shoptrail.plans.lineage import stage
 
+RARITY = ["frequency", "item"]
 
-def least_overlap(size: Column, other_size: Column, percent: int) -> Column:
-    """The items that two sets must share for a Jaccard similarity of ``percent``."""
-    return F.ceil((size + other_size) * percent / (100 + percent))
 
+def with_frequencies(items: DataFrame) -> DataFrame:
+    """Add each item's ``frequency``, the number of sets that have it."""
+    return salted_join(items, items.groupBy("item").agg(F.count("*").alias("frequency")), ["item"])
 
-def rare_prefixes(items: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``items`` (``set_id``, ``size``, ``item``) through which a set must meet any similar one.
 
-    They get their ``position`` from 0, rarest first. Items of only one set are left out, as they meet nothing.
+def prefixes(ranked: DataFrame, percent: int) -> DataFrame:
+    """The items through which a set must meet any other with a Jaccard similarity of ``percent``.
+
+    Items come with their ``position`` in the set by ``RARITY``, from 1, and leave with the number that
+    ``remain`` from there on. Those of only one set are left out, as they meet nothing.
     """
-    frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
-    position = F.row_number().over(Window.partitionBy("set_id").orderBy("frequency", "item")) - 1
-    ranked = salted_join(items, frequencies, ["item"]).withColumn("position", position)
-    in_prefix = F.col("position") <= F.col("size") - F.ceil(F.col("size") * percent / 100)
-    return stage(ranked.where(in_prefix & (F.col("frequency") > 1)).drop("frequency"))
+    rows = ranked.withColumn("remain", F.col("size") - F.col("position") + 1)
+    rows = rows.where((100 * F.col("remain") >= percent * F.col("size").cast("long")) & (F.col("frequency") > 1))
+    return stage(rows.drop("frequency", "position"))
 
 
 def meeting_sets(probes: DataFrame, index: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Each ``set_id`` with every smaller ``other_id`` that may be similar, from two tables of prefixes.
+    """Each ``set_id`` and ``size`` with every smaller ``other_id`` and ``other_size`` that may be similar.
 
-    The smaller set needs a shorter prefix, and a pair is pruned if too few items follow the one they meet on.
+    The smaller set needs a shorter prefix, and a pair is pruned if too few items remain where it meets.
     """
     size, other_size = F.col("size"), F.col("other_size")
-    index = index.where(size - F.col("position") >= least_overlap(size, size, percent))
-    index = index.withColumnsRenamed({"set_id": "other_id", "size": "other_size", "position": "other_position"})
+
+    def suffices(overlap: Column, sizes: Column) -> Column:
+        return (100 + percent) * overlap.cast("long") >= percent * sizes.cast("long")
+
+    index = index.where(suffices(F.col("remain"), 2 * size))
+    index = index.withColumnsRenamed({"set_id": "other_id", "size": "other_size", "remain": "other_remain"})
     lengths = stage(index.groupBy(*keys).agg(F.count("*").alias("listed")))
     met = tiled_join(salted_join(probes, lengths, keys), salted_join(index, lengths, keys), keys, "listed")
-    reachable = F.least(size - F.col("position"), other_size - F.col("other_position"))
     is_smaller = (other_size < size) | (other_size == size) & (F.col("other_id") < F.col("set_id"))
-    possible = met.where(is_smaller & (reachable >= least_overlap(size, other_size, percent)))
-    return possible.select("set_id", "other_id").distinct()
+    possible = met.where(is_smaller & suffices(F.least("remain", "other_remain"), size + other_size))
+    return possible.select("set_id", "other_id", "size", "other_size").distinct()
