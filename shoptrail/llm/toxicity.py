@@ -47,8 +47,10 @@ _WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)
 _PUNCTUATION_BEYOND_ASCII = r"[^\pL\pM\pN\x00-\x7F]"
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _MOST_COUNTED = 7
-# The G statistic that chance exceeds once in a hundred times.
-_LEAST_EVIDENCE = 6.63
+# Words cluster by language and topic, so a clean text may well have this many times a word's overall rate.
+_LEEWAY = 4
+# The G statistic that chance exceeds once in a thousand times.
+_LEAST_EVIDENCE = 10.8
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,35 @@ class Training:
     max_rows: int = 50_000
     max_features: int = 1_000
     fairness: float = 1.0
-    sparsity: float = 0.5
+    sparsity: float = 0.25
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
+@dataclass(frozen=True)
+class Features:
+    """The ``hashes`` of some words and stems, and the ``clean_rates`` at which each occurs per byte of clean text."""
+
+    hashes: np.ndarray
+    clean_rates: np.ndarray
+
+    def vectors(self, texts: pa.Array) -> SparseRows:
+        """Per text and feature, a value that grows with the first few occurrences beyond the usual.
+
+        Counting only the excess keeps a long clean text from piling up evidence by chance.
+        """
+        rows, hashes = _occurrences(texts)
+        columns = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
+        found = columns >= 0
+        counts = SparseRows.summed(rows[found], columns[found], np.ones(found.sum()), (len(texts), len(self.hashes)))
+        usual = self.clean_rates[counts.columns] * pc.binary_length(texts).to_numpy()[counts.rows]
+        return counts.with_values(np.log2(((1 + counts.values) / (1 + _LEEWAY * usual)).clip(1, 1 + _MOST_COUNTED)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the sorted hashes of words and stems. None is negative, so no padding can hide an insult."""
+    """A weight for each feature. None is negative, so no friendly words can outweigh an insult."""
 
-    features: np.ndarray
+    features: Features
     weights: np.ndarray
     bias: float
 
@@ -89,7 +111,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             parts = bounded([pa.record_batch({"text": texts})], BATCH_BYTES)
-            logits = [_vectors(part["text"], self.features).dot(self.weights) for part in parts]
+            logits = [self.features.vectors(part["text"]).dot(self.weights) for part in parts]
             return pa.array(sigmoid(np.concatenate([np.empty(0), *logits]) + self.bias))
 
         return score(F.make_valid_utf8(whole_text()))
@@ -110,25 +132,25 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         features = _telling_features(examples, training.max_features)
 
         def describe(batch: pa.RecordBatch) -> dict:
-            return {**_vectors(batch["text"], features).to_columns(), "toxic": batch["toxic"]}
+            return {**features.vectors(batch["text"]).to_columns(), "toxic": batch["toxic"]}
 
         def describe_swaps(batch: pa.RecordBatch) -> dict:
             pairs = list(swapped_sentences(batch["text"].to_pylist(), training.identity_terms))
-            before, after = (_vectors(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1))
-            return before.minus(after).to_columns()
+            before, after = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+            return features.vectors(before).minus(features.vectors(after)).to_columns()
 
         labelled = _tally(map_batches(examples, describe, f"{SparseRows.SCHEMA}, toxic int"), training.max_rows)
         swaps = _tally(map_batches(examples, describe_swaps, SparseRows.SCHEMA), training.max_rows)
 
     weights, bias = fit_paired_logistic(
-        SparseRows.from_columns(labelled, len(features)),
+        SparseRows.from_columns(labelled, len(features.hashes)),
         labelled["toxic"].to_numpy(),
         labelled["count"].to_numpy(),
-        SparseRows.from_columns(swaps, len(features)),
+        SparseRows.from_columns(swaps, len(features.hashes)),
         training.fairness * swaps["count"].to_numpy(),
         training.sparsity,
     )
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(features, weights, bias)
 
 
 def swapped_sentences(texts: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -153,34 +175,32 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, span_hashes(text.values, words.starts[sources], ends).view(np.int64)
 
 
-def _vectors(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """Per text and feature, a value that grows with the first few occurrences."""
-    rows, hashes = _occurrences(texts)
-    columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    found = columns >= 0
-    counts = SparseRows.summed(rows[found], columns[found], np.ones(found.sum()), (len(texts), len(features)))
-    return counts.with_values(np.log2(1 + counts.values.clip(max=_MOST_COUNTED)))
-
+def _telling_features(examples: DataFrame, most: int) -> Features:
+    """The features whose texts are toxic more often than chance explains, by a G-test, the clearest first."""
 
-def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
-    """The sorted hashes of the features whose texts are toxic more often than chance explains, by a G-test."""
-
-    def count_texts(batch: pa.RecordBatch) -> dict:
-        rows, hashes = _occurrences(batch["text"])
+    def count(batch: pa.RecordBatch) -> dict:
+        (rows, hashes), toxic = _occurrences(batch["text"]), batch["toxic"].to_numpy()
         distinct = pa.array(hashes).dictionary_encode()
-        present = pc.unique(distinct.indices.to_numpy().astype(np.int64) * batch.num_rows + rows).to_numpy()
-        features, rows = np.divmod(present, batch.num_rows)
-        toxic = np.bincount(features, batch["toxic"].to_numpy()[rows])
-        return {"feature": distinct.dictionary, "texts": np.bincount(features), "toxic": toxic}
-
-    rate = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    counts = map_batches(examples, count_texts, "feature long, texts long, toxic long").groupBy("feature")
+        numbers = distinct.indices.to_numpy().astype(np.int64)
+        present, holders = np.divmod(pc.unique(numbers * batch.num_rows + rows).to_numpy(), batch.num_rows)
+        return {
+            "feature": distinct.dictionary,
+            "texts": np.bincount(present),
+            "toxic": np.bincount(present, toxic[holders]),
+            "clean_uses": np.bincount(numbers, 1 - toxic[rows]),
+        }
+
+    is_toxic = F.col("toxic") == 1
+    totals = (F.count_if(is_toxic) + 1) / (F.count("*") + 2), F.sum(F.when(~is_toxic, F.octet_length("text")))
+    rate, clean_bytes = examples.agg(*totals).first()
+    counts = map_batches(examples, count, "feature long, texts long, toxic long, clean_uses long").groupBy("feature")
     texts, toxic = F.sum("texts"), F.sum("toxic")
     cells = ((toxic, texts * rate), (texts - toxic, texts * (1 - rate)))
     evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
-    telling = counts.agg(F.when(toxic > texts * rate, evidence).alias("evidence"))
-    telling = telling.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(most)
-    return np.sort(np.array([row.feature for row in telling.collect()], np.int64))
+    rated = counts.agg(F.when(toxic > texts * rate, evidence).alias("evidence"), F.sum("clean_uses").alias("uses"))
+    telling = rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(most)
+    found = telling.toArrow()
+    return Features(found["feature"].to_numpy(), found["uses"].to_numpy() / (clean_bytes or 1))
 
 
 def _tally(vectors: DataFrame, most: int) -> pa.Table:
