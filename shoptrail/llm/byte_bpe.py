@@ -13,15 +13,16 @@ from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from shoptrail.llm.arrays import Ragged
 from shoptrail.llm.batches import map_batches
 from shoptrail.llm.tokenizing import ID_TYPE, TOKENIZER_BATCH_BYTES, ChunkEncoder, valid_texts
 
 # How byte-level BPE vocabularies split a text into the pieces that are encoded separately.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_PAIRS = 1 << 18
 
@@ -78,9 +79,11 @@ class BacktrackingEncoder:
             self._shorter[token] = next((prefix for prefix in prefixes if prefix in self._ranks), "")
         self._automaton.make_automaton()
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        # This engine has the same Unicode tables as tiktoken; the regex package splits newer letters otherwise.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def encode(self, text: str) -> list[int]:
-        return [rank for piece in SPLIT_PATTERN.findall(text) for rank in self.encode_piece(piece.encode())]
+        return [rank for piece, _ in self._split(text) for rank in self.encode_piece(piece.encode())]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Every prefix has one encoding, so a position that was a dead end once is never tried again."""
