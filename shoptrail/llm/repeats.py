@@ -134,7 +134,8 @@ def _routes(passages: DataFrame, search: RepeatSearch, anchor: int, scratch: str
     runs = settle(map_batches(passages, partial(_anchor_runs, search, anchor), schema), f"{scratch}/runs")
     # The document fills the high bits, so the anchors of a shared passage all choose the same one.
     block = F.shiftleft(F.xxhash64(*_PASSAGE), 20).bitwiseXOR(F.floor(F.col("first") / search.block))
-    counts = runs.groupBy("anchor").agg(F.sum("hits").alias("hits"), F.count("*").alias("runs"), F.min(block).alias("home"))
+    totals = F.sum("hits").alias("hits"), F.count("*").alias("runs"), F.min(block).alias("home")
+    counts = runs.groupBy("anchor").agg(*totals)
     ways = F.pow(2, F.ceil(F.log2(F.ceil(F.col("runs") / search.copies)))).cast("long").alias("ways")
     repeated = settle(counts.where(F.col("hits") > 1).select("anchor", "home", ways), f"{scratch}/repeated")
 

@@ -8,12 +8,12 @@ of these signatures is a fingerprint of the prose that ignores what surrounds it
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import settle, texts_of
 from shoptrail.plans.joins import salted_join
-from shoptrail.plans.similarity import meeting_sets, rare_prefixes
+from shoptrail.plans.similarity import RARITY, meeting_sets, prefixes, with_frequencies
 
 # Articles, auxiliaries, conjunctions and prepositions of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -109,10 +109,12 @@ def near_duplicates(fingerprints: DataFrame, percent: int = 80) -> DataFrame:
     copies = salted_join(rows.select("set_id", "doc_id"), sets.select("set_id", "leader"), ["set_id"])
 
     items = sets.select("set_id", _signatures(F.col("fingerprint")).alias("items"))
-    prefixes = rare_prefixes(items.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item")), percent)
+    items = settle(items.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item")))
+    position = F.row_number().over(Window.partitionBy("set_id").orderBy(*RARITY))
+    rare = prefixes(with_frequencies(items).withColumn("position", position), percent)
     partition = F.floor(F.log(100.5 / percent, "size"))
-    probes = prefixes.withColumn("partition", F.explode(F.array(partition - 1, partition)))
-    pairs = meeting_sets(probes, prefixes.withColumn("partition", partition), ["partition", "item"], percent)
+    probes = rare.withColumn("partition", F.explode(F.array(partition - 1, partition)))
+    pairs = meeting_sets(probes, rare.withColumn("partition", partition), ["partition", "item"], percent)
 
     others = sets.toDF("other_id", "other_fingerprint", "doc_id")
     pairs = salted_join(settle(salted_join(settle(pairs), sets, ["set_id"])), others, ["other_id"])

@@ -13,7 +13,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 class Words:
-    """The maximal runs of word bytes. ``starts`` and ``ends`` index the bytes, and ``bounds`` the words of each text."""
+    """The maximal runs of word bytes. ``starts`` and ``ends`` index bytes, and ``bounds`` the words of each text."""
 
     def __init__(self, texts: Ragged, word_bytes: np.ndarray = NOT_WHITE_SPACE) -> None:
         self._bytes, self._inside = texts.values, word_bytes.take(texts.values)
