@@ -3,16 +3,19 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.operators.categories import LIST_LENGTH
 from shoptrail.operators.estimates import daily_user_sketches
 from shoptrail.operators.trends import daily_top_categories
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.sources.folders import table_writer
+from shoptrail.sources.folders import is_complete, list_names, mark_complete, table_writer, touch
 from shoptrail.sources.sinks import write_table
 
+_RECOMPUTED = "_recomputed"
+
 
 def store_daily_top_categories(
     actions: DataFrame, folder: str, dates: Sequence[date] | None = None, n: int = LIST_LENGTH
@@ -26,16 +29,36 @@ def store_daily_user_sketches(actions: DataFrame, folder: str, dates: Sequence[d
     return _store_dates(actions, daily_user_sketches, folder, dates)
 
 
+def read_daily_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read such a table, refusing one that was never finished or that lost a date to a stop."""
+    if not is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} holds no complete table")
+    if lost := set(list_names(spark, f"{folder}/{_RECOMPUTED}")) - set(list_names(spark, folder)):
+        raise FileNotFoundError(f"{folder} lacks {', '.join(sorted(lost))}, which must be recomputed")
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 def _store_dates(
     actions: DataFrame, compute: Callable[[DataFrame], DataFrame], folder: str, dates: Sequence[date] | None
 ) -> DataFrame:
-    """Replace the whole table, or just the given dates, even those that no longer have any rows."""
     if dates is None:
         rows = compute(actions)
         table_writer(rows.hint("rebalance", "report_date"), folder).partitionBy("report_date").save()
     else:
-        rows = checkpoint(compute(actions.where(F.col("action_date").isin([day.isoformat() for day in dates]))))
-        for day in dates:
-            of_day = rows.where(F.col("report_date").cast("string") == day.isoformat()).drop("report_date")
-            write_table(of_day, f"{folder}/report_date={day.isoformat()}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        days = [day.isoformat() for day in dates]
+        rows = checkpoint(compute(actions.where(F.col("action_date").isin(days))))
+        _replace_days(rows, folder, days)
+    return read_daily_table(rows.sparkSession, folder, rows.schema)
+
+
+def _replace_days(rows: DataFrame, folder: str, days: Sequence[str]) -> None:
+    """Spark writes the new rows aside and swaps them in at the very end. Markers reveal a stop within the swap."""
+    spark, writer = rows.sparkSession, table_writer(rows, folder)
+    if not list_names(spark, folder):
+        mark_complete(spark, folder)
+    for name in {f"report_date={day}" for day in days}.intersection(list_names(spark, folder)):
+        touch(spark, f"{folder}/{_RECOMPUTED}/{name}")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("report_date").save()
+    filled = {day for (day,) in rows.select(F.col("report_date").cast("string")).distinct().collect()}
+    for day in set(days) - filled:
+        write_table(rows.drop("report_date").limit(0), f"{folder}/report_date={day}")

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from shoptrail.jobs.daily import store_daily_top_categories
+from shoptrail.jobs.daily import read_daily_table, store_daily_top_categories
 from shoptrail.jobs.reports import (
     REPORTS,
     ReportSettings,
@@ -18,7 +18,7 @@ from shoptrail.jobs.reports import (
     run_reports,
 )
 from shoptrail.sources import sinks
-from shoptrail.sources.folders import scratch_folder, shared_folder
+from shoptrail.sources.folders import scratch_folder, shared_folder, table_writer
 from tests import samples
 from tests.compare import assert_rows, rows_of
 from tests.interruptions import Stopped, files_in, stop_after
@@ -96,15 +96,24 @@ def test_an_export_whose_insert_ran_twice_is_repaired(spark):
 
     def insert_twice_at_first(writer, url, table, mode, options):
         write(writer, url, table, mode, options)
-        if not calls:
+        if mode == "overwrite" and mode not in calls:
             write(writer, url, table, "append", options)
-        calls.append(table)
+        calls.append(mode)
 
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     with mock.patch.object(DataFrameWriter, "jdbc", insert_twice_at_first):
         assert_rows(sinks.export_report(spark.range(2), url, "numbers"), [(0,), (1,)])
 
 
+def test_an_export_that_the_database_rejects_leaves_the_earlier_rows(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    stored = sinks.export_report(spark.range(2).selectExpr("int(id)"), url, "numbers")
+    with pytest.raises(Exception, match="outside the range"):
+        sinks.export_report(spark.range(2**40, 2**40 + 3), url, "numbers")
+    assert_rows(stored, [(0,), (1,)])
+    assert rows_of(spark.read.jdbc(url, "sys.systables").where("tabletype = 'T'"), "tablename") == [("NUMBERS",)]
+
+
 @pytest.mark.parametrize("file_format", sinks.FORMAT_OPTIONS)
 def test_every_format_returns_odd_text_unchanged(spark, output, file_format):
     texts = ["", None, " 1 ", "null", 'a"b', "a,b", "a\nb", "a\\", "手机"]
@@ -125,6 +134,24 @@ def test_recomputing_a_date_replaces_it_and_leaves_the_others(spark, output):
     assert [row[1] for row in rows_of(stored, "report_date", "category_id")] == ["5", "6"]
 
 
+def test_a_stopped_recompute_keeps_the_earlier_rows_or_is_noticed(spark, output):
+    actions = samples.frame(spark, [samples.action(1, click_category_id=5)])
+    schema = store_daily_top_categories(actions, output).schema
+
+    def failing_writer(rows, folder):
+        return table_writer(rows.where("raise_error('stopped') IS NULL"), folder)
+
+    with mock.patch("shoptrail.jobs.daily.table_writer", failing_writer), pytest.raises(Exception, match="stopped"):
+        store_daily_top_categories(actions, output, [date(2024, 3, 10)])
+    assert rows_of(read_daily_table(spark, output, schema), "category_id") == [("5",)]
+
+    # As if the job had been killed between taking the old rows away and putting the new ones in.
+    Path(output, "report_date=2024-03-10").rename(Path(output, ".spark-staging-0"))
+    with pytest.raises(FileNotFoundError, match="2024-03-10"):
+        read_daily_table(spark, output, schema)
+    assert store_daily_top_categories(actions, output, [date(2024, 3, 10)]).count() == 1
+
+
 def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(Stopped), scratch_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)
