@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import fields, labels
 from shoptrail.operators.actions import in_session_order
-from shoptrail.operators.categories import category_counts
+from shoptrail.operators.categories import LIST_LENGTH, category_counts
+from shoptrail.plans.ranking import top_per_group
 from shoptrail.plans.sequences import running_last
 
 
@@ -35,5 +36,19 @@ def search_category_attribution(actions: DataFrame) -> DataFrame:
     return category_counts(sessions.rows, ["credited"]).withColumnRenamed("credited", "keyword")
 
 
+def search_suggestions(actions: DataFrame, n: int = LIST_LENGTH, max_typed: int = 20, min_users: int = 2) -> DataFrame:
+    """For each ``typed_text`` of up to ``max_typed`` characters, the ``n`` completions that most users searched.
+
+    A term of fewer than ``min_users`` users is never suggested, since it may be personal.
+    """
+    searches = _with_keyword(actions).where(F.col("keyword").isNotNull())
+    terms = searches.groupBy("keyword").agg(F.count_distinct("user_id").alias("users"))
+    lengths = F.sequence(F.lit(1), F.least(F.length("keyword"), F.lit(max_typed)))
+    typed = F.explode(F.transform(lengths, lambda length: F.left("keyword", length)))
+    completions = terms.where(F.col("users") >= min_users).withColumn("typed_text", typed)
+    ranked = top_per_group(completions, ["typed_text"], [-F.col("users"), F.col("keyword")], n, "suggestion_rank")
+    return ranked.select("typed_text", "suggestion_rank", "keyword", "users")
+
+
 def _with_keyword(actions: DataFrame) -> DataFrame:
     return actions.withColumn("keyword", F.when(fields.is_search(), labels.normal_keyword(F.col("search_keyword"))))

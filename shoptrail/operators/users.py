@@ -1,6 +1,6 @@
-"""Measures of users: whether they come back, and which accounts belong together."""
+"""Measures of users: whether they come back, what they are worth, and which accounts belong together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
@@ -8,6 +8,7 @@ from shoptrail.operators.actions import with_valid_date
 from shoptrail.plans.clusters import connected_components
 from shoptrail.plans.joins import salted_join
 from shoptrail.plans.lineage import checkpoint, stage
+from shoptrail.plans.sequences import Sequences, running_sum
 
 
 def weekly_user_retention(actions: DataFrame) -> DataFrame:
@@ -24,6 +25,24 @@ def weekly_user_retention(actions: DataFrame) -> DataFrame:
     )
 
 
+def customer_value_scores(actions: DataFrame, levels: int = 5) -> DataFrame:
+    """Each paying user's recency, frequency and volume, and scores from 1 to ``levels`` by the share who do worse.
+
+    Recency counts from the latest payment of any user. Equal figures get equal scores.
+    """
+    customers = with_valid_date(actions.where(fields.is_payment())).groupBy("user_id").agg(
+        F.max(F.unix_date("report_date")).alias("last_day"),
+        F.count("*").alias("payments"),
+        F.sum(F.size(fields.list_items("pay_product_ids"))).alias("paid_items"),
+    )
+    customers = checkpoint(customers)
+    total, latest = customers.agg(F.count("*"), F.max("last_day")).first()
+    figures = {"recency_score": "last_day", "frequency_score": "payments", "volume_score": "paid_items"}
+    scores = _quantile_scores(customers, figures, total, levels)
+    recency = (F.lit(latest).cast("int") - F.col("last_day")).alias("recency_days")
+    return customers.select("user_id", recency, "payments", "paid_items", *scores)
+
+
 def linked_user_groups(actions: DataFrame) -> DataFrame:
     """Every user with the group of accounts that shared sessions connect it to.
 
@@ -44,3 +63,18 @@ def linked_user_groups(actions: DataFrame) -> DataFrame:
     users = checkpoint(users.withColumn("label", F.coalesce("label", "user_id")))
     groups = users.groupBy("label").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     return salted_join(users, groups, ["label"]).drop("label")
+
+
+def _quantile_scores(rows: DataFrame, figures: dict[str, str], total: int, levels: int) -> list[Column]:
+    """Exact scores without sorting the rows: histograms give the least value that earns each score."""
+    pairs = [F.struct(F.lit(name).alias("name"), F.col(own).alias("value")) for name, own in figures.items()]
+    histogram = checkpoint(rows.select(F.inline(F.array(*pairs))).groupBy("name", "value").count())
+    ranked = Sequences.of(histogram, ["name"], ["value"]).with_earlier(worse=running_sum(F.col("count"))).rows
+    score = 1 + F.call_function("div", levels * F.col("worse"), F.lit(max(total, 1)))
+    steps = ranked.groupBy("name", score).min("value").collect()
+
+    def scored(name: str) -> Column:
+        reached = [F.when(F.col(figures[name]) >= least, level) for own, level, least in steps if own == name]
+        return F.array_max(F.array(F.lit(1), *reached)).alias(name)
+
+    return list(map(scored, figures))

@@ -93,3 +93,33 @@ SEARCH_CATEGORY_ATTRIBUTION_SQL = f"""{TERMS},
         FROM actions)
     SELECT keyword, category_id, {COUNTS}
     FROM (SELECT *, unnest(categories) AS category_id FROM credited) GROUP BY ALL"""
+
+
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored completion table of the search box: the ten most searched terms for each typed start."""
+    return write_table(search.search_suggestions(read_actions(spark, data_dir)), new_work_folder(spark, "suggestions"))
+
+
+SEARCH_SUGGESTIONS_SQL = f"""
+    WITH terms AS (
+        SELECT {KEYWORD} AS keyword, count(DISTINCT user_id) AS users FROM visit_actions GROUP BY 1 HAVING users > 1)
+    SELECT left(keyword, typed) AS typed_text,
+        row_number() OVER (PARTITION BY typed_text ORDER BY users DESC, keyword)::INT AS suggestion_rank, keyword, users
+    FROM (SELECT *, unnest(range(1, least(length(keyword), 20) + 1)) AS typed FROM terms WHERE keyword IS NOT NULL)
+    QUALIFY suggestion_rank <= 10"""
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and how much each paying user buys."""
+    return users.customer_value_scores(read_actions(spark, data_dir))
+
+
+CUSTOMER_VALUE_SCORES_SQL = f"""{TERMS},
+    customers AS (
+        SELECT user_id, (max(max(report_date)) OVER () - max(report_date))::INT AS recency_days,
+            count(*) AS payments, sum(len(products))::BIGINT AS paid_items
+        FROM actions WHERE action_type = 'pay' AND report_date IS NOT NULL GROUP BY user_id)
+    SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+        (1 + 5 * (rank() OVER (ORDER BY payments) - 1) // count(*) OVER ())::INT AS frequency_score,
+        (1 + 5 * (rank() OVER (ORDER BY paid_items) - 1) // count(*) OVER ())::INT AS volume_score
+    FROM customers"""
