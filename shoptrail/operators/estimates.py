@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, labels
-from shoptrail.operators.actions import product_clicks, unfold_categories, with_valid_date, with_valid_time
-from shoptrail.operators.conversion import HOP, count_path_hops, with_next_page
+from shoptrail.operators.actions import (
+    SESSION_ORDER,
+    product_clicks,
+    unfold_categories,
+    with_valid_date,
+    with_valid_time,
+)
+from shoptrail.operators.conversion import HOP, count_path_hops
 from shoptrail.operators.paths import MAIN_PATH
-from shoptrail.plans.skew import find_heavy_groups, is_heavy
+from shoptrail.plans.sequences import Sequences
+from shoptrail.plans.skew import find_large_groups, is_heavy
 
 # HyperLogLog with 2**14 registers: about 8 KB per sketch at most, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -96,18 +103,23 @@ def sampled_page_conversion(
     fraction: float = 0.2,
     confidence: float = 0.95,
     seed: int = 0,
+    large_share: float = 0.001,
 ) -> DataFrame:
     """The path's rates with confidence intervals, estimated from a sample of whole sessions.
 
-    Sessions are drawn by a hash of their id before anything is shuffled. The few that are large
-    enough to move a rate alone are always taken, and count once rather than ``1 / fraction`` times.
+    Sessions are drawn by a hash of their id before anything is shuffled. Those with about ``large_share``
+    of all rows could move a rate alone. They are always taken, and count once rather than ``1 / fraction``
+    times. The result depends only on the rows and these arguments.
     The interval allows for the rows of a session being alike, as it treats sessions as the units.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
-    always_taken = is_heavy(["session_id"], find_heavy_groups(actions, ["session_id"]))
+    session = ["session_id"]
+    large = find_large_groups(actions, session, SESSION_ORDER, large_share)
+    always_taken = is_heavy(session, large)
     drawn = F.pmod(F.xxhash64(F.lit(seed), "session_id"), F.lit(_SAMPLE_BUCKETS)) < fraction * _SAMPLE_BUCKETS
-    per_session = count_path_hops(with_next_page(actions.where(always_taken | drawn)), path, ["session_id"])
+    sampled = Sequences.cut(actions.where(always_taken | drawn), session, SESSION_ORDER, large)
+    per_session = count_path_hops(sampled.with_next(next_page="page_id").rows, path, session)
 
     weight = F.when(always_taken, 1.0).otherwise(1 / fraction)
     moves, visits, uncertainty = F.col("transitions"), F.col("visits"), weight * (weight - 1)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import estimates
 from shoptrail.operators.conversion import page_conversion
-from shoptrail.operators.lookalikes import lookalike_sessions
+from shoptrail.operators.lookalikes import candidate_sets, lookalike_sessions
 from shoptrail.queries import estimates as queries
 from shoptrail.sources.tables import read_actions
 from tests import brute_force, samples
 from tests.compare import connect, rows_of
+from tests.conftest import settings
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -86,8 +87,7 @@ def assert_lookalikes(actions, rows):
     overlapping = ((a, b) for a, b in combinations(eligible, 2) if not sets[a].isdisjoint(sets[b]))
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in overlapping)
     true, found = {pair for pair in pairs if pair[3] >= 0.7}, rows_of(lookalike_sessions(actions))
-    assert len(found) == len(set(found)) >= 0.95 * len(true) > 0
-    assert {pair for pair in true if pair[3] == 1} <= set(found) <= true
+    assert found == sorted(true) != []
 
 
 def test_lookalike_sessions_of_the_shop(spark, data_dir):
@@ -112,6 +112,27 @@ def test_lookalikes_among_the_smallest_sets_just_above_the_limit(spark):
     assert_lookalikes(samples.frame(spark, rows), rows)
 
 
+def test_all_pairs_between_two_replayed_sets_are_found(spark):
+    rows = clicking([range(740, 745)] * 20 + [range(740, 747)] * 20)
+    assert lookalike_sessions(samples.frame(spark, rows)).count() == 780
+
+
+@pytest.mark.parametrize("sessions", [2000, 8000])
+def test_shared_bestsellers_leave_the_candidates_linear(spark, sessions):
+    products = F.array(*map(F.lit, range(-4, 0)), F.col("id") * 2, F.floor(F.col("id") / 2) * 2 + 1)
+    items = spark.range(sessions).select("id", F.lit(6), F.explode(products)).toDF("set_id", "size", "item")
+    assert candidate_sets(items, 0.7).count() == sessions // 2
+
+
+def test_the_sampled_sessions_do_not_depend_on_the_partitions(spark, medium_dir):
+    def preview(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            sampled = estimates.sampled_page_conversion(read_actions(spark, medium_dir).repartition(partitions))
+            return rows_of(sampled.select("flow", "sampled_sessions", "sampled_visits", F.round("rate", 9)))
+
+    assert preview(2) == preview(8) == preview(200)
+
+
 def test_sampled_intervals_cover_the_true_rates(spark, medium_dir, as_if_huge):
     actions = read_actions(spark, medium_dir)
     true = dict(rows_of(page_conversion(actions), "flow", "rate"))
