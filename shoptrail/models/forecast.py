@@ -1,7 +1,7 @@
 """Forecasting each category's daily clicks."""
 
 from datetime import date, timedelta
-from statistics import median
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shoptrail.operators.actions import clicks, with_valid_date
 from shoptrail.plans.lineage import checkpoint
 
-# How fast a category's past fades, and how many weeks shape the shop's weekly rhythm.
+# How fast the past fades: in a category's share, and in the shop's weekly rhythm.
 HALF_LIFE_DAYS = 14
-RHYTHM_WEEKS = 6
+RHYTHM_HALF_LIFE_DAYS = 42
 
 
 def category_click_forecast(actions: DataFrame, start: date, days: int = 7) -> DataFrame:
@@ -26,7 +26,7 @@ def category_click_forecast(actions: DataFrame, start: date, days: int = 7) -> D
     daily = checkpoint(with_valid_date(counts).withColumn("age", F.datediff(F.lit(start), "report_date")))
     past = daily.where(F.col("age") > 0)
     shop_days = checkpoint(past.groupBy("age").agg(F.sum("clicks").alias("shop_clicks")))
-    usual = _usual_clicks(dict(shop_days.where(F.col("age") <= 7 * RHYTHM_WEEKS).collect()), days)
+    usual = _usual_clicks(dict(shop_days.collect()), days)
     categories = _category_profiles(past, shop_days, busiest_usual_day=max(usual))
 
     mean = F.col("share") * F.col("usual_clicks")
@@ -50,7 +50,8 @@ def _category_profiles(past: DataFrame, shop_days: DataFrame, busiest_usual_day:
     """
     clicks_seen, shop_clicks = F.col("clicks"), F.col("shop_clicks")
     normality = F.pow(F.least(F.lit(1.0), 1.5 * busiest_usual_day / shop_clicks), 2)
-    weight = F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_DAYS) * normality
+    youngest = shop_days.agg(F.min("age")).first()[0] or 0
+    weight = F.pow(F.lit(0.5), (F.col("age") - youngest) / HALF_LIFE_DAYS) * normality
     all_days, all_clicks = shop_days.agg(F.sum(weight), F.sum(weight * shop_clicks)).first()
 
     own_clicks = F.sum(weight * clicks_seen)
@@ -65,6 +66,13 @@ def _usual_clicks(clicks_by_age: dict[int, int], days: int) -> list[float]:
     """For each coming day, the shop's median clicks on that weekday, or on any day if it has not occurred."""
     usual = []
     for days_ahead in range(days):
-        same_weekday = [count for age, count in clicks_by_age.items() if (age + days_ahead) % 7 == 0]
-        usual.append(float(median(same_weekday or list(clicks_by_age.values()) or [0])))
+        same_weekday = {age: count for age, count in clicks_by_age.items() if (age + days_ahead) % 7 == 0}
+        usual.append(_fading_median(same_weekday or clicks_by_age or {0: 0}))
     return usual
+
+
+def _fading_median(clicks_by_age: dict[int, int]) -> float:
+    """The median of all the days, of which older ones weigh less."""
+    ages, youngest = sorted(clicks_by_age, key=clicks_by_age.get), min(clicks_by_age)
+    weights = list(accumulate(0.5 ** ((age - youngest) / RHYTHM_HALF_LIFE_DAYS) for age in ages))
+    return next(float(clicks_by_age[age]) for age, weight in zip(ages, weights) if 2 * weight >= weights[-1])

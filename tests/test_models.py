@@ -164,6 +164,12 @@ def test_the_forecast_is_finite_after_gaps_and_ancient_dates(odd_actions, start)
     assert all(0 <= predicted < math.inf for predicted in predictions)
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    rows = [samples.action(seq, action_date="1970-01-05", click_category_id=1) for seq in range(9)]
+    result = forecast.category_click_forecast(samples.frame(spark, rows), models.FORECAST_FROM)
+    assert_rows(result.select("predicted_clicks"), [(9.0,)] * 7)
+
+
 def assert_settled(actions, rows, segment_count):
     def point(steps):
         kinds = Counter(map(kind, steps))
