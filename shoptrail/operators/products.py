@@ -37,14 +37,14 @@ def product_click_rank(actions: DataFrame, iterations: int = 20, damping: float
     return page_rank(products, edges, iterations, damping).withColumnRenamed("node", "product_id")
 
 
-def product_communities(actions: DataFrame, resolution: float = 1.0, max_steps: int = 6) -> DataFrame:
+def product_communities(actions: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every clicked product with its community of products browsed together, next to its category.
 
-    Communities grow by greedy merges that raise modularity; a higher ``resolution`` keeps them
-    smaller. ``community_id`` is the community's least product, ``main_category_id`` its most common
+    Communities grow by greedy merges until none raises modularity; a higher ``resolution`` keeps
+    them smaller. ``community_id`` is the community's least product, ``main_category_id`` its most common
     category, and ``purity`` that category's share of it.
     """
-    labels = modular_communities(product_links(actions), resolution, max_steps).toDF("product_id", "label")
+    labels = modular_communities(product_links(actions), resolution).toDF("product_id", "label")
     members = product_catalog(actions).join(labels, "product_id", "left")
     return _describe_communities(checkpoint(members.withColumn("label", F.coalesce("label", "product_id"))))
 

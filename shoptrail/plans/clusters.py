@@ -6,7 +6,7 @@ graph shrinks by a good fraction every time, so all steps together cost a few pa
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.graphs import undirected, volumes, with_ends
@@ -28,33 +28,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def least_hash(edges: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
         choices = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
-        return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("label"))
+        return choices.groupBy("node").agg(F.min_by("choice", _lot("choice", step)).alias("label"))
 
     return _contract(undirected(links.select("src", "dst", F.lit(1).alias("weight"))), least_hash)
 
 
-def modular_communities(edges: DataFrame, resolution: float, max_steps: int) -> DataFrame:
+def modular_communities(edges: DataFrame, resolution: float) -> DataFrame:
     """Every ``node`` with the ``label`` of its community, for edges given in both directions.
 
     Each community joins the neighbour with which it gains most modularity, that is, with which it
     shares most weight beyond what their volumes lead one to expect, provided that neighbour is the
-    larger of the two. A higher ``resolution`` expects more, and so gives smaller communities.
+    larger of the two. This goes on until no merge gains. A higher ``resolution`` expects more, and so
+    gives smaller communities.
     """
-    is_larger = F.struct("dst_volume", "dst") > F.struct("src_volume", "src")
 
     def greatest_gain(graph: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
-        nodes, total = volumes(graph), graph.agg(F.sum("weight")).first()[0] or 1
+        nodes = checkpoint(volumes(graph))
+        total = nodes.agg(F.sum("volume")).first()[0] or 1
         gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total
-        best = F.min_by(F.when(is_larger, F.col("dst")), F.struct(-gain, "dst")).alias("label")
+        is_larger = F.struct("dst_volume", _lot("dst", step)) > F.struct("src_volume", _lot("src", step))
+        best = F.max_by(F.when(is_larger, F.col("dst")), F.struct(gain, _lot("dst", step))).alias("label")
         offers = with_ends(graph.where(F.col("src") != F.col("dst")), nodes, "volume", heavy).where(gain > 0)
         moves = checkpoint(offers.groupBy(F.col("src").alias("node")).agg(best).dropna())
-        merged = nodes.join(_settled(moves, heavy), "node", "left")
+        merged = nodes.join(_settled(moves, heavy, step), "node", "left")
         return merged.select("node", F.coalesce("label", "node").alias("label"))
 
-    return _contract(edges, greatest_gain, max_steps)
+    return _contract(edges, greatest_gain)
 
 
-def _contract(edges: DataFrame, rule: MergeRule, max_steps: int | None = None) -> DataFrame:
+def _contract(edges: DataFrame, rule: MergeRule) -> DataFrame:
     """Merge until nothing changes, then trace each node through all merges.
 
     No more nodes take a label than its node has edges, so a step's heavy nodes also cover its joins on labels.
@@ -65,7 +67,7 @@ def _contract(edges: DataFrame, rule: MergeRule, max_steps: int | None = None) -
             edges = stage(edges, f"{scratch}/{len(steps)}")
             heavy = find_heavy_groups(edges, ["src"])
             labels = checkpoint(rule(edges, heavy, len(steps)))
-            if len(steps) + 1 == max_steps or labels.where(F.col("node") != F.col("label")).isEmpty():
+            if labels.where(F.col("node") != F.col("label")).isEmpty():
                 break
             steps.append((labels, heavy))
             renamed = with_ends(edges, labels, "label", heavy).groupBy("src_label", "dst_label")
@@ -82,8 +84,21 @@ def _followed(labels: DataFrame, onward: DataFrame, heavy: Sequence[HeavyGroup])
     return joined.select("node", F.col("onward").alias("label"))
 
 
-def _settled(moves: DataFrame, heavy: Sequence[HeavyGroup]) -> DataFrame:
-    """The moves that lead, directly or through one more move, to a node that stays. The others wait a step."""
+def _lot(node: str, step: int) -> Column:
+    """A random number for a node, drawn anew in every step."""
+    return F.xxhash64(F.lit(step), node).alias("lot")
+
+
+def _settled(moves: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
+    """The moves that lead to a node that stays. The others wait a step.
+
+    A move goes ahead if it reaches a node without a move, directly or through one more. Deeper in a
+    chain of moves the lot splits nodes into movers and stayers, so a chain of any length shrinks by a share.
+    """
     movers = moves.select(F.col("node").alias("label"))
     direct = salted_join(moves, movers, ["label"], "left_anti", heavy).select("node", "label")
-    return direct.union(_followed(moves, direct, heavy))
+    near = checkpoint(direct.union(_followed(moves, direct, heavy)))
+    deep = moves.join(near, "node", "left_anti")
+    stayers = deep.where(_lot("node", step) % 2 == 0).select(F.col("node").alias("label"))
+    drawn = salted_join(deep.where(_lot("node", step) % 2 != 0), stayers, ["label"], "left_semi", heavy)
+    return near.unionByName(drawn)
