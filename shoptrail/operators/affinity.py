@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions import fields
 from shoptrail.operators.actions import clicks
 from shoptrail.operators.categories import LIST_LENGTH
-from shoptrail.plans.joins import lookup_join, salted_join, tiled_join
+from shoptrail.plans.joins import salted_join, tiled_join
 from shoptrail.plans.lineage import checkpoint
-from shoptrail.plans.overlap import shared_groups
+from shoptrail.plans.overlap import distinct_sets, shared_groups
 from shoptrail.plans.patterns import frequent_subsequences
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.plans.skew import find_heavy_groups
@@ -24,9 +24,10 @@ _PAIR = ["product_a", "product_b"]
 def category_audience_overlap(actions: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For each category, the ``n`` others whose clicking sessions are most alike by Jaccard index."""
     audiences = clicks(actions).select(F.col("session_id").alias("group"), F.col("category_id").alias("item"))
-    sizes = checkpoint(audiences.groupBy("item").agg(F.count_distinct("group").alias("size")))
-    pairs = lookup_join(shared_groups(audiences, sizes.count()), sizes, ["item"])
-    pairs = lookup_join(pairs, sizes.toDF("other", "other_size"), ["other"])
+    sets = distinct_sets(audiences)
+    sizes = sets.select(F.explode("items").alias("item"), "count").groupBy("item").agg(F.sum("count").alias("size"))
+    # A category is in one pair with each other at most, so neither join has a heavy key.
+    pairs = shared_groups(sets).join(sizes.toDF("other", "other_size"), "other").join(sizes, "item")
     pairs = pairs.withColumn("jaccard", F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared")))
     return top_per_group(pairs, ["item"], [-F.col("jaccard"), F.col("other")], n, "overlap_rank").select(
         F.col("item").alias("category_id"),

@@ -1,60 +1,32 @@
-"""How many groups each two items share, as a blocked matrix product."""
+"""How many groups each two items share."""
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.skew import shuffle_partitions
+from shoptrail.plans.joins import tiled_join
+from shoptrail.plans.lineage import checkpoint
+
+NARROW_SET = 256
+
 
-TILE_ITEMS = 512
+def distinct_sets(memberships: DataFrame) -> DataFrame:
+    """Each set of ``items`` that a ``group`` has, sorted, with the ``count`` of such groups and one as ``set_id``."""
+    groups = memberships.groupBy("group").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return checkpoint(groups.groupBy("items").agg(F.count("*").alias("count"), F.min("group").alias("set_id")))
 
 
-def shared_groups(memberships: DataFrame, item_count: int, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """``item``, ``other`` and ``shared`` for all bigint items that have a ``group`` in common.
+def shared_groups(sets: DataFrame, narrow_set: int = NARROW_SET) -> DataFrame:
+    """``item``, ``other`` and ``shared``, in both directions, for all items that occur together in a set.
 
-    With one row per group and one column per item, the counts are the product of that 0/1 matrix
-    with its transpose. Tasks multiply their share of the rows and emit only sums, so a group with
-    every item costs what any other does, and no group is ever unfolded into pairs. The
-    ``item_count`` distinct items are hashed into tiles, which bounds the matrices in a task.
+    Equal sets are paired once, and pairs are added up in the task that makes them. A set of more than
+    ``narrow_set`` items, such as a crawler's, is paired in tiles by several tasks.
     """
-    tiles = max(1, math.ceil(item_count / tile_items))
-    shards = math.ceil(4 * shuffle_partitions(memberships.sparkSession) / tiles**2)
-    tile = F.pmod(F.hash("item"), F.lit(tiles)).alias("tile")
-    parts = memberships.groupBy("group", tile).agg(F.collect_set("item").alias("items"))
-    if tiles == 1:
-        blocks = parts.where(F.size("items") > 1).withColumns({"other_tile": F.col("tile"), "others": F.col("items")})
-    else:
-        blocks = parts.join(parts.toDF("group", "other_tile", "others"), "group")
-
-    # Both functions are local so that they travel with the task, and executors need no copy of the package.
-    def indicator(lists: pa.ListArray) -> pd.DataFrame:
-        items, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(lists), len(items)))
-        matrix[lists.value_parent_indices().to_numpy(), columns] = 1
-        return pd.DataFrame(matrix, columns=items)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            product = indicator(batch["items"]).T @ indicator(batch["others"])
-            total = product if total is None else total.add(product, fill_value=0).fillna(0)
-        counts = total.to_numpy(np.int64)
-        rows, columns = counts.nonzero()
-        yield pa.record_batch(
-            {"item": total.index[rows], "other": total.columns[columns], "shared": counts[rows, columns]}
-        )
-
-    shard = F.pmod(F.hash("group"), F.lit(shards)).alias("shard")
-    return (
-        blocks.select("tile", "other_tile", shard, "items", "others")
-        .groupBy("tile", "other_tile", "shard")
-        .applyInArrow(multiply, "item bigint, other bigint, shared bigint")
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    is_narrow = F.size("items") <= narrow_set
+    narrow = sets.where(is_narrow).select("items", "count", F.explode("items").alias("item"))
+    narrow = narrow.select("item", F.explode("items").alias("other"), "count")
+
+    lines = sets.where(~is_narrow).select("set_id", "count", F.size("items").alias("size"), F.explode("items"))
+    left, right = lines.withColumnRenamed("col", "item"), lines.drop("count").withColumnRenamed("col", "other")
+    wide = tiled_join(left, right, ["set_id"], "size").select(*narrow.columns)
+    pairs = narrow.union(wide).where(F.col("item") != F.col("other"))
+    return pairs.groupBy("item", "other").agg(F.sum("count").alias("shared"))

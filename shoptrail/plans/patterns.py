@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import lookup_join
-from shoptrail.plans.lineage import checkpoint, stage
-from shoptrail.plans.skew import fitting_partitions
+from shoptrail.plans.lineage import stage
+from shoptrail.plans.skew import shuffle_partitions
+from shoptrail.sources.folders import scratch_folder
 
 
 def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int | None = None) -> DataFrame:
@@ -17,26 +18,39 @@ def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int
     sorted arrays without repeats, the patterns are the frequent item sets.
 
     Only frequent patterns are extended, and only by items that follow their earliest match and that
-    made a frequent pattern one step before (PrefixSpan; Pei et al., 2001). Equal arrays are mined once.
+    made a frequent pattern one step before (PrefixSpan; Pei et al., 2001). Each level's matches are
+    stored once. Equal ones are merged on the way, which also spreads the prefixes of a long array.
     """
-    weighted = checkpoint(sequences.groupBy("items").count())
-    # The arrays are small for the work that they cause, so their partitions must not be chosen by bytes.
-    weighted = checkpoint(weighted.repartition(fitting_partitions(weighted), "items"))
-    matches = weighted.withColumns({"prefix": F.slice("items", 1, 0), "candidates": F.array_distinct("items")})
-    pattern, levels = F.concat("prefix", F.array("item")), []
-    while True:
-        counts = matches.withColumn("item", F.explode("candidates")).groupBy("prefix", "item")
-        levels.append(stage(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)))
-        if len(levels) == max_length or levels[-1].isEmpty():
-            return reduce(DataFrame.union, levels).select(pattern.alias("pattern"), "count")
-
-        extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-        after_item = F.array_position("items", F.col("item")).cast("int") + 1
-        matches = (
-            lookup_join(matches, extensions, ["prefix"])
-            .withColumn("candidates", F.array_intersect("frequent", "candidates"))
-            .withColumn("item", F.explode("candidates"))
-            .withColumns({"prefix": pattern, "items": F.slice("items", after_item, F.size("items"))})
-            .withColumn("candidates", F.array_intersect("items", "candidates"))
-            .drop("frequent", "item")
+    spark, levels = sequences.sparkSession, []
+    matches = sequences.select(F.slice("items", 1, 0).alias("prefix"), "items", F.lit(1).alias("count"))
+    with scratch_folder(spark, "patterns") as scratch:
+        while True:
+            is_last = len(levels) + 1 == max_length
+            if not is_last:
+                # The arrays are small for the work that they cause, so their partitions must not be chosen by bytes.
+                merged = matches.groupBy("prefix", "items").agg(F.sum("count").alias("count"))
+                spread = merged.repartition(shuffle_partitions(spark), "prefix", "items")
+                matches = stage(spread, f"{scratch}/{len(levels)}")
+            counts = matches.withColumn("item", F.explode(F.array_distinct("items"))).groupBy("prefix", "item")
+            levels.append(stage(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)))
+            if is_last or levels[-1].isEmpty():
+                pattern = F.array_append("prefix", F.col("item")).alias("pattern")
+                return reduce(DataFrame.union, levels).select(pattern, "count")
+            matches = _extended(matches, levels[-1])
+
+
+def _extended(matches: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each match once per frequent item in it, with the frequent items that follow that item's first place."""
+    extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+    useful = F.filter("items", lambda item: F.array_contains("frequent", item))
+    after_item = F.array_position("items", F.col("item")).cast("int") + 1
+    return (
+        lookup_join(matches.where(F.size("items") > 1), extensions, ["prefix"])
+        .withColumn("items", useful)
+        .withColumn("item", F.explode(F.array_distinct("items")))
+        .select(
+            F.array_append("prefix", F.col("item")).alias("prefix"),
+            F.slice("items", after_item, F.size("items")).alias("items"),
+            "count",
         )
+    )

@@ -8,13 +8,12 @@ from itertools import permutations
 import pytest
 
 from shoptrail.operators import affinity, funnels, journeys, sessions
-from shoptrail.plans.overlap import shared_groups
+from shoptrail.plans.overlap import distinct_sets, shared_groups
 from shoptrail.queries.conversion import PATH_FUNNEL_SQL
 from shoptrail.queries.orders import PRODUCTS_ORDERED_TOGETHER_SQL
 from shoptrail.sources.tables import read_actions
 from tests import brute_force, samples
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.conftest import settings
 
 
 def expected_journeys(rows, least):
@@ -65,15 +64,15 @@ def test_product_pairs_are_exact_wherever_long_baskets_begin(spark, tmp_path, as
     assert_matches_sql(result, PRODUCTS_ORDERED_TOGETHER_SQL, data_dir)
 
 
-@pytest.mark.parametrize("tile_items", [7, 512])
-def test_shared_groups_add_up_over_tiles_and_batches(spark, tile_items):
+@pytest.mark.parametrize("narrow_set", [3, 512])
+def test_shared_groups_add_up_over_narrow_and_wide_sets(spark, narrow_set):
     rng = random.Random(6)
     groups = [rng.sample(range(-3, 27), rng.randint(1, 5)) for _ in range(400)] + [range(-3, 27)]
     rows = [samples.action(0, f"s{number}", item) for number, items in enumerate(groups) for item in [*items, items[0]]]
     memberships = samples.frame(spark, rows).select("session_id", "page_id").toDF("group", "item")
     expected = Counter(pair for items in groups for pair in permutations(items, 2))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        assert_rows(shared_groups(memberships, 30, tile_items), [(*pair, count) for pair, count in expected.items()])
+    shared = shared_groups(distinct_sets(memberships), narrow_set)
+    assert_rows(shared, [(*pair, count) for pair, count in expected.items()])
 
 
 def test_funnel_progress_carries_across_blocks_and_slices(spark, tmp_path, as_if_huge):
