@@ -6,15 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.arrays import bounds_of, changes
+from shoptrail.llm.workers import prepare_workers
 
 BATCH_BYTES = 512 * 1024
 
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -22,18 +22,9 @@ BatchFunction = Callable[[pa.RecordBatch], Columns]
 PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 
 
-def limit_transfers(spark: SparkSession) -> None:
-    """Hand Python 4 MiB at a time, unless the session chose a size itself.
-
-    Spark's own limit is 64 MiB, and several copies of a transfer are held outside the heap.
-    """
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
-
-
 def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields named columns, which are cast to the ``schema``."""
-    limit_transfers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import changes
 from shoptrail.llm.corpus import settle
+from shoptrail.llm.workers import prepare_workers
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
 _MERGE_FAN_IN = 16
@@ -41,6 +42,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    prepare_workers(queries.sparkSession)
     queries, blocks = _dealt(queries, block_rows, "block")
     candidates, shards = _dealt(candidates, shard_rows, "shard")
     by_tile = _copied(queries, shards, "shard").groupBy("block", "shard")
@@ -70,8 +72,7 @@ def _dealt(vectors: DataFrame, rows_per_part: int, part: str) -> tuple[DataFrame
 
 
 def _copied(rows: DataFrame, parts: int, part: str) -> DataFrame:
-    last = F.when(F.col("row").isNotNull(), F.lit(parts - 1).cast("long"))
-    return rows.withColumn(part, F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return rows.withColumn(part, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import mix
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.plans.sequences import Sequences
 
 _NETWORK_STEPS = 8
@@ -67,6 +68,7 @@ def assign_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: int
     table's contents and the seed. Rows that tie in those columns still get a place each, in either order.
     The input is read more than once, so store it first if it is costly to compute.
     """
+    prepare_workers(rows.sparkSession)
     shuffle = Shuffle(rows.count(), shards, seed)
 
     @F.arrow_udf("shard int, slot long")

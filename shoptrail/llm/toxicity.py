@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Ragged, span_hashes
-from shoptrail.llm.batches import BATCH_BYTES, bounded, limit_transfers, map_batches
+from shoptrail.llm.batches import BATCH_BYTES, bounded, map_batches
 from shoptrail.llm.corpus import settle, texts_of, whole_text
 from shoptrail.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from shoptrail.llm.words import Words
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.sources.folders import scratch_folder
 
 THRESHOLD = 0.3
@@ -99,12 +100,12 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, from 0 to 1, of every row. It depends on the whole text and on nothing else."""
-        limit_transfers(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.select("doc_id", self._score().alias("score"))
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
-        limit_transfers(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.where(self._score() < threshold)
 
     def _score(self) -> Column:
