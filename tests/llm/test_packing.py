@@ -55,10 +55,13 @@ def test_a_third_of_the_pieces_may_have_one_length(spark, as_if_huge):
 
 
 def test_sequences_hold_every_piece_of_odd_documents_at_its_offset(spark):
-    rows = [*enumerate(samples.ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice"), (51, "a " * 15), (52, "a " * 16)]
+    rows = [*enumerate(samples.ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]
+    rows += [(51, "a " * 15), (52, "a " * 16)]
     placed = pack(cut_into_pieces(tokenize(samples.frame(spark, rows), vocabulary_path(WORDS), 1), 16), 16)
     documents = [(doc_id, [*library_ids(WORDS, text), 1]) for doc_id, text in rows]
-    pieces = [(doc_id, at // 16, at, packed(ids[at : at + 16])) for doc_id, ids in documents for at in range(0, len(ids), 16)]
+    pieces = [
+        (doc_id, at // 16, at, packed(ids[at : at + 16])) for doc_id, ids in documents for at in range(0, len(ids), 16)
+    ]
     assert Counter(rows_of(placed, "doc_id", "piece", "start", "ids")) == Counter(pieces)
 
     sequences = dict(rows_of(assemble_sequences(placed), "sequence_id", "ids"))

@@ -85,7 +85,8 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
 
 
 def test_repeated_rows_are_one_document_and_a_null_id_is_the_earliest(spark):
-    docs = samples.frame(spark, [(1, "a b c"), (1, "a b c"), (None, "d e f g"), (-5, "d e f h"), (1, "i"), (None, None)])
+    rows = [(1, "a b c"), (1, "a b c"), (None, "d e f g"), (-5, "d e f h"), (1, "i"), (None, None)]
+    docs = samples.frame(spark, rows)
     same = [(None, ""), (1, "a b c"), (1, "a b c"), (1, "i")]
     assert_rows(repeated_words(docs, 3).select("doc_id", "kept"), [*same, (None, "d e f g"), (-5, "h")])
     assert_rows(repeated_bytes(docs, 5).selectExpr("doc_id", "string(kept)"), [*same, (None, "g"), (-5, "h")])

@@ -95,7 +95,8 @@ def test_backtracking_gives_the_ids_of_merging(text):
 @pytest.mark.parametrize("seed", range(30))
 def test_backtracking_also_follows_ranks_that_no_training_would_give(seed):
     rng = random.Random(seed)
-    tokens = [bytes([byte]) for byte in range(256)] + [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)]
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)]
     ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
     own, library = byte_bpe.BacktrackingEncoder(ranks), with_ranks(ranks)
     for text in ("".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(100)):
@@ -157,7 +158,8 @@ def test_token_files_hold_the_stream_of_ids_in_order(spark, tmp_path, end_id, id
     write_token_files(samples.frame(spark, rows[::-1]), str(folder), vocabulary_path(BYTES), end_id, frame_tokens=64)
 
     ids = [[*library_ids(BYTES, text), end_id] for _, text in rows]
-    expected = [(row[0], start, packed(own)) for row, start, own in zip(rows, accumulate(map(len, ids), initial=0), ids)]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(row[0], start, packed(own)) for row, start, own in zip(rows, starts, ids)]
     assert_rows(read_token_files(spark, str(folder)), expected)
     wanted = samples.frame(spark, {4: "", 99: "", 1234: ""})
     assert_rows(read_token_files(spark, str(folder), wanted), [row for row in expected if row[0] in (4, 99)])
@@ -181,5 +183,8 @@ def test_the_digests_of_the_sample_corpus(spark, small_dir):
     assert_rows(queries.stored_token_ids(spark, small_dir), places)
 
     ids = rank_encoders()[1].encode_ordinary_batch(list(texts.values()))
-    digests = [[sha256(data).hexdigest() for data in side] for side in (map(packed, ids), map(str.encode, texts.values()))]
-    assert_rows(queries.byte_bpe_digests(spark, small_dir), zip(texts, map(len, ids), *digests))
+    expected = [
+        (doc_id, len(own), sha256(packed(own)).hexdigest(), sha256(text.encode()).hexdigest())
+        for (doc_id, text), own in zip(texts.items(), ids)
+    ]
+    assert_rows(queries.byte_bpe_digests(spark, small_dir), expected)
