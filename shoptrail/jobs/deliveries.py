@@ -1,6 +1,7 @@
 """Merging late and corrected actions into the stored log, and restating the figures that they change."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from shoptrail.sources.schema import ACTION_SCHEMA, DELIVERY_SCHEMA, FIELD_NAMES
 from shoptrail.sources.versioned import VersionedTable
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
-RANGE_SEQS = 2**22
+RANGE_ROWS = 10_000_000
 
 _ORIGIN = [field.name for field in LINE_PLACE]
 _SESSION_RANGES = 256
@@ -36,21 +37,21 @@ _SESSION_RANGES = 256
 class ActionStore:
     """The stored action table, into which deliveries are merged by ``seq``.
 
-    The table is filed in ranges of ``range_seqs`` numbers. A merge reads only the ranges that it touches
-    and writes only the rows that it changes. Each carries the fields that it ``replaced``, so figures
-    derived from the table can be corrected from the changes alone.
+    The table is filed in ranges of ``seq``, as wide as about ``range_rows`` of its first rows lie apart. A
+    merge reads only the ranges that it touches and writes only the rows that it changes. Each carries the
+    fields that it ``replaced``, so figures derived from the table can be corrected from the changes alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, range_seqs: int = RANGE_SEQS):
+    def __init__(self, spark: SparkSession, folder: str, range_rows: int = RANGE_ROWS):
         columns = StructType([*DELIVERY_SCHEMA, *LINE_PLACE]).add("outcome", "string")
         columns.add("replaced", StructType(LOG_FIELDS))
-        self.spark = spark
-        self._table = VersionedTable(spark, folder, columns.toDDL(), ["seq"], f"seq div {range_seqs}")
+        self.spark, self._range_rows = spark, range_rows
+        self._unranged = VersionedTable(spark, folder, columns.toDDL(), ["seq"])
 
     @property
     def version(self) -> int | None:
         """The number of the last finished merge: 0 for the first rows, None for an empty store."""
-        return self._table.latest_version()
+        return self._unranged.latest_version()
 
     @property
     def range_number(self) -> Column:
@@ -61,7 +62,7 @@ class ActionStore:
         """Store the first rows, each of which needs a ``seq``. Nothing happens if the store holds rows already."""
         if self.version is None:
             unknown = dict.fromkeys(["delivered_at", "replaced", *_ORIGIN], F.lit(None))
-            self._table.replace(0, _keyed(actions).withColumns({**unknown, "outcome": F.lit(KEPT)}))
+            self._table_for(actions).replace(0, _keyed(actions).withColumns({**unknown, "outcome": F.lit(KEPT)}))
 
     def read(
         self, version: int | None = None, row_filter: View = whole, ranges: Collection[int] | None = None
@@ -76,23 +77,23 @@ class ActionStore:
     def append(self, lines: DataFrame) -> None:
         """Add log lines under numbers that are not in use, all of them or none."""
         history = {"delivered_at": F.lit(None), "outcome": F.lit(INSERTED), "replaced": F.lit(None)}
-        self._table.upsert((self.version or 0) + 1, _keyed(lines).withColumns(history))
+        self._table_for(lines).upsert((self.version or 0) + 1, _keyed(lines).withColumns(history))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert deliveries. Per ``seq`` the latest ``delivered_at`` wins, and among those the greatest row.
 
         The rule also holds against earlier merges, so repeating or reordering them changes no action.
         """
-        version = self.version or 0
+        table, version = self._table_for(deliveries), self.version or 0
         delivery = F.struct("delivered_at", F.struct(*FIELD_NAMES).alias("fields"))
         winners = _keyed(deliveries).groupBy("seq").agg(F.max(delivery).alias("new"))
-        stored = self._table.read(version, narrowing(deliveries.select("seq")), self._table.ranges_of(deliveries))
+        stored = table.read(version, narrowing(deliveries.select("seq")), table.ranges_of(deliveries))
         stored = stored.select("seq", delivery.alias("old"), *_ORIGIN)
         is_new = F.col("old").isNull()
         outcome = F.when(is_new, INSERTED).when(F.col("new.fields") == F.col("old.fields"), KEPT).otherwise(UPDATED)
         accepted = winners.join(stored, "seq", "left").where(is_new | (F.col("new") > F.col("old")))
         history = [F.col("new.delivered_at"), outcome.alias("outcome"), F.col("old.fields").alias("replaced")]
-        self._table.upsert(version + 1, accepted.select("seq", "new.fields.*", *history, *_ORIGIN))
+        table.upsert(version + 1, accepted.select("seq", "new.fields.*", *history, *_ORIGIN))
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The actions that a range of merges added, with ``sign`` 1, and those they replaced, with -1."""
@@ -100,6 +101,18 @@ class ActionStore:
         added = changed.where(F.col("outcome") != KEPT).select(*ACTION_SCHEMA.names, F.lit(1).alias("sign"))
         return added.union(changed.where(F.col("outcome") == UPDATED).select("seq", "replaced.*", F.lit(-1)))
 
+    @property
+    def _table(self) -> VersionedTable:
+        return replace(self._unranged, range_by=self._unranged.stored_range_by())
+
+    def _table_for(self, rows: DataFrame) -> VersionedTable:
+        """The table to write to. The first rows fix the width of its ranges, as ``seq`` may have gaps of any size."""
+        if self.version is not None:
+            return self._table
+        count, quartiles = _keyed(rows).agg(F.count("*"), F.percentile_approx("seq", [0.25, 0.75], 100)).first()
+        gap = max(1, 2 * (quartiles[1] - quartiles[0]) // count) if count else 1
+        return replace(self._unranged, range_by=f"seq div {min(gap * self._range_rows, 2**62)}")
+
 
 class DailyCategoryCounts:
     """Stored category counts per ``action_date`` that follow an :class:`ActionStore`."""

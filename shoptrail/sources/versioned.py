@@ -96,6 +96,10 @@ class VersionedTable:
             self._compact(version, layout)
         self._commit(version, layout)
 
+    def stored_range_by(self) -> str:
+        """The expression by which the table was first written, and must be opened ever after."""
+        return self._stored_layout(None).range_by
+
     def folders_in_use(self, version: int | None = None) -> list[str]:
         """The data that a version reads. What else older versions hold can be expired once nobody needs them."""
         layout = self._layout(version)
@@ -165,14 +169,17 @@ class VersionedTable:
         return folder
 
     def _layout(self, up_to: int | None) -> _Layout:
-        version = self.latest_version(up_to)
-        if version is None:
-            return _Layout(self.range_by)
-        layout = _Layout(**json.loads(read_text(self.spark, self._path(f"{version:08d}/layout.json"))))
+        layout = self._stored_layout(up_to)
         if layout.range_by != self.range_by:
             raise ValueError(f"{self.folder} is filed by {layout.range_by}, not by {self.range_by}")
         return layout
 
+    def _stored_layout(self, up_to: int | None) -> _Layout:
+        version = self.latest_version(up_to)
+        if version is None:
+            return _Layout(self.range_by)
+        return _Layout(**json.loads(read_text(self.spark, self._path(f"{version:08d}/layout.json"))))
+
     def _commit(self, version: int, layout: _Layout) -> None:
         write_text(self.spark, self._path(f"{version:08d}/layout.json"), json.dumps(asdict(layout)))
         mark_complete(self.spark, self._path(f"{version:08d}"))

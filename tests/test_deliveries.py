@@ -23,7 +23,7 @@ def deliveries(spark, *rows):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return ActionStore(spark, str(tmp_path / "actions"), range_seqs=1000)
+    return ActionStore(spark, str(tmp_path / "actions"), range_rows=100)
 
 
 def test_a_table_keeps_its_versions_through_removals_and_compaction(spark, tmp_path):
@@ -81,6 +81,18 @@ def test_the_latest_delivery_wins_then_the_greatest_row_also_across_merges(spark
     assert rows_of(store.read(), "seq", "city_id", "outcome") == expected
 
 
+def test_ranges_fit_the_gaps_of_the_first_rows_and_a_merge_reads_only_its_own(spark, store, tmp_path):
+    store.create(samples.frame(spark, [samples.action(number * 10**12, second=0) for number in range(400)]))
+    others = list((tmp_path / "actions").glob("*/ranges/_range=[1-9]"))
+    assert 3 <= len(others) <= 4
+    # Any read of the other ranges would fail on this made-up damage.
+    for file in (file for folder in others for file in folder.glob("*.parquet")):
+        file.write_text("damaged")
+    reopened = ActionStore(spark, str(tmp_path / "actions"))
+    reopened.merge(deliveries(spark, (1, samples.action(0, page_id=9))))
+    assert rows_of(reopened.read(ranges=[0]), "seq", "page_id")[:2] == [(0, 9), (10**12, 1)]
+
+
 def test_a_stopped_merge_loses_nothing_and_a_restart_completes_it(spark, store):
     store.create(samples.frame(spark, [samples.action(1), samples.action(2)]))
     corrections = deliveries(spark, (1, samples.action(1, page_id=9)))
