@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Ragged, changes
@@ -41,9 +41,9 @@ class JaccardJoin:
     """Documents link if their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words is one
-    shingle, and a text without words links with nothing. Neither does a row without an id. Rows that
-    share an id are compared one by one but count as one document. ``tile_bytes`` bounds the text that
-    a task compares at once, and does not affect the result.
+    shingle, and a text without words links with nothing. Neither does a row without an id, whose
+    component is null. Rows that share an id are compared one by one but count as one document.
+    ``tile_bytes`` bounds the text that a task compares at once, and does not affect the result.
     """
 
     words: int = 5
@@ -98,14 +98,16 @@ class JaccardJoin:
             sets = Shingles(batch["text"], self.words).hashed_sets()
             chosen = PartEnum(self.percent).choose(sets, commonness.value)
             signatures = pa.LargeListArray.from_arrays(chosen.bounds, chosen.values.view(np.int64))
-            return {"doc_id": batch["doc_id"], "n_shingles": sets.lengths, "signatures": signatures}
+            counts = {"n_shingles": sets.lengths, "least_shared": PartEnum(self.percent).least_shared(sets.lengths)}
+            return {"doc_id": batch["doc_id"], "signatures": signatures, **counts}
 
-        signed = map_batches(texts, sign, "doc_id long, n_shingles long, signatures array<long>")
+        signed = map_batches(texts, sign, "doc_id long, n_shingles long, least_shared long, signatures array<long>")
         signed = settle(signed, f"{scratch}/signed")
         postings = signed.dropna(subset="doc_id").select(F.explode("signatures").alias("signature"), "doc_id")
         buckets = postings.groupBy("signature").agg(F.min("doc_id").alias("home"), F.count("*").alias("size"))
         shared = settle(buckets.where(F.col("size") > 1).drop("size"), f"{scratch}/shared")
-        homes = settle(salted_join(postings, shared, ["signature"]).drop("signature").distinct(), f"{scratch}/homes")
+        visits = salted_join(postings, shared, ["signature"]).groupBy("doc_id", "home").count()
+        homes = settle(_telling_homes(visits, signed), f"{scratch}/homes")
 
         weight = F.greatest(F.octet_length("text"), F.lit(self.tile_bytes // _DOCUMENTS_PER_TILE))
         texts = texts.join(homes, "doc_id", "left_semi").distinct().withColumn("weight", weight)
@@ -177,6 +179,18 @@ class JaccardJoin:
             yield labels[start:end], linked | linked.T
 
 
+def _telling_homes(visits: DataFrame, signed: DataFrame) -> DataFrame:
+    """Drop the homes that a document reaches through just a few signatures, as it does by a common phrase.
+
+    Similar documents share ``least_shared`` signatures, so they still meet if each gives up under half as many.
+    """
+    least_shared = signed.groupBy("doc_id").agg(F.min("least_shared").alias("least_shared"))
+    own = Window.partitionBy("doc_id")
+    signatures, so_far = F.sum("count").over(own), F.sum("count").over(own.orderBy("count", "home"))
+    is_telling = (signatures >= F.col("least_shared")) & (2 * so_far >= F.col("least_shared"))
+    return visits.join(least_shared, "doc_id").withColumn("keep", is_telling).where("keep").select("doc_id", "home")
+
+
 def _spanning(labels: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row of each label with the first row that it is connected to. Rows with one label are connected already."""
     linked = linked | (labels[:, None] == labels)

@@ -8,6 +8,7 @@ first or second signature, and two to spoil all three.
 A band has about twice the parts that the pigeonhole principle asks for, so a set can choose. It takes
 signatures in an order that all sets agree on, rare ones first, until they are too many to be all
 spoiled. Empty signatures and those of boilerplate, which would gather unrelated sets, come last.
+It then takes a few to spare. Similar sets thus share several, which tells them from chance meetings.
 """
 
 from dataclasses import dataclass
@@ -59,10 +60,18 @@ class PartEnum:
         entries = np.repeat(np.arange(len(parts.counts)), parts.counts)
         order = np.sort((entries << 6 | turns).ravel() << 32 | np.arange(turns.size)) & 0xFFFFFFFF
         spent, starts = bounds_of(costs.ravel()[order]), _CELLS * bounds_of(parts.counts)[:-1]
-        needed = np.searchsorted(spent, spent[starts] + parts.distances, "right") - starts
+        budgets = parts.distances + self._spare(sets.lengths[parts.sets])
+        needed = np.searchsorted(spent, spent[starts] + budgets, "right") - starts
         chosen = parts.signatures.ravel()[order[ranges(starts, needed)]]
         return Ragged(chosen, bounds_of(needed)[np.searchsorted(parts.sets, np.arange(len(sets.bounds)))])
 
+    def least_shared(self, sizes: np.ndarray) -> np.ndarray:
+        """How many chosen signatures a set of each size is sure to share with any similar set."""
+        return 1 + self._spare(sizes * self.percent // 100)
+
+    def _spare(self, sizes: np.ndarray) -> np.ndarray:
+        return 1 + self._distance(sizes, sizes) // 5
+
     def _distance(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """The most elements in which two similar sets of these sizes can differ."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
