@@ -66,6 +66,11 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragge
     return Ragged(values[ranges(starts, lengths)], bounds_of(lengths))
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each byte looked up in a table of 256 bytes, several times faster than by indexing."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """True at the first row, and wherever any column differs from the row before."""
     changed = np.zeros(len(columns[0]), bool)

@@ -13,9 +13,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """A document's text, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -34,14 +34,19 @@ class WaveletTree:
         return positions
 
     def any_below(self, intervals: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Whether each interval of positions holds a value less than its limit, itself a value of the sequence."""
-        below = np.zeros(len(limits), np.int64)
+        """Whether each interval of positions holds a value less than its limit, which must be a value in it."""
+        below, undecided = np.zeros(len(limits), bool), np.arange(len(limits))
         for bit, words, zeros in self._levels:
-            ones, goes_right = _ones_before(words, intervals), limits & bit
+            ones, goes_right = _ones_before(words, intervals), limits[undecided] & bit > 0
             on_the_left = intervals - ones
-            below += goes_right * (on_the_left[1] - on_the_left[0])
+            below[undecided] = found = goes_right & (on_the_left[1] > on_the_left[0])
             intervals = np.where(goes_right, zeros + ones, on_the_left)
-        return below > 0
+            # An interval that is down to one value holds only the limit.
+            is_open = ~found & (intervals[1] - intervals[0] > 1)
+            intervals, undecided = intervals.compress(is_open, axis=1), undecided[is_open]
+            if not len(undecided):
+                break
+        return below
 
 
 class FMIndex:
@@ -59,9 +64,7 @@ class FMIndex:
         first_rows = bounds_of(np.bincount(text.values))[:-1]
         self._row_offsets = first_rows - self._transform.descend(np.arange(len(first_rows)), 0 * first_rows)
 
-        left = text.remaining()[suffixes] - 1
-        limits = np.minimum(left[:-1], left[1:]).clip(max=depth)
-        shared = np.pad(common_prefixes(text.values, suffixes[:-1], suffixes[1:], limits), 1)
+        shared = np.append(_shared_with_previous(text, suffixes, depth), 0)
         self._depth, self._shared = depth, shared.astype(np.min_scalar_type(depth))
         self._enclosing = np.stack([_previous_smaller(shared), len(suffixes) - _previous_smaller(shared[::-1])[::-1]])
 
@@ -105,8 +108,22 @@ def _terminated(sequences: Ragged) -> Ragged:
     return Ragged(sequences.values.astype(np.int32) + 1, sequences.bounds).appended(0)
 
 
+def _shared_with_previous(text: Ragged, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """What each sorted suffix has in common with the one before it, up to ``depth``.
+
+    Along a copy, both suffixes move on together and the length just falls by one, so only its end is compared.
+    """
+    previous, left = np.empty_like(suffixes), text.remaining() - 1
+    previous[suffixes] = np.roll(suffixes, 1)
+    moves_along = (np.roll(previous, -1) == previous + 1) & (text.values[previous] == text.values) & (left > 0)
+    ends = np.flatnonzero(~moves_along)
+    lengths = common_prefixes(text.values, ends, previous[ends], left[ends].clip(max=depth))
+    reach = np.repeat(ends + lengths, np.diff(ends, prepend=-1))
+    return (reach[suffixes] - suffixes).clip(max=depth)
+
+
 def _ones_before(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    word = words.take(positions >> 5)
+    word = words[positions >> 5]
     return (word >> 32) + np.bitwise_count(word & ((1 << (positions & 31)) - 1))
 
 

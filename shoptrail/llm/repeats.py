@@ -86,18 +86,18 @@ class RepeatSearch:
 
 
 def with_removed_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Every input ``row`` as a struct, with its ``text`` and the maximal ``spans`` that removed windows cover.
+    """Every input ``row`` as a struct, with the maximal ``spans`` that removed windows cover.
 
     Rows with the same id and text are one document, and each gets its result. Shards see documents by
     ascending id, a null id first, and different texts under one id in the order of a hash.
     """
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), F.xxhash64(whole_text())
-    documents = docs.select(*identity, whole_text(), F.struct("*")).toDF(*_DOCUMENT, "text", "row")
-    passages = documents.select(*_DOCUMENT, F.lit(0).cast("long"), F.col("text").cast("binary"))
+    documents = docs.select(*identity, F.struct("*")).toDF(*_DOCUMENT, "row")
+    passages = docs.select(*identity, F.lit(0).cast("long"), whole_text().cast("binary"))
     with scratch_folder(docs.sparkSession, "repeats") as scratch:
         removed = reduce(DataFrame.union, _removed_ranges(passages.toDF(*_PASSAGE, "content"), search, scratch))
         spans = settle(_maximal_spans(removed))
-    return documents.join(spans, _DOCUMENT, "left").select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
+    return documents.join(spans, _DOCUMENT, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def covered(spans: str = "spans") -> Column:
@@ -105,12 +105,6 @@ def covered(spans: str = "spans") -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def between_spans(length: Column, take: Callable[[Column, Column], Column]) -> Column:
-    """An array of ``take(start, end)`` for the ranges that ``spans`` leave of ``length`` symbols. Some are empty."""
-    starts = F.array_prepend(F.col("spans.end").cast("array<int>"), 0)
-    return F.zip_with(starts, F.array_append(F.col("spans.start").cast("array<int>"), length), take)
-
-
 def _removed_ranges(passages: DataFrame, search: RepeatSearch, scratch: str) -> Iterator[DataFrame]:
     anchor = search.anchor
     for level in count():

@@ -5,13 +5,16 @@ streamed. Where the match with an earlier place reaches the threshold, the words
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import Ragged, gather
+from shoptrail.llm.arrays import Ragged, gather, ranges
+from shoptrail.llm.batches import columns_of, map_batches
+from shoptrail.llm.corpus import texts_of
 from shoptrail.llm.fm_index import FMIndex
-from shoptrail.llm.repeats import RepeatSearch, Verdict, between_spans, with_removed_spans
-from shoptrail.llm.words import WORD_PATTERN, Words
+from shoptrail.llm.repeats import RepeatSearch, Verdict, with_removed_spans
+from shoptrail.llm.words import Words
 
 MIN_WORDS = 20
 SHARD_COPIES = 512
@@ -27,11 +30,18 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, shard_copies: in
     """
     anchor = -(-2 * min_words // 5)
     search = RepeatSearch(_Words, min_words, anchor, block=128, copies=shard_copies, index_bytes=3 * 1024 * 1024)
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    found = with_removed_spans(docs, search).withColumn("words", words)
-    pieces = between_spans(F.size("words"), lambda start, end: F.slice("words", start + 1, end - start))
-    kept = F.array_join(F.flatten(pieces), " ")
-    return found.select("row.doc_id", F.size("words").cast("long").alias("n_words"), "spans", kept.alias("kept"))
+    found = with_removed_spans(texts_of(docs), search).select("row.*", "spans")
+    schema = "doc_id long, n_words long, spans array<struct<start long, end long>>, kept binary"
+    cut = map_batches(found, _without_spans, schema)
+    return cut.withColumn("kept", cut["kept"].cast("string"))
+
+
+def _without_spans(batch: pa.RecordBatch) -> dict:
+    words, spans = Words(Ragged.of(batch["text"])), batch["spans"].flatten()
+    starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+    keep = np.ones(len(words.starts), bool)
+    keep[ranges(words.bounds[pc.list_parent_indices(batch["spans"])] + starts, ends - starts)] = False
+    return {**columns_of(batch, "doc_id", "spans"), "n_words": np.diff(words.bounds), "kept": words.joined(keep)}
 
 
 class _Words:

@@ -4,13 +4,16 @@ Shards collect the copies of the same passages (:mod:`shoptrail.llm.repeats`), s
 repetitive, and prefix-free parsing sorts their suffixes at little more than the cost of one copy.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Ragged, gather
+from shoptrail.llm.corpus import texts_of, whole_text
 from shoptrail.llm.prefix_free import PrefixFreeParse
-from shoptrail.llm.repeats import RepeatSearch, Verdict, between_spans, with_removed_spans
+from shoptrail.llm.repeats import RepeatSearch, Verdict, with_removed_spans
 
 MIN_BYTES = 400
 SHARD_COPIES = 256
@@ -23,9 +26,9 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_copies: in
     overlapping in the same document. All occurrences go, and matches never cross documents. Rows
     that repeat both id and text are one document; any other two rows are two, with or without ids.
     """
-    found = with_removed_spans(docs, _search(min_bytes, shard_copies))
+    found = _with_spans(texts_of(docs), min_bytes, shard_copies)
     size = F.octet_length("text")
-    kept = _joined(between_spans(size, _bytes_between)).cast("binary")
+    kept = _joined(_between_spans(size, _bytes_between)).cast("binary")
     return found.select("row.doc_id", size.cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
@@ -35,8 +38,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_cop
     A character that loses a byte goes as a whole, and so does a document that loses all its text.
     Untouched rows stay as they are, also null and empty ones. A column ``n_chars`` is kept current.
     """
-    found = with_removed_spans(docs, _search(min_bytes, shard_copies))
-    pieces = between_spans(F.octet_length("text"), lambda a, b: _bytes_between(_aligned(a, 1), _aligned(b, -1)))
+    found = _with_spans(docs, min_bytes, shard_copies)
+    pieces = _between_spans(F.octet_length("text"), lambda a, b: _bytes_between(_aligned(a, 1), _aligned(b, -1)))
     cleaned = found.select("row", F.when(F.size("spans") > 0, _joined(pieces)).alias("kept"))
     edited = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
@@ -73,8 +76,15 @@ class _Bytes:
         return Verdict(np.delete(removed, terminators), np.delete(leading, terminators))
 
 
-def _search(width: int, copies: int) -> RepeatSearch:
-    return RepeatSearch(_Bytes, width, anchor=-(-width // 3), block=2048, copies=copies, index_bytes=256 * 1024)
+def _with_spans(docs: DataFrame, width: int, copies: int) -> DataFrame:
+    search = RepeatSearch(_Bytes, width, anchor=-(-width // 3), block=2048, copies=copies, index_bytes=256 * 1024)
+    return with_removed_spans(docs, search).withColumn("text", whole_text("row.text"))
+
+
+def _between_spans(length: Column, take: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``take(start, end)`` for the ranges that ``spans`` leave of ``length`` bytes. Some are empty."""
+    starts = F.array_prepend(F.col("spans.end").cast("array<int>"), 0)
+    return F.zip_with(starts, F.array_append(F.col("spans.start").cast("array<int>"), length), take)
 
 
 def _bytes_between(start: Column, end: Column) -> Column:

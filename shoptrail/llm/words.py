@@ -4,8 +4,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shoptrail.llm.arrays import Ragged, bounds_of, mix, span_hashes
+from shoptrail.llm.arrays import Ragged, bounds_of, mix, span_hashes, translated
 
 # For each byte, whether it belongs to a word: all do but the space and the controls from tab to carriage return.
 NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -16,7 +17,7 @@ class Words:
     """The maximal runs of word bytes. ``starts`` and ``ends`` index bytes, and ``bounds`` the words of each text."""
 
     def __init__(self, texts: Ragged, word_bytes: np.ndarray = NOT_WHITE_SPACE) -> None:
-        self._bytes, self._inside = texts.values, word_bytes.take(texts.values)
+        self._bytes, self._inside = texts.values, translated(texts.values, word_bytes).view(bool)
         joined = np.zeros(len(self._bytes) + 1, bool)
         joined[1:-1] = self._inside[1:] & self._inside[:-1]
         joined[texts.bounds] = False
@@ -32,8 +33,16 @@ class Words:
         """A 64-bit hash of each word, which is the same in every batch."""
         distinct = Ragged.of(self._encoded.dictionary)
         hashes = mix(span_hashes(distinct.values, distinct.bounds[:-1], distinct.bounds[1:]))
-        return Ragged(hashes.take(self.ids().values), self.bounds)
+        return Ragged(hashes[self.ids().values], self.bounds)
+
+    def joined(self, keep: np.ndarray) -> pa.Array:
+        """Of each text, the words to ``keep`` with single spaces between them."""
+        kept = pa.LargeListArray.from_arrays(bounds_of(keep)[self.bounds], self._column().filter(keep))
+        return pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
 
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        return Ragged(self._bytes[self._inside], bounds_of(self.ends - self.starts)).to_binary().dictionary_encode()
+        return self._column().dictionary_encode()
+
+    def _column(self) -> pa.Array:
+        return Ragged(self._bytes[self._inside], bounds_of(self.ends - self.starts)).to_binary()
