@@ -22,15 +22,18 @@ MergeRule = Callable[[DataFrame, Sequence[HeavyGroup], int], DataFrame]
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of the ``src`` and ``dst`` columns with a ``label`` that its component shares.
 
-    Each node takes the name of whichever has the least hash, itself or a neighbour. A fresh hash per
-    step shrinks any graph, long chains included (Bögeholz, Brand and Todor, 2020).
+    Each node takes the name of whichever comes first, itself or a neighbour. An order drawn anew by lot
+    shrinks any graph, long chains included (Bögeholz, Brand and Todor, 2020), but only halves a star.
+    So the first steps, and every third after them, use the nodes' own order, which at once collapses
+    the stars that come from linking each member of a group to its least one.
     """
 
-    def least_hash(edges: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
+    def first_neighbour(edges: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
+        order = F.col("choice") if step < 3 or step % 3 == 2 else _lot("choice", step)
         choices = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
-        return choices.groupBy("node").agg(F.min_by("choice", _lot("choice", step)).alias("label"))
+        return choices.groupBy("node").agg(F.min_by("choice", order).alias("label"))
 
-    return _contract(undirected(links.select("src", "dst", F.lit(1).alias("weight"))), least_hash)
+    return _contract(undirected(links.select("src", "dst", F.lit(1).alias("weight"))), first_neighbour)
 
 
 def modular_communities(edges: DataFrame, resolution: float) -> DataFrame:
