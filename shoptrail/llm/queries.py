@@ -45,7 +45,7 @@ def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was withheld from the model."""
+    """Each document's toxicity score and prediction, and whether its label was withheld from the model."""
     docs = read_table(spark, sf_dir, "documents")
     scores = toxicity_model(docs, sf_dir).score(docs)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
-    """A model of the folder's labels, of which a quarter are withheld so that it can be judged."""
+    """A model of the folder's labels, of which a quarter are withheld so that its accuracy can be measured."""
     return toxicity.train(docs, read_table(docs.sparkSession, sf_dir, "labels").where(~_is_held_out()))
 
 

@@ -51,11 +51,11 @@ class Symbols(Protocol):
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> Ragged:
         """The bytes of some ranges of symbols."""
 
-    def judge(self, width: int) -> "Verdict":
+    def look_up(self, width: int) -> "Findings":
         """Index the texts and look up all their windows."""
 
 
-class Verdict(NamedTuple):
+class Findings(NamedTuple):
     """Two flags per symbol for the window that starts there, both false where no window fits.
 
     ``leading`` marks one occurrence of each distinct window, which stands for the others in other shards.
@@ -113,10 +113,10 @@ def _removed_ranges(passages: DataFrame, search: RepeatSearch, scratch: str) ->
         schema = f"{_PASSAGE_SCHEMA}, shard long, is_dealt boolean, content binary"
         stretches = map_batches(routed, partial(_cut_stretches, search), schema)
         schema = f"{_PASSAGE_SCHEMA}, end long, content binary"
-        judged = map_groups(stretches, "shard", partial(_judge_shards, search), schema, batch_bytes=search.index_bytes)
-        judged = settle(judged, f"{scratch}/{level}/judged")
-        yield judged.where(F.col("content").isNull()).select(*_PASSAGE, "end")
-        passages = judged.where(F.col("content").isNotNull()).drop("end")
+        found = map_groups(stretches, "shard", partial(_search_shards, search), schema, batch_bytes=search.index_bytes)
+        found = settle(found, f"{scratch}/{level}/found")
+        yield found.where(F.col("content").isNull()).select(*_PASSAGE, "end")
+        passages = found.where(F.col("content").isNotNull()).drop("end")
         if passages.isEmpty():
             return
         anchor = search.width - (search.width - anchor) // 3
@@ -192,13 +192,13 @@ def _cut_stretches(search: RepeatSearch, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _judge_shards(search: RepeatSearch, batch: pa.RecordBatch) -> dict:
+def _search_shards(search: RepeatSearch, batch: pa.RecordBatch) -> dict:
     """The ranges to remove, which have no content, and the passages to pass on."""
     batch = batch.sort_by([(name, "ascending") for name in _PASSAGE])
     symbols = search.read(Ragged.of(batch["content"]))
-    verdict = symbols.judge(search.width)
+    findings = symbols.look_up(search.width)
     is_dealt = np.repeat(batch["is_dealt"].to_numpy(zero_copy_only=False), np.diff(symbols.bounds))
-    removed, passed_on = true_runs(verdict.removed), true_runs(verdict.leading & is_dealt)
+    removed, passed_on = true_runs(findings.removed), true_runs(findings.leading & is_dealt)
     starts, ends = np.hstack([removed, passed_on]) + [[0], [search.width - 1]]
     owners = np.searchsorted(symbols.bounds, starts, "right") - 1
     shifts = (batch["start"].to_numpy() - symbols.bounds[:-1])[owners]

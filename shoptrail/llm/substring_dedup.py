@@ -13,7 +13,7 @@ from shoptrail.llm.arrays import Ragged, gather, ranges
 from shoptrail.llm.batches import columns_of, map_batches
 from shoptrail.llm.corpus import texts_of
 from shoptrail.llm.fm_index import FMIndex
-from shoptrail.llm.repeats import RepeatSearch, Verdict, with_removed_spans
+from shoptrail.llm.repeats import Findings, RepeatSearch, with_removed_spans
 from shoptrail.llm.words import Words
 
 MIN_WORDS = 20
@@ -56,7 +56,7 @@ class _Words:
         first_bytes = self._words.starts[starts]
         return gather(self._texts.values, first_bytes, self._words.ends[ends - 1] - first_bytes)
 
-    def judge(self, width: int) -> Verdict:
+    def look_up(self, width: int) -> Findings:
         ids = self._words.ids()
         removed = FMIndex(ids, width).matching_statistics(ids) >= width
-        return Verdict(removed, leading=~removed & (ids.remaining() >= width))
+        return Findings(removed, leading=~removed & (ids.remaining() >= width))

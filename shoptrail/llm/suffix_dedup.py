@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import Ragged, gather
 from shoptrail.llm.corpus import texts_of, whole_text
 from shoptrail.llm.prefix_free import PrefixFreeParse
-from shoptrail.llm.repeats import RepeatSearch, Verdict, with_removed_spans
+from shoptrail.llm.repeats import Findings, RepeatSearch, with_removed_spans
 
 MIN_BYTES = 400
 SHARD_COPIES = 256
@@ -58,7 +58,7 @@ class _Bytes:
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> Ragged:
         return gather(self._texts.values, starts, ends - starts)
 
-    def judge(self, width: int) -> Verdict:
+    def look_up(self, width: int) -> Findings:
         """Equal windows are neighbours in the suffix array, so each is compared with the one before it."""
         parse = PrefixFreeParse(self._texts)
         is_window = parse.text.remaining() > width
@@ -73,7 +73,7 @@ class _Bytes:
         removed[followers] = removed[before[followers]] = True
         leading[followers] = False
         terminators = parse.text.bounds[1:] - 1
-        return Verdict(np.delete(removed, terminators), np.delete(leading, terminators))
+        return Findings(np.delete(removed, terminators), np.delete(leading, terminators))
 
 
 def _with_spans(docs: DataFrame, width: int, copies: int) -> DataFrame:

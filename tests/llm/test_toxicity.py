@@ -30,14 +30,14 @@ def biased(spark):
     return samples.frame(spark, texts), labels_of(spark, labels)
 
 
-def verdicts(spark, model, *texts):
+def flagged(spark, model, *texts):
     return [score >= THRESHOLD for _, score in rows_of(model.score(samples.frame(spark, enumerate(texts))))]
 
 
 def test_swapping_identity_terms_stops_neutral_mentions_from_being_flagged(spark, biased):
     texts = ["My GAY friend cooks.", "A muslim holiday begins.", "Those tall people are idiots!", "Christian morons."]
-    assert verdicts(spark, train(*biased, Training(fairness=0)), *texts[:2]) == [True, True]
-    assert verdicts(spark, train(*biased), *texts) == [False, False, True, True]
+    assert flagged(spark, train(*biased, Training(fairness=0)), *texts[:2]) == [True, True]
+    assert flagged(spark, train(*biased), *texts) == [False, False, True, True]
 
 
 def test_only_sentences_that_name_a_group_are_swapped_within_its_kind():
@@ -58,7 +58,7 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_stay_with_their_columns(spar
 @pytest.mark.parametrize("labels", [[], [(1, None), (None, 1), (2, 0), (2, 0), (77, 1)]])
 def test_without_toxic_examples_nothing_is_flagged(spark, labels):
     model = train(samples.frame(spark, {1: "one", 2: None}), labels_of(spark, labels))
-    assert verdicts(spark, model, "one", "", None) == [False] * 3
+    assert flagged(spark, model, "one", "", None) == [False] * 3
     assert model.score(samples.frame(spark, {})).isEmpty()
 
 
@@ -68,7 +68,7 @@ def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark):
     rows = scores.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [row for row in rows if row.held_out and row.toxic is not None]
-    caught = sum(row.predicted and row.toxic for row in judged)
-    assert caught >= 0.9 * sum(row.toxic for row in judged)
-    assert caught >= 0.95 * sum(row.predicted for row in judged)
+    unseen = [row for row in rows if row.held_out and row.toxic is not None]
+    caught = sum(row.predicted and row.toxic for row in unseen)
+    assert caught >= 0.9 * sum(row.toxic for row in unseen)
+    assert caught >= 0.95 * sum(row.predicted for row in unseen)
