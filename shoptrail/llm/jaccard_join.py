@@ -6,7 +6,8 @@ are cut into tiles of bounded size, in which overlaps are computed from the word
 
 Groups need far fewer links than there are. Each document is first compared within one tile of its
 first home, which connects nearly all copies. After that only the *strays* of a home, which lie outside
-its main group, are compared with the rest of it. So a million near copies cost no million squared.
+its main group, are compared with the rest of it, and homes that overlap do so together. So a million
+near copies cost no million squared.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +27,7 @@ from shoptrail.llm.partenum import COMMONEST, RAREST, SLOT_BITS, PartEnum, slots
 from shoptrail.llm.shingles import Shingles, overlaps
 from shoptrail.llm.words import WORD_PATTERN
 from shoptrail.plans.clusters import connected_components
-from shoptrail.plans.joins import salted_join
+from shoptrail.plans.joins import narrowing, salted_join
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.sources.folders import scratch_folder
 
@@ -110,7 +111,7 @@ class JaccardJoin:
         homes = settle(_telling_homes(visits, signed), f"{scratch}/homes")
 
         weight = F.greatest(F.octet_length("text"), F.lit(self.tile_bytes // _DOCUMENTS_PER_TILE))
-        texts = texts.join(homes, "doc_id", "left_semi").distinct().withColumn("weight", weight)
+        texts = texts.transform(narrowing(homes.select("doc_id"))).distinct().withColumn("weight", weight)
         texts = settle(texts, f"{scratch}/texts")
         members = homes.join(texts.groupBy("doc_id").agg(F.sum("weight").alias("weight")), "doc_id")
         return signed.select("doc_id", "n_shingles"), settle(members, f"{scratch}/members"), texts
@@ -131,7 +132,7 @@ class JaccardJoin:
 
     def _first_tiles(self, members: DataFrame) -> DataFrame:
         """Each document in a tile of its least home. Large homes are dealt twice, so that their tiles connect."""
-        firsts = members.groupBy("doc_id", "weight").agg(F.min("home").alias("home"))
+        firsts = members.where(F.col("home") == F.col("first_home"))
         ways = firsts.groupBy("home").agg(self._tiles_for(F.sum("weight")).alias("ways"))
         deals = F.explode(F.sequence(F.lit(1), F.least("ways", F.lit(2)))).alias("deal")
         dealt = salted_join(firsts, ways, ["home"]).select("*", deals)
@@ -140,7 +141,7 @@ class JaccardJoin:
 
     def _stray_tiles(self, members: DataFrame, scratch: str) -> DataFrame:
         """Each tile of a home's strays together with each other tile of that home."""
-        members = settle(members, scratch)
+        members = settle(_open_homes(settle(members, f"{scratch}/labelled")), f"{scratch}/open")
         groups = members.groupBy("home", "label").agg(F.sum("weight").alias("weight"))
         homes = groups.groupBy("home").agg(
             F.max_by("label", F.struct("weight", "label")).alias("main"),
@@ -188,7 +189,19 @@ def _telling_homes(visits: DataFrame, signed: DataFrame) -> DataFrame:
     own = Window.partitionBy("doc_id")
     signatures, so_far = F.sum("count").over(own), F.sum("count").over(own.orderBy("count", "home"))
     is_telling = (signatures >= F.col("least_shared")) & (2 * so_far >= F.col("least_shared"))
-    return visits.join(least_shared, "doc_id").withColumn("keep", is_telling).where("keep").select("doc_id", "home")
+    kept = visits.join(least_shared, "doc_id").withColumn("keep", is_telling).where("keep")
+    return kept.select("doc_id", "home", F.min("home").over(own).alias("first_home"))
+
+
+def _open_homes(members: DataFrame) -> DataFrame:
+    """The members of the homes that hold several labels, each of which moves to its members' least first home.
+
+    The homes of a group of near copies mostly have the same members, who are then compared just once.
+    """
+    is_open = (F.min("label") < F.max("label")).alias("is_open")
+    moves = members.groupBy("home").agg(is_open, F.min("first_home").alias("target")).where("is_open")
+    moved = salted_join(members, moves, ["home"])
+    return moved.select("doc_id", "label", "weight", F.col("target").alias("home")).distinct()
 
 
 def _spanning(labels: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,9 +219,10 @@ def _spanning(labels: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _least_ids(links: DataFrame, folder: str) -> DataFrame:
     """``doc_id`` and ``label``, the least id of its component, for all linked documents."""
-    nodes = connected_components(links)
+    nodes = settle(connected_components(links), f"{folder}/nodes")
     least = nodes.groupBy("label").agg(F.min("node").alias("least"))
-    return settle(salted_join(nodes, least, ["label"]).select("node", "least").toDF("doc_id", "label"), folder)
+    labels = salted_join(nodes, least, ["label"]).select("node", "least").toDF("doc_id", "label")
+    return settle(labels, f"{folder}/labels")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from shoptrail.llm.arrays import Ragged, bounds_of, changes, gather, mix, ranges, span_hashes
+from shoptrail.llm.arrays import Ragged, bounds_of, changes, gather, mix, ranges, span_hashes, translated
 from shoptrail.llm.words import Words
 
 _ASCII_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -15,7 +15,7 @@ class Shingles:
 
     def __init__(self, texts: pa.Array, width: int) -> None:
         text = Ragged.of(texts)
-        self._words = Words(Ragged(_ASCII_LOWER_CASE.take(text.values), text.bounds))
+        self._words = Words(Ragged(translated(text.values, _ASCII_LOWER_CASE), text.bounds))
         word_counts = np.diff(self._words.bounds)
         counts = np.maximum(word_counts - width + 1, word_counts > 0)
         self._starts = ranges(self._words.bounds[:-1], counts)
