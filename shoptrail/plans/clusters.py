@@ -44,10 +44,11 @@ def modular_communities(edges: DataFrame, resolution: float) -> DataFrame:
     larger of the two. This goes on until no merge gains. A higher ``resolution`` expects more, and so
     gives smaller communities.
     """
+    total = None
 
     def greatest_gain(graph: DataFrame, heavy: Sequence[HeavyGroup], step: int) -> DataFrame:
-        nodes = checkpoint(volumes(graph))
-        total = nodes.agg(F.sum("volume")).first()[0] or 1
+        nonlocal total
+        nodes, total = volumes(graph), total or graph.agg(F.sum("weight")).first()[0] or 1
         gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total
         is_larger = F.struct("dst_volume", _lot("dst", step)) > F.struct("src_volume", _lot("src", step))
         best = F.max_by(F.when(is_larger, F.col("dst")), F.struct(gain, _lot("dst", step))).alias("label")
