@@ -27,7 +27,7 @@ from shoptrail.llm.partenum import COMMONEST, RAREST, SLOT_BITS, PartEnum, slots
 from shoptrail.llm.shingles import Shingles, overlaps
 from shoptrail.llm.words import WORD_PATTERN
 from shoptrail.plans.clusters import connected_components
-from shoptrail.plans.joins import narrowing, salted_join
+from shoptrail.plans.joins import lookup_join, narrowing, salted_join
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.sources.folders import scratch_folder
 
@@ -161,7 +161,7 @@ class JaccardJoin:
 
     def _verify(self, tiles: DataFrame, texts: DataFrame, report: _Report) -> DataFrame:
         """``src`` and ``dst`` labels that are linked. In each tile, the rows that probe are compared with all."""
-        filled = tiles.join(texts.select("doc_id", "text"), "doc_id")
+        filled = lookup_join(texts.select("doc_id", "text"), tiles, ["doc_id"])
         return map_groups(filled, "tile", partial(self._link_labels, report), "src long, dst long", order=["label"])
 
     def _link_labels(self, report: _Report, batch: pa.RecordBatch) -> dict:
