@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(training.max_rows))
+    chosen = F.broadcast(_sample(known, training.max_rows))
     examples = texts_of(docs).join(chosen, "doc_id").groupBy(F.make_valid_utf8("text").alias("text"))
     with scratch_folder(docs.sparkSession, "toxicity") as scratch:
         examples = settle(examples.agg(F.max("toxic").alias("toxic")), scratch)
@@ -164,6 +164,12 @@ def swapped_sentences(texts: Sequence[str], identity_terms: Sequence[Sequence[st
             yield sentence, mention.sub(lambda term: others[term[0]][choice % len(others[term[0]])], sentence)
 
 
+def _sample(rows: DataFrame, most: int) -> DataFrame:
+    """The rows whose ids have the least hashes. A filter first leaves about twice as many, so few are sorted."""
+    lot = F.xxhash64("doc_id")
+    return rows.where(lot / 2.0**64 + 0.5 <= 2 * most / max(1, rows.count())).orderBy(lot).limit(most)
+
+
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word, and of its first few bytes as stems that inflected forms share."""
     text = Ragged.of(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION_BEYOND_ASCII, " "))

@@ -40,6 +40,13 @@ def test_swapping_identity_terms_stops_neutral_mentions_from_being_flagged(spark
     assert flagged(spark, train(*biased), *texts) == [False, False, True, True]
 
 
+def test_a_bounded_sample_gives_the_same_model_however_the_labels_are_partitioned(spark, biased):
+    docs, labels = biased
+    first, second = (train(docs, labels.repartition(parts), Training(max_rows=200)) for parts in (1, 5))
+    assert (first.weights.tolist(), first.bias) == (second.weights.tolist(), second.bias)
+    assert flagged(spark, first, "Those people are neighbours", "Those people are idiots") == [False, True]
+
+
 def test_only_sentences_that_name_a_group_are_swapped_within_its_kind():
     pairs = list(swapped_sentences(["Amen. Two Women met men! Bye", "Nobody"], [("women", "men")]))
     assert pairs == [(" two women met men", " two men met women")]
