@@ -1,7 +1,7 @@
 """A compressed FM-index of a shard, and matching statistics by backward search.
 
-The index keeps the Burrows-Wheeler transform in a wavelet tree instead of the text. When a match
-cannot be extended to the left, it is shortened on the right to the next branching point, which the
+The index keeps the Burrows-Wheeler transform in an entropy-shaped wavelet tree instead of the text. When a
+match cannot be extended to the left, it is shortened on the right to the next branching point, which the
 lengths of common prefixes reveal (Ohlebusch, Gog and Kügel, 2010).
 """
 
@@ -14,33 +14,57 @@ from shoptrail.llm.suffix_arrays import common_prefixes, rank_suffixes
 class WaveletTree:
     """A sequence of integers as one bit vector per level, in the pointer-free "matrix" layout.
 
-    Every 32 bits are stored together with the number of ones before them, so a rank is one lookup.
+    The tree has the shape of a Shannon code, so it holds less than one bit per symbol above their
+    entropy, and frequent symbols are ranked in few steps (Claude, Navarro and Ordóñez, 2015).
     """
 
     def __init__(self, values: np.ndarray) -> None:
-        self._levels = []
-        for bit in reversed(range(int(values.max(initial=1)).bit_length())):
-            is_one = (values >> bit & 1).astype(bool)
-            words = np.packbits(np.pad(is_one, (0, 32 - len(values) % 32)), bitorder="little").view("<u4")
-            ones = bounds_of(np.bitwise_count(words))
-            self._levels.append((1 << bit, ones[:-1] << 32 | words, len(values) - ones[-1]))
-            values = np.concatenate([values.compress(~is_one), values.compress(is_one)])
+        counts = np.bincount(values, minlength=1)
+        self._codes, self._depths = _shannon_codes(counts.clip(min=1))
+        self._levels, codes = [], self._codes[values]
+        for level in range(self._depths.max()):
+            size = counts[self._depths > level].sum()
+            is_one = codes[:size] & 1 << level > 0
+            self._levels.append(_BitVector(is_one))
+            codes = _zeros_first(codes[:size], is_one)
+
+    @property
+    def bits(self) -> int:
+        """The length of all bit vectors together."""
+        return sum(level.size for level in self._levels)
 
     def descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where each position lands in its symbol's leaf: the leaf's start plus the symbol's earlier occurrences."""
-        for bit, words, zeros in self._levels:
-            ones = _ones_before(words, positions)
-            positions = np.where(symbols & bit, zeros + ones, positions - ones)
-        return positions
+        depths = self._depths[symbols]
+        deepest_first = np.argsort(~depths, kind="stable")
+        codes, moving = self._codes[symbols[deepest_first]], positions.take(deepest_first, axis=-1)
+        for level, (bits, size) in enumerate(zip(self._levels, _still_descending(depths))):
+            active = moving[..., :size]
+            ones = bits.ones_before(active)
+            active[...] = np.where(codes[:size] & 1 << level, bits.zeros + ones, active - ones)
+        places = np.empty_like(deepest_first)
+        places[deepest_first] = np.arange(len(places))
+        return moving.take(places, axis=-1)
+
+
+class OrderedWaveletTree:
+    """A balanced wavelet tree that splits by the highest bit first, and so can compare the values of an interval."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._levels = []
+        for bit in reversed(range(int(values.max(initial=1)).bit_length())):
+            is_one = values & 1 << bit > 0
+            self._levels.append((1 << bit, _BitVector(is_one)))
+            values = _zeros_first(values, is_one)
 
     def any_below(self, intervals: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Whether each interval of positions holds a value less than its limit, which must be a value in it."""
         below, undecided = np.zeros(len(limits), bool), np.arange(len(limits))
-        for bit, words, zeros in self._levels:
-            ones, goes_right = _ones_before(words, intervals), limits[undecided] & bit > 0
+        for bit, bits in self._levels:
+            ones, goes_right = bits.ones_before(intervals), limits[undecided] & bit > 0
             on_the_left = intervals - ones
             below[undecided] = found = goes_right & (on_the_left[1] > on_the_left[0])
-            intervals = np.where(goes_right, zeros + ones, on_the_left)
+            intervals = np.where(goes_right, bits.zeros + ones, on_the_left)
             # An interval that is down to one value holds only the limit.
             is_open = ~found & (intervals[1] - intervals[0] > 1)
             intervals, undecided = intervals.compress(is_open, axis=1), undecided[is_open]
@@ -60,7 +84,7 @@ class FMIndex:
         text = _terminated(sequences)
         suffixes = np.argsort(rank_suffixes(text) * len(text.values) + np.arange(len(text.values)))
         self._transform = WaveletTree(text.values[suffixes - 1])
-        self._positions = WaveletTree(suffixes.astype(np.int32))
+        self._positions = OrderedWaveletTree(suffixes.astype(np.int32))
         first_rows = bounds_of(np.bincount(text.values))[:-1]
         self._row_offsets = first_rows - self._transform.descend(np.arange(len(first_rows)), 0 * first_rows)
 
@@ -104,6 +128,42 @@ class FMIndex:
         return np.delete(statistics, text.bounds[1:] - 1).clip(max=self._depth)
 
 
+class _BitVector:
+    """Every 32 bits are stored together with the number of ones before them, so a rank is one lookup."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        words = np.packbits(np.pad(bits, (0, 32 - len(bits) % 32)), bitorder="little").view("<u4")
+        ones = bounds_of(np.bitwise_count(words))
+        self._words, self.size, self.zeros = ones[:-1] << 32 | words, len(bits), len(bits) - ones[-1]
+
+    def ones_before(self, positions: np.ndarray) -> np.ndarray:
+        word = self._words.take(positions >> 5)
+        return (word >> 32) + np.bitwise_count(word & ((1 << (positions & 31)) - 1))
+
+
+def _shannon_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's code, lowest bit first, and its length.
+
+    The codes that end at a level take its last nodes, so the next level is simply shorter.
+    """
+    lengths = np.frexp((counts.sum() - 1) // counts)[1].astype(np.uint8)
+    codes, nodes = np.zeros(len(counts), np.uint32), np.zeros(1, np.uint32)
+    for level, leaves in enumerate(np.bincount(lengths)):
+        inner, codes[lengths == level] = np.split(nodes, [len(nodes) - leaves])
+        inner = inner[: len(counts)]
+        nodes = np.concatenate([inner, inner | 1 << level])
+    return codes, lengths
+
+
+def _still_descending(depths: np.ndarray) -> np.ndarray:
+    """For each level, how many of the symbols have their leaf further down."""
+    return len(depths) - np.cumsum(np.bincount(depths))[:-1]
+
+
+def _zeros_first(values: np.ndarray, is_one: np.ndarray) -> np.ndarray:
+    return np.concatenate([values.compress(~is_one), values.compress(is_one)])
+
+
 def _terminated(sequences: Ragged) -> Ragged:
     return Ragged(sequences.values.astype(np.int32) + 1, sequences.bounds).appended(0)
 
@@ -122,11 +182,6 @@ def _shared_with_previous(text: Ragged, suffixes: np.ndarray, depth: int) -> np.
     return (reach[suffixes] - suffixes).clip(max=depth)
 
 
-def _ones_before(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    word = words[positions >> 5]
-    return (word >> 32) + np.bitwise_count(word & ((1 << (positions & 31)) - 1))
-
-
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
     """The nearest earlier index with a smaller value, by pointer jumping; 0 for zeros. The first value is zero."""
     pointers = (np.arange(len(values), dtype=np.int32) - 1) * (values > 0)

@@ -49,11 +49,19 @@ def test_copies_add_little_to_the_dictionary():
 @given(st.lists(st.integers(0, 20), min_size=1, max_size=100))
 def test_a_wavelet_tree_ranks_every_symbol(values):
     tree, positions = WaveletTree(np.array(values)), np.arange(len(values) + 1)
-    for symbol in set(values):
+    for symbol in range(max(values) + 1):
         landed = tree.descend(np.full(len(positions), symbol), positions)
         assert (landed - landed[0]).tolist() == [values[:position].count(symbol) for position in positions]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 5000), min_size=1, max_size=60))
+def test_a_wavelet_tree_takes_less_than_one_bit_per_symbol_above_the_entropy(counts):
+    size = sum(counts)
+    entropy = sum(count * np.log2(size / count) for count in counts)
+    assert WaveletTree(np.repeat(np.arange(len(counts)), counts)).bits < entropy + size
+
+
 @settings(deadline=None, max_examples=150)
 @given(SEQUENCES, st.integers(1, 12))
 def test_matching_statistics_are_the_longest_earlier_matches(texts, depth):
