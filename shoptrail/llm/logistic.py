@@ -45,6 +45,12 @@ class SparseRows:
     def with_values(self, values: np.ndarray) -> "SparseRows":
         return replace(self, values=values)
 
+    def with_column(self, values: np.ndarray) -> "SparseRows":
+        """The matrix with one more column, given as a value for every row."""
+        (height, width), rows = self.shape, np.flatnonzero(values)
+        entries = zip((self.rows, self.columns, self.values), (rows, np.full(len(rows), width), values[rows]))
+        return self.summed(*map(np.concatenate, entries), (height, width + 1))
+
     def minus(self, other: "SparseRows") -> "SparseRows":
         entries = zip((self.rows, self.columns, self.values), (other.rows, other.columns, -other.values))
         return self.summed(*map(np.concatenate, entries), self.shape)

@@ -50,8 +50,9 @@ _SENTENCE_END = re.compile(r"[.!?\n]+")
 _MOST_COUNTED = 7
 # Words cluster by language and topic, so a clean text may well have this many times a word's overall rate.
 _LEEWAY = 4
-# The G statistic that chance exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.8
+# The G statistic that chance exceeds once in ten thousand times, if all occurrences are independent.
+_LEAST_EVIDENCE = 15.1
+_PARAGRAPH_BYTES = 500
 
 
 @dataclass(frozen=True)
@@ -77,17 +78,25 @@ class Features:
     hashes: np.ndarray
     clean_rates: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The length of a vector."""
+        return len(self.hashes) + 1
+
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Per text and feature, a value that grows with the first few occurrences beyond the usual.
 
-        Counting only the excess keeps a long clean text from piling up evidence by chance.
+        Counting only the excess keeps a long clean text from piling up evidence by chance. The last value
+        is the density of all features together, by which words with few labelled examples share a weight.
         """
-        rows, hashes = _occurrences(texts)
+        (rows, hashes), sizes = _occurrences(texts), pc.binary_length(texts).to_numpy()
         columns = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
         found = columns >= 0
         counts = SparseRows.summed(rows[found], columns[found], np.ones(found.sum()), (len(texts), len(self.hashes)))
-        usual = self.clean_rates[counts.columns] * pc.binary_length(texts).to_numpy()[counts.rows]
-        return counts.with_values(np.log2(((1 + counts.values) / (1 + _LEEWAY * usual)).clip(1, 1 + _MOST_COUNTED)))
+        usual = self.clean_rates[counts.columns] * sizes[counts.rows]
+        excess = np.log2(((1 + counts.values) / (1 + _LEEWAY * usual)).clip(1, 1 + _MOST_COUNTED))
+        density = np.bincount(counts.rows, excess, len(texts)) / np.sqrt(1 + sizes / _PARAGRAPH_BYTES)
+        return counts.with_values(excess).with_column(np.log2(1 + density))
 
 
 @dataclass(frozen=True)
@@ -144,10 +153,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         swaps = _tally(map_batches(examples, describe_swaps, SparseRows.SCHEMA), training.max_rows)
 
     weights, bias = fit_paired_logistic(
-        SparseRows.from_columns(labelled, len(features.hashes)),
+        SparseRows.from_columns(labelled, features.width),
         labelled["toxic"].to_numpy(),
         labelled["count"].to_numpy(),
-        SparseRows.from_columns(swaps, len(features.hashes)),
+        SparseRows.from_columns(swaps, features.width),
         training.fairness * swaps["count"].to_numpy(),
         training.sparsity,
     )
@@ -183,24 +192,31 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_features(examples: DataFrame, most: int) -> Features:
-    """The features whose texts are toxic more often than chance explains, by a G-test, the clearest first."""
+    """The features whose texts are toxic more often than chance explains, by a G-test, the clearest first.
+
+    A text counts up to three times if it repeats the feature. These votes are rounded to sixteenths,
+    whose sums are exact in any order.
+    """
 
     def count(batch: pa.RecordBatch) -> dict:
         (rows, hashes), toxic = _occurrences(batch["text"]), batch["toxic"].to_numpy()
         distinct = pa.array(hashes).dictionary_encode()
         numbers = distinct.indices.to_numpy().astype(np.int64)
-        present, holders = np.divmod(pc.unique(numbers * batch.num_rows + rows).to_numpy(), batch.num_rows)
+        places, uses = (field.to_numpy() for field in pc.value_counts(numbers * batch.num_rows + rows).flatten())
+        present, holders = np.divmod(places, batch.num_rows)
+        votes = np.round(16 * np.log2(1 + uses.clip(max=_MOST_COUNTED))) / 16
         return {
             "feature": distinct.dictionary,
-            "texts": np.bincount(present),
-            "toxic": np.bincount(present, toxic[holders]),
+            "texts": np.bincount(present, votes),
+            "toxic": np.bincount(present, votes * toxic[holders]),
             "clean_uses": np.bincount(numbers, 1 - toxic[rows]),
         }
 
     is_toxic = F.col("toxic") == 1
     totals = (F.count_if(is_toxic) + 1) / (F.count("*") + 2), F.sum(F.when(~is_toxic, F.octet_length("text")))
     rate, clean_bytes = examples.agg(*totals).first()
-    counts = map_batches(examples, count, "feature long, texts long, toxic long, clean_uses long").groupBy("feature")
+    schema = "feature long, texts double, toxic double, clean_uses long"
+    counts = map_batches(examples, count, schema).groupBy("feature")
     texts, toxic = F.sum("texts"), F.sum("toxic")
     cells = ((toxic, texts * rate), (texts - toxic, texts * (1 - rate)))
     evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
