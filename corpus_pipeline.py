@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.llm.corpus import read_table
 from shoptrail.llm.jaccard_join import JaccardJoin
 from shoptrail.llm.queries import packing_layout, toxicity_model
-from shoptrail.llm.suffix_dedup import remove_repeated_bytes
+from shoptrail.llm.suffix_dedup import remove_repeated_passages
 from shoptrail.sources.folders import is_complete, new_work_folder, table_writer
 
 
@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the passages of 400 bytes or more that still occur twice."""
-    return remove_repeated_bytes(docs)
+    """The documents without the passages of over 50 words, or of 400 bytes or more, that still occur twice."""
+    return remove_repeated_passages(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from shoptrail.llm.arrays import Ragged, gather
 from shoptrail.llm.corpus import texts_of, whole_text
 from shoptrail.llm.prefix_free import PrefixFreeParse
 from shoptrail.llm.repeats import Findings, RepeatSearch, with_removed_spans
+from shoptrail.llm.words import WORD_PATTERN
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 SHARD_COPIES = 256
 
 
@@ -38,7 +40,28 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_cop
     A character that loses a byte goes as a whole, and so does a document that loses all its text.
     Untouched rows stay as they are, also null and empty ones. A column ``n_chars`` is kept current.
     """
-    found = _with_spans(docs, min_bytes, shard_copies)
+    return _without_spans(docs, _with_spans(docs, min_bytes, shard_copies))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_bytes: int = MIN_BYTES, shard_copies: int = SHARD_COPIES
+) -> DataFrame:
+    """Like :func:`remove_repeated_bytes`, but a passage of ``min_words`` words also goes, however few its bytes.
+
+    The search takes the fewest bytes that so many words can fill: one each, and white space between.
+    Of the spans that it finds, those with too few words and too few bytes stay. Repeats that touch or
+    overlap are one span, also if their other copies lie in different places.
+    """
+
+    def is_long(span: Column) -> Column:
+        start, end = span["start"].cast("int"), span["end"].cast("int")
+        return (end - start >= min_bytes) | (_words_between(start, end) >= min_words)
+
+    found = _with_spans(docs, min(2 * min_words - 1, min_bytes), shard_copies)
+    return _without_spans(docs, found.withColumn("spans", F.filter("spans", is_long)))
+
+
+def _without_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     pieces = _between_spans(F.octet_length("text"), lambda a, b: _bytes_between(_aligned(a, 1), _aligned(b, -1)))
     cleaned = found.select("row", F.when(F.size("spans") > 0, _joined(pieces)).alias("kept"))
     edited = F.col("row").withField("text", F.col("kept"))
@@ -91,6 +114,17 @@ def _bytes_between(start: Column, end: Column) -> Column:
     return F.substring(F.col("text").cast("binary"), start + 1, end - start)
 
 
+def _words_between(start: Column, end: Column) -> Column:
+    """The number of words in a range, without one at either end that goes on outside in an ASCII letter or digit."""
+
+    def matches(first: Column, last: Column, pattern: str) -> Column:
+        return F.regexp_count(_bytes_between(first, last).cast("string"), F.lit(pattern))
+
+    split_first = F.when(start > 0, matches(start - 1, start + 1, f"[0-9A-Za-z]{WORD_PATTERN}")).otherwise(0)
+    split_last = matches(end - 1, end + 1, f"{WORD_PATTERN}[0-9A-Za-z]")
+    return matches(start, end, WORD_PATTERN) - split_first - split_last
+
+
 def _joined(pieces: Column) -> Column:
     """Spark does not validate a cast from binary to string, so this keeps even the bytes of a split character."""
     return F.array_join(pieces.cast("array<string>"), "")
