@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm.corpus import read_table
 from shoptrail.llm.jaccard_join import JaccardJoin
-from shoptrail.llm.queries import packing_layout, toxicity_model
+from shoptrail.llm.packing import assemble_sequences
+from shoptrail.llm.queries import packed_tokens, toxicity_model
 from shoptrail.llm.suffix_dedup import remove_repeated_passages
 from shoptrail.sources.folders import is_complete, new_work_folder, table_writer
 
@@ -31,8 +32,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each document in sequences of 4,096 tokens."""
-    return packing_layout(docs)
+    """The token ids of each piece of each document, and its place in sequences of 4,096 tokens."""
+    return packed_tokens(docs)
 
 
 STAGES = [
@@ -47,7 +48,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents and return the result of the last.
 
     Each stage's table goes to a subfolder of ``output``, by default a new folder in the shared space.
-    Stages that are already complete there are not run again.
+    The packed pieces are then joined into one row per training sequence, in the subfolder ``sequences``.
+    Tables that are already complete there are not made again.
     """
     output = output or new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
@@ -56,6 +58,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         if not is_complete(spark, folder):
             table_writer(stage(spark, docs, sf_dir), folder).save()
         docs = spark.read.parquet(folder)
+    sequences = f"{output}/sequences"
+    if not is_complete(spark, sequences):
+        table_writer(assemble_sequences(docs), sequences).save()
     return docs
 
 

@@ -84,8 +84,12 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their ids."""
-    pieces = packing.cut_into_pieces(tokenize(docs, vocabulary_path("word_bpe_49k.json"), end_id=1), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(_token_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The packed pieces of the documents, with their ``ids`` and a checksum of these."""
+    return packing.pack(_token_pieces(docs), SEQUENCE_TOKENS)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,5 +111,10 @@ def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.select("doc_id", token_count().alias("n_tokens"), *digests)
 
 
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    pieces = packing.cut_into_pieces(tokenize(docs, vocabulary_path("word_bpe_49k.json"), end_id=1), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
