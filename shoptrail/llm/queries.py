@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import byte_bpe, packing, search, sharding, substring_dedup, suffix_dedup, token_files, toxicity
-from shoptrail.llm.corpus import read_table, settle, texts_of
+from shoptrail.llm.corpus import read_table, texts_of
 from shoptrail.llm.jaccard_join import JaccardJoin
 from shoptrail.llm.repeats import covered
 from shoptrail.llm.tokenizing import token_count, tokenize, vocabulary_path
@@ -58,16 +58,19 @@ def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
 
 
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's shard and slot, with its size (text and 8 bytes of id) and checksum.
+    """Write the corpus as shards, read them back, and give each document's shard, slot, size and checksum.
 
+    The size counts the text and 8 bytes of id.
     Shards are balanced by ``rows``, so no ``grown_shard`` says where a row would go with one shard more.
     """
     size, checksum = F.octet_length("text").cast("long") + 8, F.crc32(F.col("text").cast("binary"))
     texts = texts_of(read_table(spark, sf_dir, "documents"))
-    records = settle(texts.select("doc_id", size.alias("size"), checksum.alias("text_crc32")))
-    assigned = sharding.assign_shards(records, records.columns, SHARDS)
+    digests, folder = {"size": size, "text_crc32": checksum}, new_work_folder(spark, "shards")
+    assigned = sharding.assign_shards(texts.withColumns(digests), ["doc_id", *digests], SHARDS).drop(*digests)
+    sharding.write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder).withColumns(digests)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assigned.select(*records.columns, law, "shard", "slot", grown_shard, "row_number")
+    return stored.select("doc_id", *digests, law, "shard", "slot", grown_shard, "row_number")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,3 +64,21 @@ def test_the_shards_of_the_sample_corpus(spark, small_dir):
         for number, ((doc_id, text), place) in enumerate(zip(texts, places))
     ]
     assert_rows(queries.shuffled_shards(spark, small_dir), expected)
+
+
+def test_the_digests_come_from_stored_shards_that_hold_every_text(spark, as_if_huge, tmp_path, monkeypatch):
+    rows = [*enumerate(samples.ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice"), (50, "other")]
+    samples.frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "new_work_folder", lambda spark, label: str(tmp_path / label))
+    digests = queries.shuffled_shards(spark, str(tmp_path))
+
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert_rows(stored.select("doc_id", "text"), [(doc_id, text or "") for doc_id, text in rows])
+    expected = [(row.shard, row.slot, row.doc_id, zlib.crc32(row.text.encode())) for row in stored.collect()]
+    assert_rows(digests.select("shard", "slot", "doc_id", "text_crc32"), expected)
+    assert set(digests.inputFiles()) == set(stored.inputFiles())
+
+
+def test_an_empty_corpus_has_no_digests(spark, tmp_path):
+    samples.frame(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.shuffled_shards(spark, str(tmp_path)).isEmpty()
