@@ -135,7 +135,8 @@ def _routes(passages: DataFrame, search: RepeatSearch, anchor: int, scratch: str
 
     shard = F.xxhash64("home", "ways", F.pmod(F.xxhash64(block), "ways")).alias("shard")
     route = F.struct("first", "end", shard, (F.col("ways") > 1).alias("is_dealt"))
-    routes = salted_join(runs.drop("hits"), repeated, ["anchor"]).groupBy(*_PASSAGE)
+    # Few anchors repeat, so looking them up is cheaper than sorting all runs.
+    routes = salted_join(runs.drop("hits"), repeated.hint("shuffle_hash"), ["anchor"]).groupBy(*_PASSAGE)
     return settle(routes.agg(F.sort_array(F.collect_set(route)).alias("routes")), f"{scratch}/routes")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import Ragged, gather
+from shoptrail.llm.arrays import Ragged, gather, ranges, rolling_hashes, true_runs
 from shoptrail.llm.corpus import texts_of, whole_text
 from shoptrail.llm.prefix_free import PrefixFreeParse
 from shoptrail.llm.repeats import Findings, RepeatSearch, with_removed_spans
@@ -82,21 +82,47 @@ class _Bytes:
         return gather(self._texts.values, starts, ends - starts)
 
     def look_up(self, width: int) -> Findings:
-        """Equal windows are neighbours in the suffix array, so each is compared with the one before it."""
-        parse = PrefixFreeParse(self._texts)
-        is_window = parse.text.remaining() > width
-        order = parse.suffix_array()
-        order = order[is_window[order]]
-        before = np.full(len(is_window), -1)
-        before[order[1:]] = order[:-1]
-        windows = np.flatnonzero(before >= 0)
-        followers = windows[parse.agree(windows, before[windows], width)]
-
-        removed, leading = np.zeros_like(is_window), is_window
-        removed[followers] = removed[before[followers]] = True
-        leading[followers] = False
-        terminators = parse.text.bounds[1:] - 1
-        return Findings(np.delete(removed, terminators), np.delete(leading, terminators))
+        """Index only the runs of windows that may repeat, and of runs with the same bytes only the first."""
+        leading = self._texts.remaining() >= width
+        removed = np.zeros_like(leading)
+        starts, ends = true_runs(_may_repeat(self._texts.values, np.flatnonzero(leading), width))
+        if len(starts):
+            encoded = self.cut(starts, ends + width - 1).to_binary().dictionary_encode()
+            distinct, numbers, lengths = Ragged.of(encoded.dictionary), encoded.indices.to_numpy(), ends - starts
+            _, firsts, copies = np.unique(numbers, return_index=True, return_counts=True)
+            found = _equal_neighbours(distinct, width)
+            windows, indexed = ranges(starts, lengths), ranges(distinct.bounds[numbers], lengths)
+            removed[windows] = found.removed[indexed] | np.repeat(copies[numbers] > 1, lengths)
+            leading[windows] = found.leading[indexed] & np.repeat(firsts[numbers] == np.arange(len(starts)), lengths)
+        return Findings(removed, leading)
+
+
+def _may_repeat(values: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    """True where one of the ``windows`` starts that shares its hash with another. All others occur once."""
+    place_bits = len(values).bit_length()
+    keys = np.sort(rolling_hashes(values, width)[windows] >> place_bits << place_bits | windows.view(np.uint64))
+    hashes, places = keys >> place_bits, (keys & np.uint64(2**place_bits - 1)).view(np.int64)
+    is_tie, flags = hashes[1:] == hashes[:-1], np.zeros(len(values), bool)
+    flags[places[1:][is_tie]] = flags[places[:-1][is_tie]] = True
+    return flags
+
+
+def _equal_neighbours(texts: Ragged, width: int) -> Findings:
+    """Equal windows are neighbours in the suffix array, so each is compared with the one before it."""
+    parse = PrefixFreeParse(texts)
+    is_window = parse.text.remaining() > width
+    order = parse.suffix_array()
+    order = order[is_window[order]]
+    before = np.full(len(is_window), -1)
+    before[order[1:]] = order[:-1]
+    windows = np.flatnonzero(before >= 0)
+    followers = windows[parse.agree(windows, before[windows], width)]
+
+    removed, leading = np.zeros_like(is_window), is_window
+    removed[followers] = removed[before[followers]] = True
+    leading[followers] = False
+    terminators = parse.text.bounds[1:] - 1
+    return Findings(np.delete(removed, terminators), np.delete(leading, terminators))
 
 
 def _with_spans(docs: DataFrame, width: int, copies: int) -> DataFrame:

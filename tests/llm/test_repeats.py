@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoptrail.llm import queries
+from shoptrail.llm import queries, suffix_dedup
 from shoptrail.llm.arrays import Ragged
 from shoptrail.llm.fm_index import FMIndex, WaveletTree
 from shoptrail.llm.prefix_free import PrefixFreeParse
@@ -45,6 +45,30 @@ def test_copies_add_little_to_the_dictionary():
     assert len(parse.dictionary.values) + len(parse.parse.values) < 0.1 * len(parse.text.values)
 
 
+def test_a_shard_indexes_a_common_passage_once_and_none_of_the_text_around_it(monkeypatch):
+    passage, indexed = samples.prose(0, 60).encode(), []
+
+    def parse(texts):
+        indexed.extend(texts.to_binary().to_pylist())
+        return PrefixFreeParse(texts)
+
+    monkeypatch.setattr(suffix_dedup, "PrefixFreeParse", parse)
+    texts = [bytes([number]) * 50 + passage + bytes([number]) * 50 for number in range(200, 250)]
+    found = suffix_dedup._Bytes(Ragged.of(pa.array(texts))).look_up(101)
+    assert indexed == [passage]
+    assert found.removed.sum() == len(texts) * (len(passage) - 100)
+
+
+@settings(deadline=None, max_examples=300)
+@given(SEQUENCES, st.integers(2, 12))
+def test_a_shard_removes_every_repeated_window_and_lets_one_of_each_lead(texts, width):
+    found = suffix_dedup._Bytes(Ragged.of(pa.array(texts))).look_up(width)
+    windows = [text[start : start + width] for text in texts for start in range(len(text))]
+    assert found.removed.tolist() == [len(window) == width and windows.count(window) > 1 for window in windows]
+    leaders = [window for window, leads in zip(windows, found.leading) if leads]
+    assert sorted(leaders) == sorted({window for window in windows if len(window) == width})
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 20), min_size=1, max_size=100))
 def test_a_wavelet_tree_ranks_every_symbol(values):
