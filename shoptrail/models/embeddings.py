@@ -1,34 +1,50 @@
-"""A vector for every product, learnt from which products are clicked one after another."""
+"""A vector for every product, learnt from which products are clicked one after another.
+
+A vector is far larger than a link, so the cost lies in the vectors that pass between tasks. Links are
+therefore kept in *blocks* that follow the categories, within which much of the browsing stays. A block
+adds up what it has for a product and sends that one sum straight to the block that needs it next.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.products import product_catalog, product_links
-from shoptrail.plans.graphs import iterate, messenger, volumes, with_ends
+from shoptrail.plans.graphs import iterate, undirected, with_ends
 from shoptrail.plans.lineage import checkpoint, stage
 from shoptrail.plans.ranking import top_overall
+from shoptrail.plans.sequences import Sequences, running_sum
 from shoptrail.plans.skew import find_heavy_groups
 
+BLOCK_LINKS = 2_000_000
+
 # How much of its own vector a product keeps in a step; the links of a typical product weigh about 1 in all.
 _OWN_WEIGHT = 0.5
+# A product's links lie in ``ways`` blocks from its ``home`` on: in one, unless they are too many for that.
+_ADDRESS = ["node", "home", "ways"]
 
 
-def product_embeddings(actions: DataFrame, dimensions: int = 32, iterations: int = 4) -> DataFrame:
+def product_embeddings(
+    actions: DataFrame, dimensions: int = 32, iterations: int = 4, block_links: int = BLOCK_LINKS
+) -> DataFrame:
     """Every clicked product with its category, its clicks and an ``embedding`` of unit length.
 
     Products start from random vectors given by their id and repeatedly move to the normalised sum of
     their neighbours' (Cleora; Rychalska et al., 2021), so those browsed together end up close. The
     vectors stay in a table throughout, whereas word2vec needs all of them on every machine.
+    A task takes about ``block_links`` links at most, which does not affect the result.
     """
     catalog = checkpoint(product_catalog(actions))
     axes = [f"x{axis}" for axis in range(dimensions)]
-    random_axes = [(F.xxhash64(F.lit(name), "product_id") / 2.0**63).alias(name) for name in axes]
-    vectors = _normalised(catalog.select(F.col("product_id").alias("node"), *random_axes), axes)
-
-    loops = catalog.select("product_id", "product_id", F.lit(_OWN_WEIGHT))
-    sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in axes]
-    with messenger(_closeness(actions).union(loops)) as send:
-        vectors = iterate(vectors, lambda known: _normalised(send(known).groupBy("node").agg(*sums), axes), iterations)
+    if iterations < 1:
+        vectors = _with_random_vector(catalog.select(F.col("product_id").alias("node")), "node", axes)
+    else:
+        links = stage(product_links(actions))
+        size = max(1, links.count() + catalog.count())
+        blocks = max(actions.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_links))
+        places = _places(catalog, links, math.ceil(size / blocks))
+        vectors = _smoothed(_closeness(links, places), blocks, axes, iterations)
     embeddings = vectors.select("node", F.array(*axes).cast("array<float>")).toDF("product_id", "embedding")
     return catalog.join(embeddings, "product_id")
 
@@ -44,14 +60,60 @@ def similar_products(embeddings: DataFrame, product_id: int, n: int = 10) -> Dat
     return top_overall(others, [-F.col("similarity"), F.col("product_id")], n, "similarity_rank")
 
 
-def _closeness(actions: DataFrame) -> DataFrame:
-    """Links divided by the geometric mean of both products' volumes, so that bestsellers are not close to all."""
-    links = stage(product_links(actions))
-    weighed = with_ends(links, volumes(links), "volume", find_heavy_groups(links, ["src"]))
-    closeness = F.col("weight") / F.sqrt(F.col("src_volume") * F.col("dst_volume"))
-    return weighed.select("src", "dst", closeness.alias("weight"))
+def _places(catalog: DataFrame, links: DataFrame, block_links: int) -> DataFrame:
+    """Each ``node`` with a ``place`` that holds its volume and address. Blocks are filled category by category."""
+    totals = links.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").cast("double").alias("volume"), F.count("*").alias("neighbours")
+    )
+    nodes = checkpoint(catalog.select(F.col("product_id").alias("node"), "category_id").join(totals, "node", "left"))
+    own_links = F.coalesce("neighbours", F.lit(0)) + 1
+    lined_up = Sequences.of(nodes, [], ["category_id", "node"]).with_earlier(before=running_sum(own_links)).rows
+    home, ways = F.floor(F.col("before") / block_links).cast("int"), F.ceil(own_links / block_links).cast("int")
+    address = F.struct("node", home.alias("home"), ways.alias("ways")).alias("address")
+    return stage(lined_up.select("node", F.struct("volume", address).alias("place")))
+
+
+def _closeness(links: DataFrame, places: DataFrame) -> DataFrame:
+    """Links divided by the geometric mean of both products' volumes, so that bestsellers are not close to all.
+
+    Their ends are addresses, and every product is also linked to itself.
+    """
+    pairs = with_ends(links.where(F.col("src") < F.col("dst")), places, "place", find_heavy_groups(links, ["src"]))
+    closeness = F.col("weight") / F.sqrt(F.col("src_place.volume") * F.col("dst_place.volume"))
+    weighed = pairs.select("src_place.address", "dst_place.address", closeness).toDF("src", "dst", "weight")
+    return undirected(weighed).union(places.select("place.address", "place.address", F.lit(_OWN_WEIGHT)))
+
+
+def _smoothed(links: DataFrame, blocks: int, axes: list[str], iterations: int) -> DataFrame:
+    """The vector of each ``node`` after at least one step along links that weigh the same in both directions."""
+    block = (F.col("src.home") + F.pmod(F.hash("dst.node"), F.col("src.ways"))).alias("block")
+    ends = [F.col(end)[part].alias(f"{end}_{part}") for end in ("src", "dst") for part in _ADDRESS]
+    placed = links.select(block, *ends, "weight").repartitionById(blocks, "block").persist()
+    weighted_sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in axes]
+    own_blocks = F.explode(F.sequence("home", F.col("home") + F.col("ways") - 1))
+
+    def deliver(loaded: DataFrame, end: str) -> DataFrame:
+        sent = loaded.groupBy("block", *(F.col(f"{end}_{part}").alias(part) for part in _ADDRESS)).agg(*weighted_sums)
+        arrived = sent.withColumn("block", own_blocks).repartitionById(blocks, "block")
+        return _normalised(arrived.groupBy("block", *_ADDRESS).agg(*(F.sum(name).alias(name) for name in axes)), axes)
+
+    def step(vectors: DataFrame) -> DataFrame:
+        senders = vectors.select("block", F.col("node").alias("src_node"), *axes)
+        return deliver(placed.join(senders.hint("shuffle_hash"), ["block", "src_node"]), "dst")
+
+    try:
+        # The first vectors follow from the ids, so a block makes those of its neighbours instead of receiving them.
+        vectors = deliver(_with_random_vector(placed, "dst_node", axes), "src")
+        return iterate(vectors, step, iterations - 1).where(F.col("block") == F.col("home"))
+    finally:
+        placed.unpersist()
+
+
+def _with_random_vector(rows: DataFrame, product: str, axes: list[str]) -> DataFrame:
+    return _normalised(rows.withColumns({name: F.xxhash64(F.lit(name), product) / 2.0**63 for name in axes}), axes)
 
 
 def _normalised(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in axes)))
-    return vectors.withColumn("length", length).selectExpr("node", *(f"{name} / length AS {name}" for name in axes))
+    columns = [f"{name} / length AS {name}" if name in axes else name for name in vectors.columns]
+    return vectors.withColumn("length", length).selectExpr(*columns)

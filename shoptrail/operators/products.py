@@ -27,7 +27,8 @@ def product_catalog(actions: DataFrame) -> DataFrame:
 
 def product_links(actions: DataFrame) -> DataFrame:
     """Edges in both directions between products. The ``weight`` counts sessions, so a crawler adds at most 1."""
-    return undirected(product_steps(actions)).groupBy("src", "dst").agg(F.count_distinct("session_id").alias("weight"))
+    pairs = product_steps(actions).groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return undirected(pairs.agg(F.count_distinct("session_id").alias("weight")))
 
 
 def product_click_rank(actions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

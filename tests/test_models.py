@@ -204,6 +204,28 @@ def test_the_nearest_products_are_those_of_the_same_aisle(spark, as_if_huge):
     assert rows_of(embeddings.similar_products(vectors, 200, 7), "product_id") == [(p,) for p in range(201, 208)]
 
 
+def test_embeddings_do_not_depend_on_blocks_even_if_a_bestseller_fills_several(spark, as_if_huge):
+    pairs = [(0, product) for product in range(1, 30)] + [(product, product + 1) for product in range(1, 29, 3)]
+    clicks = [(f"s{number}", product) for number, pair in enumerate(pairs) for product in pair]
+    rows = [
+        samples.action(seq, session, click_category_id=product % 3, click_product_id=product)
+        for seq, (session, product) in enumerate(clicks)
+    ]
+
+    def vectors(**options):
+        found = embeddings.product_embeddings(samples.frame(spark, rows), dimensions=4, **options)
+        return np.array([row[-1] for row in rows_of(found)])
+
+    links, expected = np.zeros((30, 30)), vectors(iterations=0)
+    for a, b in pairs:
+        links[a, b] = links[b, a] = 1
+    closeness = links / np.sqrt(np.outer(links.sum(0), links.sum(0))) + 0.5 * np.eye(30)
+    for _ in range(3):
+        expected = closeness @ expected
+        expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    assert vectors(iterations=3, block_links=9) == pytest.approx(expected, abs=1e-5)
+
+
 def test_embeddings_bring_products_close_that_are_clicked_together_in_later_weeks(spark, medium_dir):
     past = read_actions(spark, medium_dir).where(F.col("action_time") < CUTOFF)
     vectors = {row[0]: np.array(row[-1]) for row in rows_of(embeddings.product_embeddings(past))}
