@@ -77,7 +77,7 @@ class ActionStore:
     def append(self, lines: DataFrame) -> None:
         """Add log lines under numbers that are not in use, all of them or none."""
         history = {"delivered_at": F.lit(None), "outcome": F.lit(INSERTED), "replaced": F.lit(None)}
-        self._table_for(lines).upsert((self.version or 0) + 1, _keyed(lines).withColumns(history))
+        self._table_for(lines).insert((self.version or 0) + 1, _keyed(lines).withColumns(history))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert deliveries. Per ``seq`` the latest ``delivered_at`` wins, and among those the greatest row.

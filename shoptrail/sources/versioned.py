@@ -87,15 +87,26 @@ class VersionedTable:
         """Insert or replace rows with distinct, non-null keys; those matching ``remove_when`` are removed instead."""
         if self._has(version):
             return
-        flags = [F.lit(version).cast("bigint").alias("_version"), F.lit(remove_when).alias("_removed")]
         layout = self._layout(version - 1)
-        layout.pending.append(self._write(f"{version:08d}/changes", self._conform(rows, *flags)))
+        layout.pending.append(self._write(f"{version:08d}/changes", self._as_changes(version, rows, remove_when)))
         if self.keys:
             layout.pending_key_bytes += self._scan(layout.pending[-1:]).agg(measured_bytes(*self.keys)).first()[0]
         if len(layout.pending) >= self.compact_after or layout.pending_key_bytes > broadcast_limit(self.spark):
             self._compact(version, layout)
         self._commit(version, layout)
 
+    def insert(self, version: int, rows: DataFrame) -> None:
+        """Add rows with distinct keys that the table has never held. They are written once, and nothing else is.
+
+        A task writes a file for each range that it meets, so the rows should come grouped by range.
+        """
+        if self._has(version):
+            return
+        layout = self._layout(version - 1)
+        for name, folders in self._write_ranges(f"{version:08d}/changes", self._as_changes(version, rows)).items():
+            layout.ranges.setdefault(name, []).extend(folders)
+        self._commit(version, layout)
+
     def stored_range_by(self) -> str:
         """The expression by which the table was first written, and must be opened ever after."""
         return self._stored_layout(None).range_by
@@ -136,11 +147,20 @@ class VersionedTable:
         folder = f"{version:08d}/ranges"
         if self.range_by.isdecimal():
             return {self.range_by: [self._write(folder, rows)]}
-        rows = rows.withColumn(_RANGE, self.range_number).hint("rebalance", _RANGE)
+        return self._write_ranges(folder, rows, gather=True)
+
+    def _write_ranges(self, folder: str, rows: DataFrame, gather: bool = False) -> dict[str, list[str]]:
+        rows = rows.withColumn(_RANGE, self.range_number)
+        if gather:
+            rows = rows.hint("rebalance", _RANGE)
         table_writer(rows, self._path(folder)).partitionBy(_RANGE).save()
         names = [name for name in list_names(self.spark, self._path(folder)) if name.startswith(f"{_RANGE}=")]
         return {name.removeprefix(f"{_RANGE}="): [f"{folder}/{name}"] for name in names}
 
+    def _as_changes(self, version: int, rows: DataFrame, remove_when: Column | bool = False) -> DataFrame:
+        flags = F.lit(version).cast("bigint").alias("_version"), F.lit(remove_when).alias("_removed")
+        return self._conform(rows, *flags)
+
     def _pending(self, layout: _Layout, ranges: Collection[int] | None = None) -> DataFrame:
         changes = self._scan(layout.pending, ", _version bigint, _removed boolean")
         return changes if ranges is None else changes.where(self.range_number.isin(list(ranges)))

@@ -96,6 +96,18 @@ def test_each_file_is_appended_once_also_after_a_stop(spark, tmp_path):
     assert rows_of(appender.quarantined(), "file_name", "line_no") == [("b.txt", 2), ("b.txt", 4), ("c.txt", 1)]
 
 
+def test_a_large_append_writes_its_lines_once_and_rewrites_no_stored_row(spark, tmp_path, as_if_huge):
+    store = ActionStore(spark, str(tmp_path / "actions"), range_rows=10)
+    store.create(samples.frame(spark, [samples.action(seq) for seq in range(1, 6)]))
+    log = samples.write_log(tmp_path / "log", {"a.txt": samples.SHOP_LOG})
+    LogAppender(store, str(tmp_path / "quarantine")).append(log)
+    written = spark.read.parquet(*map(str, (tmp_path / "actions" / "00000001").rglob("*.parquet")))
+    appended = [(seq,) for seq in range(6, 22)]
+    assert rows_of(written, "seq") == rows_of(store.changes(0, 1), "seq") == appended
+    assert rows_of(store.read(), "seq") == [(seq,) for seq in range(1, 22)]
+    assert rows_of(store.read(ranges=[1]), "seq") == [(seq,) for seq in range(10, 20)]
+
+
 def test_a_store_refuses_rows_that_it_could_not_find_again(spark, tmp_path):
     store = ActionStore(spark, str(tmp_path / "actions"))
     with pytest.raises(Exception, match="has no seq"):
