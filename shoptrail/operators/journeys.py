@@ -15,7 +15,7 @@ from shoptrail.plans.joins import lookup_join, salted_join
 from shoptrail.plans.lineage import checkpoint
 from shoptrail.plans.patterns import frequent_subsequences
 from shoptrail.plans.ranking import top_per_group
-from shoptrail.plans.sequences import collect_in_order
+from shoptrail.plans.sequences import Sequences, collect_in_order
 
 # Long sessions are condensed in a way that preserves journeys of up to this many pages.
 MAX_JOURNEY_LENGTH = 4
@@ -23,16 +23,17 @@ MAX_JOURNEY_LENGTH = 4
 
 def top_page_sequences(actions: DataFrame, lengths: Sequence[int] = (3, 4, 5), n: int = 100) -> DataFrame:
     """For each length, the ``n`` runs of consecutive pages that occur most often."""
-    steps = in_session_order(actions).with_upcoming("upcoming", "page_id", max(lengths) - 1).rows
     pages = F.concat(F.array("page_id"), "upcoming")
-    runs = (
-        steps.select("session_id", F.explode(F.array(*(F.slice(pages, 1, length) for length in lengths))).alias("run"))
-        .where(F.element_at("run", -1).isNotNull())
-        .select("session_id", F.size("run").alias("run_length"), labels.path_label(F.col("run")).alias("page_path"))
-    )
-    counts = runs.groupBy("run_length", "page_path").agg(
-        F.count("*").alias("occurrences"), F.count_distinct("session_id").alias("sessions")
-    )
+    runs = F.explode(F.array(*(F.slice(pages, 1, length) for length in lengths))).alias("run")
+    path = F.size("run").alias("run_length"), labels.path_label(F.col("run")).alias("page_path")
+
+    def session_runs(sessions: Sequences) -> DataFrame:
+        steps = sessions.with_upcoming("upcoming", "page_id", max(lengths) - 1).rows
+        complete = steps.select("session_id", runs).where(F.element_at("run", -1).isNotNull())
+        return complete.groupBy("session_id", *path).count()
+
+    paths = in_session_order(actions).in_portions(session_runs).groupBy("run_length", "page_path")
+    counts = paths.agg(F.sum("count").alias("occurrences"), F.count("session_id").alias("sessions"))
     ranked = top_per_group(counts, ["run_length"], [-F.col("occurrences"), F.col("page_path")], n, "path_rank")
     return ranked.select("run_length", "path_rank", "page_path", "occurrences", "sessions")
 

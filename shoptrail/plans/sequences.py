@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shoptrail.plans.portions import portion_count
 from shoptrail.plans.skew import HeavyGroup, View, find_heavy_groups, is_heavy, place, whole
 
 SLICE = "_slice"
@@ -130,6 +131,19 @@ class Sequences:
             values = [F.coalesce(value, F.get("_carry", index - in_slice)) for index, value in enumerate(values)]
         return replace(self, sliced=rows.withColumn(name, F.array(*values)).drop("_carry", *ahead))
 
+    def in_portions(self, per_group: Callable[["Sequences"], DataFrame]) -> DataFrame:
+        """The result of ``per_group(self)``, which must treat each group on its own, from tasks of bounded size.
+
+        An ordinary group lies in one portion, so it can be aggregated there without another shuffle.
+        """
+        portions = portion_count(self.rows)
+        uncut = self.rows.where(~is_heavy(self.keys, self.heavy)).repartition(portions, *self.keys)
+        ordinary = per_group(self.cut(uncut, self.keys, self.order, []))
+        if not self.heavy:
+            return ordinary
+        slices = self._heavy_rows().repartition(portions, *self.keys, SLICE)
+        return ordinary.union(per_group(replace(self, sliced=slices)))
+
     def _resliced(self) -> "Sequences":
         """Number each row of a heavy group by the cuts at or before it, using a binary search."""
         if not self.heavy:
