@@ -1,6 +1,7 @@
 """Which categories are the most popular, overall and by city, and which products carry them."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from shoptrail.functions import fields
 from shoptrail.operators.actions import unfold_categories
 from shoptrail.plans.joins import lookup_join
 from shoptrail.plans.lineage import checkpoint
+from shoptrail.plans.portions import aggregate_in_portions
 from shoptrail.plans.ranking import rank_all, top_overall, top_per_group
 
 LIST_LENGTH = 10
@@ -100,13 +102,16 @@ def category_drilldown(actions: DataFrame) -> DataFrame:
     tells a subtotal from a real null city.
     """
     letters = {"action_date": "d", "city_id": "c", "category_id": "k"}
-    grain = F.concat(*(F.when(F.grouping(name) == 0, letter).otherwise("-") for name, letter in letters.items()))
-    return (
-        category_counts(actions, ["action_date", "city_id", "session_id"])
-        .cube(*letters)
-        .agg(grain.alias("grain"), *summed_counts(), F.count_distinct("session_id").alias("sessions"))
-        .select("grain", *letters, *COUNTS, "sessions")
-    )
+    grains = ["".join(grain) for grain in product(*(f"{letter}-" for letter in letters.values()))]
+    cell = [F.when(F.col("grain").contains(letter), F.col(name)).alias(name) for name, letter in letters.items()]
+
+    def session_cells(events: DataFrame) -> DataFrame:
+        finest = events.groupBy("session_id", *letters).agg(*event_counts())
+        unfolded = finest.withColumn("grain", F.explode(F.lit(grains)))
+        return unfolded.groupBy("session_id", "grain", *cell).agg(*summed_counts())
+
+    cells = aggregate_in_portions(unfold_categories(actions), ["session_id"], ["seq"], session_cells)
+    return cells.groupBy("grain", *letters).agg(*summed_counts(), F.count("session_id").alias("sessions"))
 
 
 def top_products_in_top_categories(

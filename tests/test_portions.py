@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shoptrail.operators import journeys
+from shoptrail.operators import categories, journeys
 from shoptrail.plans.portions import PORTION_ROWS_SETTING
 from tests import samples
 from tests.compare import assert_rows
@@ -33,3 +33,10 @@ def test_runs_of_pages_are_counted_in_portions(actions):
     result = journeys.top_page_sequences(actions)
     assert portion_keys(result) == {"session_id", "_slice"}
     assert_rows(result.select("run_length", "occurrences", "sessions"), [(3, 398, 101), (4, 297, 1), (5, 296, 1)])
+
+
+def test_the_sessions_of_every_subtotal_are_counted_in_portions(actions):
+    result = categories.category_drilldown(actions)
+    assert portion_keys(result) == {"session_id", "seq"}
+    grains = ["dck", "dc-", "d-k", "d--", "-ck", "-c-", "--k", "---"]
+    assert_rows(result.select("grain", "click_count", "sessions"), [(grain, ROWS, 101) for grain in grains])
