@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
+from shoptrail.plans.portions import aggregate_in_portions
 from shoptrail.plans.sequences import Sequences, running_max
 from shoptrail.sources.schema import FIELD_NAMES
 
@@ -20,7 +21,8 @@ LATENESS_BANDS = {
 
 def dedup_actions(actions: DataFrame) -> DataFrame:
     """The first arrival of all rows that are equal in the 13 fields, with their number as ``copies``."""
-    groups = actions.groupBy(*FIELD_NAMES).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+    totals = F.min("seq").alias("seq"), F.count("*").alias("copies")
+    groups = aggregate_in_portions(actions, FIELD_NAMES, ["seq"], lambda rows: rows.groupBy(*FIELD_NAMES).agg(*totals))
     return groups.select("seq", *FIELD_NAMES, "copies")
 
 

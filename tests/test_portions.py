@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shoptrail.operators import categories, journeys
+from shoptrail.operators import categories, journeys, quality
 from shoptrail.plans.portions import PORTION_ROWS_SETTING
 from tests import samples
 from tests.compare import assert_rows
@@ -40,3 +40,9 @@ def test_the_sessions_of_every_subtotal_are_counted_in_portions(actions):
     assert portion_keys(result) == {"session_id", "seq"}
     grains = ["dck", "dc-", "d-k", "d--", "-ck", "-c-", "--k", "---"]
     assert_rows(result.select("grain", "click_count", "sessions"), [(grain, ROWS, 101) for grain in grains])
+
+
+def test_copies_are_found_in_portions(actions):
+    result = quality.dedup_actions(actions)
+    assert portion_keys(result) == {"city_id", "seq"}
+    assert_rows(result.select("seq", "copies"), [*((seq, 3) for seq in range(0, 300, 3)), (300, 300)])
