@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock, fields, labels
 from shoptrail.operators.actions import SESSION_ORDER, in_session_order, with_valid_time
+from shoptrail.plans.portions import aggregate_in_portions
 from shoptrail.plans.sequences import collect_in_order, running_last, running_sum
 
 IDLE_SECONDS = 30 * clock.MINUTE
@@ -26,6 +27,10 @@ def session_summary(actions: DataFrame) -> DataFrame:
 
     Entry and exit follow the session order. The duration spans the valid times only.
     """
+    return aggregate_in_portions(actions, ["session_id"], ["seq"], _summarise)
+
+
+def _summarise(actions: DataFrame) -> DataFrame:
     step = F.struct(*SESSION_ORDER, "page_id", "user_id")
     timed = actions.withColumn("valid_time", F.when(clock.is_valid_time(), F.col("action_time")))
     sessions = timed.groupBy("session_id").agg(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shoptrail.operators import categories, journeys, quality
+from shoptrail.operators import categories, journeys, quality, sessions
 from shoptrail.plans.portions import PORTION_ROWS_SETTING
 from tests import samples
 from tests.compare import assert_rows
@@ -46,3 +46,10 @@ def test_copies_are_found_in_portions(actions):
     result = quality.dedup_actions(actions)
     assert portion_keys(result) == {"city_id", "seq"}
     assert_rows(result.select("seq", "copies"), [*((seq, 3) for seq in range(0, 300, 3)), (300, 300)])
+
+
+def test_sessions_are_summarised_in_portions(actions):
+    result = sessions.session_summary(actions)
+    assert portion_keys(result) == {"session_id", "seq"}
+    expected = [("crawler", 300, 1), *((f"s{number}", 3, 1) for number in range(100))]
+    assert_rows(result.select("session_id", "actions", "distinct_pages"), expected)
