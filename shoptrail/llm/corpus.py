@@ -1,5 +1,8 @@
 """The tables of a corpus, and the form in which operators take documents and keep intermediate results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +27,22 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store ``rows`` in the shared folder, and free the shuffle files behind them at once.
+    """Store ``rows`` in the shared folder, and free the shuffle files behind them at once."""
+    with freeing_shuffles(rows.sparkSession):
+        return stage(rows, folder)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a write frees its shuffle files as soon as it is done.
 
     Spark would keep those until its next garbage collection, by when a job of several steps has
     left as many copies of the corpus on the executors' disks.
     """
-    settings = rows.sparkSession.conf
+    settings = spark.conf
     earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return stage(rows, folder)
+        yield
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import mix
+from shoptrail.llm.corpus import freeing_shuffles, settle
 from shoptrail.llm.workers import prepare_workers
 from shoptrail.plans.sequences import Sequences
+from shoptrail.sources.folders import mark_complete, scratch_folder
 
 _NETWORK_STEPS = 8
+_WRITE_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -86,6 +89,17 @@ def assign_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: int
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new Parquet table with a subfolder per shard. Its files, read by name, give the slots in order."""
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+    """Write a new Parquet table with a subfolder per shard. Its files, read by name, give the slots in order.
+
+    The rows are stored once and the shards sorted in turns, each of which frees its shuffle files. Those
+    thus never hold more than a part of the corpus beside the shards. The table is marked complete at the end.
+    """
+    spark = assigned.sparkSession
+    with scratch_folder(spark, "assigned") as scratch, freeing_shuffles(spark):
+        stored = settle(assigned, scratch)
+        for turn in range(_WRITE_TURNS):
+            rows = stored.where(F.coalesce(F.pmod("shard", F.lit(_WRITE_TURNS)), F.lit(0)) == turn)
+            in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+            writer = in_order.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.partitionBy("shard").parquet(folder, mode="append" if turn else "error")
+    mark_complete(spark, folder)

@@ -52,6 +52,22 @@ def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(250))
 
 
+def test_no_sort_takes_more_than_a_third_of_the_shards(spark, tmp_path, monkeypatch):
+    assigned, sorted_rows = assign_shards(spark.range(600), ["id"], 6), []
+    sort = type(assigned).repartitionByRange
+
+    def counted(rows, *columns):
+        assert not (tmp_path / "shards" / "_SUCCESS").exists()
+        sorted_rows.append(rows.count())
+        return sort(rows, *columns)
+
+    monkeypatch.setattr(type(assigned), "repartitionByRange", counted)
+    write_shards(assigned, str(tmp_path / "shards"))
+    assert sorted_rows == [200] * 3
+    assert (tmp_path / "shards" / "_SUCCESS").exists()
+    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns), assigned.collect())
+
+
 def test_no_rows_fill_no_shards(spark):
     assert assign_shards(samples.frame(spark, {}), ["doc_id"], 3).isEmpty()
 
