@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock, fields
 from shoptrail.operators.actions import with_valid_time
 from shoptrail.operators.crawlers import BURST_ACTIONS, session_bursts
-from shoptrail.streaming.job import AggregatingStreamJob
+from shoptrail.streaming.job import AggregatingStreamJob, PerSessionStreamJob
 from shoptrail.streaming.reach import by_day_of_text
 
 # A watermark starts at 1970 and would call any earlier time late, so event time runs exactly 2,000 years ahead.
@@ -47,7 +47,7 @@ class HourlyClicksStream(AggregatingStreamJob):
         self._published.upsert(batch_id, batch.where(F.col("category_id").isNotNull()))
 
 
-class BurstAlertsStream(AggregatingStreamJob):
+class BurstAlertsStream(PerSessionStreamJob):
     """One alert per session and clock minute with at least ``min_actions`` actions, kept up to date."""
 
     def __init__(self, spark: SparkSession, folder: str, min_actions: int = BURST_ACTIONS):

@@ -1,15 +1,19 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.sources.folders import arriving_files
+from shoptrail.plans.portions import portion_count
+from shoptrail.plans.skew import shuffle_partitions
+from shoptrail.sources.folders import arriving_files, hadoop_path, list_names
 from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.versioned import VersionedTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,15 +66,9 @@ class AggregatingStreamJob(StreamJob, ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Totals outgrow the heap, so they are kept in RocksDB unless the session has chosen a store."""
-        settings = source.sparkSession.conf
-        if settings.get(_STATE_STORE_SETTING, None) is not None:
+        spark = source.sparkSession
+        with _starting_with(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)):
             return super().start(source, interval)
-        # A stream copies the session's settings as it starts, so other streams are not affected.
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
-        try:
-            return super().start(source, interval)
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed as the batch is read, so all of it is read once, even if every write is skipped.
@@ -80,3 +78,35 @@ class AggregatingStreamJob(StreamJob, ABC):
                 self._apply(batch, batch_id)
         finally:
             batch.unpersist()
+
+
+class PerSessionStreamJob(AggregatingStreamJob, ABC):
+    """A job with totals for every session, whose number grows with the traffic and not just with the calendar."""
+
+    def watch(self, input_folder: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Spark fixes the state's partitions at the first start, so there is one per portion of the waiting rows."""
+        if list_names(self.spark, f"{self.folder}/progress/commits"):
+            return super().watch(input_folder, interval, max_files)
+        partitions = max(shuffle_partitions(self.spark), self._waiting_portions(input_folder))
+        with _starting_with(self.spark, _PARTITIONS_SETTING, str(partitions)):
+            return super().watch(input_folder, interval, max_files)
+
+    def _waiting_portions(self, input_folder: str) -> int:
+        file_system, pattern = hadoop_path(self.spark, input_folder)
+        if not file_system.globStatus(pattern):
+            return 0
+        return portion_count(self.spark.read.schema(ACTION_SCHEMA).parquet(input_folder, recursiveFileLookup=True))
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so one that is set just for that affects no other."""
+    earlier = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, earlier)
