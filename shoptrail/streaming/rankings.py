@@ -26,7 +26,7 @@ from shoptrail.plans.ranking import top_per_group
 from shoptrail.sources.folders import scratch_folder
 from shoptrail.sources.logs import ParsedLog, stream_lines
 from shoptrail.sources.schema import QUARANTINE_SCHEMA
-from shoptrail.streaming.job import AggregatingStreamJob, StreamJob
+from shoptrail.streaming.job import AggregatingStreamJob, PerSessionStreamJob, StreamJob
 from shoptrail.streaming.reach import by_day_of_text
 
 
@@ -59,7 +59,7 @@ class TopCategoriesStream(StreamJob):
         self._published.replace(batch_id, rank_categories(self._totals.read(batch_id), self._n))
 
 
-class TopSessionsStream(AggregatingStreamJob):
+class TopSessionsStream(PerSessionStreamJob):
     """The leading sessions of the current top categories.
 
     A list is kept for every category, so one that enters the top brings its earlier clicks along.
@@ -89,7 +89,9 @@ class TopSessionsStream(AggregatingStreamJob):
         self._leaders.replace(batch_id, rank_categories(contenders, self._categories))
 
         counts = batch.where(~is_total).select(F.col("category_id").try_cast("bigint"), "session_id", "click_count")
-        contenders = _updated(self._boards.read(batch_id - 1), counts, ["category_id", "session_id"])
+        # A session behind a full list of changed ones is off the list, with its new count as with its old.
+        leading = rank_sessions(counts, self._sessions).select(*counts.columns)
+        contenders = _updated(self._boards.read(batch_id - 1), leading, ["category_id", "session_id"])
         self._boards.replace(batch_id, rank_sessions(contenders, self._sessions))
 
         leaders = clickable(self._leaders.read(batch_id))

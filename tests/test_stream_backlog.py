@@ -1,9 +1,12 @@
 """A longer backlog gives a stream more tasks, not larger ones."""
 
+from unittest import mock
+
 import pytest
 
 from shoptrail.plans.portions import PORTION_ROWS_SETTING
 from shoptrail.plans.skew import shuffle_partitions
+from shoptrail.streaming import rankings
 from shoptrail.streaming.counters import BurstAlertsStream
 from tests.compare import assert_rows, rows_of
 from tests.conftest import settings
@@ -42,3 +45,18 @@ def test_a_stream_starts_on_a_pattern_that_matches_nothing_yet(spark, tmp_path):
     job = BurstAlertsStream(spark, str(tmp_path / "job"))
     job.watch(str(tmp_path / "inbox-*")).awaitTermination()
     assert_rows(job.result(), [])
+
+
+def test_only_the_leading_changed_sessions_are_merged_with_the_lists(spark, tmp_path, portions):
+    feed, updated, merged = Feed(spark, tmp_path, rankings.TopSessionsStream, sessions=2), rankings._updated, []
+
+    def counted(listed, changed, keys):
+        merged.append(changed.count())
+        return updated(listed, changed, keys)
+
+    later = [action(-1 - seq, name, click_category_id=7) for seq, name in enumerate(["s0", "s5", "s5", "s6", "s6"])]
+    with mock.patch.object(rankings, "_updated", counted):
+        assert_rows(feed.send(backlog(portions)), [(7, 1, "s0", 2), (7, 2, "s1", 2)])
+        assert_rows(feed.send(later), [(7, 1, "s5", 4), (7, 2, "s6", 4)])
+    assert max(merged) == 2
+    assert state_partitions(tmp_path) == portions
