@@ -108,7 +108,8 @@ def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
 def hop_count_changes(before: DataFrame, after: DataFrame, path: Sequence[int]) -> DataFrame:
     """What to add to the path's hop counts when the actions ``before`` are replaced by those ``after``."""
     signed = before.select(*STEP_COLUMNS, F.lit(-1).alias("sign")).union(after.select(*STEP_COLUMNS, F.lit(1)))
-    steps = Sequences.of(signed, ["session_id", "sign"], SESSION_ORDER).with_next(next_page="page_id").rows
+    sessions = Sequences.of(signed, ["session_id", "sign"], SESSION_ORDER)
+    steps = sessions.in_portions(lambda portion: portion.with_next(next_page="page_id").rows)
     return count_path_hops(steps, path, weight=F.col("sign"))
 
 

@@ -17,14 +17,14 @@ from shoptrail.operators.paths import MAIN_PATH
 from shoptrail.plans.joins import narrowing
 from shoptrail.plans.lineage import stage
 from shoptrail.sources.folders import scratch_folder
-from shoptrail.streaming.job import AggregatingStreamJob
+from shoptrail.streaming.job import PerSessionStreamJob
 from shoptrail.streaming.reach import by_day_of_text
 
 # A time's date, or its text up to the first character that no date has there. Such starts sort as their times do.
 _DAY_PATTERN = r"(?s)^(?:\d{4}-\d\d-\d?|\d{4}-\d{0,2}|\d{0,4}).?"
 
 
-class PageConversionStream(AggregatingStreamJob):
+class PageConversionStream(PerSessionStreamJob):
     """The conversion rates of a path over all actions so far.
 
     Sessions never expire and can be of any size, so their steps are kept in a table that is filed by

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shoptrail.operators import categories, journeys, quality, sessions
+from shoptrail.operators import categories, conversion, journeys, quality, sessions
 from shoptrail.plans.portions import PORTION_ROWS_SETTING
 from tests import samples
 from tests.compare import assert_rows
@@ -53,3 +53,9 @@ def test_sessions_are_summarised_in_portions(actions):
     assert portion_keys(result) == {"session_id", "seq"}
     expected = [("crawler", 300, 1), *((f"s{number}", 3, 1) for number in range(100))]
     assert_rows(result.select("session_id", "actions", "distinct_pages"), expected)
+
+
+def test_changed_steps_are_paired_in_portions(actions):
+    result = conversion.hop_count_changes(actions.where("seq < 30"), actions.where("seq >= 30"), [1, 1])
+    assert portion_keys(result) == {"sign", "_slice"}
+    assert_rows(result, [(1, 1, 90 * 2 + 299 - 10 * 2, 570 - 30)])

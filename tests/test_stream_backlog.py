@@ -7,6 +7,7 @@ import pytest
 from shoptrail.plans.portions import PORTION_ROWS_SETTING
 from shoptrail.plans.skew import shuffle_partitions
 from shoptrail.streaming import rankings
+from shoptrail.streaming.conversion import PageConversionStream
 from shoptrail.streaming.counters import BurstAlertsStream
 from tests.compare import assert_rows, rows_of
 from tests.conftest import settings
@@ -60,3 +61,9 @@ def test_only_the_leading_changed_sessions_are_merged_with_the_lists(spark, tmp_
         assert_rows(feed.send(later), [(7, 1, "s5", 4), (7, 2, "s6", 4)])
     assert max(merged) == 2
     assert state_partitions(tmp_path) == portions
+
+
+def test_the_days_of_sessions_are_kept_in_a_partition_per_portion(spark, tmp_path, portions):
+    result = Feed(spark, tmp_path, PageConversionStream).send(backlog(portions))
+    assert rows_of(result, "flow", "transitions", "visits") == [("1->2", portions, portions)]
+    assert state_partitions(tmp_path) == portions
