@@ -38,10 +38,15 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    found = suffix_dedup.repeated_bytes(read_table(spark, sf_dir, "documents"))
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    The last three columns say the same for the cut that also takes shorter passages of over 50 words.
+    """
+    found = suffix_dedup.repeated_passages(read_table(spark, sf_dir, "documents"))
     removed = covered().alias("n_removed"), F.size("spans").cast("long").alias("n_spans")
-    return found.select("doc_id", "n_bytes", *removed, F.sha2("kept", 256).alias("kept_sha256"))
+    passages = covered("passages").alias("n_passage_bytes"), F.size("passages").cast("long").alias("n_passages")
+    kept, trimmed = F.sha2("kept", 256).alias("kept_sha256"), F.sha2("trimmed", 256).alias("trimmed_sha256")
+    return found.select("doc_id", "n_bytes", *removed, kept, *passages, trimmed)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -85,19 +85,23 @@ class RepeatSearch:
             raise ValueError("windows need at least 2 symbols, anchors 1 to that many, and shards 4 copies")
 
 
-def with_removed_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+def with_removed_spans(docs: DataFrame, search: RepeatSearch, **others: RepeatSearch) -> DataFrame:
     """Every input ``row`` as a struct, with the maximal ``spans`` that removed windows cover.
 
     Rows with the same id and text are one document, and each gets its result. Shards see documents by
     ascending id, a null id first, and different texts under one id in the order of a hash.
+    Each of the ``others`` searches the same input, and its spans follow in a column of its name.
     """
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), F.xxhash64(whole_text())
     documents = docs.select(*identity, F.struct("*")).toDF(*_DOCUMENT, "row")
     passages = docs.select(*identity, F.lit(0).cast("long"), whole_text().cast("binary"))
-    with scratch_folder(docs.sparkSession, "repeats") as scratch:
-        removed = reduce(DataFrame.union, _removed_ranges(passages.toDF(*_PASSAGE, "content"), search, scratch))
-        spans = settle(_maximal_spans(removed))
-    return documents.join(spans, _DOCUMENT, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    searches = {"spans": search, **others}
+    for name, each in searches.items():
+        with scratch_folder(docs.sparkSession, "repeats") as scratch:
+            removed = reduce(DataFrame.union, _removed_ranges(passages.toDF(*_PASSAGE, "content"), each, scratch))
+            spans = settle(_maximal_spans(removed))
+        documents = documents.join(spans.withColumnRenamed("spans", name), _DOCUMENT, "left")
+    return documents.select("row", *(F.coalesce(name, F.array()).alias(name) for name in searches))
 
 
 def covered(spans: str = "spans") -> Column:

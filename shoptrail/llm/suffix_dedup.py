@@ -29,9 +29,21 @@ def repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_copies: in
     that repeat both id and text are one document; any other two rows are two, with or without ids.
     """
     found = _with_spans(texts_of(docs), min_bytes, shard_copies)
-    size = F.octet_length("text")
-    kept = _joined(_between_spans(size, _bytes_between)).cast("binary")
-    return found.select("row.doc_id", size.cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    return _with_remainders(found, spans="kept")
+
+
+def repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_bytes: int = MIN_BYTES, shard_copies: int = SHARD_COPIES
+) -> DataFrame:
+    """The columns of :func:`repeated_bytes`, then the byte spans of ``passages`` and the ``trimmed`` bytes they leave.
+
+    The passages are those of :func:`remove_repeated_passages`. They cover all ``spans``, and also the
+    repeats of ``min_words`` words that have too few bytes to be among those. Finding them takes a second search.
+    """
+    narrow = _search(_passage_width(min_words, min_bytes), shard_copies)
+    found = _with_spans(texts_of(docs), min_bytes, shard_copies, passages=narrow)
+    found = found.withColumn("passages", _long_spans("passages", min_words, min_bytes))
+    return _with_remainders(found, spans="kept", passages="trimmed")
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_copies: int = SHARD_COPIES) -> DataFrame:
@@ -52,13 +64,28 @@ def remove_repeated_passages(
     Of the spans that it finds, those with too few words and too few bytes stay. Repeats that touch or
     overlap are one span, also if their other copies lie in different places.
     """
+    found = _with_spans(docs, _passage_width(min_words, min_bytes), shard_copies)
+    return _without_spans(docs, found.withColumn("spans", _long_spans("spans", min_words, min_bytes)))
+
 
+def _passage_width(min_words: int, min_bytes: int) -> int:
+    return min(2 * min_words - 1, min_bytes)
+
+
+def _long_spans(spans: str, min_words: int, min_bytes: int) -> Column:
     def is_long(span: Column) -> Column:
         start, end = span["start"].cast("int"), span["end"].cast("int")
         return (end - start >= min_bytes) | (_words_between(start, end) >= min_words)
 
-    found = _with_spans(docs, min(2 * min_words - 1, min_bytes), shard_copies)
-    return _without_spans(docs, found.withColumn("spans", F.filter("spans", is_long)))
+    return F.filter(spans, is_long)
+
+
+def _with_remainders(found: DataFrame, **names: str) -> DataFrame:
+    """Each row's id and size, and after each given column of spans, under the name for it, the bytes it leaves."""
+    size, columns = F.octet_length("text"), []
+    for spans, name in names.items():
+        columns += [spans, _joined(_between_spans(size, _bytes_between, spans)).cast("binary").alias(name)]
+    return found.select("row.doc_id", size.cast("long").alias("n_bytes"), *columns)
 
 
 def _without_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -125,15 +152,18 @@ def _equal_neighbours(texts: Ragged, width: int) -> Findings:
     return Findings(np.delete(removed, terminators), np.delete(leading, terminators))
 
 
-def _with_spans(docs: DataFrame, width: int, copies: int) -> DataFrame:
-    search = RepeatSearch(_Bytes, width, anchor=-(-width // 3), block=2048, copies=copies, index_bytes=256 * 1024)
-    return with_removed_spans(docs, search).withColumn("text", whole_text("row.text"))
+def _search(width: int, copies: int) -> RepeatSearch:
+    return RepeatSearch(_Bytes, width, anchor=-(-width // 3), block=2048, copies=copies, index_bytes=256 * 1024)
+
+
+def _with_spans(docs: DataFrame, width: int, copies: int, **others: RepeatSearch) -> DataFrame:
+    return with_removed_spans(docs, _search(width, copies), **others).withColumn("text", whole_text("row.text"))
 
 
-def _between_spans(length: Column, take: Callable[[Column, Column], Column]) -> Column:
+def _between_spans(length: Column, take: Callable[[Column, Column], Column], spans: str = "spans") -> Column:
     """An array of ``take(start, end)`` for the ranges that ``spans`` leave of ``length`` bytes. Some are empty."""
-    starts = F.array_prepend(F.col("spans.end").cast("array<int>"), 0)
-    return F.zip_with(starts, F.array_append(F.col("spans.start").cast("array<int>"), length), take)
+    starts = F.array_prepend(F.col(f"{spans}.end").cast("array<int>"), 0)
+    return F.zip_with(starts, F.array_append(F.col(f"{spans}.start").cast("array<int>"), length), take)
 
 
 def _bytes_between(start: Column, end: Column) -> Column:

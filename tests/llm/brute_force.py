@@ -30,6 +30,20 @@ def repeated_bytes(texts: dict[int, str | None], width: int) -> dict[int, tuple]
     return result
 
 
+def repeated_passages(texts: dict[int, str | None], min_words: int, min_bytes: int) -> dict[int, tuple]:
+    """Per id: the size, the repeated spans with enough whole words or enough bytes, and the bytes outside them."""
+    result = {}
+    for doc_id, (size, spans, _) in repeated_bytes(texts, min(2 * min_words - 1, min_bytes)).items():
+        data, removed = (texts[doc_id] or "").encode(), [False] * size
+        for start, end in spans:
+            before, span, after = data[:start][-1:], data[start:end], data[end:][:1]
+            split = (before.isalnum() and not span[:1].isspace()) + (after.isalnum() and not span[-1:].isspace())
+            if len(span) >= min_bytes or len(span.split()) - split >= min_words:
+                removed[start:end] = [True] * len(span)
+        result[doc_id] = size, spans_of(removed), bytes(byte for byte, gone in zip(data, removed) if not gone)
+    return result
+
+
 def repeated_words(texts: dict[int, str | None], width: int) -> dict[int, tuple]:
     """Per id: the number of words, the removed spans and the kept words."""
     seen, result = set(), {}

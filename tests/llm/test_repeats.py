@@ -139,6 +139,20 @@ def test_no_documents_give_no_rows(spark, operator):
     assert operator(samples.frame(spark, {})).isEmpty()
 
 
+def test_a_passage_of_over_fifty_words_is_reported_although_it_has_under_400_bytes(spark, tmp_path):
+    passage, shorter = samples.prose(7, 51), samples.prose(8, 50)
+    assert len(passage.encode()) < 400
+    rows = [(1, f"!{passage}!"), (None, f"?{passage}?"), (3, f"!{shorter}!"), (4, f"?{shorter}?"), (5, None)]
+    samples.frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text in rows:
+        whole = (text or "").encode()
+        trimmed = whole.replace(passage.encode(), b"")
+        cut = len(whole) - len(trimmed), whole.count(passage.encode()), sha256(trimmed).hexdigest()
+        expected.append((doc_id, len(whole), 0, 0, sha256(whole).hexdigest(), *cut))
+    assert_rows(queries.repeated_byte_strings(spark, str(tmp_path)), expected)
+
+
 def test_the_digests_of_the_sample_corpus(spark, small_dir):
     def digests(found):
         for doc_id, (size, spans, kept) in found.items():
@@ -146,6 +160,8 @@ def test_the_digests_of_the_sample_corpus(spark, small_dir):
             yield doc_id, size, sum(end - start for start, end in spans), len(spans), digest
 
     texts = samples.load_texts(small_dir)
-    assert_rows(queries.repeated_byte_strings(spark, small_dir), digests(brute_force.repeated_bytes(texts, 400)))
+    strings, passages = brute_force.repeated_bytes(texts, 400), brute_force.repeated_passages(texts, 51, 400)
+    expected = [(*row, *more[2:]) for row, more in zip(digests(strings), digests(passages))]
+    assert_rows(queries.repeated_byte_strings(spark, small_dir), expected)
     expected = [(*row[:3], row[4]) for row in digests(brute_force.repeated_words(texts, 20))]
     assert_rows(queries.repeated_word_windows(spark, small_dir), expected)
