@@ -84,15 +84,23 @@ def sum_hop_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, *HOP).agg(F.sum("transitions").alias("transitions"), F.sum("visits").alias("visits"))
 
 
+def session_hours(actions: DataFrame) -> DataFrame:
+    """Each ``hour`` in which a session has actions. They are computed right away, to be used several times."""
+    return checkpoint(actions.select("session_id", _hour()).distinct())
+
+
 def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     """Of the ``actions`` of changed sessions, the few that can be a ``changed`` row or its neighbour.
 
     They are all rows of a changed hour of a session, and the nearest row on each side of it. A crawler,
     which is part of every change, thus brings two more rows instead of its history. Pairs across the
     gaps are not real, but they cancel out in :func:`hop_count_changes`.
+
+    A caller that has the :func:`session_hours` of the changed rows can pass those as ``changed``.
     """
     step, is_changed = F.struct(*SESSION_ORDER, "page_id"), F.col("is_changed")
-    changed_hours = changed.select("session_id", _hour(), F.lit(True).alias("is_changed")).distinct()
+    changed_hours = session_hours(changed) if "action_time" in changed.columns else changed
+    changed_hours = changed_hours.withColumn("is_changed", F.lit(True))
     marked = lookup_join(actions.select(*STEP_COLUMNS, _hour()), changed_hours, ["session_id", "hour"], "left")
     # The rows of a changed hour stay apart, and any other hour is reduced to its two ends.
     ends = marked.groupBy("session_id", "hour", is_changed, F.when(is_changed, F.col("seq")).alias("row"))
@@ -105,9 +113,15 @@ def surroundings(actions: DataFrame, changed: DataFrame) -> DataFrame:
     return ends.where(is_changed).select("session_id", "first.*").union(nearest.select("session_id", F.inline("steps")))
 
 
-def hop_count_changes(before: DataFrame, after: DataFrame, path: Sequence[int]) -> DataFrame:
-    """What to add to the path's hop counts when the actions ``before`` are replaced by those ``after``."""
-    signed = before.select(*STEP_COLUMNS, F.lit(-1).alias("sign")).union(after.select(*STEP_COLUMNS, F.lit(1)))
+def hop_count_changes(
+    before: DataFrame, after: DataFrame, path: Sequence[int], keep_when: Column | bool = False
+) -> DataFrame:
+    """What to add to the path's hop counts when the actions ``before`` are replaced by those ``after``.
+
+    Actions ``before`` that match ``keep_when`` stay. They count on both sides, so leave them out of ``after``.
+    """
+    sign = F.explode(F.when(F.lit(keep_when), F.lit([-1, 1])).otherwise(F.lit([-1]))).alias("sign")
+    signed = before.select(*STEP_COLUMNS, sign).union(after.select(*STEP_COLUMNS, F.lit(1)))
     sessions = Sequences.of(signed, ["session_id", "sign"], SESSION_ORDER)
     steps = sessions.in_portions(lambda portion: portion.with_next(next_page="page_id").rows)
     return count_path_hops(steps, path, weight=F.col("sign"))

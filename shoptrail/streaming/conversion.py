@@ -9,6 +9,7 @@ from shoptrail.operators.conversion import (
     HOP_COUNTS_SCHEMA,
     STEP_COLUMNS,
     hop_count_changes,
+    session_hours,
     sum_hop_counts,
     surroundings,
     with_rates,
@@ -46,26 +47,31 @@ class PageConversionStream(PerSessionStreamJob):
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         """The steps that arrived, and a row with all ``days`` so far of each session among them."""
-        calendars = source.groupBy("session_id").agg(F.collect_set(_day()).alias("days"))
+        calendars = source.groupBy("session_id").agg(F.collect_set(_day("action_time")).alias("days"))
         return source.select(*STEP_COLUMNS).unionByName(calendars, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         is_step = F.col("days").isNull()
         self._steps.upsert(batch_id, batch.where(is_step))
         arrived = self._steps.read_changes(batch_id - 1, batch_id)
+        with scratch_folder(self.spark, "stream") as scratch:
+            nearby = stage(self._steps_near(arrived, batch.where(~is_step), batch_id - 1), scratch)
+            differences = hop_count_changes(nearby, arrived, self._path, keep_when=True)
+            counts = sum_hop_counts(self._published.read(batch_id - 1).unionByName(differences))
+            self._published.replace(batch_id, counts)
 
-        calendars = batch.where(~is_step).select("session_id", F.sort_array("days").alias("days"))
-        touched = calendars.join(arrived.select("session_id", _day().alias("day")).distinct(), "session_id")
+    def _steps_near(self, arrived: DataFrame, calendars: DataFrame, version: int) -> DataFrame:
+        """The steps as of a version that can be a neighbour of one that arrived. The first batch has none."""
+        if self._steps.latest_version(version) is None:
+            return arrived.limit(0)
+        hours = session_hours(arrived)
+        calendars = calendars.select("session_id", F.sort_array("days").alias("days"))
+        touched = calendars.join(hours.select("session_id", _day("hour").alias("day")).distinct(), "session_id")
         index = F.array_position("days", F.col("day")).cast("int") - 1
         around = F.array_compact(F.array(*(F.get("days", index + step) for step in (-1, 0, 1))))
         days = self._steps.ranges_of(touched.select(F.explode(around).alias("action_time")))
-        history = self._steps.read(batch_id - 1, narrowing(arrived.select("session_id")), days)
-        with scratch_folder(self.spark, "stream") as scratch:
-            nearby = stage(surroundings(history, arrived), scratch)
-            differences = hop_count_changes(nearby, nearby.unionByName(arrived), self._path)
-            counts = sum_hop_counts(self._published.read(batch_id - 1).unionByName(differences))
-            self._published.replace(batch_id, counts)
+        return surroundings(self._steps.read(version, narrowing(hours.select("session_id")), days), hours)
 
 
-def _day() -> Column:
-    return F.regexp_extract("action_time", _DAY_PATTERN, 0)
+def _day(time: str) -> Column:
+    return F.regexp_extract(time, _DAY_PATTERN, 0)

@@ -192,6 +192,30 @@ def test_the_rows_paired_for_a_batch_do_not_grow_with_the_history(spark, tmp_pat
     assert rows_of(result, "flow", "transitions", "visits") == [("1->2", 1, 24 * days)]
 
 
+def test_conversion_looks_for_neighbours_without_rereading_the_batch_and_not_for_the_first(spark, tmp_path):
+    feed, files_read = Feed(spark, tmp_path, PageConversionStream), []
+
+    def noted(history, changed):
+        nearby = surroundings(history, changed)
+        files_read.append(changed.inputFiles() + nearby.inputFiles())
+        return nearby
+
+    with mock.patch("shoptrail.streaming.conversion.surroundings", noted):
+        feed.send([action(1), action(3, page_id=3)])
+        result = feed.send([action(2, page_id=2)])
+    assert files_read == [[]]
+    assert rows_of(result, "flow", "transitions", "visits") == [("1->2", 1, 1), ("2->3", 1, 1)]
+
+
+def test_conversion_counts_repeated_rows_and_those_with_nulls(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PageConversionStream)
+    nameless = [action(4, None), action(5, None, page_id=2), action(6, None)]
+    feed.send([action(1), action(1), action(3, page_id=3), *nameless, action(7, "t", action_time=None)])
+    late = [action(2, page_id=2), action(2, page_id=2), action(8, None, page_id=2), action(9, "t", page_id=2)]
+    result = feed.send([*late, action(10, "t", page_id=None), action(11, "t", page_id=3)])
+    assert rows_of(result, "flow", "transitions", "visits") == [("1->2", 2, 5), ("2->3", 1, 5)]
+
+
 def test_a_visit_of_many_days_is_found_by_a_row_at_its_end(spark, tmp_path, as_if_huge):
     feed = Feed(spark, tmp_path, UserVisitsStream)
     feed.send([action(seq, second=1800 * seq) for seq in range(200)])
