@@ -174,10 +174,10 @@ class PathConversion:
         self._note_places(target, added)
         places = self._places.read(done, changed_sessions, self._places.ranges_of(changes)).select("store_range")
         touched = self._store.read(done, changed_sessions, {number for (number,) in places.distinct().collect()})
+        replaced = checkpoint(changes.select("seq").distinct()).withColumn("is_replaced", F.lit(True))
         with scratch_folder(self._store.spark, "refresh") as scratch:
-            before = stage(surroundings(touched, changes), f"{scratch}/before")
-            after = stage(before.join(changes, "seq", "left_anti").unionByName(added), f"{scratch}/after")
-            differences = hop_count_changes(before, after, self._path)
+            before = stage(surroundings(touched, changes).join(replaced, "seq", "left"), scratch)
+            differences = hop_count_changes(before, added, self._path, keep_when=F.col("is_replaced").isNull())
             self._table.replace(target, sum_hop_counts(self._table.read(done).unionByName(differences)))
 
     def restatement(self, since: int) -> DataFrame:

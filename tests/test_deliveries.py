@@ -1,6 +1,7 @@
 """Upserts, and the stored figures that follow them."""
 
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from shoptrail.jobs.deliveries import ActionStore, DailyCategoryCounts, PathConv
 from shoptrail.operators.categories import category_counts
 from shoptrail.operators.conversion import page_conversion, with_rates
 from shoptrail.plans.joins import MAX_BROADCAST_BYTES_SETTING
+from shoptrail.plans.lineage import stage
 from shoptrail.sources.versioned import VersionedTable
 from tests import samples
 from tests.compare import assert_rows, rows_of
@@ -112,6 +114,35 @@ def test_counts_that_fall_to_zero_are_removed(spark, store, tmp_path):
     assert_rows(counts.read(), [("2024-03-10", "6", 0, 2, 0)])
 
 
+def test_a_refresh_stores_the_steps_near_a_change_once(spark, store, tmp_path):
+    store.create(samples.frame(spark, samples.walks([1, 9, 3, 4], [1, 2])))
+    report, staged = PathConversion(store, str(tmp_path / "hops"), [1, 2, 3]), []
+
+    def counted(rows, folder):
+        stored = stage(rows, folder)
+        staged.append(stored.count())
+        return stored
+
+    report.refresh()
+    store.merge(deliveries(spark, (1, samples.action(1, "s0", 2))))
+    with mock.patch("shoptrail.jobs.deliveries.stage", counted):
+        report.refresh()
+    assert staged == [4]
+    assert_rows(report.read(), [(1, 2, 2, 2), (2, 3, 1, 2)])
+
+
+def test_a_refresh_copes_with_repeated_rows_and_nulls(spark, store, tmp_path):
+    action, report = samples.action, PathConversion(store, str(tmp_path / "hops"), [1, 2, 3])
+    odd = [action(4, None), action(5, None, 2), action(6, "t", action_time=None), action(7, "t", None)]
+    store.create(samples.frame(spark, [action(1), action(1), action(2, page_id=9), action(3, page_id=3), *odd]))
+    report.refresh()
+    corrected = [action(2, page_id=2), action(2, page_id=2), action(7, "t", 2), action(8, None, 9)]
+    for rows in (corrected, corrected, []):
+        store.merge(deliveries(spark, *((1, row) for row in rows)))
+        report.refresh()
+        assert_rows(report.restatement(since=0), [("1->2", 1, 4, 3, 4, 3 / 4), ("2->3", 0, 1, 1, 3, 1 / 3)])
+
+
 def test_figures_catch_up_over_several_merges_and_ignore_repeats(spark, store, tmp_path, odd_actions, as_if_huge):
     counts, report = DailyCategoryCounts(store, str(tmp_path / "counts")), PathConversion(store, str(tmp_path / "hops"))
     pending = samples.odd_tables()["action_deliveries"]
