append_logs_to_store: find what is new without reading it all

Symptom: Every append read the whole log text twice, even when no file was new, and scanned all stored numbers for the greatest.
Evidence: Appending 1.2 million lines to 3.4 million actions and repeating it: 30,082,820 rows and 591 MB read, 23 file scans of which four were of the text, 59 stages, 1,090 CPU s/GB.
Fix: Take the file names from the folder's listing, read only the span of paths that holds new files, stop if there are none, and look for the last number only above the reserved one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1062 -> 846 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 4.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4866 -> 4433 s, shuffle 20.72 -> 20.72 GB, spill 0.60 -> 0.62 GB, read 54.79 -> 27.41 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1121 -> 959 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 4.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs.deliveries import ActionStore
 from shoptrail.plans.joins import lookup_join
+from shoptrail.plans.lineage import checkpoint
 from shoptrail.plans.sequences import Sequences
 from shoptrail.sources.folders import scratch_folder
-from shoptrail.sources.logs import ParsedLog, file_names, scan_lines
+from shoptrail.sources.logs import ParsedLog, file_names, list_files, scan_lines
 from shoptrail.sources.schema import QUARANTINE_SCHEMA
 from shoptrail.sources.versioned import VersionedTable
 
@@ -31,15 +32,35 @@ class LogAppender:
         Numbers follow the greatest one that is stored or ``reserved`` for deliveries still to be merged,
         and start at 1 if there is neither. A file is known by its name, so a second run changes nothing.
         """
-        spark, stored = self._store.spark, self._store.read_with_origin()
-        lines = scan_lines(spark, log_folder)
-        known = file_names(lines).join(stored.select("file_name").distinct(), "file_name").select("path")
-        with scratch_folder(spark, "append") as scratch:
-            log = ParsedLog.of(lookup_join(lines, known, ["path"], "left_anti"), scratch)
+        stored = self._store.read_with_origin()
+        if (lines := _new_lines(log_folder, stored)) is None:
+            return
+        with scratch_folder(self._store.spark, "append") as scratch:
+            log = ParsedLog.of(lines, scratch)
             listed = self.quarantined().select("file_name").distinct()
             if not (malformed := lookup_join(log.quarantined, listed, ["file_name"], "left_anti")).isEmpty():
                 self._quarantine.upsert((self._quarantine.latest_version() or 0) + 1, malformed)
             if not log.loaded.isEmpty():
-                last_used = stored.agg(F.coalesce(F.greatest(F.max("seq"), F.lit(reserved)), F.lit(0))).first()[0]
                 numbered = Sequences.of(log.loaded, [], _LINE_ORDER).with_position("seq").rows
-                self._store.append(numbered.withColumn("seq", F.col("seq") + last_used))
+                self._store.append(numbered.withColumn("seq", F.col("seq") + _last_used(stored, reserved)))
+
+
+def _new_lines(log_folder: str, stored: DataFrame) -> DataFrame | None:
+    """The lines of the files from which no action is stored; None if there is no such file."""
+    spark, is_known = stored.sparkSession, F.col("is_known")
+    # The scan fixes its files first, so the listing misses none of them even while more arrive.
+    lines = scan_lines(spark, log_folder)
+    known = stored.select("file_name").distinct().withColumn("is_known", F.lit(True))
+    files = checkpoint(file_names(list_files(spark, log_folder)).join(known, "file_name", "left"))
+    first, last = files.where(is_known.isNull()).agg(F.min("path"), F.max("path")).first()
+    if first is None:
+        return None
+    # Spark opens no file outside these bounds; the join drops the known ones within them.
+    lines = lines.where(F.col("path").between(first, last))
+    return lookup_join(lines, files.where(is_known).select("path"), ["path"], "left_anti")
+
+
+def _last_used(stored: DataFrame, reserved: int | None) -> int:
+    """The greatest ``seq`` that is stored or reserved, else 0. The scan skips row groups up to the reserved one."""
+    later = stored if reserved is None else stored.where(F.col("seq") > reserved)
+    return later.agg(F.coalesce(F.max("seq"), F.lit(reserved), F.lit(0))).first()[0]

@@ -1,5 +1,6 @@
 """Loading log files into stored tables. The malformed lines are made up for these tests."""
 
+import gzip
 import os
 from datetime import UTC, datetime
 
@@ -96,6 +97,36 @@ def test_each_file_is_appended_once_also_after_a_stop(spark, tmp_path):
     assert rows_of(appender.quarantined(), "file_name", "line_no") == [("b.txt", 2), ("b.txt", 4), ("c.txt", 1)]
 
 
+def test_an_append_does_not_open_the_known_files_around_the_new_ones(spark, tmp_path):
+    store = ActionStore(spark, str(tmp_path / "actions"))
+    appender, log = LogAppender(store, str(tmp_path / "quarantine")), samples.write_log(tmp_path / "log", {})
+    known = [tmp_path / "log" / name for name in ("a.txt.gz", "z.txt.gz")]
+    for file in known:
+        file.write_bytes(gzip.compress(CLEAN[0].encode()))
+    appender.append(log)
+    # Any read of the known files would fail on this made-up damage.
+    for file in known:
+        file.write_text("damaged")
+    appender.append(log)
+    appender.append(samples.write_log(tmp_path / "log", {"m.txt": CLEAN[:1]}))
+    assert rows_of(store.read_with_origin(), "seq", "file_name") == [(1, "a.txt.gz"), (2, "z.txt.gz"), (3, "m.txt")]
+
+
+@pytest.mark.parametrize(("reserved", "first_seq"), [(None, 8), (3, 8), (7, 8), (20, 21)])
+def test_odd_files_around_a_known_one_are_numbered_after_odd_stored_rows(spark, tmp_path, reserved, first_seq):
+    store = ActionStore(spark, str(tmp_path / "actions"))
+    store.create(samples.frame(spark, [samples.action(7, None, action_time=None)] * 2))
+    appender = LogAppender(store, str(tmp_path / "quarantine"))
+    appender.append(samples.write_log(tmp_path / "log", {}), reserved)
+    appender.append(samples.write_log(tmp_path / "log", {"m.txt": CLEAN[:1], "empty.txt": []}), reserved)
+    later = {"a b+é%20.txt": DIRTY, "z #1.txt": CLEAN[:1], "_unfinished.txt": CLEAN}
+    appender.append(samples.write_log(tmp_path / "log", later), reserved)
+    places = [("m.txt", 1), ("a b+é%20.txt", 1), ("a b+é%20.txt", 3), ("z #1.txt", 1)]
+    expected = [(7, None, None)] * 2 + [(seq, *place) for seq, place in enumerate(places, first_seq)]
+    assert_rows(store.read_with_origin().select("seq", "file_name", "line_no"), expected)
+    assert rows_of(appender.quarantined(), "line_no") == [(2,), (4,)]
+
+
 def test_a_large_append_writes_its_lines_once_and_rewrites_no_stored_row(spark, tmp_path, as_if_huge):
     store = ActionStore(spark, str(tmp_path / "actions"), range_rows=10)
     store.create(samples.frame(spark, [samples.action(seq) for seq in range(1, 6)]))
